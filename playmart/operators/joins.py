@@ -94,7 +94,8 @@ def unseen(incoming: DataFrame, stored: DataFrame, columns: Sequence[str]) -> Da
     to the rows whose hash occurs in `incoming`, so a small delivery never shuffles a long history. The final
     comparison is of the values themselves.
     """
-    fingerprint = F.xxhash64(*columns).alias("_fingerprint")
-    suspects = lookup_join(stored.select(*columns, fingerprint), incoming.select(fingerprint), ["_fingerprint"], "semi")
-    known = suspects.selectExpr(*(f"`{name}` AS `known_{name}`" for name in columns)).distinct()
-    return incoming.join(known, F.expr(" AND ".join(f"`{name}` <=> `known_{name}`" for name in columns)), "anti")
+    content = F.expr(f"struct({', '.join(columns)}) AS _content")
+    fingerprint = F.expr(f"xxhash64({', '.join(columns)}) AS _fingerprint")
+    suspects = lookup_join(stored.select(content, fingerprint), incoming.select(fingerprint), ["_fingerprint"], "semi")
+    known = suspects.select("_content").distinct()
+    return incoming.select("*", content).join(known, "_content", "anti").drop("_content")

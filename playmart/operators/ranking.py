@@ -33,3 +33,10 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *
     latest = F.expr(f"max_by(struct({others}), struct({', '.join(order)})) AS _latest")
     grouped = rows.groupBy(*keys).agg(latest, *measures)
     return grouped.select(*keys, "_latest.*", *grouped.columns[len(keys) + 1 :])
+
+
+def top_with_share(rows: DataFrame, keys: Sequence[str], measure: str, labels: Sequence[str], n: int) -> DataFrame:
+    """The `n` rows of each group with the highest `measure`, with their `rank` and their `share` of the group's sum."""
+    totals = rows.groupBy(*keys).agg(F.expr(f"sum({measure}) AS _total"))
+    best = top_per_group(rows, keys, best_first(measure, *labels), n).join(totals, list(keys))
+    return best.withColumn("share", F.expr(f"{measure} / _total")).drop("_total")

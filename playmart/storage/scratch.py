@@ -7,6 +7,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playmart.storage.files import Folder
 
@@ -37,6 +38,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(location)
 
 
+def numbered(rows: DataFrame, column: str) -> DataFrame:
+    """Materialize rows with a unique 64-bit code each, which is cheaper to shuffle than a text key."""
+    return materialize(rows.withColumn(column, F.monotonically_increasing_id()))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for the length of a block. Lost partitions are computed again."""
