@@ -6,7 +6,7 @@ without a zone, and null outside the years 1 to 9999. Nothing here depends on th
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,6 +25,11 @@ def to_millis(moment: datetime) -> int:
     return (moment - EPOCH) // timedelta(milliseconds=1)
 
 
+def midnight_millis(day: date) -> int:
+    """The epoch milliseconds at which a UTC date begins."""
+    return to_millis(datetime(day.year, day.month, day.day))
+
+
 def _in_calendar(millis: str) -> str:
     return f"{millis} >= {to_millis(datetime.min)} AND {millis} <= {to_millis(datetime.max)}"
 
@@ -56,6 +61,15 @@ def epoch_hour(millis: str = "ts") -> Column:
     return F.expr(f"floor({_seconds(millis)} / {HOUR_SECONDS})")
 
 
+def hour_of_day(millis: str = "ts") -> Column:
+    return F.pmod(epoch_hour(millis), 24).cast("int")
+
+
+def epoch_week_sql(millis: str = "ts") -> str:
+    """SQL for the whole weeks from the epoch to the event, by which stored events are divided into folders."""
+    return f"int({_seconds(millis)} div {7 * DAY_SECONDS})"
+
+
 def clock_time(seconds: str) -> Column:
     """The timestamp of a SQL expression that counts seconds since the epoch."""
     return F.expr(f"TIMESTAMP_NTZ '1970-01-01 00:00:00' + INTERVAL '1' SECOND * ({seconds})")
@@ -74,9 +88,9 @@ def event_date(millis: str = "ts") -> Column:
     return F.expr(f"date_from_unix_date(int(floor({_seconds(millis)} / {DAY_SECONDS})))")
 
 
-def week_start(date: Column) -> Column:
+def week_start(day: Column) -> Column:
     """The Monday of a date's week."""
-    return F.trunc(date, "week")
+    return F.trunc(day, "week")
 
 
 def weekday(time: Column | str) -> Column:

@@ -52,7 +52,7 @@ LOG_FILE_REPORT = TableSpec(
 )
 
 # For each star table, the function that derives its rows and the stored tables that this function reads.
-_DERIVATIONS: dict[str, tuple[Callable[..., DataFrame], tuple[TableSpec, ...]]] = {
+DERIVATIONS: dict[str, tuple[Callable[..., DataFrame], tuple[TableSpec, ...]]] = {
     SONGPLAYS.name: (tables.songplays, (STAGING_EVENTS, STAGING_SONGS)),
     USERS.name: (tables.users, (STAGING_EVENTS,)),
     SONGS.name: (tables.songs, (STAGING_SONGS,)),
@@ -152,7 +152,7 @@ class Load:
 
     def fill(self, spec: TableSpec, *sources: DataFrame, source_versions: Progress | None = None) -> None:
         """Write one star table from the given source rows, setting aside those that lack a required value."""
-        derive, _ = _DERIVATIONS[spec.name]
+        derive, _ = DERIVATIONS[spec.name]
         rows = derive(*sources)
         if spec in _QUARANTINING:
             self.write(quarantine_of(spec), rows.where(~tables.is_complete(spec)))
@@ -171,7 +171,7 @@ class Load:
         side_by_side(self.warehouse.spark, *(partial(build_in_order, *chain) for chain in chains))
 
     def _build(self, spec: TableSpec) -> None:
-        _, source_specs = _DERIVATIONS[spec.name]
+        _, source_specs = DERIVATIONS[spec.name]
         versions = {source.name: self.warehouse[source].version() for source in source_specs}
         sources = [self.warehouse[source].read(version=versions[source.name]) for source in source_specs]
         self.fill(spec, *sources, source_versions=versions)

@@ -81,7 +81,7 @@ def refresh_daily_plays(
 
     with cached(staging.accepted(staging.check_log_lines(lines, paths)).select("artist", "song", "ts")) as events:
         added = daily_plays(events, catalog).withColumn("added_count", F.col("play_count"))
-        months = {tuple(row) for row in added.selectExpr(*DAILY_PLAYS.partition_by.values()).distinct().collect()}
+        months = summary.partitions_of(added)
         merged = (
             union_all([summary.read(partitions=months), added])
             .groupBy("play_date", "song_id")

@@ -7,7 +7,15 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.clock import calendar_fields, epoch_hour, event_date, has_event_time, hour_start, weekday
+from playmart.functions.clock import (
+    calendar_fields,
+    epoch_hour,
+    event_date,
+    has_event_time,
+    hour_of_day,
+    hour_start,
+    weekday,
+)
 from playmart.star.plays import play_counts, weighted_plays
 
 
@@ -51,7 +59,7 @@ def dice(
     events: DataFrame, catalog: DataFrame, levels: Collection[str], weekdays: Collection[int], hours: Collection[int]
 ) -> DataFrame:
     """Plays per month, level and hour within the chosen levels, weekdays (0 is Sunday) and hours of the day."""
-    timed = events.withColumns({"date": event_date(), "hour": F.pmod(epoch_hour(), 24).cast("int")})
+    timed = events.withColumns({"date": event_date(), "hour": hour_of_day()})
     chosen = timed.where(F.col("level").isin(*levels) & weekday("date").isin(*weekdays) & F.col("hour").isin(*hours))
     plays = weighted_plays(chosen, catalog, [F.expr("year(date) year"), F.expr("month(date) month"), "level", "hour"])
     return play_counts(plays, "year", "month", "level", "hour")

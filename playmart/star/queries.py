@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from playmart.functions.clock import calendar_fields, epoch_hour, event_time, has_event_time
+from playmart.functions.clock import calendar_fields, event_time, has_event_time, hour_of_day
 from playmart.sources.dataset import Dataset
 from playmart.star import cubes, reports, tables
 from playmart.star.plays import counted_plays
@@ -29,8 +28,7 @@ def top_songs(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five hours of the day with the most plays."""
     data = Dataset(spark, data_dir)
-    hour_of_day = F.pmod(epoch_hour(), 24).cast("int").alias("hour_of_day")
-    plays = counted_plays(data.events.where(has_event_time()), data.catalog, [hour_of_day])
+    plays = counted_plays(data.events.where(has_event_time()), data.catalog, [hour_of_day().alias("hour_of_day")])
     return reports.most_played(plays, "hour_of_day", 5).drop("rank")
 
 

@@ -13,7 +13,12 @@ declared(source, ordinal, name, type, byte_limit) AS (
         ('songs', 9, 'duration', 'double', NULL), ('songs', 10, 'year', 'int', NULL)
 ),
 records AS MATERIALIZED (
-    SELECT *, CASE WHEN json_valid(record) THEN if(json_type(record) = 'OBJECT', record, NULL) END AS object
+    SELECT *,
+        CASE
+            -- DuckDB takes NaN, Infinity and trailing commas for valid, which JSON does not allow.
+            WHEN regexp_matches(regexp_replace(record, '"([^"\\]|\\.)*"', '""', 'g'), '(?i)nan|inf|,\s*[}\]]') THEN NULL
+            WHEN json_valid(record) THEN if(json_type(record) = 'OBJECT', record, NULL)
+        END AS object
     FROM (
         SELECT 'logs' AS source, file_path, line_no, line AS record FROM log_lines
         WHERE NOT regexp_full_match(line, '\s*')

@@ -109,6 +109,10 @@ class Table:
     def partitions(self) -> set[Partition]:
         return {_partition_of(folder) for folder in self.head().folders}
 
+    def partitions_of(self, rows: DataFrame) -> set[Partition]:
+        """The partitions that rows belong in. They are periods of the calendar, which bounds what is collected."""
+        return {tuple(row) for row in rows.selectExpr(*self.spec.partition_by.values()).distinct().collect()}
+
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and unfinished writes. They can be deleted while no job uses the table."""
         in_use = {"/".join(folder.split("/")[:2]) for folder in self.head().folders}

@@ -1 +1 @@
-"""Structured Streaming jobs that keep warehouse tables current."""
+"""Streams that keep stored tables current. None has a watermark, so no event is ever too late."""
