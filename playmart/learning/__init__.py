@@ -1 +1 @@
-"""Models learned from listening history."""
+"""Models learned from listening: tastes, song vectors, user outcomes, segments and a forecast."""
