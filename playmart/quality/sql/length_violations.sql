@@ -1,13 +1,14 @@
+-- The outer joins give an empty table one row of nulls, so that its columns are still listed.
 WITH cells AS (
     SELECT 'listen_events' AS table_name, column_name, text
-    FROM listen_events UNPIVOT INCLUDE NULLS (
+    FROM (FROM (SELECT 1) LEFT JOIN listen_events ON true) UNPIVOT INCLUDE NULLS (
         text FOR column_name IN (
             artist, auth, first_name, gender, last_name, level, location, method, page, song, user_agent
         )
     )
     UNION ALL
     SELECT 'song_catalog', column_name, text
-    FROM song_catalog UNPIVOT INCLUDE NULLS (
+    FROM (FROM (SELECT 1) LEFT JOIN song_catalog ON true) UNPIVOT INCLUDE NULLS (
         text FOR column_name IN (song_id, artist_id, artist_location, artist_name, title)
     )
 ),

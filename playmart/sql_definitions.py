@@ -15,7 +15,11 @@ def _read(package: str, name: str) -> str:
     return (files(package) / "sql" / f"{name}.sql").read_text(encoding="utf-8").strip()
 
 
+def with_relations(statement: str) -> str:
+    """Write out the shared table expressions in a statement."""
+    return re.sub(r"\{(star|delivery)\}", lambda shared: _read("playmart.star", f"{shared[1]}_relations"), statement)
+
+
 def sql_definition(query: Callable) -> str:
     """The statement for a query function, over views named like the inputs of a data set."""
-    statement = _read(query.__module__.rpartition(".")[0], query.__name__)
-    return re.sub(r"\{(star|delivery)\}", lambda shared: _read("playmart.star", f"{shared[1]}_relations"), statement)
+    return with_relations(_read(query.__module__.rpartition(".")[0], query.__name__))

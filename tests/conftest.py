@@ -1,6 +1,7 @@
 import pytest
 
 from playmart import Warehouse, build_session
+from tests.awkward_data import awkward_rows, write_dataset
 
 
 @pytest.fixture(scope="session")
@@ -23,3 +24,8 @@ def spark():
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory):
+    return write_dataset(tmp_path_factory.mktemp("awkward"), awkward_rows())

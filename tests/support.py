@@ -2,21 +2,29 @@
 
 from __future__ import annotations
 
+import io
 import json
 import math
 import os
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
+from pathlib import Path
+from unittest import mock
+from urllib.parse import unquote, urlparse
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.operators.frames import literal_rows
 from playmart.schema import STAGING_EVENTS, STAGING_SONGS
 from playmart.sources.dataset import SCHEMAS
+from playmart.storage.table import Commit, Table
+
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def data_dir(scale: str) -> str:
@@ -107,4 +115,57 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
-NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+class Stopped(Exception):
+    """Stands for the sudden end of a job."""
+
+
+def stop_after_each_commit(job: Callable[[], object], raised_as: type[Exception] = Stopped) -> int:
+    """Run a job again and again, stopping it right after its first commit to each table. Return how often it stopped."""
+    commit, stopped_at = Table.commit, set()
+
+    def commit_and_stop(table: Table, change: Commit) -> None:
+        commit(table, change)
+        if table.spec.name not in stopped_at:
+            stopped_at.add(table.spec.name)
+            raise Stopped("stopped after a commit")
+
+    with mock.patch.object(Table, "commit", commit_and_stop):
+        while True:
+            try:
+                job()
+                return len(stopped_at)
+            except raised_as as error:
+                if "stopped after a commit" not in str(error):
+                    raise
+
+
+def area_under_curve(scored: Iterable[tuple[float, bool]]) -> float:
+    """The chance that a true case scores above a false one, ties counting half."""
+    scores, outcomes = map(np.array, zip(*scored, strict=True))
+    return (np.sign(scores[outcomes][:, None] - scores[~outcomes]).mean() + 1) / 2
+
+
+def levenshtein(one: str, other: str) -> int:
+    costs = list(range(len(other) + 1))
+    for done, letter in enumerate(one, start=1):
+        above, costs = costs, [done]
+        for place, wanted in enumerate(other):
+            costs.append(min(above[place] + (letter != wanted), above[place + 1] + 1, costs[place] + 1))
+    return costs[-1]
+
+
+def write_files(root: Path, texts: Mapping[str, str]) -> str:
+    for name, text in texts.items():
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_bytes(text.encode())
+    return str(root)
+
+
+def local_files(rows: DataFrame) -> list[str]:
+    return sorted(unquote(urlparse(file).path) for file in rows.inputFiles())
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
