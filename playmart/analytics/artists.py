@@ -39,8 +39,10 @@ def identity_clusters(catalog: DataFrame) -> DataFrame:
     components = connected_components(links).toDF("artist_id", "cluster_id")
 
     # A name is counted at its smallest id, so that it counts once in its cluster.
-    facts = union_all([billings.select("artist_id"), names.selectExpr("first_id AS artist_id", "1 AS name"), components])
-    ids = facts.groupBy("artist_id").agg(F.expr("nvl(min(cluster_id), artist_id) cluster_id"), F.expr("count(name) names"))
-    members = materialize(ids)
+    name_owners = names.selectExpr("first_id AS artist_id", "artist_name")
+    facts = union_all([billings.select("artist_id"), name_owners, components]).groupBy("artist_id")
+    members = materialize(
+        facts.agg(F.expr("nvl(min(cluster_id), artist_id) AS cluster_id"), F.expr("count(artist_name) AS names"))
+    )
     sizes = members.groupBy("cluster_id").agg(F.expr("count(*) AS id_count"), F.expr("sum(names) AS name_count"))
     return lookup_join(members, sizes, ["cluster_id"]).select("artist_id", "cluster_id", "id_count", "name_count")

@@ -108,7 +108,10 @@ def upgrade_funnel(events: DataFrame) -> DataFrame:
     listeners = (
         known.where("page = 'NextSong'")
         .groupBy("user_id")
-        .agg(F.expr("min(if(level = 'free', ts, NULL)) first_free"), F.expr("max(if(level = 'paid', ts, NULL)) last_paid"))
+        .agg(
+            F.expr("min(ts) FILTER (WHERE level = 'free') AS first_free"),
+            F.expr("max(ts) FILTER (WHERE level = 'paid') AS last_paid"),
+        )
     )
     starters = materialize(listeners.where("first_free IS NOT NULL"))
     shopping = known.where("page IN ('Plans', 'Upgrade')").select("user_id", "page", "ts")
@@ -155,6 +158,8 @@ def peak_concurrency(events: DataFrame) -> DataFrame:
         .withColumn("load", F.expr("sum(change) OVER (PARTITION BY day ORDER BY second ROWS UNBOUNDED PRECEDING)"))
     )
     days = seconds.where("has_start").groupBy("day")
-    peaks = days.agg(F.expr("max(load) AS peak_listens"), F.expr(f"max_by(second, load * {DAY_SECONDS} - second) second"))
+    peaks = days.agg(
+        F.expr("max(load) AS peak_listens"), F.expr(f"max_by(second, load * {DAY_SECONDS} - second) AS second")
+    )
     timed_peaks = peaks.withColumn("peak_time", clock_time(f"day * {DAY_SECONDS} + second"))
     return timed_peaks.selectExpr("date(peak_time) AS listen_date", "peak_listens", "peak_time")

@@ -1,7 +1,7 @@
 """Strict reading of JSON objects and numbers with built-in expressions.
 
 `from_json` alone is too lenient for a load that must account for every record. It stops after the first value and
-ignores whatever follows, and it passes numbers through a double, which alters long integers and hides small
+ignores whatever follows, and it passes decimal numbers through a double, which alters long ones and hides small
 fractions. The expressions here close both gaps and still parse each record once.
 """
 
@@ -9,55 +9,61 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The number and string tokens of RFC 8259.
-INTEGER = r"-?(?:0|[1-9]\d*+)"
-NUMBER = INTEGER + r"(?:\.\d++)?(?:[eE][+-]?\d++)?"
-_STRING_TAIL = r'(?:[^"\\]++|\\.)*+"'
+# The number tokens of RFC 8259.
+INTEGER = r"-?(?:0|[1-9]\d*)"
+NUMBER = INTEGER + r"(?:\.\d+)?(?:[eE][+-]?\d+)?"
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = uuid.uuid4().hex[:16]
 
 
-def _up_to_value(first_character: str) -> str:
-    """A pattern that steps over whole strings up to the next member value that starts with the given character."""
-    return rf'\G((?:[^":]++|"{_STRING_TAIL}|:\s*+(?!{first_character}))*+:\s*+)'
-
-
-def _with_object(rows: DataFrame, name: str, text: Column) -> DataFrame:
+def with_members(rows: DataFrame, name: str, text: str, value_type: str = "string") -> DataFrame:
+    """Add a map from each top-level key to its value. It is null unless the column `text` is just one JSON object."""
     # The text is parsed as the first element of an array. The end mark is the second element only if the text
     # was exactly one value, and no record can forge the mark.
-    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"end":"{_END_MARK}"}}]'))
-    elements = rows.withColumn(name, F.from_json(wrapped, "array<map<string,string>>", _STRICT))
-    return elements.withColumn(name, F.expr(f"if(get({name}, 1)['end'] = '{_END_MARK}', get({name}, 0), NULL)"))
-
-
-def with_members(rows: DataFrame, name: str, text: str) -> DataFrame:
-    """Add a map from each top-level key to its value as text, with numbers exactly as they were written.
-
-    The map is null unless the column `text` holds exactly one JSON object.
-    """
-    numbers_quoted = F.regexp_replace(text, _up_to_value(r"[-\d]") + f"({NUMBER})", '$1"$2"')
-    return _with_object(rows, name, numbers_quoted)
+    wrapped = F.expr(f"""concat('[', {text}, ',{{"{_END_MARK}":""}}]')""")
+    elements = rows.withColumn(name, F.from_json(wrapped, f"array<map<string,{value_type}>>", _STRICT))
+    return elements.withColumn(name, F.expr(f"nvl2(get({name}, 1)['{_END_MARK}'], get({name}, 0), NULL)"))
 
 
 def member_types(rows: DataFrame, text: str) -> DataFrame:
     """Replace each JSON object in the column `text` by a row per top-level key, with `json_key` and `json_type`."""
-    # With every string value prefixed by "s", the first character of any value tells its type.
-    strings_marked = F.regexp_replace(text, _up_to_value('"') + f'"({_STRING_TAIL})', '$1"s$2')
-    members = _with_object(rows, text, strings_marked).selectExpr("*", f"explode({text}) AS (json_key, json_type)")
+    members = with_members(rows, text, text, "variant").selectExpr("*", f"explode({text}) AS (json_key, json_type)")
+    kinds = members.drop(text).withColumn("json_type", F.expr("left(schema_of_variant(json_type), 3)"))
     json_type = """
-        CASE coalesce(left(json_type, 1), 'n')
-            WHEN 's' THEN 'string' WHEN 'n' THEN 'null' WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean'
-            WHEN '{' THEN 'object' WHEN '[' THEN 'array' ELSE 'number'
+        CASE nvl(json_type, 'VOI')
+            WHEN 'STR' THEN 'string' WHEN 'VOI' THEN 'null' WHEN 'BOO' THEN 'boolean'
+            WHEN 'OBJ' THEN 'object' WHEN 'ARR' THEN 'array' ELSE 'number'
         END"""
-    return members.drop(text).withColumn("json_type", F.expr(json_type))
+    return kinds.withColumn("json_type", F.expr(json_type))
+
+
+def _is_number(text: str) -> str:
+    return rf"{text} RLIKE r'^{NUMBER}\z'"
+
+
+def as_written_sql(value: str, record: str, key: str, any_case: bool = False) -> str:
+    """SQL for a member's value with all its digits, looked up in the record if it has been through a double.
+
+    It is the number behind the key that gives the same double. Where the key cannot be found because it has escapes,
+    or the value is nested, it is the first such number anywhere.
+    """
+    literal = "".join(letter if letter.isalnum() else rf"\x{{{ord(letter):x}}}" for letter in key)
+
+    def first_behind(pattern: str) -> str:
+        numbers = f"regexp_extract_all({record}, r'{pattern}({NUMBER})')"
+        return f"get(filter({numbers}, number -> double(number) = try_cast({value} AS double)), 0)"
+
+    behind_key = first_behind(rf'{"(?i)" if any_case else ""}"{literal}"\s*:\s*"?')
+    found = f"coalesce({behind_key}, {first_behind('')}, {value})"
+    return f"if(contains({value}, '.') AND {_is_number(value)}, {found}, {value})"
 
 
 def _significant_digits(number: str) -> str:
-    return f"btrim(regexp_replace({number}, '[-.]|[eE].*', ''), '0')"
+    return f"btrim(replace(substring_index(replace({number}, 'e', 'E'), 'E', 1), '.'), '-0')"
 
 
 def number_sql(text: str, type_name: str) -> str:
@@ -66,18 +72,19 @@ def number_sql(text: str, type_name: str) -> str:
     It is null if the text is no JSON number, lies outside the type, or has a fraction where an integer is wanted.
     `39`, `39.0` and `3.9E1` are all the integer 39.
     """
-    is_number = rf"{text} RLIKE r'\A{NUMBER}\z'"
+    is_number = _is_number(text)
     magnitude = f"abs(try_cast({text} AS double))"
     if type_name == "double":
         return f"if({is_number} AND {magnitude} < double('Infinity'), try_cast({text} AS double), NULL)"
     # A number is whole if the nearest integer has the same significant digits. The magnitude is checked first
     # because a decimal cast of an enormous exponent would run for minutes.
-    nearest = f"try_cast({text} AS decimal(38, 0))"
     digits = _significant_digits(text)
+    same_digits = f"{digits} = {_significant_digits('string(nearest)')}"
+    whole = f"nearest -> if({same_digits}, try_cast(nearest AS {type_name}), NULL)"
     return rf"""
         CASE
-            WHEN {text} RLIKE r'\A{INTEGER}\z' THEN try_cast({text} AS {type_name})
+            WHEN {text} RLIKE r'^{INTEGER}\z' THEN try_cast({text} AS {type_name})
             WHEN {text} IS NULL OR NOT {is_number} THEN NULL
             WHEN {magnitude} < 1 OR {magnitude} > 1e19 THEN if({digits} = '', 0, NULL)
-            WHEN {digits} = {_significant_digits(f"string({nearest})")} THEN try_cast({nearest} AS {type_name})
+            ELSE transform(array(try_cast({text} AS decimal(38, 0))), {whole})[0]
         END"""

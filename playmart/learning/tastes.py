@@ -37,7 +37,7 @@ def scenes(events: DataFrame, seeds: int = SEEDS) -> DataFrame:
 
 def _charts(artists: DataFrame) -> DataFrame:
     """Each artist's `place` by listeners, and `share` of the listeners, in its taste's chart and in the overall one."""
-    both = "explode(array(struct(community AS taste), struct(if(false, community, NULL) AS taste))) AS chart"
+    both = "explode(array(struct(community AS taste), struct(NULL AS taste))) AS chart"
     entries = materialize(artists.selectExpr("item AS artist", "baskets AS listeners", "-baskets AS rarity", both))
     placed = OrderedGroups.of(entries, ["chart"], ["rarity", "artist"]).with_running_sum("place", F.lit(1)).rows
     totals = entries.groupBy("chart").agg(F.expr("sum(listeners) AS total"))

@@ -14,6 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.operators.frames import null_like, union_all
 from playmart.operators.graph import connected_components
 from playmart.operators.joins import lookup_join
 from playmart.operators.ranking import best_first, top
@@ -29,8 +30,12 @@ class _Side(NamedTuple):
     labels: DataFrame
     volumes: np.ndarray
 
+    def merged(self, into: np.ndarray) -> _Side:
+        labels = self.labels.withColumn("community", F.lit(into)[F.col("community")])
+        return _Side(labels, np.bincount(into, self.volumes, len(into)))
 
-def _choose(members: DataFrame, chooser: str, voter: str, voters: _Side, total: int) -> tuple[DataFrame, np.ndarray]:
+
+def _choose(members: DataFrame, chooser: str, voter: str, voters: _Side, total: int) -> tuple[_Side, np.ndarray]:
     """Move every chooser to its best community. Also count the memberships between the communities of both sides.
 
     The counts have a last row and column for those without a community, and are bounded by the number of seeds.
@@ -52,7 +57,7 @@ def _choose(members: DataFrame, chooser: str, voter: str, voters: _Side, total:
     cells = chosen.selectExpr(f"nvl(community, {unplaced}) AS own", "inline(votes)").groupBy("own", "offered")
     for own, offered, count in cells.sum("count").collect():
         links[own, offered] = count
-    return chosen.drop("votes"), links
+    return _Side(chosen.drop("votes"), links.sum(axis=1)[:-1]), links
 
 
 def _merge(links: np.ndarray) -> tuple[np.ndarray, float]:
@@ -89,20 +94,20 @@ def communities(members: DataFrame, seeds: int = SEEDS, min_gain: float = MIN_GA
         community.
     """
     sizes = materialize(members.groupBy("item").agg(F.expr("count(*) AS size")))
-    founders = top(sizes, best_first("size", "item"), seeds).selectExpr("item", "size", "rank - 1 community", "0L inside")
+    total = sizes.agg(F.sum("size")).first()[0] or 0
+    commonest = top(sizes, best_first("size", "item"), seeds)
+    founders = commonest.selectExpr("item", "size", "rank - 1 AS community", "0L AS inside")
     items = _Side(founders, np.array([row.size for row in founders.orderBy("community").collect()]))
-    total = sizes.agg(F.sum("size")).first()[0]
 
     modularity, gain = -1.0, 1.0
     while total and gain >= min_gain:
-        baskets, links = _choose(members, "basket", "item", items, total)
-        chosen, links = _choose(members, "item", "basket", _Side(baskets, links.sum(axis=1)[:-1]), total)
+        baskets, _ = _choose(members, "basket", "item", items, total)
+        items, links = _choose(members, "item", "basket", baskets, total)
         merged_into, reached = _merge(links)
-        volumes = np.bincount(merged_into, links.sum(axis=1)[:-1], len(merged_into))
-        items = _Side(chosen.withColumn("community", F.lit(merged_into)[F.col("community")]), volumes)
+        items = items.merged(merged_into)
         modularity, gain = reached, reached - modularity
 
-    placed = items.labels.where("community IS NOT NULL").withColumn("island", F.expr("if(false, item, NULL)"))
-    if total and items.volumes.sum() < total:
-        placed = placed.unionByName(_islands(members, items.labels.where("community IS NULL")), allowMissingColumns=True)
+    placed = items.labels.where("community IS NOT NULL").withColumn("island", null_like(members, "item"))
+    if items.volumes.sum() < total:
+        placed = union_all([placed, _islands(members, items.labels.where("community IS NULL"))])
     return placed.selectExpr("item", "struct(community AS seed, island) AS community", "size AS baskets", "inside")

@@ -38,7 +38,7 @@ def _split_by_piece(queries: DataFrame, texts: DataFrame, edits: int) -> tuple[D
             .withColumn("width", F.expr(f"int((piece + 1) * size div {pieces} - piece * size div {pieces})"))
             .where("start >= 0 AND start + width <= length(rest)")
         )
-        # An empty piece stands for the case that all of a very short rest was edited, so none of it can tell texts apart.
+        # An empty piece means that all of a very short rest was edited, so none of it can tell texts apart.
         narrowed = {
             "block": F.expr("xxhash64(block, piece, substring(rest, start + 1, width))"),
             "rest": F.expr("if(width = 0, '', left(rest, start) || substring(rest, start + width + 1))"),

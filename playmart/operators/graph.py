@@ -41,43 +41,43 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not _is_forest_of_stars(links):
         large = _with_smallest_neighbour(_both_ways(links)).where("other > node")
         links = materialize(large.selectExpr("other AS node", "smallest AS other"))
-        small = _with_smallest_neighbour(links).selectExpr("if(other = smallest, node, other) AS node", "smallest other")
-        links = materialize(small.distinct())
+        small = _with_smallest_neighbour(links).withColumn("node", F.expr("if(other = smallest, node, other)"))
+        links = materialize(small.selectExpr("node", "smallest AS other").distinct())
     return links.withColumnRenamed("other", "component")
 
 
-def _passed_on(scores: DataFrame, links: DataFrame) -> DataFrame:
-    senders = scores.where("shards > 0").selectExpr("code", "score", "explode(sequence(0L, shards - 1)) AS shard")
-    return links.join(senders.hint("shuffle_hash"), ["code", "shard"]).selectExpr("target code", "score * share score")
+def _step(scores: DataFrame, links: DataFrame, key: list[str]) -> DataFrame:
+    senders = scores.selectExpr("code", "score", "explode(sequence(0L, shards - 1)) AS shard")
+    received = links.join(senders.hint("shuffle_hash"), key).groupBy(F.expr("target AS code"))
+    return received.agg(
+        F.expr("1 + sum(score * share) AS score"),
+        F.expr("max(own_shards) AS shards"),
+        F.expr("max(nvl2(own_shards, score, NULL)) AS before"),
+    )
 
 
-def _iterate(nodes: DataFrame, links: DataFrame, damping: float, tolerance: float) -> DataFrame:
+def _iterate(nodes: DataFrame, links: DataFrame, key: list[str], damping: float, tolerance: float) -> DataFrame:
     """Solve score = 1 + what is passed on. Scaled to a sum of 1, that is PageRank with dead ends spread evenly."""
-    node_count = nodes.count()
-    base = nodes.selectExpr("code", "shards", "1D AS score")
+    node_count, mean_weight = nodes.selectExpr("count(*)", "nvl(avg(weight_in), 1)").first()
+    scores = nodes.withColumn("score", 1 + F.col("weight_in") * (damping / (1 - damping) / mean_weight))
     if not node_count:
-        return base
+        return scores
     # If a step changes no score by more than a + b * score, all are within a + b * reach of the fixed point in relative
     # terms, where reach bounds the mean length of the paths that feed a node. The final scaling can double the error.
     reach = math.log(node_count / (1 - damping) ** 2, 1 / damping) + 2
     allowed_change = f"{tolerance / 4} * (1 + score / {reach})"
 
-    def summed(*parts: DataFrame) -> DataFrame:
-        rows = union_all(parts)
-        return rows.groupBy("code").agg(*(F.sum(name).alias(name) for name in rows.columns if name != "code"))
-
-    scores = base.withColumn("score", F.lit(1 / (1 - damping)))
     while True:
-        for _ in range(STEPS_PER_PASS - 1):
-            scores = summed(base, _passed_on(scores, links))
-        scores = materialize(summed(base, _passed_on(scores, links), scores.selectExpr("code", "score AS before")))
+        for _ in range(STEPS_PER_PASS):
+            scores = _step(scores, links, key)
+        scores = materialize(scores)
         total, gain, converged = scores.selectExpr(
             "sum(score)", "sum(score - before)", f"every(abs(score - before) <= {allowed_change})"
         ).first()
         if converged:
             return scores.withColumn("score", F.col("score") / total)
         # The total is what converges slowest. Scaling it to where it neither gains nor loses saves most of the steps.
-        scores = scores.drop("before").withColumn("score", F.col("score") * (node_count / (node_count - gain)))
+        scores = scores.withColumn("score", F.col("score") * (node_count / (node_count - gain)))
 
 
 def pagerank(
@@ -94,11 +94,11 @@ def pagerank(
         `node`, `score`, and the summed weights `weight_in` and `weight_out`.
     """
     edges = materialize(edges)
-    ends = edges.selectExpr("inline(array(struct(source node, true leaves), struct(target node, false leaves)))", "weight")
+    ends = edges.selectExpr("stack(2, source, true, target, false) AS (node, leaves)", "weight")
     degrees = ends.groupBy("node").agg(
         F.expr("sum(if(leaves, 0, weight)) AS weight_in"),
         F.expr("sum(if(leaves, weight, 0)) AS weight_out"),
-        F.expr(f"ceil(count_if(leaves) / {edges_per_shard}) AS shards"),
+        F.expr(f"1 + count_if(leaves) div {edges_per_shard} AS shards"),
     )
     nodes = numbered(degrees, "code")
 
@@ -110,6 +110,10 @@ def pagerank(
         "target_code AS target",
         f"{damping}D * weight / weight_out AS share",
     )
-    with cached(shares.repartition("code", "shard")) as links:
-        scores = _iterate(nodes, links, damping, tolerance)
+    # An empty link to itself carries each node through a step, with its last score and its number of shards.
+    loops = nodes.selectExpr("code", "0L AS shard", "code AS target", "0D AS share", "shards AS own_shards")
+    # Without hubs, summing the scores leaves them where their edges are, which saves a shuffle in every step.
+    key = ["code"] if nodes.where("shards > 1").isEmpty() else ["code", "shard"]
+    with cached(union_all([shares, loops]).repartition(*key)) as links:
+        scores = _iterate(nodes, links, key, damping, tolerance)
     return nodes.join(scores.select("code", "score"), "code").select("node", "score", "weight_in", "weight_out")

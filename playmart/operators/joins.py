@@ -15,6 +15,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, Struc
 
 from playmart.operators.frames import literal_rows
 from playmart.operators.sampling import bounded_sample
+from playmart.storage.scratch import materialize
 
 JoinType = Literal["inner", "left", "semi", "anti"]
 
@@ -48,12 +49,24 @@ def size_in_bytes(rows: DataFrame) -> int:
     return rows.selectExpr(f"sum({_ROW_OVERHEAD_BYTES}L + {row_bytes})").first()[0] or 0
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    limit = _broadcast_limit(rows.sparkSession)
+    return limit > 0 and size_in_bytes(rows) <= limit
+
+
 def lookup_join(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: JoinType = "inner", sampled: DataFrame | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: JoinType = "inner",
+    sampled: DataFrame | None = None,
+    measured: DataFrame | None = None,
 ) -> DataFrame:
-    """`rows.join(table, on, how)`, by broadcast if `table` measures small enough and by `salted_join` if not."""
-    limit = _broadcast_limit(rows.sparkSession)
-    if limit > 0 and size_in_bytes(table) <= limit:
+    """`rows.join(table, on, how)`, by broadcast if `table` measures small enough and by `salted_join` if not.
+
+    `measured` can stand in for a `table` that is costly to compute, if it is at least as large.
+    """
+    if fits_broadcast(table if measured is None else measured):
         return rows.join(F.broadcast(table), list(on), how)
     return salted_join(rows, table, on, how, sampled)
 
@@ -87,15 +100,29 @@ def salted_join(
     return split_rows.join(replicated.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
+def without_matches(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An anti join for `rows` that were grouped by the key.
+
+    Spark may move a real anti join in front of the grouping, which would send all rows of a hot key to one task.
+    """
+    found = table.select(*on).distinct().withColumn("_found", F.lit(True))
+    return rows.join(found, list(on), "left").where("_found IS NULL").drop("_found")
+
+
 def unseen(incoming: DataFrame, stored: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The rows of `incoming` that equal no stored row in all of `columns`, where null equals null.
 
     `incoming` should be distinct in those columns, and is read more than once. The stored table is first thinned
-    to the rows whose hash occurs in `incoming`, so a small delivery never shuffles a long history. The final
+    to the rows whose hash occurs in `incoming`, so a delivery does not shuffle a long history. The final
     comparison is of the values themselves.
     """
     content = F.expr(f"struct({', '.join(columns)}) AS _content")
     fingerprint = F.expr(f"xxhash64({', '.join(columns)}) AS _fingerprint")
-    suspects = lookup_join(stored.select(content, fingerprint), incoming.select(fingerprint), ["_fingerprint"], "semi")
-    known = suspects.select("_content").distinct()
-    return incoming.select("*", content).join(known, "_content", "anti").drop("_content")
+    wanted = incoming.select(fingerprint)
+    if fits_broadcast(wanted):
+        suspects = stored.select(content, fingerprint).join(F.broadcast(wanted), "_fingerprint", "semi")
+    else:
+        # Most of a large delivery is new. Shuffling hashes alone finds the few rows that may not be.
+        shared = materialize(wanted.join(stored.select(fingerprint).distinct(), "_fingerprint"))
+        suspects = lookup_join(stored.select(content, fingerprint), shared, ["_fingerprint"], "semi")
+    return without_matches(incoming.select("*", content), suspects, ["_content"]).drop("_content")

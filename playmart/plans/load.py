@@ -31,8 +31,8 @@ from playmart.schema import (
 )
 from playmart.sources.path_list import DEFAULT_PATHS, PathList
 from playmart.star import reports, staging, tables
-from playmart.storage.scratch import cached
-from playmart.storage.table import Progress
+from playmart.storage.scratch import materialize
+from playmart.storage.table import Commit, Progress
 from playmart.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -108,56 +108,52 @@ class Load:
 
     def write(self, spec: TableSpec, rows: DataFrame, source_versions: Progress | None = None) -> None:
         """Commit rows to a table, unless this load already did."""
-        if self.written_in_run(spec):
-            return
-        table = self.warehouse[spec]
-        store = table.append if self.mode == "append" else table.replace
-        store(rows, {self._writer: self.run, **(source_versions or {})})
-        log.info("Load %s committed %s as version %d", self.name, spec.name, table.version())
+        if not self.written_in_run(spec):
+            self._commit(spec, self.warehouse[spec].prepare(rows, self.mode, self._progress(source_versions)))
 
     def stage_events(self, lines: DataFrame, paths: PathList = DEFAULT_PATHS, whole_files: bool = False) -> None:
         """Stage log lines and quarantine the bad ones. With `whole_files`, one bad line holds back its file."""
         if self.written_in_run(STAGING_EVENTS):
             return
-        with cached(staging.check_log_lines(lines, paths)) as checked:
-            self._quarantine(LOG_REJECTS, checked)
-            events = staging.accepted(checked)
-            if whole_files:
-                report = file_report(checked)
-                self.write(LOG_FILE_REPORT, report)
-                events = lookup_join(events, report.where("NOT loaded").select("file_path"), ["file_path"], "anti")
-            self.write(STAGING_EVENTS, events)
+        checked = staging.check_log_lines(lines, paths)
+        if whole_files:
+            self._stage_clean_files(materialize(checked))
+        else:
+            self._stage(STAGING_EVENTS, LOG_REJECTS, checked)
 
     def stage_songs(self, files: DataFrame) -> None:
         """Stage song files and quarantine the bad ones."""
-        if self.written_in_run(STAGING_SONGS):
-            return
-        with cached(staging.check_song_files(files)) as checked:
-            self._quarantine(SONG_REJECTS, checked)
-            self.write(STAGING_SONGS, staging.accepted(checked))
+        if not self.written_in_run(STAGING_SONGS):
+            self._stage(STAGING_SONGS, SONG_REJECTS, staging.check_song_files(files))
 
     def stage_raw(
         self, lines: DataFrame, files: DataFrame, paths: PathList = DEFAULT_PATHS, whole_files: bool = False
     ) -> None:
         """Fill both staging tables from JSON."""
         side_by_side(
-            self.warehouse.spark, partial(self.stage_events, lines, paths, whole_files), partial(self.stage_songs, files)
+            self.warehouse.spark,
+            partial(self.stage_events, lines, paths, whole_files),
+            partial(self.stage_songs, files),
         )
 
     def stage_typed(self, events: DataFrame, catalog: DataFrame) -> None:
         """Fill both staging tables from rows that are already typed, such as an export of earlier history."""
         side_by_side(
-            self.warehouse.spark, partial(self.write, STAGING_EVENTS, events), partial(self.write, STAGING_SONGS, catalog)
+            self.warehouse.spark,
+            partial(self.write, STAGING_EVENTS, events),
+            partial(self.write, STAGING_SONGS, catalog),
         )
 
     def fill(self, spec: TableSpec, *sources: DataFrame, source_versions: Progress | None = None) -> None:
         """Write one star table from the given source rows, setting aside those that lack a required value."""
         derive, _ = DERIVATIONS[spec.name]
-        rows = derive(*sources)
-        if spec in _QUARANTINING:
-            self.write(quarantine_of(spec), rows.where(~tables.is_complete(spec)))
-            rows = rows.where(tables.is_complete(spec))
-        self.write(spec, rows, source_versions)
+        if spec not in _QUARANTINING:
+            self.write(spec, derive(*sources), source_versions)
+        elif not self.written_in_run(spec):
+            table, progress = self.warehouse[spec], self._progress(source_versions)
+            draft, incomplete = table.prepare_sifted(derive(*sources), tables.is_complete(spec), self.mode, progress)
+            self.write(quarantine_of(spec), incomplete)
+            self._commit(spec, draft)
 
     def build_star(self, only: Collection[TableSpec] = STAR_TABLES) -> None:
         """Write the star tables from the stored staging tables, and `time` from the stored fact table."""
@@ -176,6 +172,25 @@ class Load:
         sources = [self.warehouse[source].read(version=versions[source.name]) for source in source_specs]
         self.fill(spec, *sources, source_versions=versions)
 
+    def _progress(self, source_versions: Progress | None = None) -> Progress:
+        return {self._writer: self.run, **(source_versions or {})}
+
+    def _commit(self, spec: TableSpec, draft: Commit) -> None:
+        self.warehouse[spec].commit(draft)
+        log.info("Load %s committed %s as version %d", self.name, spec.name, draft.version)
+
+    def _stage(self, spec: TableSpec, quarantine: TableSpec, checked: DataFrame) -> None:
+        draft, others = self.warehouse[spec].prepare_sifted(checked, staging.IS_ACCEPTED, self.mode, self._progress())
+        self._quarantine(quarantine, others)
+        self._commit(spec, draft)
+
+    def _stage_clean_files(self, checked: DataFrame) -> None:
+        self._quarantine(LOG_REJECTS, checked)
+        report = materialize(file_report(checked))
+        self.write(LOG_FILE_REPORT, report)
+        held_back = report.where("NOT loaded").select("file_path")
+        self.write(STAGING_EVENTS, lookup_join(staging.accepted(checked), held_back, ["file_path"], "anti"))
+
     def _quarantine(self, spec: TableSpec, checked: DataFrame) -> None:
         rejects = staging.rejected(checked)
         if self.strict and (count := rejects.count()):

@@ -170,7 +170,8 @@ def resume_stopped_load(spark: SparkSession, data_dir: str) -> DataFrame:
     resumed.stage_typed(data.events, data.catalog)
     resumed.build_star()
     runs = [(spec.name, resumed.written_in_run(spec)) for spec in WAREHOUSE_TABLES]
-    return _counts(warehouse.read()).join(literal_rows(spark, runs, "table_name string, written_in_run int"), "table_name")
+    written = literal_rows(spark, runs, "table_name string, written_in_run int")
+    return _counts(warehouse.read()).join(written, "table_name")
 
 
 def denormalized_plays(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from playmart.functions.text import normalized
 from playmart.operators.edit_distance import nearest_texts
 from playmart.operators.frames import union_all
-from playmart.operators.joins import lookup_join
+from playmart.operators.joins import lookup_join, without_matches
 from playmart.operators.ordered import OrderedGroups
 from playmart.operators.ranking import top_per_group
 from playmart.star.plays import SONG_KEY, keyed_catalog, listens
@@ -24,7 +24,8 @@ def _finite(number: str) -> str:
 
 def _closest_recordings(lengths: DataFrame, recordings: DataFrame) -> DataFrame:
     """For each song and `length`, the `closest` of its recordings from below and from above, found by sorting."""
-    by_duration = recordings.where(_finite("recording.duration")).groupBy(*SONG_KEY, F.expr("recording.duration length"))
+    timed = recordings.where(_finite("recording.duration"))
+    by_duration = timed.groupBy(*SONG_KEY, F.expr("recording.duration AS length"))
     marks = union_all([by_duration.agg(F.expr("min(recording) AS recording")), lengths.where(_finite("length"))])
     both_ways = marks.selectExpr("*", "recording IS NULL AS is_query", "explode(array(1, -1)) AS direction")
     both_ways = materialize(both_ways.withColumn("place", F.expr("direction * length")))
@@ -32,7 +33,8 @@ def _closest_recordings(lengths: DataFrame, recordings: DataFrame) -> DataFrame:
         "passed", F.expr("if(is_query, NULL, struct(place, recording))")
     )
     answers = swept.rows.where("is_query").groupBy(*SONG_KEY, "length")
-    return materialize(answers.agg(F.expr("array_compact(array(min(passed).recording, max(passed).recording)) closest")))
+    closest = F.expr("array_compact(array(min(passed).recording, max(passed).recording)) AS closest")
+    return materialize(answers.agg(closest))
 
 
 def by_duration(events: DataFrame, catalog: DataFrame, shortlist_size: int = SHORTLIST_SIZE) -> DataFrame:
@@ -66,7 +68,7 @@ def by_duration(events: DataFrame, catalog: DataFrame, shortlist_size: int = SHO
 def unmatched_songs(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """The `listen_count` of each logged artist and song that has no exact match."""
     heard = listens(events).groupBy(*SONG_KEY).agg(F.expr("count(*) AS listen_count"))
-    return heard.join(keyed_catalog(catalog).distinct(), SONG_KEY, "anti")
+    return without_matches(heard, keyed_catalog(catalog), SONG_KEY)
 
 
 def by_normalized_text(events: DataFrame, catalog: DataFrame) -> DataFrame:

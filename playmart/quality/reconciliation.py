@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from playmart.functions.clock import event_date
 from playmart.operators.joins import lookup_join
 from playmart.star.plays import IS_LISTEN, SONG_KEY, catalog_copies, keyed_catalog, listens
+from playmart.storage.scratch import materialize
 
 
 def fanout(events: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -37,7 +38,8 @@ def daily_match_rate(events: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def missing_songs(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """The heard songs that the catalogue lacks, and whether it at least knows their artist."""
-    lost = lookup_join(listens(events).select(*SONG_KEY, "user_id"), keyed_catalog(catalog).distinct(), SONG_KEY, "anti")
-    songs = lost.groupBy(*SONG_KEY).agg(F.expr("count(*) AS listen_count"), F.expr("count(DISTINCT user_id) user_count"))
+    heard, described = listens(events).select(*SONG_KEY, "user_id"), keyed_catalog(catalog)
+    lost = lookup_join(heard, described.distinct(), SONG_KEY, "anti", measured=described).groupBy(*SONG_KEY)
+    songs = materialize(lost.agg(F.expr("count(*) AS listen_count"), F.expr("count(DISTINCT user_id) AS user_count")))
     known_artists = catalog.selectExpr("artist_name AS artist", "true AS artist_known").distinct()
     return lookup_join(songs, known_artists, ["artist"], "left").fillna(False, ["artist_known"])

@@ -8,7 +8,8 @@ SELECT source, json_key,
     count(*) AS record_count, min(file_path) AS first_file,
     EXISTS (
         SELECT * FROM column_keys
-        WHERE column_keys.source = members.source AND wanted_key = if(members.source = 'logs', json_key, lower(json_key))
+        WHERE column_keys.source = members.source
+            AND wanted_key = if(members.source = 'logs', json_key, lower(json_key))
     ) AS is_loaded
 FROM members
 GROUP BY source, json_key, json_type

@@ -11,6 +11,8 @@ DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # One load or micro-batch compiles more than the default of 100 classes, and the next would compile them all again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Streaming state grows with the number of users, so it is kept off the executors' heaps.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -17,6 +17,7 @@ from playmart.functions.clock import clock_time
 from playmart.operators.joins import lookup_join
 from playmart.sources.dataset import MICRO_BATCH_BYTES
 from playmart.storage.files import Folder
+from playmart.storage.scratch import numbered
 
 
 def _text_files(
@@ -51,13 +52,13 @@ def _unnumbered(text: DataFrame) -> DataFrame:
 def number_lines(lines: DataFrame) -> DataFrame:
     """Give freshly read lines their `line_no` from 1, unless they have one.
 
-    A large file is read by many tasks, a block each. A first pass counts the lines of every block, and the counts of
-    the blocks before it tell each one where to start.
+    A large file is read by many tasks, a block each, and the line counts of the blocks before it tell each one where
+    to start. The files are read only once, as Spark may cut them elsewhere after the cluster has grown or shrunk.
     """
     if "line_no" in lines.columns:
         return lines
     block = ["file_path", "block_start"]
-    placed = lines.withColumn("place", F.monotonically_increasing_id())
+    placed = numbered(lines, "place")
     blocks = placed.groupBy(*block).agg(F.expr("min(place) AS first_place"), F.expr("count(*) AS lines"))
     lines_so_far = F.sum("lines").over(Window.partitionBy("file_path").orderBy("block_start"))
     shifts = blocks.select(*block, (lines_so_far - F.expr("lines + first_place - 1")).alias("shift"))

@@ -40,7 +40,9 @@ def weighted_plays(
 
     For event columns with many values, such as users or dates, where grouping before the join would save little.
     """
-    matched = lookup_join(listens(events).select(*SONG_KEY, *of_event), catalog_copies(catalog, *of_song), SONG_KEY)
+    heard = listens(events).select(*SONG_KEY, *of_event)
+    unfolded = keyed_catalog(catalog, *of_song, F.expr("1L AS copies"))
+    matched = lookup_join(heard, catalog_copies(catalog, *of_song), SONG_KEY, measured=unfolded)
     return matched.withColumnRenamed("copies", "plays").drop(*SONG_KEY)
 
 

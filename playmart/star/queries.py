@@ -15,7 +15,7 @@ SATURDAY, SUNDAY = 6, 0
 def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows that a load puts into each of the seven tables."""
     data = Dataset(spark, data_dir)
-    return reports.table_counts(tables.unstored_warehouse(data.events, data.catalog)).drop("rank")
+    return reports.expected_counts(data.events, data.catalog).drop("rank")
 
 
 def top_songs(spark: SparkSession, data_dir: str) -> DataFrame:

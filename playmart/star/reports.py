@@ -15,7 +15,7 @@ from playmart.operators.frames import union_all
 from playmart.operators.ranking import best_first, top
 from playmart.schema import ARTISTS, SONGPLAYS, SONGS, TIME
 from playmart.star.plays import counted_plays, play_counts
-from playmart.star.tables import first_names, first_titles
+from playmart.star.tables import first_names, first_titles, unstored_warehouse
 
 TITLES = {
     "counts": "Rows in each table",
@@ -38,6 +38,15 @@ def table_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def expected_counts(events: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The `table_counts` that a load of these events and songs would end with."""
+    tables = unstored_warehouse(events, catalog)
+    per_second = tables[SONGPLAYS.name].groupBy("start_time").agg(F.expr("sum(copies) AS copies"))
+    # Both counts use both columns, which lets Spark join the events once and share the shuffle between them.
+    once_each = per_second.withColumn("copies", F.expr("nvl2(start_time, least(copies, 1), 0)"))
+    return table_counts(tables | {SONGPLAYS.name: per_second, TIME.name: once_each})
+
+
 def most_played(plays: DataFrame, label: str, n: int) -> DataFrame:
     """The `n` values of `label` with the most plays, with `play_count` and `rank`."""
     return top(play_counts(plays, label), best_first("play_count", label), n)

@@ -11,25 +11,35 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.json_values import number_sql, with_members
+from playmart.functions.json_values import as_written_sql, number_sql, with_members
 from playmart.functions.text import ascii_lower
 from playmart.operators.frames import spread
 from playmart.schema import LOGGED_COLUMNS, STAGING_EVENTS, STAGING_SONGS, TableSpec, names
-from playmart.sources.path_list import DEFAULT_PATHS, PathList, value_at
+from playmart.sources.path_list import DEFAULT_PATHS, PathList, top_level_key, value_at
 
 IS_ACCEPTED = "reason IS NULL"
 IS_REJECTED = "reason != 'blank'"
 
 
-def _with_texts(parsed: DataFrame, values: Mapping[str, Column]) -> DataFrame:
-    return parsed.withColumns({**values, "is_object": F.expr("members IS NOT NULL")}).drop("members")
+def _integer_columns(spec: TableSpec) -> list[str]:
+    return [field.name for field in spec.supplied_fields if field.type in ("int", "bigint")]
+
+
+def _with_texts(parsed: DataFrame, values: Mapping[str, Column], integers: Mapping[str, str]) -> DataFrame:
+    texts = parsed.withColumns({**values, "is_object": F.expr("members IS NOT NULL")}).drop("members")
+    return texts.withColumns({name: F.expr(as_written) for name, as_written in integers.items()})
 
 
 def log_texts(lines: DataFrame, paths: PathList = DEFAULT_PATHS) -> DataFrame:
     """Add `is_object` and, still as text, the value that each path selects. A column without a path is null."""
     members, absent = F.col("members"), F.expr("string(NULL)")
     values = {name: value_at(members, paths[name]) if name in paths else absent for name in LOGGED_COLUMNS}
-    return _with_texts(with_members(spread(lines), "members", "line"), values)
+    integers = {
+        name: as_written_sql(name, "line", top_level_key(paths[name]))
+        for name in _integer_columns(STAGING_EVENTS)
+        if name in paths
+    }
+    return _with_texts(with_members(spread(lines), "members", "line"), values, integers)
 
 
 def song_texts(files: DataFrame) -> DataFrame:
@@ -40,7 +50,8 @@ def song_texts(files: DataFrame) -> DataFrame:
         name: F.expr(f"get(map_values(members), int(array_position(keys, '{name}')) - 1)")
         for name in STAGING_SONGS.columns
     }
-    return _with_texts(parsed, values).drop("keys")
+    integers = {name: as_written_sql(name, "body", name, any_case=True) for name in _integer_columns(STAGING_SONGS)}
+    return _with_texts(parsed, values, integers).drop("keys")
 
 
 def _faults(spec: TableSpec) -> list[tuple[str, str, str | None]]:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.clock import calendar_fields, event_time
@@ -53,10 +53,9 @@ def time(plays: DataFrame) -> DataFrame:
     return plays.select("start_time").distinct().withColumns(calendar_fields("start_time"))
 
 
-def is_complete(spec: TableSpec) -> Column:
-    """Whether a row has all the values that the table requires."""
-    checks = [f"{column.name} IS NOT NULL" for column in spec.supplied_fields if column.required]
-    return F.expr(" AND ".join(checks) or "true")
+def is_complete(spec: TableSpec) -> str:
+    """SQL for whether a row has all the values that the table requires."""
+    return " AND ".join(f"{column.name} IS NOT NULL" for column in spec.supplied_fields if column.required) or "true"
 
 
 def unstored_warehouse(events: DataFrame, catalog: DataFrame) -> dict[str, DataFrame]:

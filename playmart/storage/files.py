@@ -3,8 +3,15 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def write_parquet(rows: DataFrame, location: str, partition_by: Iterable[str] = ()) -> None:
+    """Write rows into a new folder. Nobody learns of it before it is complete, so it needs no success marker."""
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    writer.partitionBy(*partition_by).parquet(location)
 
 
 class Folder:
@@ -15,6 +22,8 @@ class Folder:
         root = self._path_class(location)
         self._file_system = root.getFileSystem(spark._jsc.hadoopConfiguration())
         self.location: str = self._file_system.makeQualified(root).toString()
+        if set(self.location) & set("*?[]{}\\"):
+            raise ValueError(f"Spark would read {self.location} as a pattern and not as one folder")
 
     def _path(self, name: str):
         return self._path_class(self.locate(name))
@@ -48,9 +57,15 @@ class Folder:
         if self.exists(name) or not self._file_system.rename(pending, self._path(name)):
             raise FileExistsError(self.locate(name))
 
-    def make_temporary(self, prefix: str) -> str:
-        """Make a new subfolder that is removed again when the application ends, and return its location."""
-        name = f"{prefix}-{uuid.uuid4().hex}"
-        self._file_system.mkdirs(self._path(name))
-        self._file_system.deleteOnExit(self._path(name))
-        return self.locate(name)
+
+class TemporaryFolder(Folder):
+    """A new folder below `parent`, which is removed when the application ends if not before."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        super().__init__(spark, f"{parent}/playmart-{uuid.uuid4().hex}")
+        self._file_system.mkdirs(self._path(""))
+        self._file_system.deleteOnExit(self._path(""))
+
+    def remove(self) -> None:
+        self._file_system.delete(self._path(""), True)
+        self._file_system.cancelDeleteOnExit(self._path(""))

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.storage.files import Folder
+from playmart.storage.files import TemporaryFolder, write_parquet
+
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -23,8 +26,19 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new folder below `spark.checkpoint.dir` that lasts as long as the application."""
-    return Folder(spark, _shared_folder(spark)).make_temporary("playmart")
+    """A new folder below `spark.checkpoint.dir` that lasts as long as the `scratch_scope`, or else the application."""
+    folder = TemporaryFolder(spark, _shared_folder(spark))
+    if scope := _scope.get():
+        scope.callback(folder.remove)
+    return folder.location
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders of a block at its end. Results that are to last must be stored within the block."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -34,7 +48,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     location = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(location)
+    write_parquet(rows, location)
     return spark.read.schema(rows.schema).parquet(location)
 
 

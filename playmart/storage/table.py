@@ -24,12 +24,13 @@ from pyspark.sql import functions as F
 
 from playmart.schema import Field, TableSpec, ddl, names
 from playmart.storage import layout
-from playmart.storage.files import Folder
+from playmart.storage.files import Folder, write_parquet
 
 Progress = Mapping[str, int]
 Partition = tuple[int | None, ...]
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_KEPT, _SET_ASIDE = "/kept=true", "/kept=false"
 _WRITE = Field("write", "string")
 _REMOVED = Field("removed", "boolean")
 
@@ -63,13 +64,16 @@ class Commit:
     progress: dict[str, int] = field(default_factory=dict)
     key_range: tuple[int, int] | None = None
 
+    def adding(self, written: list[str]) -> Commit:
+        return replace(self, folders=self.folders + written, written=written)
+
 
 def _commit_name(version: int) -> str:
     return f"commits/{version:010d}.json"
 
 
 def _partition_of(folder: str) -> Partition:
-    values = (level.partition("=")[2] for level in folder.split("/")[2:])
+    values = (level.partition("=")[2] for level in folder.removesuffix(_KEPT).split("/")[2:])
     return tuple(None if value == _NULL_PARTITION else int(value) for value in values)
 
 
@@ -153,14 +157,13 @@ class Table:
         self.commit(self.prepare(rows, "append", progress))
 
     def replace(self, rows: DataFrame, progress: Progress | None = None) -> None:
-        draft = self.prepare(rows, "replace", progress)
-        self.commit(replace(draft, folders=draft.written))
+        self.commit(self.prepare(rows, "replace", progress))
 
     def replace_partitions(
         self, partitions: Collection[Partition], rows: DataFrame, progress: Progress | None = None
     ) -> None:
         """Make `rows` the content of the given partitions. The files of all others stay as they are."""
-        self._commit_partitions(self.prepare(rows, "replace", progress), partitions)
+        self._commit_partitions(self.prepare(rows, "replace partitions", progress), partitions)
 
     def compact(self, above: int = 1) -> None:
         """Rewrite each partition that is spread over more than `above` writes. Rows and keys stay the same."""
@@ -170,22 +173,23 @@ class Table:
             self._commit_partitions(self.prepare(self.read(partitions=scattered, extras=True), "compact"), scattered)
 
     def prepare(self, rows: DataFrame, operation: str = "append", progress: Progress | None = None) -> Commit:
-        """Write rows into a new folder and return the commit that would add it. Readers do not see it yet."""
-        head, spec = self.head(), self.spec
-        key_range = self._unused_keys(head) if spec.identity and spec.identity not in rows.columns else None
-        rows = layout.arranged(rows, spec)
-        if key_range:
-            rows = layout.with_keys(rows, spec.identity, key_range)
-        folder = f"data/{_WRITE.name}={head.version + 1:010d}-{uuid.uuid4().hex[:12]}"
-        layout.conformed(rows, spec).write.partitionBy(*spec.partition_by).parquet(self._folder.locate(folder))
-        written = self._folder.glob("/".join([folder, *(f"{name}=*" for name in spec.partition_by)]))
-        return replace(
-            self._following(head, operation),
-            folders=head.folders + written,
-            written=written,
-            progress={**head.progress, **(progress or {})},
-            key_range=key_range,
-        )
+        """Write rows into a new folder and return the commit that would publish it. Readers do not see it yet."""
+        draft, rows, folder = self._begin(layout.arranged(rows, self.spec), operation, progress)
+        write_parquet(layout.conformed(rows, self.spec), self._folder.locate(folder), self.spec.partition_by)
+        return draft.adding(self._folder.glob("/".join([folder, *(f"{name}=*" for name in self.spec.partition_by)])))
+
+    def prepare_sifted(
+        self, rows: DataFrame, condition: str, operation: str = "append", progress: Progress | None = None
+    ) -> tuple[Commit, DataFrame]:
+        """`prepare` the rows that meet a SQL condition, and return the others as well, from a single pass.
+
+        The rows must have the declared types, and the condition must rule out nulls in required columns.
+        """
+        sifted = layout.arranged(rows, replace(self.spec, partition_by={"kept": condition}))
+        draft, sifted, folder = self._begin(sifted, operation, progress)
+        write_parquet(sifted, self._folder.locate(folder), ["kept"])
+        others = map(self._folder.locate, self._folder.glob(folder + _SET_ASIDE))
+        return draft.adding(self._folder.glob(folder + _KEPT)), self.spark.read.schema(rows.schema).parquet(*others)
 
     def commit(self, commit: Commit) -> None:
         try:
@@ -197,6 +201,19 @@ class Table:
     def _following(self, head: Commit, operation: str) -> Commit:
         return Commit(head.version + 1, operation, [asdict(column) for column in self.spec.fields])
 
+    def _begin(self, rows: DataFrame, operation: str, progress: Progress | None) -> tuple[Commit, DataFrame, str]:
+        """The next commit without its new folders, the rows with their surrogate keys, and the folder for them."""
+        head, spec = self.head(), self.spec
+        draft = replace(
+            self._following(head, operation),
+            folders=[] if operation == "replace" else head.folders,
+            progress={**head.progress, **(progress or {})},
+            key_range=self._unused_keys(head) if spec.identity and spec.identity not in rows.columns else None,
+        )
+        if draft.key_range:
+            rows = layout.with_keys(rows, spec.identity, draft.key_range)
+        return draft, rows, f"data/{_WRITE.name}={draft.version:010d}-{uuid.uuid4().hex[:12]}"
+
     def _commit_partitions(self, draft: Commit, partitions: Collection[Partition]) -> None:
         strays = {_partition_of(folder) for folder in draft.written}.difference(partitions)
         if strays:
@@ -231,7 +248,9 @@ class Table:
         if not folders:
             nulls = (f"cast(NULL AS {column.type}) AS `{column.name}`" for column in fields)
             return self.spark.range(1).selectExpr(*nulls).limit(0)
-        reader = self.spark.read.schema(ddl(fields)).option("basePath", self._folder.locate("data"))
+        reader = self.spark.read.schema(ddl(fields))
+        if spec.partition_by or spec.upsert_key:
+            reader = reader.option("basePath", self._folder.locate("data"))
         return reader.parquet(*map(self._folder.locate, folders))
 
 

@@ -86,7 +86,8 @@ def daily_top_songs(warehouse: Warehouse, events: DataFrame, catalog: DataFrame,
         return top_per_group(songs, ["play_date"], best_first("play_count", "song_id"), size)
 
     def store(batch: MicroBatch) -> None:
-        _update_periods(batch, daily_plays(batch.rows, catalog), "play_date", DAILY_PARTIALS, DAILY_TOP_SONGS, summarize)
+        added = daily_plays(batch.rows, catalog)
+        _update_periods(batch, added, "play_date", DAILY_PARTIALS, DAILY_TOP_SONGS, summarize)
 
     heard = listens(events).select(*SONG_KEY, "ts")
     return Stream(DAILY_TOP_SONGS.name, warehouse, heard, [DAILY_TOP_SONGS, DAILY_PARTIALS], store)

@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.clock import epoch_week_sql
-from playmart.operators.joins import lookup_join, unseen
+from playmart.operators.joins import lookup_join
 from playmart.operators.ranking import latest_per_key
 from playmart.plans.incremental import catch_up
-from playmart.quality.duplicates import first_copies
+from playmart.quality.duplicates import first_copies, unknown_events
 from playmart.schema import (
     FILE_ORIGIN,
     LOG_REJECTS,
-    LOGGED_COLUMNS,
     SONG_REJECTS,
     SONGPLAYS,
     STAGING_EVENTS,
@@ -25,7 +26,7 @@ from playmart.schema import (
 from playmart.sources.json_folders import number_lines
 from playmart.sources.path_list import DEFAULT_PATHS, PathList
 from playmart.star import staging
-from playmart.storage.scratch import cached
+from playmart.storage.scratch import cached, materialize
 from playmart.storage.warehouse import Warehouse
 from playmart.streaming.micro_batches import MicroBatch, Stream
 
@@ -37,14 +38,16 @@ UNIQUE_EVENTS = TableSpec("unique_events", STAGING_EVENTS.fields, partition_by={
 
 
 def _stage_lines(batch: MicroBatch, paths: PathList) -> None:
-    with cached(staging.check_log_lines(number_lines(batch.rows), paths)) as checked:
-        batch.append(LOG_REJECTS, staging.rejected(checked))
-        batch.append(STAGING_EVENTS, staging.accepted(checked))
+    if batch.is_pending(STAGING_EVENTS):
+        events, checked = batch.warehouse[STAGING_EVENTS], staging.check_log_lines(number_lines(batch.rows), paths)
+        draft, others = events.prepare_sifted(checked, staging.IS_ACCEPTED, progress=batch.progress)
+        batch.append(LOG_REJECTS, staging.rejected(others))
+        events.commit(draft)
 
 
 def staged_events(warehouse: Warehouse, lines: DataFrame, paths: PathList = DEFAULT_PATHS) -> Stream:
     """Stage every good log line once, and quarantine every bad one."""
-    return Stream("log_lines", warehouse, lines, [STAGING_EVENTS, LOG_REJECTS], lambda batch: _stage_lines(batch, paths))
+    return Stream("log_lines", warehouse, lines, [STAGING_EVENTS, LOG_REJECTS], partial(_stage_lines, paths=paths))
 
 
 def songplays(warehouse: Warehouse, lines: DataFrame, paths: PathList = DEFAULT_PATHS) -> Stream:
@@ -84,7 +87,8 @@ def _store_songs(batch: MicroBatch) -> None:
         records = staging.accepted(checked).withColumn("version_count", F.lit(1))
         if batch.has_history(CURRENT_SONGS):
             stored = batch.warehouse[CURRENT_SONGS].read()
-            records = records.unionByName(lookup_join(stored, records.select("song_id").distinct(), ["song_id"], "semi"))
+            earlier = lookup_join(stored, records.select("song_id").distinct(), ["song_id"], "semi")
+            records = records.unionByName(earlier)
         batch.upsert(CURRENT_SONGS, _latest_versions(records))
 
 
@@ -95,11 +99,10 @@ def current_songs(warehouse: Warehouse, files: DataFrame) -> Stream:
 
 def _store_first_copies(batch: MicroBatch) -> None:
     incoming = first_copies(batch.rows)
-    if not batch.has_history(UNIQUE_EVENTS):
-        batch.append(UNIQUE_EVENTS, incoming)
-        return
-    with cached(incoming):
-        batch.append(UNIQUE_EVENTS, unseen(incoming, batch.history_beside(UNIQUE_EVENTS, incoming), LOGGED_COLUMNS))
+    if batch.has_history(UNIQUE_EVENTS):
+        incoming = materialize(incoming)
+        incoming = unknown_events(incoming, batch.history_beside(UNIQUE_EVENTS, incoming))
+    batch.append(UNIQUE_EVENTS, incoming)
 
 
 def unique_events(warehouse: Warehouse, events: DataFrame) -> Stream:

@@ -107,7 +107,9 @@ def _store_spells(batch: MicroBatch) -> None:
 def listening_spells(warehouse: Warehouse, events: DataFrame) -> Stream:
     """Keep each user's spells of activity, which end after thirty idle minutes. A late event can unite two."""
     known = events.where("user_id IS NOT NULL").where(has_event_time())
-    moments = known.selectExpr("user_id", "ts first_ts", "ts last_ts", "1 event_count", f"int({IS_LISTEN}) listen_count")
+    moments = known.selectExpr(
+        "user_id", "ts AS first_ts", "ts AS last_ts", "1 AS event_count", f"int({IS_LISTEN}) AS listen_count"
+    )
     return Stream(SPELLS.name, warehouse, moments, [SPELLS], _store_spells)
 
 

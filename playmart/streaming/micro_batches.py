@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from playmart.schema import TableSpec
+from playmart.storage.scratch import scratch_scope
+from playmart.storage.table import Progress
 from playmart.storage.warehouse import Warehouse
 
 # A week of stored history is rewritten in one piece once this many micro-batches have added to it.
@@ -28,18 +30,22 @@ class MicroBatch:
     writer: str
     number: int
 
+    @property
+    def progress(self) -> Progress:
+        return {self.writer: self.number}
+
     def is_pending(self, spec: TableSpec) -> bool:
         return self.warehouse[spec].progress(self.writer) < self.number
 
     def append(self, spec: TableSpec, rows: DataFrame) -> None:
         if self.is_pending(spec):
-            self.warehouse[spec].append(rows, {self.writer: self.number})
+            self.warehouse[spec].append(rows, self.progress)
         if spec.partition_by:
             self.warehouse[spec].compact(above=WRITES_BEFORE_COMPACTION)
 
     def upsert(self, spec: TableSpec, rows: DataFrame) -> None:
         if self.is_pending(spec):
-            self.warehouse[spec].upsert(rows, {self.writer: self.number})
+            self.warehouse[spec].upsert(rows, self.progress)
 
     def has_history(self, spec: TableSpec) -> bool:
         return bool(self.warehouse[spec].partitions())
@@ -82,4 +88,5 @@ class Stream:
     def _store(self, rows: DataFrame, batch_id: int) -> None:
         # Batch ids start again with each new checkpoint, and so does the query id.
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        self.store(MicroBatch(rows, self.warehouse, f"stream:{self.name}:{query_id}", batch_id + 1))
+        with scratch_scope():
+            self.store(MicroBatch(rows, self.warehouse, f"stream:{self.name}:{query_id}", batch_id + 1))

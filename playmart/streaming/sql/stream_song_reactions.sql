@@ -1,5 +1,6 @@
 WITH {star}
-SELECT reaction.event_id, reaction.user_id, reaction.page, listen.event_id AS listen_event_id, listen.artist, listen.song
+SELECT reaction.event_id, reaction.user_id, reaction.page,
+    listen.event_id AS listen_event_id, listen.artist, listen.song
 FROM timed_events AS reaction
 LEFT JOIN (SELECT * FROM listens WHERE start_time IS NOT NULL) AS listen
     ON listen.user_id = reaction.user_id AND listen.session_id = reaction.session_id

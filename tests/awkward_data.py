@@ -1,4 +1,4 @@
-"""A small data set that is as unfriendly as the schemas allow. All of it, the broken JSON too, is made up for the tests.
+"""A small data set that is as unfriendly as the schemas allow. It is made up for the tests, the broken JSON too.
 
 One user, one session and one song each hold a third of the events, and one event and one song record are repeated many
 times. Any column that may be null sometimes is, and numbers and times include their extremes.
@@ -127,7 +127,7 @@ def awkward_rows(seed: int = 1) -> dict[str, list[dict]]:
             {
                 "file_path": f"songs/{make.random.choice(['A/B', 'A/BB', 'B/B/C', 'a/b'])}/{number}.json",
                 "modified_at": datetime(2025, 3, make.random.randint(1, 3)),
-                "body": make.as_json({make.pick([key], [key.upper()]): value for key, value in make.record(45).items()}),
+                "body": make.as_json({make.pick([key], [key.upper()]): v for key, v in make.record(45).items()}),
             }
             for number in range(90)
         ],

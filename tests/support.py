@@ -120,7 +120,7 @@ class Stopped(Exception):
 
 
 def stop_after_each_commit(job: Callable[[], object], raised_as: type[Exception] = Stopped) -> int:
-    """Run a job again and again, stopping it right after its first commit to each table. Return how often it stopped."""
+    """Restart a job until it ends, stopping it right after its first commit to each table. Return the stops."""
     commit, stopped_at = Table.commit, set()
 
     def commit_and_stop(table: Table, change: Commit) -> None:

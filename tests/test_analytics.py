@@ -54,7 +54,7 @@ def test_heavy_songs(spark, folder):
 
 
 def test_heavy_songs_among_far_more_songs_than_counters(spark):
-    song = "CASE WHEN id % 3 = 0 THEN 'hit' WHEN id % 990 = 1 THEN 'in' WHEN id % 2100 = 2 THEN 'out' ELSE string(id) END"
+    song = "CASE WHEN id % 3 = 0 THEN 'hit' WHEN id % 990 = 1 THEN 'in' WHEN id % 2100 = 2 THEN 'out' ELSE hex(id) END"
     events = spark.range(400_000).selectExpr("'1:a' AS artist", f"{song} AS song")
     counts = {tuple(row[:2]): row[2] for row in events.groupBy("artist", "song").count().collect()}
     assert_heavy(sketches.heavy_songs(events).collect(), counts)
@@ -77,7 +77,8 @@ def test_session_quantiles(spark, folder):
 
 
 def test_flow_follows_changes_of_artist_within_a_session(spark):
-    heard = [(1, 3, "b"), (1, 1, "a"), (1, 2, "a"), (1, 3, "c"), (2, 4, "d"), (1, None, "e"), (None, 2, "f"), (1, 2, None)]
+    heard = [(1, 3, "b"), (1, 1, "a"), (1, 2, "a"), (1, 3, "c")]
+    heard += [(2, 4, "d"), (1, None, "e"), (None, 2, "f"), (1, 2, None)]
     rows = [{"user_id": user, "session_id": 1, "ts": ts, "artist": artist, "song": "s"} for user, ts, artist in heard]
     ranked = sorted(artists.flow_rank(events_of(spark, rows)).collect())
     assert [(row.artist, row.moves_in, row.moves_out) for row in ranked] == [("a", 0, 1), ("b", 1, 1), ("c", 1, 0)]
@@ -92,7 +93,8 @@ def test_misspelled_titles(spark, awkward_dir):
     for (artist, song), count in heard.items():
         titled = [row for row in inputs["song_catalog"] if row["artist_name"] == artist and row["title"] is not None]
         if artist is not None and song is not None and titled:
-            distance, title, song_id = min((levenshtein(song, row["title"]), row["title"], row["song_id"]) for row in titled)
+            candidates = [(levenshtein(song, row["title"]), row["title"], row["song_id"]) for row in titled]
+            distance, title, song_id = min(candidates)
             expected += [(artist, song, song_id, title, distance, count)] * (distance in (1, 2))
     assert len(expected) > 5
     assert_same_rows(quality.match_misspelled(spark, awkward_dir), expected)

@@ -9,7 +9,15 @@ from playmart.plans import dimensions, incremental, marts
 from playmart.plans.load import Load
 from playmart.schema import LOG_REJECTS, SONG_REJECTS, SONGPLAYS, STAGING_EVENTS, STAGING_SONGS, STAR_TABLES
 from playmart.star import tables
-from tests.support import assert_same_rows, catalog_of, events_of, files_of, lines_of, local_files, stop_after_each_commit
+from tests.support import (
+    assert_same_rows,
+    catalog_of,
+    events_of,
+    files_of,
+    lines_of,
+    local_files,
+    stop_after_each_commit,
+)
 
 HIT = {"artist": "Ana", "song": "Hit"}
 LATE = {"artist": "Ana", "song": "Late"}
@@ -69,10 +77,12 @@ def test_a_late_event_never_undoes_a_newer_user_row(spark, warehouse):
 
 
 def test_merging_song_files_twice_changes_no_value(spark, loaded):
-    files = files_of(spark, [{"song_id": "S1", "year": 2}], day=2).union(files_of(spark, [{"song_id": "S1"}, {"song_id": "S2"}]))
+    newer = files_of(spark, [{"song_id": "S1", "year": 2}], day=2)
+    files = newer.union(files_of(spark, [{"song_id": "S1"}, {"song_id": "S2"}]))
     for _ in range(2):
         dimensions.merge_songs(loaded, files)
-        assert_same_rows(loaded[STAGING_SONGS].read().select("song_id", "title", "year"), [("S1", None, 2), ("S2", None, None)])
+        stored = loaded[STAGING_SONGS].read().select("song_id", "title", "year")
+        assert_same_rows(stored, [("S1", None, 2), ("S2", None, None)])
 
 
 def test_no_log_file_counts_twice_in_the_daily_summary(spark, warehouse):

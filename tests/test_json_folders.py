@@ -11,7 +11,8 @@ from tests.support import NO_BROADCASTS, assert_same_rows, settings, write_files
 
 
 def test_lines_keep_their_file_and_number(spark, tmp_path):
-    root = write_files(tmp_path / "a b+c%20" / "logs", {"2025/03/one.json": "a\r\n\nb\rc", "2025/04/deep/t wo+.json": "d\n"})
+    texts = {"2025/03/one.json": "a\r\n\nb\rc", "2025/04/deep/t wo+.json": "d\n"}
+    root = write_files(tmp_path / "a b+c%20" / "logs", texts)
     with gzip.open(f"{root}/packed.json.gz", "wt") as packed:
         packed.write("e\nf\n")
     expected = [
@@ -25,7 +26,8 @@ def test_lines_keep_their_file_and_number(spark, tmp_path):
 def test_a_file_that_many_tasks_read_is_numbered_through(spark, tmp_path, joins):
     text = "".join(f"{number}{' ' * (number % 90)}\n" for number in range(1, 2_001))
     root = write_files(tmp_path / "logs", {"a.json": text, "b.json": text})
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "9000", "spark.sql.files.openCostInBytes": "1", **joins}):
+    small_blocks = {"spark.sql.files.maxPartitionBytes": "9000", "spark.sql.files.openCostInBytes": "1"}
+    with settings(spark, small_blocks | joins):
         lines = json_folders.read_log_lines(spark, root).collect()
     assert len(lines) == 4_000 and all(int(row.line) == row.line_no for row in lines)
 

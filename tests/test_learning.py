@@ -49,7 +49,9 @@ def test_upgrade_propensity_ranks_better_than_views_of_the_plans(spark):
 
 
 @pytest.mark.parametrize(
-    "model, sql", [(outcomes.inactivity_risk, INACTIVE_USERS), (outcomes.upgrade_propensity, UPGRADED_USERS)], ids=["risk", "upgrade"]
+    "model, sql",
+    [(outcomes.inactivity_risk, INACTIVE_USERS), (outcomes.upgrade_propensity, UPGRADED_USERS)],
+    ids=["inactivity", "upgrade"],
 )
 def test_chances_do_not_depend_on_what_follows_the_cutoff(spark, awkward_dir, model, sql):
     events = Dataset(spark, awkward_dir).events
@@ -94,7 +96,8 @@ def test_best_unheard_artists_are_those_that_scoring_all_would_give(spark):
         for rank, artist in enumerate(sorted(taste.keys() - known[user], key=lambda a: (-score(user, a), a))[:5], 1)
     ]
     heard = literal_rows(spark, [(user, a) for user in known for a in known[user]], "user_id bigint, artist string")
-    artists = literal_rows(spark, [(a, taste[a], listeners[a]) for a in taste], "item string, community int, baskets bigint")
+    described = [(artist, taste[artist], listeners[artist]) for artist in taste]
+    artists = literal_rows(spark, described, "item string, community int, baskets bigint")
     assert_same_rows(tastes.best_unheard(heard, artists, 5), expected)
 
 
@@ -127,10 +130,11 @@ def test_scenes_recover_planted_genres_and_islands(spark):
 
 def test_song_vectors_tell_held_out_neighbours_from_chance_pairs(spark):
     events = Dataset(spark, data_dir("sf0.01")).events
-    learned = {row[:2]: np.array(row.vector) for row in vectors.song_vectors(events.where("session_id % 5 > 0")).collect()}
+    training, testing = events.where("session_id % 5 > 0"), events.where("session_id % 5 = 0")
+    learned = {row[:2]: np.array(row.vector) for row in vectors.song_vectors(training).collect()}
     assert np.allclose([vector @ vector for vector in learned.values()], 1)
 
-    held_out = sorted((row[:2], row[2:4]) for row in moves(events.where("session_id % 5 = 0"), "artist", "song").collect())
+    held_out = sorted((row[:2], row[2:4]) for row in moves(testing, "artist", "song").collect())
     firsts, seconds = zip(*((a, b) for a, b in held_out if a in learned and b in learned), strict=True)
     shuffled = random.Random(1).sample(seconds, len(seconds))
     scored = [
@@ -169,7 +173,8 @@ def test_segments_are_settled_and_tighter_than_quarters_of_the_day(spark):
 
 
 def test_fewer_patterns_than_segments(spark):
-    rows = [{"user_id": user, "ts": 0, "artist": "a", "song": "s"} for user in [1] * 20 + [2] * 25 + [3] * 19 + [None] * 30]
+    users = [1] * 20 + [2] * 25 + [3] * 19 + [None] * 30
+    rows = [{"user_id": user, "ts": 0, "artist": "a", "song": "s"} for user in users]
     assert_same_rows(segments.listener_segments(events_of(spark, rows)), [(1, 20, 0, 0.0), (2, 25, 0, 0.0)])
 
 
@@ -201,7 +206,14 @@ def test_forecast_follows_a_growing_audience(spark):
 
 
 @pytest.mark.parametrize(
-    "query", [queries.artist_communities, queries.recommend_artists, queries.song_vectors, queries.listener_segments, queries.forecast_hourly_listens]
+    "query",
+    [
+        queries.artist_communities,
+        queries.recommend_artists,
+        queries.song_vectors,
+        queries.listener_segments,
+        queries.forecast_hourly_listens,
+    ],
 )
 def test_awkward_data_gives_complete_and_finite_rows(spark, awkward_dir, query):
     values = [value for row in query(spark, awkward_dir).collect() for value in row]

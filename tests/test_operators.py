@@ -38,7 +38,8 @@ def test_a_salted_join_equals_a_plain_one(spark, how):
 
 def test_a_salted_join_spreads_the_hot_key(spark):
     with settings(spark, FIXED_PARTITIONS):
-        assert largest_partition(joins.salted_join(skewed(spark), spark.range(500).toDF("key"), ["key"], "left")) < 5_000
+        joined = joins.salted_join(skewed(spark), spark.range(500).toDF("key"), ["key"], "left")
+        assert largest_partition(joined) < 5_000
 
 
 def test_only_a_table_that_measures_small_is_broadcast(spark, tmp_path):
@@ -49,16 +50,28 @@ def test_only_a_table_that_measures_small_is_broadcast(spark, tmp_path):
         assert "SortMergeJoin" in physical_plan(joins.lookup_join(skewed(spark), table, ["key"]))
 
 
+@pytest.mark.parametrize("limit", ["1000000", "200", "0"], ids=["all hashes fit", "shared hashes fit", "none fit"])
+def test_unseen_compares_values_and_not_just_hashes(spark, limit):
+    # Spark's hash skips nulls, so the first two of the new rows hash like stored ones.
+    known = [("a", None, 1.0), (None, None, float("nan")), (None, "b", None)]
+    new = [(None, "a", 1.0), ("b", None, None), *(("c", "c", float(n)) for n in range(5))]
+    incoming, stored = (literal_rows(spark, rows, "a string, b string, c double") for rows in (known + new, known * 9))
+    with settings(spark, {joins.BROADCAST_SETTING: limit}):
+        assert_same_rows(joins.unseen(incoming, stored, ["a", "b", "c"]), new)
+
+
 @pytest.mark.parametrize("keys", [["key"], []], ids=["groups", "whole table"])
 def test_ordered_groups_equal_an_uncut_window(spark, keys):
     chance = random.Random(1)
-    rows = [(chance.choice([0, 0, chance.randrange(200)]), chance.randrange(50), n, chance.randrange(999)) for n in range(3_000)]
+    draw = chance.randrange
+    rows = [(chance.choice([0, 0, draw(200)]), draw(50), n, draw(999)) for n in range(3_000)]
     forward, backward = [], []
     for key in {row[0] for row in rows} if keys else [None]:
         group = sorted((row for row in rows if key in (None, row[0])), key=lambda row: row[1:3])
         values = [row[3] for row in group]
         forward += [(*row, *more) for row, *more in zip(group, [*values[1:], None], accumulate(values), strict=True)]
-        backward += [(*row, *more) for row, *more in zip(group, [None, *values[:-1]], accumulate(values, max), strict=True)]
+        highest = accumulate(values, max)
+        backward += [(*row, *more) for row, *more in zip(group, [None, *values[:-1]], highest, strict=True)]
 
     groups = OrderedGroups.of(literal_rows(spark, rows, "key int, ts int, n int, value int"), keys, ["ts", "n"])
     assert_same_rows(groups.with_next("value").with_running_sum("total", F.col("value")).rows, forward)
@@ -76,7 +89,8 @@ def test_frequent_pairs_with_baskets_of_many_blocks(spark, min_shared):
     baskets = [chance.choices(range(60), k=size) for size in [200, 90, 40, 30, 20, 20, *[4] * 80, 1]]
     sizes = Counter(item for basket in baskets for item in set(basket))
     shared = Counter(pair for basket in baskets for pair in combinations(sorted(set(basket)), 2))
-    members = literal_rows(spark, [(n, item) for n, basket in enumerate(baskets) for item in basket], "basket int, item int")
+    contents = [(number, item) for number, basket in enumerate(baskets) for item in basket]
+    members = literal_rows(spark, contents, "basket int, item int")
     expected = [(a, b, count, sizes[a], sizes[b]) for (a, b), count in shared.items() if count >= min_shared]
     assert_same_rows(frequent_pairs(members, min_shared, block_size=6), expected)
 
@@ -85,7 +99,8 @@ def test_nearest_texts_in_crowded_groups(spark):
     chance = random.Random(3)
 
     def words(count):
-        return {(chance.choice([0, 0, 0, 1]), "".join(chance.choices("ab\U0001f3b5", k=chance.randrange(10)))) for _ in range(count)}
+        groups = (chance.choice([0, 0, 0, 1]) for _ in range(count))
+        return {(group, "".join(chance.choices("ab\U0001f3b5", k=chance.randrange(10)))) for group in groups}
 
     queries, texts = words(150) | {(2, "a")}, words(200)
     nearest = {
@@ -93,7 +108,10 @@ def test_nearest_texts_in_crowded_groups(spark):
         for query in queries
     }
     found = nearest_texts(
-        literal_rows(spark, queries, "group int, query string"), literal_rows(spark, texts, "group int, text string"), 2, 4
+        literal_rows(spark, queries, "group int, query string"),
+        literal_rows(spark, texts, "group int, text string"),
+        edits=2,
+        block_limit=4,
     )
     assert_same_rows(found, [(*query, text, distance) for query, (distance, text) in nearest.items() if distance <= 2])
 
@@ -107,7 +125,8 @@ def test_connected_components_of_a_long_chain_and_a_hub(spark):
 
 def test_pagerank_with_a_hub_a_dead_end_and_a_trap(spark):
     chance = random.Random(5)
-    weights = {(chance.choice([0, chance.randrange(40)]), chance.randrange(45)): chance.randint(1, 9) for _ in range(200)}
+    draw = chance.randrange
+    weights = {(chance.choice([0, draw(40)]), draw(45)): draw(1, 10) for _ in range(200)}
     weights |= {(1, 50): 1, (50, 51): 1, (51, 50): 1, (60, 0): 1}
     nodes = sorted({node for pair in weights for node in pair})
     moves = np.array([[weights.get((a, b), 0) for b in nodes] for a in nodes])
@@ -118,7 +137,8 @@ def test_pagerank_with_a_hub_a_dead_end_and_a_trap(spark):
     edges = literal_rows(spark, [(*pair, n) for pair, n in weights.items()], "source int, target int, weight bigint")
     ranked = sorted(graph.pagerank(edges, edges_per_shard=8).collect())
     assert [row.score for row in ranked] == pytest.approx(exact, rel=1e-3)
-    assert [(row.node, row.weight_in, row.weight_out) for row in ranked] == list(zip(nodes, moves.sum(0), moves.sum(1), strict=True))
+    degrees = list(zip(nodes, moves.sum(axis=0), moves.sum(axis=1), strict=True))
+    assert [(row.node, row.weight_in, row.weight_out) for row in ranked] == degrees
 
 
 def test_normalized_text_agrees_with_unicode(spark):

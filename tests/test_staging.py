@@ -4,6 +4,7 @@ import json
 
 import pytest
 
+from playmart.functions.json_values import member_types
 from playmart.operators.frames import literal_rows
 from playmart.sources import path_list
 from playmart.star import staging
@@ -35,16 +36,18 @@ NUMBERS = {
     "1e-400": (BAD, BAD, 0.0),
     "1e999999999": (BAD, BAD, BAD),
     **dict.fromkeys(
-        ['"abc"', '" 39"', '"39 "', '"39\\n"', '"+39"', '"039"', '"39."', '".5"', '"39d"', '"0x27"', '"1e"', '"-"', '" "'],
+        map(json.dumps, ["abc", " 39", "39 ", "39\n", "+39", "039", "39.", ".5", "39d", "0x27", "1e", "-", " "]),
         (BAD, BAD, BAD),
     ),
     **dict.fromkeys(['"NaN"', '"Infinity"', '"null"', '"٣٩"', "true", "[39]", "{}"], (BAD, BAD, BAD)),
 }
 
 MALFORMED = [
-    *['{"ts": 1', '{"ts": 1}}', '{"ts": 1} x', '{"ts": 1},', '{"ts": 1} {"ts": 2}', '{"ts": 1},{"ts": 2}', '{"ts": 1}]'],
+    *['{"ts": 1', '{"ts": 1}}', '{"ts": 1} x', '{"ts": 1},', '{"ts": 1}]'],
+    *['{"ts": 1} {"ts": 2}', '{"ts": 1},{"ts": 2}'],
     *['{"ts": 1,}', "{'ts': 1}", "{ts: 1}", '{"ts": 01}', '{"ts": 1.}', '{"ts": NaN}', '{"ts": 1 2}', '{"ts": 1e}'],
     *['{"song": "a\tb"}', '{"song": "\\x"}', '{"extra": {"a": }}', '{"extra": "a\tb"}', '{"extra": [1,]}'],
+    *['{"song": "\\x}', '{"song": "open\n}', '{"song": "open\t, "ts": 1}', '{"extra": {"a": "open\n}}'],
     *['[{"ts": 1}]', "[]", "null", "1", '"text"', "plain text"],
 ]
 
@@ -62,9 +65,20 @@ def test_numbers_are_taken_exactly_or_not_at_all(spark, ansi):
         assert tuple(row.reason or row[column] for column, row in zip(columns, rows, strict=False)) == expected, text
 
 
+def test_long_numbers_are_not_confused_with_their_neighbours(spark):
+    odd, even = 2**53 + 1, 2**53
+    lines = [
+        f'{{"userId": {even}.0, "client": {{"ts": 1.5}}, "ts" : {odd}.0}}',
+        f'{{"userId": {even}, "ts": "{odd}.0"}}',
+        f'{{"\\u0074s": {odd}.0, "userId": {even}.0}}',
+    ]
+    assert [(row.ts, row.user_id) for row in checked_lines(spark, lines)] == [(odd, even)] * 3
+
+
 def test_a_line_has_to_be_exactly_one_object(spark):
     rows = checked_lines(spark, MALFORMED)
-    assert [(row.line, row.reason, row.column_name) for row in rows] == [(line, "malformed", None) for line in MALFORMED]
+    assert [(row.line, row.reason, row.column_name) for row in rows] == [(bad, "malformed", None) for bad in MALFORMED]
+    assert member_types(lines_of(spark, MALFORMED), "line").isEmpty()
 
 
 def test_blank_lines_are_neither_staged_nor_rejected(spark):
@@ -80,7 +94,11 @@ def test_text_is_kept_unchanged(spark):
 
 
 def test_the_gravest_fault_and_its_first_column_are_named(spark):
-    lines = [{"artist": "é" * 128}, {"artist": "é" * 129, "song": "x" * 300}, {"userId": "x", "artist": "x" * 300, "ts": 0.5}]
+    lines = [
+        {"artist": "é" * 128},
+        {"artist": "é" * 129, "song": "x" * 300},
+        {"userId": "x", "artist": "x" * 300, "ts": 0.5},
+    ]
     faults = [(row.reason, row.column_name) for row in checked_lines(spark, lines)]
     assert faults == [(None, None), ("too_long", "artist"), ("bad_number", "ts")]
 

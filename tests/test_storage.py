@@ -1,5 +1,6 @@
 """Stored tables and scratch space."""
 
+import tempfile
 from pathlib import Path
 from unittest import mock
 
@@ -14,7 +15,9 @@ from playmart.storage.table import ConcurrentWrite, KeyedTable, MissingTable
 from playmart.storage.warehouse import Warehouse
 from tests.support import assert_same_rows, local_files, settings
 
-NUMBERS = TableSpec("numbers", (Field("id", "bigint", required=True), Field("n", "bigint", required=True)), identity="id")
+NUMBERS = TableSpec(
+    "numbers", (Field("id", "bigint", required=True), Field("n", "bigint", required=True)), identity="id"
+)
 BY_TENS = TableSpec("by_tens", typed(n="bigint"), partition_by={"tens": "int(n div 10)"})
 KEYED = TableSpec("keyed", typed(n="bigint", text="string"), partition_by={"tens": "int(n div 10)"}, upsert_key=("n",))
 
@@ -75,6 +78,18 @@ def test_new_keys_avoid_stored_ones_even_at_the_end_of_the_range(spark, warehous
     assert set(before) < set(table.read().collect())
 
 
+def test_sifted_and_plain_writes_mix_in_one_table(spark, warehouse):
+    table = warehouse[NUMBERS]
+    table.append(numbers(spark, 1))
+    for offered, refused in [((2, None), [None]), ((3,), []), ((None,), [None])]:
+        draft, others = table.prepare_sifted(numbers(spark, *offered), "n IS NOT NULL")
+        table.commit(draft)
+        assert values(others) == refused
+    assert values(table.read()) == [1, 2, 3]
+    table.compact()
+    assert len(table.head().folders) == 1 and table.read().select("id").distinct().count() == 3
+
+
 def test_replacing_a_partition_leaves_the_files_of_the_others(spark, warehouse):
     table = warehouse[BY_TENS]
     table.replace(numbers(spark, 1, 11, 12, 21, None))
@@ -101,7 +116,8 @@ def test_upserts_and_removals_survive_compaction(spark, warehouse):
     table, expected = warehouse[KEYED], {}
     with mock.patch.object(KeyedTable, "MAX_WRITES", 2):
         for step in range(7):
-            changes = [(step % 3, f"v{step}", step == 4), (None, f"v{step}", False), *[(15, "kept", False)] * (step == 0)]
+            changes = [(step % 3, f"v{step}", step == 4), (None, f"v{step}", False)]
+            changes += [(15, "kept", False)] if step == 0 else []
             table.upsert(literal_rows(spark, changes, "n bigint, text string, removed boolean"))
             expected.update({key: None if removed else text for key, text, removed in changes})
             assert_same_rows(table.read(), [row for row in expected.items() if row[1]])
@@ -117,10 +133,24 @@ def test_sorted_tables_split_a_key_that_holds_most_rows(spark, warehouse):
 
 
 def test_scratch_data_goes_to_the_shared_folder(spark):
-    shared = spark.sparkContext.getConf().get("spark.checkpoint.dir")
+    shared = spark.conf.get("spark.checkpoint.dir", tempfile.gettempdir())
     assert all(Path(file).is_relative_to(shared) for file in local_files(scratch.materialize(spark.range(3))))
 
 
+def test_a_scope_removes_its_own_scratch_data_and_no_other(spark):
+    before = scratch.materialize(spark.range(3))
+    with scratch.scratch_scope():
+        within = local_files(scratch.materialize(before))
+    after = scratch.materialize(before)
+    assert within and not any(Path(file).exists() for file in within)
+    assert before.count() == after.count() == 3
+
+
+def test_a_location_that_reads_as_a_pattern_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="pattern"):
+        Warehouse(spark, f"{tmp_path}/[a]")[NUMBERS]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = mock.Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     cluster.sparkContext.master = "yarn"

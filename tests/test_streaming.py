@@ -57,7 +57,8 @@ def test_batches_and_restarts_do_not_change_the_result(spark, tmp_path, warehous
 
     feed_with_stops(spark, tmp_path, source, make_stream)
     stored = warehouse[spec].read()
-    assert_matches_sql(stored.drop("event_id") if spec is ingest.UNIQUE_EVENTS else stored, sql_definition(query), tmp_path)
+    compared = stored.drop("event_id") if spec is ingest.UNIQUE_EVENTS else stored
+    assert_matches_sql(compared, sql_definition(query), tmp_path)
     if spec is ingest.CURRENT_SONGS:
         rejects = staging.rejected(staging.check_song_files(Dataset(spark, str(tmp_path)).song_files))
         assert_same_rows(warehouse[SONG_REJECTS].read(), rejects.select(*SONG_REJECTS.columns))
@@ -70,13 +71,14 @@ def test_log_lines_reach_all_four_tables_exactly_once(spark, tmp_path, warehouse
     events, plays = warehouse[STAGING_EVENTS].read(extras=True), warehouse[SONGPLAYS].read()
     assert events.select("event_id").distinct().count() == events.count()
     assert_matches_sql(ingest.staged_files(warehouse), sql_definition(queries.stream_stage_events), tmp_path)
-    assert_matches_sql(with_origin(plays, events).drop("songplay_id"), sql_definition(queries.stream_songplays), tmp_path)
+    traced = with_origin(plays, events).drop("songplay_id")
+    assert_matches_sql(traced, sql_definition(queries.stream_songplays), tmp_path)
     assert_same_rows(warehouse[TIME].read(), tables.time(plays).dropna())
 
 
 def feed_events(spark, folder, warehouse, stream, *batches):
     for part, batch in enumerate(batches):
-        rows = [{"event_id": 100 * part + index, "user_id": 1, "session_id": 1, **row} for index, row in enumerate(batch)]
+        rows = [{"event_id": n, "user_id": 1, "session_id": 1, **row} for n, row in enumerate(batch, 100 * part)]
         write_part(folder, "listen_events", part, rows)
         stream(warehouse, Dataset(spark, str(folder)).stream("listen_events")).run()
 
