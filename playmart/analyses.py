@@ -27,6 +27,8 @@ ANALYSES: dict[str, Callable[..., DataFrame]] = {
     "top_artists_unique_dim": reports.top_artist_ids,
     "rollup_plays": cubes.calendar_rollup,
     "cube_plays": cubes.audience_cube,
+    "pivot_weekday_hour": cubes.week_pivot,
+    "lost_events": reconciliation.lost_events,
     "dedupe_events": duplicates.first_copies,
     "fanout_audit": reconciliation.fanout,
     "match_rate_daily": reconciliation.daily_match_rate,
@@ -46,6 +48,7 @@ ANALYSES: dict[str, Callable[..., DataFrame]] = {
     "active_users_rolling": audience.active_users,
     "retention_cohorts": audience.retention,
     "upgrade_funnel": audience.upgrade_funnel,
+    "subscription_movements": audience.subscription_movements,
     "peak_concurrent_listens": audience.peak_concurrency,
     "artists_played_together": artists.played_together,
     "artist_flow_rank": artists.flow_rank,

@@ -17,6 +17,7 @@ from playmart.functions.clock import (
     has_event_time,
     week_start,
 )
+from playmart.operators.frames import union_all
 from playmart.operators.joins import lookup_join
 from playmart.star.plays import IS_LISTEN, listens, weighted_plays
 from playmart.storage.scratch import materialize
@@ -26,31 +27,30 @@ FUNNEL_STEPS = ("free_listen", "plans", "upgrade", "paid_listen")
 
 
 def listening_profiles(events: DataFrame, catalog: DataFrame) -> DataFrame:
-    """One summary of each user's plays.
-
-    One pass totals a user's plays by song, by date and by artist. The profile is read off those totals.
-    """
-    of_event = ["user_id", "level", event_time().alias("time")]
-    plays = weighted_plays(events.where("user_id IS NOT NULL"), catalog, of_event, ["song_id", "artist_id"])
-    facets = ["song_id", "date", "artist_id"]
-    totals = (
-        plays.withColumn("date", F.expr("date(time)"))
-        .groupingSets([["user_id", facet] for facet in facets], "user_id", *facets)
-        .agg(
-            F.expr("sum(plays) AS plays"),
-            F.expr("sum(if(level = 'paid', plays, 0)) AS paid"),
-            F.expr("min(time) AS first_play"),
-            F.expr("max(time) AS last_play"),
-        )
+    """One summary of each user's plays, read off their totals by date, by song and by artist."""
+    known = events.where("user_id IS NOT NULL")
+    timed = weighted_plays(known, catalog, ["user_id", "level", event_time().alias("time")])
+    by_date = timed.groupBy("user_id", F.expr("date(time) AS date")).agg(
+        F.expr("sum(plays) AS plays"),
+        F.expr("sum(if(level = 'paid', plays, 0)) AS paid"),
+        F.expr("min(time) AS first_play"),
+        F.expr("max(time) AS last_play"),
+    )
+    by_song_and_by_artist = (
+        weighted_plays(known, catalog, ["user_id"], ["song_id", "artist_id"])
+        .groupingSets([["user_id", "song_id"], ["user_id", "artist_id"]], "user_id", "song_id", "artist_id")
+        .agg(F.expr("sum(plays) AS its_plays"))
     )
-    return totals.groupBy("user_id").agg(
-        F.expr(f"sum(plays) div {len(facets)} AS play_count"),
+    favourite = "min_by(artist_id, struct(-its_plays, artist_id)) FILTER (WHERE artist_id IS NOT NULL)"
+    users = union_all([by_date, by_song_and_by_artist]).groupBy("user_id")
+    return users.agg(
+        F.expr("sum(plays) AS play_count"),
         F.expr("count(song_id) AS song_count"),
         F.expr("count(date) AS active_days"),
         F.expr("min(first_play) AS first_play"),
         F.expr("max(last_play) AS last_play"),
         F.expr("sum(paid) / sum(plays) AS paid_share"),
-        F.expr("min_by(artist_id, struct(-plays, artist_id)) FILTER (WHERE artist_id IS NOT NULL) AS top_artist_id"),
+        F.expr(f"{favourite} AS top_artist_id"),
     )
 
 
@@ -133,6 +133,24 @@ def upgrade_funnel(events: DataFrame) -> DataFrame:
     return steps.selectExpr("index + 1 AS step", "step_name", "users[index] AS user_count", conversion)
 
 
+def subscription_movements(events: DataFrame) -> DataFrame:
+    """For each month, who started and stopped paying, and how many users pay at its end.
+
+    A user ends a month at the level of their last event, and keeps that level through months without any.
+    """
+    known = events.where(has_event_time()).dropna(subset=["user_id", "level"])
+    user_months = known.groupBy("user_id", F.trunc(event_date(), "month").alias("month"))
+    endings = user_months.agg(F.expr("max_by(level = 'paid', struct(ts, event_id)) AS pays"))
+    changes = endings.withColumn("paid_before", F.expr("lag(pays) OVER (PARTITION BY user_id ORDER BY month)"))
+    months = changes.groupBy("month").agg(
+        F.expr("count(*) AS active_users"),
+        F.expr("count_if(pays AND paid_before IS NULL) AS joined_paying"),
+        F.expr("count_if(pays AND NOT paid_before) AS upgrades"),
+        F.expr("count_if(paid_before AND NOT pays) AS downgrades"),
+    )
+    return months.withColumn("paying_users", F.expr("sum(joined_paying + upgrades - downgrades) OVER (ORDER BY month)"))
+
+
 def peak_concurrency(events: DataFrame) -> DataFrame:
     """The most songs playing at once on each date, and the first moment at which a start reached that number.
 

@@ -75,6 +75,11 @@ def upgrade_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience.upgrade_funnel(Dataset(spark, data_dir).events)
 
 
+def subscription_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The upgrades, downgrades and paying users of each month."""
+    return audience.subscription_movements(Dataset(spark, data_dir).events)
+
+
 def peak_concurrent_listens(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most songs playing at once on each day."""
     return audience.peak_concurrency(Dataset(spark, data_dir).events)

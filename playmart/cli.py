@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame
 
 from playmart.analyses import ANALYSES, analyze
 from playmart.plans import incremental, load, rebuild
+from playmart.quality import audits
 from playmart.schema import WAREHOUSE_TABLES
 from playmart.session import build_session
 from playmart.sources import json_folders, path_list
 from playmart.star import reports
+from playmart.storage.scratch import materialize
 from playmart.storage.table import ConcurrentWrite, MissingTable
 from playmart.storage.warehouse import Warehouse
 from playmart.streaming import ingest
@@ -29,6 +31,10 @@ LOCATIONS = {
 }
 
 
+class BrokenStar(Exception):
+    """The fact table and the dimensions do not fit together."""
+
+
 def _paths(warehouse: Warehouse, options: argparse.Namespace) -> path_list.PathList:
     return path_list.from_file(warehouse.spark, options.log_paths) if options.log_paths else path_list.DEFAULT_PATHS
 
@@ -59,6 +65,11 @@ def _load(warehouse: Warehouse, options: argparse.Namespace) -> None:
     _print_reports(load.load_warehouse(job, lines, files, _paths(warehouse, options), options.whole_files))
 
 
+def _build(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Build the five star tables afresh from what is staged."""
+    load.Load(warehouse).build_star()
+
+
 def _update(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Add the songs and events that a loaded warehouse lacks, and the plays that follow from them."""
     lines = json_folders.read_log_lines(warehouse.spark, options.logs, options.log_folders)
@@ -79,6 +90,14 @@ def _report(warehouse: Warehouse, options: argparse.Namespace) -> None:
     _print_reports(load.run_reports(warehouse))
 
 
+def _check(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Print how the plays meet each dimension, and fail if any has a key that its dimension lacks."""
+    findings = materialize(audits.orphan_audit(warehouse.read()))
+    findings.show()
+    if not findings.where("orphan_plays > 0").isEmpty():
+        raise BrokenStar("Some plays are missing from a dimension; `playmart build` repairs that")
+
+
 def _sql(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Run Spark SQL over the seven tables."""
     warehouse.create_views()
@@ -123,6 +142,8 @@ def _parser() -> argparse.ArgumentParser:
     full.add_argument("--strict", action="store_true", help="fail if any record is rejected")
     full.add_argument("--whole-files", action="store_true", help="hold back every log file that has a bad line")
 
+    command("build", _build)
+
     update = command("update", _update, needs=["logs"], takes=["songs", "log_paths"])
     for reading in (full, update):
         reading.add_argument("--log-folders", nargs="+", help="read only these subfolders, such as 2025/03")
@@ -132,6 +153,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help="keep running and look for files this often, such as '5 minutes'")
 
     command("report", _report)
+    command("check", _check)
 
     sql = command("sql", _sql)
     sql.add_argument("statement")
@@ -172,7 +194,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         if missing := [_flag(name) for name in options.needs if not getattr(options, name)]:
             parser.error(f"give {' and '.join(missing)} here or under [locations] in the --config file")
         options.job(Warehouse(build_session(options.master, settings), options.warehouse), options)
-    except (FileNotFoundError, MissingTable, ConcurrentWrite, load.RejectedInput) as error:
+    except (FileNotFoundError, MissingTable, ConcurrentWrite, BrokenStar, load.RejectedInput) as error:
         print(f"playmart: {error}", file=sys.stderr)
         return 1
     return 0

@@ -65,9 +65,12 @@ def hour_of_day(millis: str = "ts") -> Column:
     return F.pmod(epoch_hour(millis), 24).cast("int")
 
 
-def epoch_week_sql(millis: str = "ts") -> str:
-    """SQL for the whole weeks from the epoch to the event, by which stored events are divided into folders."""
-    return f"int({_seconds(millis)} div {7 * DAY_SECONDS})"
+def week_folder_sql(time: str = "ts", per_day: int = DAY_MILLIS) -> str:
+    """SQL for the number of the weekly folder of a time, which counts `per_day` units for each day since the epoch.
+
+    Times that are missing, before 1970 or after 2100 share the first and last folder, so broken clocks add no others.
+    """
+    return f"int(least(greatest({time} div {7 * per_day}, 0), {(datetime(2101, 1, 1) - EPOCH).days // 7}))"
 
 
 def clock_time(seconds: str) -> Column:

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
+
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, matched by column name. A column that a part lacks is null there."""
@@ -30,10 +32,16 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the files that rows are computed from. Unlike any measure of the rows themselves, it takes no job."""
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(sources.apply(index).stats().sizeInBytes() for index in range(sources.size()))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a small input out to all cores before costly work per row. A large input is left as it is."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+    return rows.repartition(cores) if input_bytes(rows) < cores * _SMALLEST_SPLIT_BYTES else rows
 
 
 def side_by_side(spark: SparkSession, *jobs: Callable[[], object]) -> list:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from playmart.operators.frames import literal_rows
+from playmart.operators.frames import input_bytes, literal_rows
 from playmart.operators.sampling import bounded_sample
 from playmart.storage.scratch import materialize
 
@@ -100,6 +100,13 @@ def salted_join(
     return split_rows.join(replicated.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
+def thinned(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """A large `table` cut down to the rows with one of `keys` if these are few, so that a join need not shuffle it."""
+    if input_bytes(table) > _broadcast_limit(table.sparkSession) and fits_broadcast(keys.distinct()):
+        return table.join(F.broadcast(keys.distinct()), keys.columns, "semi")
+    return table
+
+
 def without_matches(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
     """An anti join for `rows` that were grouped by the key.
 

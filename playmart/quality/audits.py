@@ -108,3 +108,27 @@ def column_profile(table_name: str, rows: DataFrame) -> DataFrame:
     labels = [(position, table_name, column) for position, column in enumerate(rows.columns)]
     columns = literal_rows(rows.sparkSession, labels, "position int, table_name string, column_name string")
     return columns.join(profile, "position", "left").drop("position").fillna(0)
+
+
+def orphan_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """How the plays of a stored star meet each dimension.
+
+    An `orphan` play has a key that the dimension lacks and drops out of every report that joins it. A sound star has
+    none. A `multiplied` play has a key with several dimension rows, and is counted once for each.
+    """
+
+    def audit(dimension: str) -> DataFrame:
+        key = AUDITED_KEYS[dimension]
+        plays = tables[SONGPLAYS.name].selectExpr(key, "true AS is_play")
+        keys = plays.union(tables[dimension].selectExpr(key, "false")).groupBy(key)
+        per_key = keys.agg(F.expr("count_if(is_play) AS plays"), F.expr("count_if(NOT is_play) AS holders"))
+        return per_key.selectExpr(
+            f"'{dimension}' AS dimension",
+            f"'{key}' AS key_column",
+            "nvl(sum(plays), 0) AS play_count",
+            f"nvl(sum(plays) FILTER (WHERE {key} IS NULL), 0) AS keyless_plays",
+            f"nvl(sum(plays) FILTER (WHERE {key} IS NOT NULL AND holders = 0), 0) AS orphan_plays",
+            f"nvl(sum(plays) FILTER (WHERE {key} IS NOT NULL AND holders > 1), 0) AS multiplied_plays",
+        )
+
+    return union_all(audit(spec.name) for spec in (USERS, SONGS, ARTISTS, TIME))

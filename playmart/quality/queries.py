@@ -40,6 +40,14 @@ def identity_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(audits.surrogate_key_audit(load.warehouse[spec].read(), spec) for spec in keyed)
 
 
+def star_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A check after the load: the stored plays that find no row, or several, in each dimension."""
+    data, load = Dataset(spark, data_dir), Load(Warehouse.temporary(spark))
+    load.stage_typed(data.events, data.catalog)
+    load.build_star()
+    return audits.orphan_audit(load.warehouse.read())
+
+
 def duplicate_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null and repeated keys in each of the seven tables."""
     data = Dataset(spark, data_dir)
@@ -88,6 +96,11 @@ def missing_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.missing_songs(data.events, data.catalog)
 
 
+def lost_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many events of each day's sessions never reached the log."""
+    return reconciliation.lost_events(Dataset(spark, data_dir).events)
+
+
 def dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored history without repeated events."""
     return Warehouse.temporary(spark).store(CLEAN_EVENTS, first_copies(Dataset(spark, data_dir).events))

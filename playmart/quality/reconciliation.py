@@ -1,4 +1,4 @@
-"""Why the fact table has more rows, or fewer, than there are listens."""
+"""Why the fact table has more rows, or fewer, than there were listens."""
 
 from __future__ import annotations
 
@@ -43,3 +43,22 @@ def missing_songs(events: DataFrame, catalog: DataFrame) -> DataFrame:
     songs = materialize(lost.agg(F.expr("count(*) AS listen_count"), F.expr("count(DISTINCT user_id) AS user_count")))
     known_artists = catalog.selectExpr("artist_name AS artist", "true AS artist_known").distinct()
     return lookup_join(songs, known_artists, ["artist"], "left").fillna(False, ["artist_known"])
+
+
+def lost_events(events: DataFrame) -> DataFrame:
+    """Per date on which sessions began, the events that never arrived, going by gaps in `item_in_session`.
+
+    Clients number the events of a session from 0. What was lost after the last event that did arrive leaves no trace.
+    """
+    numbered = events.where("user_id IS NOT NULL AND session_id IS NOT NULL AND item_in_session >= 0")
+    sessions = numbered.groupBy("user_id", "session_id").agg(
+        F.min(event_date()).alias("start_date"),
+        F.expr("max(item_in_session) + 1L AS sent"),
+        F.expr("count(DISTINCT item_in_session) AS received"),
+    )
+    return sessions.groupBy("start_date").agg(
+        F.expr("count(*) AS session_count"),
+        F.expr("count_if(received < sent) AS incomplete_sessions"),
+        F.expr("sum(sent) AS sent_count"),
+        F.expr("sum(sent - received) AS lost_count"),
+    )

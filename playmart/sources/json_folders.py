@@ -17,7 +17,7 @@ from playmart.functions.clock import clock_time
 from playmart.operators.joins import lookup_join
 from playmart.sources.dataset import MICRO_BATCH_BYTES
 from playmart.storage.files import Folder
-from playmart.storage.scratch import numbered
+from playmart.storage.scratch import materialize, numbered
 
 
 def _text_files(
@@ -57,12 +57,14 @@ def number_lines(lines: DataFrame) -> DataFrame:
     """
     if "line_no" in lines.columns:
         return lines
-    block = ["file_path", "block_start"]
-    placed = numbered(lines, "place")
-    blocks = placed.groupBy(*block).agg(F.expr("min(place) AS first_place"), F.expr("count(*) AS lines"))
+    # With a digest in place of its path, the blocks of a hundred terabytes are still few enough bytes to broadcast.
+    block = F.expr("unhex(md5(concat_ws(':', file_path, block_start)))")
+    placed = numbered(lines.withColumn("block", block), "place")
+    blocks = placed.groupBy("file_path", "block_start", "block")
+    counted = blocks.agg(F.expr("min(place) AS first_place"), F.expr("count(*) AS lines"))
     lines_so_far = F.sum("lines").over(Window.partitionBy("file_path").orderBy("block_start"))
-    shifts = blocks.select(*block, (lines_so_far - F.expr("lines + first_place - 1")).alias("shift"))
-    return lookup_join(placed, shifts, block).selectExpr("file_path", "place + shift AS line_no", "line")
+    shifts = materialize(counted.select("block", (lines_so_far - F.expr("lines + first_place - 1")).alias("shift")))
+    return lookup_join(placed, shifts, ["block"]).selectExpr("file_path", "place + shift AS line_no", "line")
 
 
 def read_log_lines(spark: SparkSession, root: str, subfolders: Sequence[str] | None = None) -> DataFrame:

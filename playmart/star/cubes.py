@@ -1,4 +1,4 @@
-"""Roll up, slice and dice the plays."""
+"""Roll up, slice, dice and pivot the plays."""
 
 from __future__ import annotations
 
@@ -18,6 +18,8 @@ from playmart.functions.clock import (
 )
 from playmart.star.plays import play_counts, weighted_plays
 
+WEEKDAY_NAMES = ("sunday", "monday", "tuesday", "wednesday", "thursday", "friday", "saturday")
+
 
 def calendar_rollup(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Plays per hour, day, month and year and in total. `depth` is the number of calendar fields that are filled."""
@@ -63,3 +65,10 @@ def dice(
     chosen = timed.where(F.col("level").isin(*levels) & weekday("date").isin(*weekdays) & F.col("hour").isin(*hours))
     plays = weighted_plays(chosen, catalog, [F.expr("year(date) year"), F.expr("month(date) month"), "level", "hour"])
     return play_counts(plays, "year", "month", "level", "hour")
+
+
+def week_pivot(events: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Plays with a row for each hour of the day that has any and a column for each day of the week."""
+    placed = [hour_of_day().alias("hour"), weekday(event_date()).alias("weekday")]
+    hours = weighted_plays(events.where(has_event_time()), catalog, placed).groupBy("hour")
+    return hours.pivot("weekday", list(range(7))).sum("plays").toDF("hour", *WEEKDAY_NAMES).fillna(0)

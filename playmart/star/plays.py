@@ -12,10 +12,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import lookup_join
+from playmart.operators.frames import spread
+from playmart.operators.joins import lookup_join, salted_join, thinned
+from playmart.storage.scratch import materialize
 
 SONG_KEY = ["artist", "song"]
 IS_LISTEN = "artist IS NOT NULL AND song IS NOT NULL"
+MANY_VARIANTS = 16
 
 
 def listens(events: DataFrame) -> DataFrame:
@@ -27,32 +30,51 @@ def keyed_catalog(catalog: DataFrame, *columns: Column | str) -> DataFrame:
     return listens(catalog.select(F.expr("artist_name AS artist"), F.expr("title AS song"), *columns))
 
 
+def catalog_for(events: DataFrame, catalog: DataFrame) -> DataFrame:
+    """At least the catalogue rows that the events match. For a small delivery that meets a large catalogue."""
+    return thinned(catalog, listens(events).selectExpr("artist AS artist_name", "song AS title"))
+
+
 def catalog_copies(catalog: DataFrame, *columns: Column | str) -> DataFrame:
     """The distinct rows of `keyed_catalog`, each with its number of `copies`."""
     keyed = keyed_catalog(catalog, *columns)
     return keyed.groupBy(*keyed.columns).agg(F.expr("count(*) AS copies"))
 
 
+def _counted(heard: DataFrame) -> DataFrame:
+    return heard.groupBy(*heard.columns).agg(F.expr("count(*) AS listens"))
+
+
+def _as_plays(matched: DataFrame) -> DataFrame:
+    return matched.withColumn("plays", F.expr("listens * copies")).drop(*SONG_KEY, "listens", "copies")
+
+
 def weighted_plays(
     events: DataFrame, catalog: DataFrame, of_event: Sequence[Column | str] = (), of_song: Sequence[Column | str] = ()
 ) -> DataFrame:
     """Matched listens with the chosen columns of both sides. Each row stands for `plays` plays.
 
-    For event columns with many values, such as users or dates, where grouping before the join would save little.
+    For event columns with many values, such as users or dates. Counting listens before the join saves little there, so
+    it is done only if some name and title has so many variants that the join would multiply its listens.
     """
-    heard = listens(events).select(*SONG_KEY, *of_event)
+    heard, copies = listens(events).select(*SONG_KEY, *of_event), catalog_copies(catalog, *of_song)
+    multiplies = of_song and not copies.groupBy(*SONG_KEY).count().where(f"count > {MANY_VARIANTS}").isEmpty()
+    counts = spread(materialize(_counted(heard))) if multiplies else heard.withColumn("listens", F.lit(1))
     unfolded = keyed_catalog(catalog, *of_song, F.expr("1L AS copies"))
-    matched = lookup_join(heard, catalog_copies(catalog, *of_song), SONG_KEY, measured=unfolded)
-    return matched.withColumnRenamed("copies", "plays").drop(*SONG_KEY)
+    return _as_plays(lookup_join(counts, copies, SONG_KEY, measured=unfolded))
 
 
 def counted_plays(
     events: DataFrame, catalog: DataFrame, of_event: Sequence[Column | str] = (), of_song: Sequence[Column | str] = ()
 ) -> DataFrame:
-    """Like `weighted_plays`, but listens are counted before the join. For event columns with few values."""
-    counts = listens(events).groupBy(*SONG_KEY, *of_event).agg(F.expr("count(*) AS listens"))
-    matched = counts.join(catalog_copies(catalog, *of_song), SONG_KEY)
-    return matched.withColumn("plays", F.expr("listens * copies")).drop(*SONG_KEY, "listens", "copies")
+    """Like `weighted_plays`, but listens are always counted first. For event columns with few values.
+
+    That leaves a few rows even of the most played song, so only the variants in the catalogue can make a key hot.
+    """
+    counts, copies = _counted(listens(events).select(*SONG_KEY, *of_event)), catalog_copies(catalog, *of_song)
+    if not of_song:
+        return _as_plays(counts.join(copies, SONG_KEY))
+    return _as_plays(salted_join(copies, counts, SONG_KEY, sampled=keyed_catalog(catalog)))
 
 
 def play_counts(plays: DataFrame, *keys: Column | str) -> DataFrame:

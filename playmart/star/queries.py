@@ -98,3 +98,9 @@ def dice_level_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekend evenings at the free and paid levels, by month, level and hour."""
     data = Dataset(spark, data_dir)
     return cubes.dice(data.events, data.catalog, ["free", "paid"], [SATURDAY, SUNDAY], range(18, 24))
+
+
+def pivot_weekday_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The week at a glance: plays by hour of the day and day of the week."""
+    data = Dataset(spark, data_dir)
+    return cubes.week_pivot(data.events, data.catalog)

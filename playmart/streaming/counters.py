@@ -11,12 +11,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.clock import epoch_hour, has_event_time, hour_start
+from playmart.functions.clock import epoch_hour, has_event_time, hour_start, week_folder_sql
 from playmart.operators.joins import lookup_join
 from playmart.operators.ranking import best_first, top_per_group
 from playmart.plans.marts import daily_plays
 from playmart.schema import TableSpec, typed
-from playmart.star.plays import SONG_KEY, listens, play_counts, weighted_plays
+from playmart.star.plays import SONG_KEY, catalog_for, listens, play_counts, weighted_plays
 from playmart.storage.scratch import cached
 from playmart.storage.warehouse import Warehouse
 from playmart.streaming.micro_batches import MicroBatch, Stream
@@ -29,7 +29,7 @@ HOURLY_PLAYS = TableSpec(
 HOURLY_PARTIALS = TableSpec(
     "hourly_plays_partials",
     typed(hour="bigint", level="string", user_id="bigint", play_count="bigint"),
-    partition_by={"week": "int(hour div 168)"},
+    partition_by={"week": week_folder_sql("hour", per_day=24)},
 )
 
 DAILY_TOP_SONGS = TableSpec(
@@ -40,7 +40,7 @@ DAILY_TOP_SONGS = TableSpec(
 DAILY_PARTIALS = TableSpec(
     "daily_top_songs_partials",
     typed(play_date="date", song_id="string", play_count="bigint"),
-    partition_by={"week": "int(unix_date(play_date) div 7)"},
+    partition_by={"week": week_folder_sql("unix_date(play_date)", per_day=1)},
 )
 
 
@@ -71,7 +71,7 @@ def hourly_plays(warehouse: Warehouse, events: DataFrame, catalog: DataFrame) ->
 
     def store(batch: MicroBatch) -> None:
         grain = ["hour", "level", "user_id"]
-        added = play_counts(weighted_plays(batch.rows, catalog, grain), *grain)
+        added = play_counts(weighted_plays(batch.rows, catalog_for(batch.rows, catalog), grain), *grain)
         _update_periods(batch, added, "hour", HOURLY_PARTIALS, HOURLY_PLAYS, summarize)
 
     heard = listens(events).where(has_event_time()).select(*SONG_KEY, epoch_hour().alias("hour"), "level", "user_id")
@@ -86,7 +86,7 @@ def daily_top_songs(warehouse: Warehouse, events: DataFrame, catalog: DataFrame,
         return top_per_group(songs, ["play_date"], best_first("play_count", "song_id"), size)
 
     def store(batch: MicroBatch) -> None:
-        added = daily_plays(batch.rows, catalog)
+        added = daily_plays(batch.rows, catalog_for(batch.rows, catalog))
         _update_periods(batch, added, "play_date", DAILY_PARTIALS, DAILY_TOP_SONGS, summarize)
 
     heard = listens(events).select(*SONG_KEY, "ts")

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.clock import epoch_week_sql
+from playmart.functions.clock import week_folder_sql
 from playmart.operators.joins import lookup_join
 from playmart.operators.ranking import latest_per_key
 from playmart.plans.incremental import catch_up
@@ -34,7 +34,7 @@ CURRENT_SONGS = TableSpec(
     "current_songs", (*STAGING_SONGS.fields, *FILE_ORIGIN, *typed(version_count="bigint")), upsert_key=("song_id",)
 )
 
-UNIQUE_EVENTS = TableSpec("unique_events", STAGING_EVENTS.fields, partition_by={"week": epoch_week_sql()})
+UNIQUE_EVENTS = TableSpec("unique_events", STAGING_EVENTS.fields, partition_by={"week": week_folder_sql()})
 
 
 def _stage_lines(batch: MicroBatch, paths: PathList) -> None:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.analytics.sessions import SESSION_KEY, in_sessions
-from playmart.functions.clock import DAY_MILLIS, MINUTE_MILLIS, epoch_week_sql, has_event_time
+from playmart.functions.clock import DAY_MILLIS, MINUTE_MILLIS, has_event_time, week_folder_sql
 from playmart.operators.joins import lookup_join
 from playmart.operators.ordered import OrderedGroups
 from playmart.schema import TableSpec, typed
@@ -29,14 +29,14 @@ USER_LEVELS = TableSpec(
 SPELLS = TableSpec(
     "listening_spells",
     typed(user_id="bigint", first_ts="bigint", last_ts="bigint", event_count="bigint", listen_count="bigint"),
-    partition_by={"week": f"if(last_ts - first_ts <= {DAY_MILLIS}, {epoch_week_sql('first_ts')}, NULL)"},
+    partition_by={"week": f"if(last_ts - first_ts <= {DAY_MILLIS}, {week_folder_sql('first_ts')}, NULL)"},
     upsert_key=("user_id", "first_ts", "last_ts"),
 )
 
 REACTIONS = TableSpec(
     "song_reactions",
     typed(event_id="bigint", user_id="bigint", page="string", listen_event_id="bigint", artist="string", song="string"),
-    partition_by={"week": epoch_week_sql()},
+    partition_by={"week": week_folder_sql()},
     provenance=typed(ts="bigint"),
     upsert_key=("event_id",),
 )
@@ -46,7 +46,7 @@ REACTION_EVENTS = TableSpec(
         *typed(event_id="bigint", user_id="bigint", session_id="bigint", ts="bigint"),
         *typed(page="string", artist="string", song="string"),
     ),
-    partition_by={"week": epoch_week_sql()},
+    partition_by={"week": week_folder_sql()},
 )
 
 

@@ -7,7 +7,7 @@ from tests.awkward_data import awkward_rows, write_dataset
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",

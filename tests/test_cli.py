@@ -1,10 +1,13 @@
 """The command line, from JSON folders to printed reports."""
 
+import inspect
 import json
 
 import pytest
 
+from playmart.analyses import ANALYSES
 from playmart.cli import main
+from playmart.schema import SONGS
 from tests.support import assert_same_rows, write_files
 
 
@@ -50,6 +53,20 @@ def test_load_update_and_query(spark, tmp_path, playmart):
     assert_same_rows(spark.read.parquet(str(tmp_path / "sessions")), [(1, 1, 3, 3, 1, 1_000, 3_000, None, None)])
 
 
+def test_check_finds_a_broken_star_and_build_repairs_it(warehouse, playmart):
+    playmart("load")
+    warehouse[SONGS].replace(warehouse[SONGS].read().limit(0))
+    code, printed = playmart("check")
+    assert code == 1 and "|songs|song_id|1|0|1|0|" in printed
+    assert playmart("build")[0] == playmart("check")[0] == 0
+
+
+def test_analyses_need_nothing_that_the_command_cannot_give():
+    for analysis in ANALYSES.values():
+        parameters = inspect.signature(analysis).parameters.values()
+        assert {one.name for one in parameters if one.default is one.empty} <= {"events", "catalog", "cutoff"}
+
+
 def test_a_stream_loads_each_file_once(tmp_path, playmart):
     playmart("load")
     arrivals = write_files(tmp_path / "arrivals", {"2025/02/b.json": listen("Hit", 3_000)})

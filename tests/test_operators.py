@@ -50,6 +50,13 @@ def test_only_a_table_that_measures_small_is_broadcast(spark, tmp_path):
         assert "SortMergeJoin" in physical_plan(joins.lookup_join(skewed(spark), table, ["key"]))
 
 
+def test_a_large_table_is_thinned_by_few_keys_only(spark):
+    few, many = spark.range(8, 11).toDF("key"), spark.range(8, 500).toDF("key")
+    with settings(spark, {joins.BROADCAST_SETTING: "1000"}):
+        assert_same_rows(joins.thinned(skewed(spark), few), skewed(spark).join(few, "key"))
+        assert joins.thinned(skewed(spark), many).count() == 20_000
+
+
 @pytest.mark.parametrize("limit", ["1000000", "200", "0"], ids=["all hashes fit", "shared hashes fit", "none fit"])
 def test_unseen_compares_values_and_not_just_hashes(spark, limit):
     # Spark's hash skips nulls, so the first two of the new rows hash like stored ones.
