@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +27,11 @@ def _unit(vector: str) -> Column:
     return F.expr(f"zip_with({vector}, array_repeat({length}, size({vector})), (x, n) -> nvl(try_divide(x, n), 0))")
 
 
+def _block_count(pair_count: int) -> int:
+    """Every block exchanges vectors with every other, so their number grows slowly until memory demands more."""
+    return 1 + max(math.isqrt(pair_count // 20_000), pair_count // PAIRS_PER_BLOCK)
+
+
 def song_vectors(
     events: DataFrame, dimensions: int = 16, iterations: int = 6, neighbours_per_shard: int = NEIGHBOURS_PER_SHARD
 ) -> DataFrame:
@@ -55,8 +62,7 @@ def song_vectors(
     )
     confidence = OBSERVED_WEIGHT * row_count**2 / pair_count
     factorization = ALS(rank=dimensions, maxIter=iterations, implicitPrefs=True, alpha=confidence, seed=1)
-    factorization.setRegParam(SHRINKAGE * (1 + confidence)).setNumBlocks(4 + pair_count // PAIRS_PER_BLOCK)
-    model = factorization.fit(cells)
+    model = factorization.setRegParam(SHRINKAGE * (1 + confidence)).setNumBlocks(_block_count(pair_count)).fit(cells)
 
     factors = model.userFactors.unionByName(model.itemFactors).select("id", _unit("features").alias("part"))
     owners = songs.selectExpr("one", "neighbour_count", "explode(sequence(last_row - shards + 1, last_row)) AS id")

@@ -14,11 +14,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playmart.functions.clock import clock_time
+from playmart.operators.frames import input_bytes
 from playmart.operators.joins import lookup_join
 from playmart.sources.dataset import MICRO_BATCH_BYTES
 from playmart.storage.files import Folder
 from playmart.storage.scratch import materialize, numbered
 
+SONG_BYTES_PER_TASK = 4 * 2**20
+
 
 def _text_files(
     spark: SparkSession, root: str, subfolders: Sequence[str] | None, streaming: bool, **options: object
@@ -84,7 +87,9 @@ def _song_files(text: DataFrame) -> DataFrame:
 
 def read_song_files(spark: SparkSession, root: str, subfolders: Sequence[str] | None = None) -> DataFrame:
     """`file_path`, `modified_at` and `body` of all song files below `root`. Only chosen subfolders are listed."""
-    return _song_files(_text_files(spark, root, subfolders, streaming=False, wholetext=True))
+    files = _song_files(_text_files(spark, root, subfolders, streaming=False, wholetext=True))
+    # Spark starts a task for every few dozen tiny files, and each of those would store a tiny file again.
+    return files.coalesce(max(spark.sparkContext.defaultParallelism, input_bytes(files) // SONG_BYTES_PER_TASK))
 
 
 def stream_song_files(spark: SparkSession, root: str) -> DataFrame:

@@ -23,6 +23,7 @@ def record(song_id, title):
 def playmart(spark, tmp_path, capsys):
     """Runs a command against a configuration file, and returns its exit code and what it printed."""
     locations = "".join(f"{name} = {tmp_path / name}\n" for name in ["warehouse", "logs", "songs"])
+    # The cut-off line is made up for the tests.
     delivery = {
         "playmart.ini": "[locations]\n" + locations,
         "logs/2025/01/a.json": listen("Hit", 1_000) + listen("Late", 2_000) + "cut off {\n",

@@ -1,4 +1,7 @@
-"""Updates of a loaded warehouse can be repeated, and stopped anywhere, without changing their outcome."""
+"""Updates of a loaded warehouse can be repeated, and stopped anywhere, without changing their outcome.
+
+The records, broken ones included, are made up for the tests.
+"""
 
 from datetime import date, datetime
 

@@ -3,6 +3,7 @@
 import random
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -78,6 +79,17 @@ def test_recommendations_have_more_hits_than_the_most_popular_artists(spark):
     assert len(suggested & after) > 2 * len(popular & after)
 
 
+def test_users_who_have_heard_almost_everything_get_all_that_is_left(spark, awkward_dir):
+    played = f"SELECT DISTINCT user_id, artist FROM listen_events WHERE {IS_LISTEN} AND user_id IS NOT NULL"
+    heard = set(rows_of(f"{played} AND ts < {CUTOFF}", awkward_dir))
+    unheard = {(user, artist) for user, _ in heard for _, artist in heard} - heard
+    rows = sorted(queries.recommend_artists(spark, awkward_dir).collect())
+    assert {(row.user_id, row.artist) for row in rows} <= unheard
+    left = Counter(user for user, _ in unheard)
+    assert [row[:2] for row in rows] == [(user, n + 1) for user in sorted(left) for n in range(min(left[user], 10))]
+    assert all(0 < b.score <= a.score for a, b in pairwise(rows) if a.user_id == b.user_id)
+
+
 def test_best_unheard_artists_are_those_that_scoring_all_would_give(spark):
     chance = random.Random(3)
     taste = {f"artist {number}": number % 4 for number in range(40)}

@@ -1,4 +1,4 @@
-"""Full loads, rebuilds and their recovery."""
+"""Full loads, rebuilds and their recovery. The records, broken ones included, are made up for the tests."""
 
 from datetime import datetime
 

@@ -46,6 +46,7 @@ def test_a_report_over_a_hundred_billion_plays(hit):
 
 
 def test_tasks_that_fail_midway_stage_each_line_once_under_its_own_key(spark, warehouse):
+    # The failure and the bad lines are made up for the test.
     @F.udf("boolean", useArrow=False)
     def survives(number):
         if number % 5_000_000 == 4_000_000 and TaskContext.get().attemptNumber() == 0:

@@ -105,6 +105,7 @@ def test_a_late_listen_corrects_a_reaction_in_the_next_week(spark, tmp_path, war
 
 
 def test_json_files_are_streamed_from_nested_folders(spark, tmp_path, warehouse):
+    # The broken line is made up for the test.
     for month in (1, 2):
         (tmp_path / f"logs/2025/0{month}").mkdir(parents=True)
         (tmp_path / f"logs/2025/0{month}/events.json").write_text(f'{{"ts": {month}}}\n\nbroken\n{{"ts": 9}}\n')
