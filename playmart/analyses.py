@@ -1,12 +1,13 @@
-"""The audits, analytics and models that can be run by name on a loaded warehouse."""
+"""Jobs by name: analyses of a loaded warehouse, and all jobs over a data set folder."""
 
 from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
 from datetime import date
+from importlib import import_module
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from playmart.analytics import artists, audience, catalog, charts, sessions, sketches
 from playmart.learning import forecast, outcomes, segments, tastes, vectors
@@ -16,6 +17,8 @@ from playmart.schema import STAGING_EVENTS, STAGING_SONGS
 from playmart.star import cubes, reports, tables
 from playmart.storage.warehouse import Warehouse
 
+JOB_PACKAGES = ("plans", "star", "quality", "analytics", "streaming", "learning")
+
 # Each of these takes some of the arguments `events`, `catalog` and `cutoff`.
 ANALYSES: dict[str, Callable[..., DataFrame]] = {
     "users_first_level": tables.users_first_level,
@@ -72,3 +75,13 @@ def analyze(warehouse: Warehouse, name: str, cutoff: date) -> DataFrame:
     offered = {"events": events.read, "catalog": songs.read, "cutoff": lambda: cutoff}
     wanted = inspect.signature(ANALYSES[name]).parameters
     return ANALYSES[name](**{argument: get() for argument, get in offered.items() if argument in wanted})
+
+
+def dataset_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of every package's `queries` module."""
+    return {
+        name: job
+        for module in (import_module(f"playmart.{package}.queries") for package in JOB_PACKAGES)
+        for name, job in inspect.getmembers(module, inspect.isfunction)
+        if job.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -7,11 +7,12 @@ import configparser
 import logging
 import sys
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame
 
-from playmart.analyses import ANALYSES, analyze
+from playmart.analyses import ANALYSES, analyze, dataset_jobs
 from playmart.plans import incremental, load, rebuild
 from playmart.quality import audits
 from playmart.schema import WAREHOUSE_TABLES
@@ -19,7 +20,7 @@ from playmart.session import build_session
 from playmart.sources import json_folders, path_list
 from playmart.star import reports
 from playmart.storage.scratch import materialize
-from playmart.storage.table import ConcurrentWrite, MissingTable
+from playmart.storage.table import ConcurrentWrite, MissingTable, ReplacedTable
 from playmart.storage.warehouse import Warehouse
 from playmart.streaming import ingest
 
@@ -28,6 +29,7 @@ LOCATIONS = {
     "logs": "folder of the JSON activity logs, at any depth",
     "songs": "folder of the JSON song files, at any depth",
     "log_paths": "file that lists the JSON path of each logged column (default: the column names in camel case)",
+    "data": "folder of the Parquet inputs listen_events, song_catalog, log_lines, log_paths and song_files",
 }
 
 
@@ -82,7 +84,8 @@ def _update(warehouse: Warehouse, options: argparse.Namespace) -> None:
 def _stream(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Load each log file once as it arrives, and keep the star current."""
     lines = json_folders.stream_log_lines(warehouse.spark, options.logs)
-    ingest.songplays(warehouse, lines, _paths(warehouse, options)).start(options.every).awaitTermination()
+    stream = ingest.songplays(warehouse, lines, _paths(warehouse, options))
+    replace(stream, name=options.name or stream.name).start(options.every).awaitTermination()
 
 
 def _report(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -109,6 +112,11 @@ def _analyze(warehouse: Warehouse, options: argparse.Namespace) -> None:
     _deliver(analyze(warehouse, options.analysis, options.cutoff), options)
 
 
+def _run(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Run any job on a folder of Parquet inputs. The tables that it stores are temporary."""
+    _deliver(dataset_jobs()[options.name](warehouse.spark, options.data), options)
+
+
 def _compact(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Rewrite the tables that many small loads have added to, and list the folders that are no longer in use."""
     for spec in WAREHOUSE_TABLES:
@@ -125,18 +133,18 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="playmart", description="A star-schema warehouse of song plays on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, job: Callable, needs: Sequence[str] = (), takes: Sequence[str] = ()):
+    def command(name: str, job: Callable, needs: Sequence[str] = ("warehouse",), takes: Sequence[str] = ()):
         added = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
-        added.set_defaults(job=job, needs=["warehouse", *needs])
+        added.set_defaults(job=job, needs=needs)
         added.add_argument("--config", help="INI file with the sections [locations] and [spark]")
         added.add_argument("--master", help="Spark master, unless spark-submit names one")
-        for location in ["warehouse", *needs, *takes]:
+        for location in [*needs, *takes]:
             added.add_argument(_flag(location), help=LOCATIONS[location])
         return added
 
     command("rebuild", _rebuild)
 
-    full = command("load", _load, needs=["logs", "songs"], takes=["log_paths"])
+    full = command("load", _load, needs=["warehouse", "logs", "songs"], takes=["log_paths"])
     full.add_argument("--mode", choices=["replace", "append"], default="replace", help="what becomes of stored rows")
     full.add_argument("--name", help="start a stopped load again under its name to finish it")
     full.add_argument("--strict", action="store_true", help="fail if any record is rejected")
@@ -144,13 +152,14 @@ def _parser() -> argparse.ArgumentParser:
 
     command("build", _build)
 
-    update = command("update", _update, needs=["logs"], takes=["songs", "log_paths"])
+    update = command("update", _update, needs=["warehouse", "logs"], takes=["songs", "log_paths"])
     for reading in (full, update):
         reading.add_argument("--log-folders", nargs="+", help="read only these subfolders, such as 2025/03")
         reading.add_argument("--song-folders", nargs="+", help="read only these subfolders, such as A/B")
 
-    stream = command("stream", _stream, needs=["logs"], takes=["log_paths"])
+    stream = command("stream", _stream, needs=["warehouse", "logs"], takes=["log_paths"])
     stream.add_argument("--every", help="keep running and look for files this often, such as '5 minutes'")
+    stream.add_argument("--name", help="a new name reads all files again, as is needed after a rebuild")
 
     command("report", _report)
     command("check", _check)
@@ -163,7 +172,10 @@ def _parser() -> argparse.ArgumentParser:
     today = datetime.now(timezone.utc).date()
     analysis.add_argument("--cutoff", type=date.fromisoformat, default=today, help="first date to predict (today)")
 
-    for asking in (sql, analysis):
+    run = command("run", _run, needs=["data"])
+    run.add_argument("name", choices=dataset_jobs(), metavar="name", help="one of the jobs in docs/jobs.md")
+
+    for asking in (sql, analysis, run):
         asking.add_argument("--output", help="write the whole result to this new Parquet folder")
         asking.add_argument("--rows", type=int, default=20, help="rows to print if there is no --output")
 
@@ -193,8 +205,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
             setattr(options, name, getattr(options, name, None) or locations.get(name))
         if missing := [_flag(name) for name in options.needs if not getattr(options, name)]:
             parser.error(f"give {' and '.join(missing)} here or under [locations] in the --config file")
-        options.job(Warehouse(build_session(options.master, settings), options.warehouse), options)
-    except (FileNotFoundError, MissingTable, ConcurrentWrite, BrokenStar, load.RejectedInput) as error:
+        spark = build_session(options.master, settings)
+        options.job(Warehouse(spark, options.warehouse) if options.warehouse else Warehouse.temporary(spark), options)
+    except (FileNotFoundError, MissingTable, ReplacedTable, ConcurrentWrite, BrokenStar, load.RejectedInput) as error:
         print(f"playmart: {error}", file=sys.stderr)
         return 1
     return 0

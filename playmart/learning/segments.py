@@ -23,8 +23,6 @@ def _by_hour(element: str) -> str:
 
 
 def _segmented(profiles: DataFrame, count: int) -> DataFrame:
-    if len(profiles.select("profile").distinct().take(2)) < 2:
-        return profiles.withColumn("segment", F.lit(0))
     profiles = profiles.withColumn("features", array_to_vector("profile"))
     # K-means can settle in a poor optimum, so the best of a few starts is kept.
     starts = (KMeans(k=count, maxIter=100, seed=seed) for seed in range(RESTARTS))
@@ -43,8 +41,11 @@ def listener_segments(events: DataFrame, count: int = 4, min_listens: int = 20)
     known = listens(events).where("user_id IS NOT NULL").where(has_event_time())
     shares = F.expr(f"{_by_hour('count_if(hour = {hour}) / count(*)')} AS profile")
     users = known.withColumn("hour", hour_of_day()).groupBy("user_id").agg(F.expr("count(*) AS listen_count"), shares)
-    segmented = _segmented(materialize(users.where(f"listen_count >= {min_listens}")), count)
+    profiles = materialize(users.where(f"listen_count >= {min_listens}"))
+    if len(profiles.select("profile").distinct().take(2)) < 2:
+        return profiles.selectExpr("user_id", "listen_count", "0 AS segment", "0D AS distance")
 
+    segmented = _segmented(profiles, count)
     means = segmented.groupBy("segment").agg(F.expr(f"{_by_hour('avg(profile[{hour}])')} AS mean"))
     distance = "aggregate(zip_with(profile, mean, (a, b) -> (a - b) * (a - b)), 0D, (total, square) -> total + square)"
     return segmented.join(F.broadcast(means), "segment").selectExpr(

@@ -20,16 +20,23 @@ from playmart.storage.scratch import materialize
 JoinType = Literal["inner", "left", "semi", "anti"]
 
 BROADCAST_SETTING = "spark.playmart.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 * 2**20
+# Without that setting, a broadcast may take this share of the smallest heap that has to hold it, up to a ceiling.
+BROADCAST_HEAP_SHARE, MAX_BROADCAST_BYTES = 1 / 32, 256 * 2**20
 
 _ROW_OVERHEAD_BYTES = 32
 _HOT_KEY_HITS = 3
 
 
+def _smallest_heap(spark: SparkSession) -> int:
+    context, own_heap = spark._jsc.sc(), spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
+    return own_heap if context.isLocal() else min(own_heap, context.executorMemory() * 2**20)
+
+
 def _broadcast_limit(spark: SparkSession) -> int:
     if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return 0
-    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    configured = spark.conf.get(BROADCAST_SETTING, None)
+    return int(configured or min(BROADCAST_HEAP_SHARE * _smallest_heap(spark), MAX_BROADCAST_BYTES))
 
 
 def _bytes_sql(value: str, kind: DataType) -> str:

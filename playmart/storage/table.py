@@ -39,6 +39,10 @@ class MissingTable(LookupError):
     """The table was never created, or was dropped."""
 
 
+class ReplacedTable(ValueError):
+    """The table was replaced, so its new rows cannot be told from the old."""
+
+
 class ConcurrentWrite(RuntimeError):
     """Another job changed the table during a write. Nothing was committed."""
 
@@ -136,7 +140,7 @@ class Table:
             return self.read(version=until, extras=extras)
         commits = [self._commit_at(version) for version in range(after + 1, until + 1)]
         if any(commit.operation not in ("append", "compact") for commit in commits):
-            raise ValueError(f"{self.spec.name} was replaced after version {after}; build the star again")
+            raise ReplacedTable(f"{self.spec.name} was replaced after version {after}; build the star again")
         folders = [name for commit in commits if commit.operation == "append" for name in commit.written]
         return self._scan(folders).selectExpr(*self._columns(extras))
 

@@ -11,7 +11,7 @@ from playmart.operators.joins import lookup_join
 from playmart.operators.ordered import OrderedGroups
 from playmart.schema import TableSpec, typed
 from playmart.star.plays import IS_LISTEN
-from playmart.storage.scratch import cached
+from playmart.storage.scratch import cached, materialize
 from playmart.storage.warehouse import Warehouse
 from playmart.streaming.micro_batches import MicroBatch, Stream
 
@@ -151,11 +151,12 @@ def _stored_neighbours(batch: MicroBatch) -> DataFrame:
 
 
 def _store_reactions(batch: MicroBatch) -> None:
-    events = batch.rows.unionByName(_stored_neighbours(batch)) if batch.has_history(REACTION_EVENTS) else batch.rows
+    events = batch.rows
+    if batch.has_history(REACTION_EVENTS):
+        events = events.unionByName(materialize(_stored_neighbours(batch)))
     # Reactions come first. If they are still pending when a batch is repeated, its events are not yet stored.
-    with cached(events):
-        batch.upsert(REACTIONS, attributed_reactions(events))
-        batch.append(REACTION_EVENTS, batch.rows)
+    batch.upsert(REACTIONS, attributed_reactions(events))
+    batch.append(REACTION_EVENTS, batch.rows)
 
 
 def song_reactions(warehouse: Warehouse, events: DataFrame) -> Stream:

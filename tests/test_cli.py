@@ -2,13 +2,15 @@
 
 import inspect
 import json
+import re
+from pathlib import Path
 
 import pytest
 
-from playmart.analyses import ANALYSES
+from playmart.analyses import ANALYSES, dataset_jobs
 from playmart.cli import main
 from playmart.schema import SONGS
-from tests.support import assert_same_rows, write_files
+from tests.support import assert_same_rows, data_dir, write_files
 
 
 def listen(song, ts):
@@ -68,6 +70,17 @@ def test_analyses_need_nothing_that_the_command_cannot_give():
         assert {one.name for one in parameters if one.default is one.empty} <= {"events", "catalog", "cutoff"}
 
 
+def test_any_job_runs_on_a_data_set_folder(spark, capsys):
+    assert main(["run", "upgrade_funnel", "--data", data_dir("sf0.001")]) == 0
+    assert "paid_listen" in capsys.readouterr().out
+
+
+def test_every_job_is_documented():
+    guide = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert sorted(re.findall(r"^- `(\w+)`", guide, re.MULTILINE)) == sorted(dataset_jobs())
+    assert ANALYSES.keys() <= dataset_jobs().keys()
+
+
 def test_a_stream_loads_each_file_once(tmp_path, playmart):
     playmart("load")
     arrivals = write_files(tmp_path / "arrivals", {"2025/02/b.json": listen("Hit", 3_000)})
@@ -75,6 +88,10 @@ def test_a_stream_loads_each_file_once(tmp_path, playmart):
         assert playmart("stream", "--logs", arrivals)[0] == 0
     assert "|Hit|2|" in playmart("report")[1]
 
+    playmart("rebuild")
+    playmart("stream", "--logs", arrivals, "--name", "afresh")
+    assert "|1|" in playmart("sql", "SELECT count(*) FROM users")[1]
+
 
 @pytest.mark.parametrize(
     "arguments, message",

@@ -1,6 +1,11 @@
 """What staging accepts, and why it rejects the rest. The broken records are made up for the tests."""
 
 import json
+import math
+import random
+import re
+from collections import Counter
+from decimal import Decimal
 
 import pytest
 
@@ -139,3 +144,51 @@ def test_song_keys_match_in_any_ascii_case(spark):
     assert [(row.song_id, row.title, row.year) for row in rows[:2]] == [("S1", "a", 1999), ("", None, None)]
     faults = [(None, None), (None, None), ("missing_required", "song_id"), ("too_long", "title"), ("malformed", None)]
     assert [(row.reason, row.column_name) for row in rows] == faults
+
+
+def damaged_lines(count):
+    """Good lines with numbers in many forms, most of them then hit by a random edit or two."""
+    chance = random.Random(6)
+
+    def number():
+        digits = str(chance.randrange(10 ** chance.randint(1, 20)))
+        fraction = chance.choice(["", "", ".0", ".000", f".{chance.randrange(10**6)}", ".00000000000000000001"])
+        text = chance.choice(["", "", "-"]) + digits + fraction + chance.choice(["", "", f"E{chance.randint(-3, 19)}"])
+        return chance.choice([text, text, f'"{text}"', "7", "7.0"])
+
+    for _ in range(count):
+        line = f'{{"song":"a\\"\\u00e9", "x":[{{"y":null}}],"ts":{number()},"length": {number()},"userId":{number()}}}'
+        for _ in range(chance.randrange(3)):
+            place = chance.randrange(len(line) + 1)
+            line = line[:place] + chance.choice(["", *'{}[]",:\\ \t\n.-+e0/\'']) + line[place + chance.randrange(2) :]
+        yield line
+
+
+def staged_by_hand(line):
+    """The reason for rejecting a line of `damaged_lines`, or else its length, time and user."""
+    try:
+        members = json.loads(line, parse_int=str, parse_float=str)
+    except ValueError:
+        return "malformed"
+    values = []
+    for key in ("length", "ts", "userId"):
+        text = members.get(key)
+        if text in (None, ""):
+            values.append(None)
+        elif not re.fullmatch(r"-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?", str(text)) or math.isinf(float(text)):
+            return BAD
+        elif key == "length":
+            values.append(float(text))
+        elif -(2**63) <= Decimal(text) < 2**63 and Decimal(text) == int(Decimal(text)):
+            values.append(int(Decimal(text)))
+        else:
+            return BAD
+    return values
+
+
+def test_randomly_damaged_lines_are_judged_as_by_hand(spark):
+    lines = list(damaged_lines(30_000))
+    rows = checked_lines(spark, lines)
+    for line, row in zip(lines, rows, strict=True):
+        assert (row.reason or [row.length, row.ts, row.user_id]) == staged_by_hand(line), line
+    assert min(Counter(row.reason for row in rows).values()) > 2_000

@@ -12,8 +12,9 @@ from playmart.sources import json_folders
 from playmart.sources.dataset import Dataset
 from playmart.sql_definitions import sql_definition
 from playmart.star import staging, tables
+from playmart.storage.table import KeyedTable
 from playmart.storage.warehouse import Warehouse
-from playmart.streaming import counters, ingest, listeners, queries
+from playmart.streaming import counters, ingest, listeners, micro_batches, queries
 from tests.awkward_data import awkward_rows, write_part
 from tests.support import assert_matches_sql, assert_same_rows, stop_after_each_commit
 
@@ -31,6 +32,12 @@ STREAMS = {
 }
 
 
+@pytest.fixture(autouse=True)
+def early_compaction(monkeypatch):
+    monkeypatch.setattr(KeyedTable, "MAX_WRITES", 1)
+    monkeypatch.setattr(micro_batches, "WRITES_BEFORE_COMPACTION", 1)
+
+
 def feed_with_stops(spark, folder, source, make_stream, parts=3):
     """Deliver the awkward data in parts. The second is stopped after every commit, and started again each time."""
     inputs, data = awkward_rows(), Dataset(spark, str(folder))
@@ -104,6 +111,20 @@ def test_a_late_listen_corrects_a_reaction_in_the_next_week(spark, tmp_path, war
     assert_same_rows(warehouse[listeners.REACTIONS].read(), expected)
 
 
+def test_a_running_stream_picks_up_new_files(spark, tmp_path, warehouse):
+    write_part(tmp_path, "listen_events", 0, [{"event_id": 0, "user_id": 1, "ts": 5, "level": "paid"}])
+    write_part(tmp_path / "later", "listen_events", 1, [{"event_id": 1, "user_id": 1, "ts": 9, "level": "free"}])
+    running = listeners.user_levels(warehouse, Dataset(spark, str(tmp_path)).stream("listen_events")).start("1 second")
+    try:
+        running.processAllAvailable()
+        part = "listen_events.parquet/part-1.parquet"
+        (tmp_path / part).hardlink_to(tmp_path / "later" / part)
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert_same_rows(warehouse[listeners.USER_LEVELS].read(), [(1, "free", 9, 5, 2)])
+
+
 def test_json_files_are_streamed_from_nested_folders(spark, tmp_path, warehouse):
     # The broken line is made up for the test.
     for month in (1, 2):
