@@ -42,5 +42,5 @@ def local_favourites(events: DataFrame, catalog: DataFrame, size: int = 3) -> Da
         events.where("location IS NOT NULL"), catalog.where("artist_id IS NOT NULL"), ["location"], ["artist_id"]
     )
     best = top_with_share(play_counts(plays, "location", "artist_id"), ["location"], "play_count", ["artist_id"], size)
-    named = best.join(first_names(catalog), "artist_id", "left")
+    named = lookup_join(materialize(best), first_names(catalog), ["artist_id"], "left")
     return named.select("location", "rank", "artist_id", "artist_name", "play_count", "share")

@@ -39,6 +39,9 @@ def _text_files(
         text = reader.text(folder.location, **options)
     else:
         text = spark.read.text([folder.locate(name) for name in outermost], recursiveFileLookup=True, **options)
+        # A delivery that never came must not pass for an empty one, which a load would replace the tables with.
+        if not input_bytes(text):
+            raise FileNotFoundError(f"There are no files to load below {folder.location}")
     return text.select("value", _path_below(posixpath.dirname(folder.location)).alias("file_path"), "_metadata")
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.frames import union_all
+from playmart.operators.joins import salted_join
 from playmart.operators.ranking import best_first, top
 from playmart.schema import ARTISTS, SONGPLAYS, SONGS, TIME
 from playmart.star.plays import counted_plays, play_counts
@@ -53,10 +54,9 @@ def most_played(plays: DataFrame, label: str, n: int) -> DataFrame:
 
 
 def _labelled(plays: DataFrame, dimension: DataFrame, key: str, label: str) -> DataFrame:
-    """Give plays the label of every dimension row with their key. A key with two rows counts its plays twice."""
+    """Give every dimension row the plays of its key. A key with two rows counts its plays twice."""
     per_key = plays.groupBy(key).agg(F.expr("sum(plays) AS plays"))
-    labels = dimension.groupBy(key, F.expr(label)).agg(F.expr("count(*) AS dimension_rows"))
-    return per_key.join(labels, key).withColumn("plays", F.expr("plays * dimension_rows"))
+    return salted_join(dimension.selectExpr(key, label), per_key, [key])
 
 
 def top_songs(plays: DataFrame, songs: DataFrame, n: int = 10) -> DataFrame:
@@ -66,7 +66,8 @@ def top_songs(plays: DataFrame, songs: DataFrame, n: int = 10) -> DataFrame:
 
 def top_hours(plays: DataFrame, time: DataFrame, n: int = 5) -> DataFrame:
     """The hours of the day with the most plays."""
-    return most_played(_labelled(plays, time, "start_time", "hour AS hour_of_day"), "hour_of_day", n)
+    per_second = plays.groupBy("start_time").agg(F.expr("sum(plays) AS plays"))
+    return most_played(per_second.join(time, "start_time").withColumnRenamed("hour", "hour_of_day"), "hour_of_day", n)
 
 
 def top_artists(plays: DataFrame, artists: DataFrame, n: int = 10) -> DataFrame:

@@ -40,7 +40,9 @@ def test_only_chosen_folders_are_read_and_each_file_once(spark, tmp_path):
     assert files.where("file_path = 'songs/B/B/x.json'").first().modified_at == datetime(2025, 3, 9, 2, 30, 0, 250_000)
 
 
-def test_a_missing_folder_is_an_error(spark, tmp_path):
+def test_a_missing_or_empty_folder_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no files"):
+        json_folders.read_log_lines(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):
         json_folders.read_log_lines(spark, str(tmp_path / "nowhere"))
     with pytest.raises(FileNotFoundError):

@@ -6,11 +6,12 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from playmart.analytics import queries as analytics
 from playmart.plans.load import Load
 from playmart.schema import LOG_REJECTS, STAGING_EVENTS
 from playmart.star import queries, reports, staging
 from playmart.star.plays import counted_plays, weighted_plays
-from tests.support import assert_same_rows, data_dir, lines_of, physical_plan
+from tests.support import NO_BROADCASTS, assert_same_rows, data_dir, lines_of, physical_plan, settings
 
 
 def test_a_report_reads_two_columns_of_the_events_and_sorts_nothing_whole(spark):
@@ -59,3 +60,15 @@ def test_tasks_that_fail_midway_stage_each_line_once_under_its_own_key(spark, wa
     staged = warehouse[STAGING_EVENTS].read()
     assert staged.selectExpr("count(*)", "count(DISTINCT ts)", "count(DISTINCT event_id)").first() == (1_980,) * 3
     assert warehouse[LOG_REJECTS].read().count() == 20
+
+
+@pytest.mark.parametrize("query", [analytics.song_skip_rates, analytics.top_artists_by_location])
+def test_a_result_survives_the_loss_of_all_that_executors_hold(spark, query):
+    with settings(spark, NO_BROADCASTS):
+        result = query(spark, data_dir("sf0.001"))
+        before = result.collect()
+        services = spark._jvm.org.apache.spark.SparkEnv.get()
+        services.mapOutputTracker().removeOutputsOnExecutor(services.executorId())
+        for cached_id in list(spark._jsc.getPersistentRDDs()):
+            services.blockManager().master().removeRdd(cached_id, True)
+        assert_same_rows(result.collect(), before)

@@ -5,6 +5,7 @@ import math
 import random
 import re
 from collections import Counter
+from contextlib import suppress
 from decimal import Decimal
 
 import pytest
@@ -192,3 +193,13 @@ def test_randomly_damaged_lines_are_judged_as_by_hand(spark):
     for line, row in zip(lines, rows, strict=True):
         assert (row.reason or [row.length, row.ts, row.user_id]) == staged_by_hand(line), line
     assert min(Counter(row.reason for row in rows).values()) > 2_000
+
+
+def test_the_types_of_members_are_those_that_python_finds(spark):
+    kinds = {str: "string", int: "number", float: "number", bool: "boolean", dict: "object", list: "array"}
+    every_kind = '{"a": null, "b": true, "c": 1e999, "d": "null", "e": {}, "f": [1, "x"], "": ' + "9" * 60 + "}"
+    lines, expected = [every_kind, *damaged_lines(10_000)], []
+    for number, line in enumerate(lines, start=1):
+        with suppress(ValueError):
+            expected += [(number, key, kinds.get(type(value), "null")) for key, value in json.loads(line).items()]
+    assert_same_rows(member_types(lines_of(spark, lines).drop("file_path"), "line"), expected)
