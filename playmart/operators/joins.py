@@ -2,6 +2,7 @@
 
 Adaptive execution splits a skewed join only if both inputs come straight from a shuffle. That is not so when the
 looked-up side was just grouped by the join key, which is the usual case here, so these joins do their own salting.
+A looked-up side that has a hot key itself was not grouped by it, and that one is left to adaptive execution.
 """
 
 from __future__ import annotations

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from playmart.analytics import queries as analytics
 from playmart.plans.load import Load
 from playmart.schema import LOG_REJECTS, STAGING_EVENTS
-from playmart.star import queries, reports, staging
+from playmart.star import queries, reports, staging, tables
 from playmart.star.plays import counted_plays, weighted_plays
-from tests.support import NO_BROADCASTS, assert_same_rows, data_dir, lines_of, physical_plan, settings
+from tests.support import NO_BROADCASTS, assert_same_rows, data_dir, events_of, lines_of, physical_plan, settings
 
 
 def test_a_report_reads_two_columns_of_the_events_and_sorts_nothing_whole(spark):
@@ -46,6 +46,21 @@ def test_a_report_over_a_hundred_billion_plays(hit):
     assert_same_rows(report, [("s", 10**11, 1)])
 
 
+def test_a_song_record_with_very_many_copies_is_split_in_the_fact_join(spark):
+    events = events_of(spark, [{"artist": "a", "song": str(number)} for number in [*range(50), *[1] * 50]])
+    catalog = spark.range(200_000, numPartitions=8).selectExpr(
+        "'a' AS artist_name", "string(if(id % 2 = 0, 0, id)) AS title", "md5(hex(id)) AS song_id", "'A' AS artist_id"
+    )
+    small_sizes = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+    }
+    with settings(spark, NO_BROADCASTS | small_sizes):
+        plays = tables.songplays(events, catalog)
+        assert plays.toArrow().num_rows == 100_075
+        assert "SortMergeJoin(skew=true)" in physical_plan(plays)
+
+
 def test_tasks_that_fail_midway_stage_each_line_once_under_its_own_key(spark, warehouse):
     # The failure and the bad lines are made up for the test.
     @F.udf("boolean", useArrow=False)
