@@ -32,6 +32,10 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def input_bytes(rows: DataFrame) -> int:
     """The size of the files that rows are computed from. Unlike any measure of the rows themselves, it takes no job."""
     sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()

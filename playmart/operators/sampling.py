@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmart.operators.frames import shuffle_partitions
+
 ROWS_PER_PARTITION = 16
 MAX_SAMPLE_SIZE = 65_535
 
 
 def sample_size(spark: SparkSession) -> int:
     """Enough rows to notice any key that fills a good part of one shuffle partition."""
-    return min(ROWS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")) - 1, MAX_SAMPLE_SIZE)
+    return min(ROWS_PER_PARTITION * shuffle_partitions(spark) - 1, MAX_SAMPLE_SIZE)
 
 
 def bounded_sample(rows: DataFrame, ticket: Column) -> DataFrame:

@@ -47,11 +47,14 @@ class Folder:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> None:
+        self.publish_bytes(name, text.encode())
+
+    def publish_bytes(self, name: str, content: bytes) -> None:
         """Make a new file appear with its whole content at once. An existing file is never replaced."""
         pending = self._path(f"{name}.{uuid.uuid4().hex}.pending")
         stream = self._file_system.create(pending, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists(name) or not self._file_system.rename(pending, self._path(name)):
