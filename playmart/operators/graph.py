@@ -1,4 +1,4 @@
-"""Connected components and PageRank as repeated joins. Every pass is written to shared storage."""
+"""Connected components and PageRank as repeated joins. Each pass replaces the last on shared storage."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from playmart.operators.frames import union_all
 from playmart.operators.joins import lookup_join
-from playmart.storage.scratch import cached, materialize, numbered
+from playmart.storage.scratch import Passes, cached, materialize, numbered
 
 EDGES_PER_SHARD = 100_000
 STEPS_PER_PASS = 6
@@ -37,12 +37,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     halves the length of a chain in each pass and never adds to the number of links.
     """
     ordered = edges.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS other")
-    links = materialize(ordered.distinct())
+    passes = Passes(edges.sparkSession)
+    links = passes.advance(ordered.distinct())
     while not _is_forest_of_stars(links):
         large = _with_smallest_neighbour(_both_ways(links)).where("other > node")
-        links = materialize(large.selectExpr("other AS node", "smallest AS other"))
+        links = passes.advance(large.selectExpr("other AS node", "smallest AS other"))
         small = _with_smallest_neighbour(links).withColumn("node", F.expr("if(other = smallest, node, other)"))
-        links = materialize(small.selectExpr("node", "smallest AS other").distinct())
+        links = passes.advance(small.selectExpr("node", "smallest AS other").distinct())
     return links.withColumnRenamed("other", "component")
 
 
@@ -67,10 +68,11 @@ def _iterate(nodes: DataFrame, links: DataFrame, key: list[str], damping: float,
     reach = math.log(node_count / (1 - damping) ** 2, 1 / damping) + 2
     allowed_change = f"{tolerance / 4} * (1 + score / {reach})"
 
+    passes = Passes(nodes.sparkSession)
     while True:
         for _ in range(STEPS_PER_PASS):
             scores = _step(scores, links, key)
-        scores = materialize(scores)
+        scores = passes.advance(scores)
         total, gain, converged = scores.selectExpr(
             "sum(score)", "sum(score - before)", f"every(abs(score - before) <= {allowed_change})"
         ).first()

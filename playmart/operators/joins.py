@@ -19,6 +19,7 @@ from playmart.operators.sampling import bounded_sample
 from playmart.storage.scratch import materialize
 
 JoinType = Literal["inner", "left", "semi", "anti"]
+ShuffleStrategy = Literal["merge", "shuffle_hash"]
 
 BROADCAST_SETTING = "spark.playmart.broadcastBytes"
 # Without that setting, a broadcast may take this share of the smallest heap that has to hold it, up to a ceiling.
@@ -69,6 +70,7 @@ def lookup_join(
     how: JoinType = "inner",
     sampled: DataFrame | None = None,
     measured: DataFrame | None = None,
+    strategy: ShuffleStrategy = "merge",
 ) -> DataFrame:
     """`rows.join(table, on, how)`, by broadcast if `table` measures small enough and by `salted_join` if not.
 
@@ -76,11 +78,16 @@ def lookup_join(
     """
     if fits_broadcast(table if measured is None else measured):
         return rows.join(F.broadcast(table), list(on), how)
-    return salted_join(rows, table, on, how, sampled)
+    return salted_join(rows, table, on, how, sampled, strategy)
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: JoinType = "inner", sampled: DataFrame | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: JoinType = "inner",
+    sampled: DataFrame | None = None,
+    strategy: ShuffleStrategy = "merge",
 ) -> DataFrame:
     """`rows.join(table, on, how)` by shuffle, with each hot key of `rows` split in proportion to its share.
 
@@ -93,7 +100,7 @@ def salted_join(
     sample = bounded_sample(keys, F.xxhash64(F.monotonically_increasing_id()))
     hot_keys = sample.groupBy("_key").count().where(f"count >= {_HOT_KEY_HITS}").collect()
     if not hot_keys:
-        return rows.join(table.hint("merge"), list(on), how)
+        return rows.join(table.hint(strategy), list(on), how)
 
     splits = F.broadcast(literal_rows(rows.sparkSession, hot_keys, "_key bigint, _splits int"))
     # Both sides must hash a key alike, whatever integer width each holds it in.
@@ -105,7 +112,7 @@ def salted_join(
 
     split_rows = salted(rows, "spark_partition_id() % coalesce(_splits, 1)")
     replicated = salted(table, "explode(sequence(0, coalesce(_splits, 1) - 1))")
-    return split_rows.join(replicated.hint("merge"), [*on, "_salt"], how).drop("_salt")
+    return split_rows.join(replicated.hint(strategy), [*on, "_salt"], how).drop("_salt")
 
 
 def thinned(table: DataFrame, keys: DataFrame) -> DataFrame:

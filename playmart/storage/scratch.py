@@ -41,15 +41,34 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
+    write_parquet(rows, f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and cut their lineage by writing them to shared storage.
 
     Unlike a checkpoint, the Parquet copy lets later steps prune columns and tells the optimizer its true size.
     """
-    spark = rows.sparkSession
-    location = f"{scratch_folder(spark)}/rows"
-    write_parquet(rows, location)
-    return spark.read.schema(rows.schema).parquet(location)
+    return _stored(rows, scratch_folder(rows.sparkSession))
+
+
+class Passes:
+    """The state of an iteration, of which only the latest pass stays on disk."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._parent = scratch_folder(spark)
+        self._latest: TemporaryFolder | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Materialize the next pass and remove the one before it, which must not be read again."""
+        folder = TemporaryFolder(rows.sparkSession, self._parent)
+        stored = _stored(rows, folder.location)
+        if self._latest:
+            self._latest.remove()
+        self._latest = folder
+        return stored
 
 
 def numbered(rows: DataFrame, column: str) -> DataFrame:
