@@ -1,0 +1,83 @@
+"""The symbols of an n-gram model: frequent words as they are written, and all other words by their shape.
+
+A shape keeps punctuation and reduces letters and digits to their class, so `Zebras,` is `Aa,` and `win$$$` is `a$$$`.
+Rare words of ordinary prose thus stay likely, and only what prose does not look like is unknown.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from playmart.llm.tasks import block_slices, map_batches
+from playmart.llm.words import Words
+from playmart.operators.frames import shuffle_partitions
+
+SYMBOL_BITS = 16
+VOCABULARY_SIZE = 16_384
+MIN_COUNT = 3
+
+# These symbols come first. No word holds white space, so neither they nor the shapes can be mistaken for a word.
+START, STUTTER, UNKNOWN = range(3)
+_RESERVED = ["\tstart", "\tstutter", "\tunknown"]
+_SHAPE_MARK = " "
+# Each class of characters and what a run of them becomes in a shape.
+_CLASSES = {r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]+": "a", r"[\p{Lu}\p{Lt}]+": "A", r"\p{N}+": "0"}
+
+
+def _shapes(words: pa.Array) -> pa.Array:
+    for characters, stand_in in _CLASSES.items():
+        words = pc.replace_substring_regex(words, characters, stand_in)
+    return pc.binary_join_element_wise(_SHAPE_MARK, words, "")
+
+
+@dataclass(frozen=True)
+class Vocabulary:
+    """The `symbols`, and for how many words of the counted text each stands."""
+
+    symbols: pa.Array
+    counts: np.ndarray
+
+    def encode(self, words: pa.Array) -> pa.Array:
+        """The number of each word's own symbol, or else of its shape, or else `UNKNOWN`."""
+        own = pc.index_in(words, value_set=self.symbols)
+        return pc.coalesce(own, pc.index_in(_shapes(words), value_set=self.symbols)).fill_null(UNKNOWN)
+
+
+def _count_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count every word as itself, as its shape, and as unknown."""
+    for batch in batches:
+        for block in block_slices(batch["text"]):
+            words = Words.of(batch["text"][block])
+            counts = np.bincount(words.codes, minlength=len(words.distinct))
+            shapes = _shapes(words.distinct).dictionary_encode()
+            shape_counts = np.bincount(shapes.indices.to_numpy(), counts, len(shapes.dictionary)).astype(np.int64)
+            symbols = pa.concat_arrays([words.distinct, shapes.dictionary, pa.array([_RESERVED[UNKNOWN]])])
+            yield pa.record_batch({"symbol": symbols, "n": np.concatenate([counts, shape_counts, [counts.sum()]])})
+
+
+def count_vocabulary(texts: DataFrame, size: int = VOCABULARY_SIZE, min_count: int = MIN_COUNT) -> Vocabulary:
+    """At most `size` symbols: the commonest words and shapes in all of `text` that occur `min_count` times."""
+    if not len(_RESERVED) <= size <= 2**SYMBOL_BITS:
+        raise ValueError(f"A vocabulary has {len(_RESERVED)} to {2**SYMBOL_BITS} symbols")
+    candidates = map_batches(texts, _count_candidates, "symbol string, n bigint")
+    frequent = candidates.groupBy("symbol").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+    # Every partition hands in `size` rows, so fewer partitions keep the last merge small.
+    gathered = frequent.repartition(math.isqrt(shuffle_partitions(texts.sparkSession)))
+    best = gathered.orderBy(F.desc("n"), "symbol").limit(size - UNKNOWN).toArrow().to_pydict()
+    found = dict.fromkeys(_RESERVED, 0) | dict(zip(best["symbol"], best["n"], strict=True))
+
+    symbols, counts = pa.array(found, pa.string()), np.array(list(found.values()), np.int64)
+    is_shape = pc.starts_with(symbols, _SHAPE_MARK).to_numpy(zero_copy_only=False)
+    is_word = ~is_shape & (np.arange(len(symbols)) > UNKNOWN)
+    broader = pc.index_in(_shapes(symbols.filter(is_word)), value_set=symbols).fill_null(UNKNOWN).to_numpy()
+    counts[UNKNOWN] -= counts[is_shape].sum()
+    np.subtract.at(counts, broader, counts[is_word])
+    return Vocabulary(symbols, counts)
