@@ -1,25 +1,26 @@
 """Packing pieces of documents into training sequences by vector best-fit (Panigrahy et al., 2011).
 
 A sequence has three capacities: tokens, documents, and attention cost, which is the sum of the squared lengths of its
-pieces when attention stays within documents. Longest first, each piece goes to the sequence that has room in all three
-and is left with the smallest weighted residual norm. Pieces are dealt at random into groups of equal size that are
-packed independently, which costs less than one sequence in a few thousand.
+pieces when attention stays within documents. Longest first, each piece goes to the best of the sequences that have room
+in all three. The smallest residual norm is best where one capacity binds, and the largest dot product of need and room
+where several do, so both are tried. Pieces are dealt at random into groups of equal size that are packed independently,
+which costs about one sequence in a few thousand.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from playmart.llm.rows import ROW, carrying, restored
-from playmart.llm.tasks import map_batches
+from playmart.llm.rows import carrying, restored
+from playmart.llm.tasks import ship_library
+from playmart.operators.frames import shuffle_partitions
 from playmart.storage.scratch import numbered
 
 GROUP_PIECES = 16_384
@@ -42,31 +43,45 @@ class Capacity:
         return self.tokens, self.documents, int(self.attention * self.tokens**2)
 
 
-class _Sequences:
-    """The room that is left in the sequences of one group."""
+def _residual_norm(weights: np.ndarray, need: np.ndarray, left: np.ndarray) -> np.ndarray:
+    return weights @ np.square(left, dtype=float)
 
-    def __init__(self, capacity: Capacity, weights: np.ndarray) -> None:
-        self._empty = np.array(capacity.vector)
-        self._scale = weights / self._empty.astype(float) ** 2
-        self._room, self._opened = np.zeros((3, 64), np.int64), 0
 
-    def place(self, length: int) -> tuple[int, int]:
-        """Put a piece into its best fit or a new sequence, and return that sequence's number and the offset in it."""
-        need = np.array([[length], [1], [length * length]])
-        candidates = (self._room[0, : self._opened] >= length).nonzero()[0]
-        left = self._room.take(candidates, axis=1) - need
+def _dot_product(weights: np.ndarray, need: np.ndarray, left: np.ndarray) -> np.ndarray:
+    return -(weights * need) @ left
+
+
+def _best_fit(needs: np.ndarray, empty: np.ndarray, misfit: Callable[..., np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The sequence and offset of each need. As many sequences as are certainly required stand open from the start."""
+    load = needs.sum(axis=0) / empty
+    # The capacity that runs out first weighs most.
+    weights = load / np.square(empty, dtype=float)
+    room, opened = np.repeat(empty[:, None], len(needs), axis=1), _fewest_sequences(needs, empty)
+    sequences, offsets = np.zeros((2, len(needs)), np.int64)
+    for piece, need in enumerate(needs):
+        candidates = (room[0, :opened] >= need[0]).nonzero()[0]
+        left = room.take(candidates, axis=1) - need[:, None]
         fits = (left[1] >= 0) & (left[2] >= 0)
-        best = candidates[np.where(fits, self._scale @ (left * 1.0) ** 2, np.inf).argmin()] if fits.any() else self._open()
-        offset = self._empty[0] - self._room[0, best]
-        self._room[:, best] -= need[:, 0]
-        return best, offset
+        best = candidates[np.where(fits, misfit(weights, need, left), np.inf).argmin()] if fits.any() else opened
+        sequences[piece], offsets[piece], opened = best, empty[0] - room[0, best], max(opened, best + 1)
+        room[:, best] -= need
+    return sequences, offsets
+
 
-    def _open(self) -> int:
-        if self._opened == self._room.shape[1]:
-            self._room = np.hstack([self._room, np.zeros_like(self._room)])
-        self._room[:, self._opened] = self._empty
-        self._opened += 1
-        return self._opened - 1
+def _fewest_sequences(needs: np.ndarray, empty: np.ndarray) -> int:
+    return int((-(-needs.sum(axis=0) // empty)).max())
+
+
+def _pack_group(group: pa.Table, capacity: Capacity) -> pa.Table:
+    group, empty = group.sort_by([("length", "descending"), ("arrival", "ascending")]), np.array(capacity.vector)
+    lengths = group["length"].to_numpy()
+    needs = np.minimum(np.column_stack([lengths, np.ones_like(lengths), lengths**2]), empty)
+    sequences, offsets = _best_fit(needs, empty, _residual_norm)
+    if sequences.max() > _fewest_sequences(needs, empty):
+        balanced = _best_fit(needs, empty, _dot_product)
+        sequences, offsets = min((sequences, offsets), balanced, key=lambda packing: packing[0].max())
+    numbers = group["group"].to_numpy() << 32 | sequences
+    return pa.table({"arrival": group["arrival"], "sequence_id": numbers, "offset": offsets})
 
 
 def pack_pieces(pieces: DataFrame, capacity: Capacity = Capacity(), group_pieces: int = GROUP_PIECES) -> DataFrame:
@@ -77,30 +92,20 @@ def pack_pieces(pieces: DataFrame, capacity: Capacity = Capacity(), group_pieces
     columns with the names of the results are replaced, all others are passed on, and no rows give no rows.
     """
     rows = numbered(carrying(pieces, length=F.col("length").cast("long")), "arrival")
-    partial = f"FILTER (WHERE length < {capacity.tokens})"
-    count, valid, *demand = rows.selectExpr(
-        "count(*)",
-        f"count_if(length BETWEEN 1 AND {capacity.tokens})",
-        *(f"nvl(sum(double({need})) {partial}, 1)" for need in ("length", "1", "length * length")),
-    ).first()
+    count, valid = rows.selectExpr("count(*)", f"count_if(length BETWEEN 1 AND {capacity.tokens})").first()
     if valid < count:
         raise ValueError(f"{count - valid} pieces have no length between 1 and {capacity.tokens}")
-    # The capacity that runs out first weighs most.
-    load = np.array(demand) / capacity.vector
-    weights = (load / load.max()) ** 4
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sequences = _Sequences(capacity, weights)
-        for batch in batches:
-            placed = [sequences.place(length) for length in batch["length"].to_pylist()]
-            numbers, offsets = np.array(placed, np.int64).reshape(-1, 2).T
-            yield pa.record_batch([batch[ROW], batch["group"].to_numpy() << 32 | numbers, offsets], schema.names)
+    def pack(group: pa.Table) -> pa.Table:
+        return _pack_group(group, capacity)
 
+    ship_library(pieces.sparkSession)
     groups = math.ceil(count / group_pieces) or 1
-    dealt = rows.withColumn("group", F.pmod(F.xxhash64("arrival"), F.lit(groups)))
-    ordered = dealt.repartitionById(groups, F.col("group").cast("int")).sortWithinPartitions(F.desc("length"), "arrival")
-    schema = StructType([rows.schema[ROW], *StructType.fromDDL("sequence_id bigint, offset bigint")])
-    return restored(map_batches(ordered, pack, schema), sequence_id=F.col("sequence_id"), offset=F.col("offset"))
+    lengths = rows.select(F.pmod(F.xxhash64("arrival"), F.lit(groups)).alias("group"), "arrival", "length")
+    # Few bytes stand for much work here, so the number of tasks is not left to their size.
+    dealt = lengths.repartition(min(2 * groups, shuffle_partitions(pieces.sparkSession)), "group").groupBy("group")
+    placed = rows.join(dealt.applyInArrow(pack, "arrival bigint, sequence_id bigint, offset bigint"), "arrival")
+    return restored(placed, sequence_id=F.col("sequence_id"), offset=F.col("offset"))
 
 
 def training_sequences(placed: DataFrame) -> DataFrame:
