@@ -164,7 +164,8 @@ def _read_record(stream: BinaryIO, chunk_bytes: int) -> Iterator[dict]:
         yield record | {"chunk_no": number, "is_last": not left, "sha1_so_far": digest.hexdigest(), "data": data}
 
 
-def _read_archive(archive: str, chunk_bytes: int) -> Iterator[dict]:
+def stream_archive(archive: str, chunk_bytes: int = CHUNK_BYTES) -> Iterator[dict]:
+    """The chunk rows of one archive, read as they are asked for."""
     file_system, path = _locate(archive)
     number = 0
     try:
@@ -201,7 +202,7 @@ def read_chunks(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYTES
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, held_bytes = [], 0
         for archive in (archive for batch in batches for archive in batch["archive"].to_pylist()):
-            for chunk in _read_archive(archive, chunk_bytes):
+            for chunk in stream_archive(archive, chunk_bytes):
                 held.append(chunk if with_data else chunk | {"data": None})
                 held_bytes += len(chunk["data"]) + len(chunk["http_head"]) + 1024
                 if held_bytes >= BLOCK_BYTES:
