@@ -7,7 +7,9 @@ A looked-up side that has a hot key itself was not grouped by it, and that one i
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +18,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, Struc
 
 from playmart.operators.frames import input_bytes, literal_rows
 from playmart.operators.sampling import bounded_sample
-from playmart.storage.scratch import materialize
+from playmart.storage.scratch import cached, materialize
 
 JoinType = Literal["inner", "left", "semi", "anti"]
 ShuffleStrategy = Literal["merge", "shuffle_hash"]
@@ -27,6 +29,8 @@ BROADCAST_HEAP_SHARE, MAX_BROADCAST_BYTES = 1 / 32, 256 * 2**20
 
 _ROW_OVERHEAD_BYTES = 32
 _HOT_KEY_HITS = 3
+# Files of this many times the limit do not fit, even if only a few of their columns are read.
+_CLEARLY_TOO_LARGE = 64
 
 
 def _smallest_heap(spark: SparkSession) -> int:
@@ -58,9 +62,27 @@ def size_in_bytes(rows: DataFrame) -> int:
     return rows.selectExpr(f"sum({_ROW_OVERHEAD_BYTES}L + {row_bytes})").first()[0] or 0
 
 
+def _is_whole_table(rows: DataFrame) -> bool:
+    """Whether rows are columns of their files, with no filter but one against nulls."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    while (step := plan.nodeName()) in ("Project", "Filter"):
+        if step == "Filter" and re.sub(r"\w+ IS NOT NULL|AND|[() ]", "", plan.condition().sql()):
+            return False
+        plan = plan.child()
+    return step == "LogicalRelation"
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether rows measure small enough. A whole table whose files are far beyond the limit is not even read."""
     limit = _broadcast_limit(rows.sparkSession)
-    return limit > 0 and size_in_bytes(rows) <= limit
+    if limit <= 0 or (input_bytes(rows) > _CLEARLY_TOO_LARGE * limit and _is_whole_table(rows)):
+        return False
+    return size_in_bytes(rows) <= limit
+
+
+def broadcast_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: JoinType = "inner") -> DataFrame:
+    """For a `table` that is known to fit."""
+    return rows.join(F.broadcast(table), list(on), how)
 
 
 def lookup_join(
@@ -77,10 +99,34 @@ def lookup_join(
     `measured` can stand in for a `table` that is costly to compute, if it is at least as large.
     """
     if fits_broadcast(table if measured is None else measured):
-        return rows.join(F.broadcast(table), list(on), how)
+        return broadcast_join(rows, table, on, how)
     return salted_join(rows, table, on, how, sampled, strategy)
 
 
+def _split_hot_keys(
+    rows: DataFrame, on: Sequence[str], sampled: DataFrame
+) -> tuple[DataFrame, list[str], Callable[[DataFrame], DataFrame]]:
+    """`rows` with a salt if they have hot keys, the columns to join on, and what makes a table match those."""
+    key_hash = F.xxhash64(*on)
+    sample = bounded_sample(sampled.select(key_hash.alias("_key")), F.xxhash64(F.monotonically_increasing_id()))
+    hot_keys = sample.groupBy("_key").count().where(f"count >= {_HOT_KEY_HITS}").collect()
+    if not hot_keys:
+        return rows, list(on), lambda table: table
+    splits = F.broadcast(literal_rows(rows.sparkSession, hot_keys, "_key bigint, _splits int"))
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        marked = side.withColumn("_key", key_hash).join(splits, "_key", "left")
+        return marked.withColumn("_salt", F.expr(salt)).drop("_key", "_splits")
+
+    def replicated(table: DataFrame) -> DataFrame:
+        # Both sides must hash a key alike, whatever integer width each holds it in.
+        differing = (name for name in on if dict(table.dtypes)[name] != dict(rows.dtypes)[name])
+        table = table.withColumns({name: F.col(name).cast(dict(rows.dtypes)[name]) for name in differing})
+        return salted(table, "explode(sequence(0, coalesce(_splits, 1) - 1))")
+
+    return salted(rows, "spark_partition_id() % coalesce(_splits, 1)"), [*on, "_salt"], replicated
+
+
 def salted_join(
     rows: DataFrame,
     table: DataFrame,
@@ -95,30 +141,30 @@ def salted_join(
     sends its rows where it sent them before. Hot keys are found in a sample of `rows`, or of `sampled` if that has
     the same keys and is cheaper to read.
     """
-    key_hash = F.xxhash64(*on)
-    keys = (rows if sampled is None else sampled).select(key_hash.alias("_key"))
-    sample = bounded_sample(keys, F.xxhash64(F.monotonically_increasing_id()))
-    hot_keys = sample.groupBy("_key").count().where(f"count >= {_HOT_KEY_HITS}").collect()
-    if not hot_keys:
-        return rows.join(table.hint(strategy), list(on), how)
+    split_rows, key, matching = _split_hot_keys(rows, on, rows if sampled is None else sampled)
+    return split_rows.join(matching(table).hint(strategy), key, how).drop("_salt")
 
-    splits = F.broadcast(literal_rows(rows.sparkSession, hot_keys, "_key bigint, _splits int"))
-    # Both sides must hash a key alike, whatever integer width each holds it in.
-    table = table.withColumns({name: F.col(name).cast(rows.schema[name].dataType) for name in on})
 
-    def salted(side: DataFrame, salt: str) -> DataFrame:
-        marked = side.withColumn("_key", key_hash).join(splits, "_key", "left")
-        return marked.withColumn("_salt", F.expr(salt)).drop("_key", "_splits")
+@contextmanager
+def repeated_lookup(
+    rows: DataFrame, on: Sequence[str], measured: DataFrame
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A `lookup_join` of the same rows to many tables like `measured`, as in an iteration.
 
-    split_rows = salted(rows, "spark_partition_id() % coalesce(_splits, 1)")
-    replicated = salted(table, "explode(sequence(0, coalesce(_splits, 1) - 1))")
-    return split_rows.join(replicated.hint(strategy), [*on, "_salt"], how).drop("_salt")
+    The size is measured once. If it is too large, hot keys are found once and `rows` stay partitioned for the block.
+    """
+    if fits_broadcast(measured):
+        yield lambda table: broadcast_join(rows, table, on)
+        return
+    split_rows, key, matching = _split_hot_keys(rows, on, rows)
+    with cached(split_rows.repartition(*key)) as placed:
+        yield lambda table: placed.join(matching(table).hint("shuffle_hash"), key).drop("_salt")
 
 
 def thinned(table: DataFrame, keys: DataFrame) -> DataFrame:
     """A large `table` cut down to the rows with one of `keys` if these are few, so that a join need not shuffle it."""
     if input_bytes(table) > _broadcast_limit(table.sparkSession) and fits_broadcast(keys.distinct()):
-        return table.join(F.broadcast(keys.distinct()), keys.columns, "semi")
+        return materialize(broadcast_join(table, keys.distinct(), keys.columns, "semi"))
     return table
 
 

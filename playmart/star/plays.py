@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.frames import spread
-from playmart.operators.joins import lookup_join, salted_join, thinned
+from playmart.operators.joins import broadcast_join, fits_broadcast, lookup_join, salted_join, thinned
 from playmart.storage.scratch import materialize
 
 SONG_KEY = ["artist", "song"]
@@ -49,6 +49,17 @@ def _as_plays(matched: DataFrame) -> DataFrame:
     return matched.withColumn("plays", F.expr("listens * copies")).drop(*SONG_KEY, "listens", "copies")
 
 
+def counts_with_rows(counts: DataFrame, rows: DataFrame, on: Sequence[str], source: DataFrame) -> DataFrame:
+    """Join counts, of which a key has few, to catalogue or dimension `rows`, of which it may have very many.
+
+    Small `rows` are broadcast, and of large ones the hot keys are split. Both are judged on `source`: the same columns
+    before any grouping, so that the grouping itself runs only once.
+    """
+    if fits_broadcast(source):
+        return broadcast_join(counts, rows, on)
+    return salted_join(rows, counts, on, sampled=source)
+
+
 def weighted_plays(
     events: DataFrame, catalog: DataFrame, of_event: Sequence[Column | str] = (), of_song: Sequence[Column | str] = ()
 ) -> DataFrame:
@@ -74,7 +85,7 @@ def counted_plays(
     counts, copies = _counted(listens(events).select(*SONG_KEY, *of_event)), catalog_copies(catalog, *of_song)
     if not of_song:
         return _as_plays(counts.join(copies, SONG_KEY))
-    return _as_plays(salted_join(copies, counts, SONG_KEY, sampled=keyed_catalog(catalog)))
+    return _as_plays(counts_with_rows(counts, copies, SONG_KEY, keyed_catalog(catalog, *of_song, F.expr("1L copies"))))
 
 
 def play_counts(plays: DataFrame, *keys: Column | str) -> DataFrame:

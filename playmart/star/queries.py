@@ -21,8 +21,9 @@ def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most played titles."""
     data = Dataset(spark, data_dir)
-    plays = counted_plays(data.events, data.catalog, of_song=["song_id"])
-    return reports.top_songs(plays, tables.songs(data.catalog)).drop("rank")
+    catalog = data.catalog
+    plays = counted_plays(data.events, catalog, of_song=["song_id"])
+    return reports.top_songs(plays, tables.songs(catalog), catalog=catalog).drop("rank")
 
 
 def top_hours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,8 +36,9 @@ def top_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most played artist names."""
     data = Dataset(spark, data_dir)
-    plays = counted_plays(data.events, data.catalog, of_song=["artist_id"])
-    return reports.top_artists(plays, tables.artists(data.catalog)).drop("rank")
+    catalog = data.catalog
+    plays = counted_plays(data.events, catalog, of_song=["artist_id"])
+    return reports.top_artists(plays, tables.artists(catalog), catalog=catalog).drop("rank")
 
 
 def top_songs_unique_dim(spark: SparkSession, data_dir: str) -> DataFrame:

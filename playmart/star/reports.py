@@ -12,10 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.frames import union_all
-from playmart.operators.joins import salted_join
 from playmart.operators.ranking import best_first, top
 from playmart.schema import ARTISTS, SONGPLAYS, SONGS, TIME
-from playmart.star.plays import counted_plays, play_counts
+from playmart.star.plays import counted_plays, counts_with_rows, play_counts
 from playmart.star.tables import first_names, first_titles, unstored_warehouse
 
 TITLES = {
@@ -53,15 +52,20 @@ def most_played(plays: DataFrame, label: str, n: int) -> DataFrame:
     return top(play_counts(plays, label), best_first("play_count", label), n)
 
 
-def _labelled(plays: DataFrame, dimension: DataFrame, key: str, label: str) -> DataFrame:
+def _labelled(plays: DataFrame, dimension: DataFrame, source: DataFrame | None, key: str, label: str) -> DataFrame:
     """Give every dimension row the plays of its key. A key with two rows counts its plays twice."""
     per_key = plays.groupBy(key).agg(F.expr("sum(plays) AS plays"))
-    return salted_join(dimension.selectExpr(key, label), per_key, [key])
+    rows = dimension.selectExpr(key, label)
+    return counts_with_rows(per_key, rows, [key], rows if source is None else source)
 
 
-def top_songs(plays: DataFrame, songs: DataFrame, n: int = 10) -> DataFrame:
-    """The most played titles. Different songs of the same title count together."""
-    return most_played(_labelled(plays, songs, "song_id", "title AS song_title"), "song_title", n)
+def top_songs(plays: DataFrame, songs: DataFrame, n: int = 10, catalog: DataFrame | None = None) -> DataFrame:
+    """The most played titles. Different songs of the same title count together.
+
+    If `songs` is not stored but derived, give the `catalog` that it comes from.
+    """
+    source = None if catalog is None else catalog.select("song_id", "title")
+    return most_played(_labelled(plays, songs, source, "song_id", "title AS song_title"), "song_title", n)
 
 
 def top_hours(plays: DataFrame, time: DataFrame, n: int = 5) -> DataFrame:
@@ -70,9 +74,13 @@ def top_hours(plays: DataFrame, time: DataFrame, n: int = 5) -> DataFrame:
     return most_played(per_second.join(time, "start_time").withColumnRenamed("hour", "hour_of_day"), "hour_of_day", n)
 
 
-def top_artists(plays: DataFrame, artists: DataFrame, n: int = 10) -> DataFrame:
-    """The most played artist names. Every name of an artist id gets all the plays of that id."""
-    return most_played(_labelled(plays, artists, "artist_id", "name AS artist_name"), "artist_name", n)
+def top_artists(plays: DataFrame, artists: DataFrame, n: int = 10, catalog: DataFrame | None = None) -> DataFrame:
+    """The most played artist names. Every name of an artist id gets all the plays of that id.
+
+    If `artists` is not stored but derived, give the `catalog` that it comes from.
+    """
+    source = None if catalog is None else catalog.select("artist_id", "artist_name")
+    return most_played(_labelled(plays, artists, source, "artist_id", "name AS artist_name"), "artist_name", n)
 
 
 def _most_heard_ids(events: DataFrame, catalog: DataFrame, key: str, n: int) -> DataFrame:

@@ -1,16 +1,19 @@
 """What keeps the jobs sound on a large cluster: lean plans, no multiplying out, and tasks that can be repeated."""
 
 import re
+from unittest import mock
 
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from playmart.analytics import queries as analytics
+from playmart.operators import joins
 from playmart.plans.load import Load
 from playmart.schema import LOG_REJECTS, STAGING_EVENTS
+from playmart.sources.dataset import Dataset
 from playmart.star import queries, reports, staging, tables
-from playmart.star.plays import counted_plays, weighted_plays
+from playmart.star.plays import counted_plays, keyed_catalog, weighted_plays
 from tests.support import NO_BROADCASTS, assert_same_rows, data_dir, events_of, lines_of, physical_plan, settings
 
 
@@ -20,6 +23,30 @@ def test_a_report_reads_two_columns_of_the_events_and_sorts_nothing_whole(spark)
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
 
 
+@pytest.mark.parametrize("report", [queries.top_songs, queries.top_artists])
+def test_a_report_broadcasts_a_small_dimension_and_probes_no_grouped_rows(spark, report):
+    with mock.patch.object(joins, "size_in_bytes", wraps=joins.size_in_bytes) as measured:
+        plan = physical_plan(report(spark, data_dir("sf0.001")))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert not any("Aggregate" in physical_plan(call.args[0]) for call in measured.call_args_list)
+
+
+def test_a_report_salts_the_hot_id_of_a_large_dimension(spark):
+    catalog = spark.range(30_000).selectExpr("if(id % 3 = 0, 0, id) AS song_id", "hex(id) AS title")
+    with settings(spark, {joins.BROADCAST_SETTING: "100000"}):
+        report = reports.top_songs(spark.range(3).selectExpr("id AS song_id", "1 AS plays"), catalog.distinct(), 1, catalog)
+        assert "SortMergeJoin" in physical_plan(report) and "_salt" in physical_plan(report)
+        assert_same_rows(report, [("0", 1, 1)])
+
+
+def test_a_table_far_beyond_the_broadcast_limit_is_not_measured(spark):
+    catalog = keyed_catalog(Dataset(spark, data_dir("sf0.1")).catalog, "song_id")
+    with settings(spark, {joins.BROADCAST_SETTING: "1000"}):
+        assert joins.fits_broadcast(catalog.where("song_id = 'none'"))
+        with mock.patch.object(joins, "size_in_bytes") as measured:
+            assert not joins.fits_broadcast(catalog) and not measured.called
+
+
 def test_a_slice_reaches_the_parquet_scan(spark):
     assert "EqualTo(level,paid)" in physical_plan(queries.slice_level(spark, data_dir("sf0.001")))
 
