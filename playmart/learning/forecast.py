@@ -31,14 +31,14 @@ _GUESSES = (
 )
 
 
-def _with_guesses(events: DataFrame, first_hour: int) -> DataFrame:
+def _with_guesses(events: DataFrame, first_hour: int, training_weeks: int) -> DataFrame:
     """Each hour of the coming week and of the training weeks, with `guesses` made from the weeks before its own."""
     end = (first_hour + WEEK_HOURS) * HOUR_MILLIS
     timed = listens(events).where(has_event_time()).where(f"ts < {end}")
     counts = timed.groupBy((epoch_hour() - first_hour).alias("hour")).count()
     silence = events.sparkSession.range(WEEK_HOURS, numPartitions=1).selectExpr("id AS hour", "0L AS count")
 
-    placed = counts.unionByName(silence).selectExpr("*", f"explode(sequence(0, {TRAINING_WEEKS})) AS weeks_before")
+    placed = counts.unionByName(silence).selectExpr("*", f"explode(sequence(0, {training_weeks})) AS weeks_before")
     aged = placed.withColumn("age", F.expr(f"-weeks_before - floor(hour / {WEEK_HOURS})")).where("age >= 0")
     slots = aged.groupBy("weeks_before", F.expr(f"pmod(hour, {WEEK_HOURS}) AS slot")).agg(
         F.expr("sum(if(age = 0, count, 0)) AS actual"),
@@ -69,14 +69,15 @@ def _best_weights(training: DataFrame) -> np.ndarray:
     return np.linalg.lstsq(sums[:, :-1], sums[:, -1], rcond=1e-6)[0]
 
 
-def hourly_forecast(events: DataFrame, cutoff: date) -> DataFrame:
+def hourly_forecast(events: DataFrame, cutoff: date, training_weeks: int = TRAINING_WEEKS) -> DataFrame:
     """The `forecast` for the 168 hours from `cutoff` on, beside the `actual_listens`, which it does not depend on.
 
-    The forecast is the mix of four simple ones that would have done best in the last weeks. A small audience, whose
-    counts are mostly noise, ends up with long averages. A large or growing one follows its latest week more closely.
+    The forecast is the mix of four simple ones that would have done best in the last `training_weeks`. The simple ones
+    draw on all history. A small audience, whose counts are mostly noise, ends up with long averages. A large or growing
+    one follows its latest week more closely.
     """
     first_hour = midnight_millis(cutoff) // HOUR_MILLIS
-    hours = materialize(_with_guesses(events, first_hour))
+    hours = materialize(_with_guesses(events, first_hour, training_weeks))
     weights = _best_weights(hours.where("weeks_before > 0"))
     mixed = sum(F.col("guesses")[index] * float(weight) for index, weight in enumerate(weights))
     return hours.where("weeks_before = 0").select(

@@ -1,12 +1,13 @@
 """What users will do in the four weeks from a cutoff: stay away, or start to pay.
 
-Users are described as of the cutoff and as of several earlier dates whose four weeks had ended by then. A logistic
-regression learns from the earlier dates and scores the cutoff. What really happened after the cutoff is returned beside
-the score, so that the model can be judged, and has no influence on it.
+Users are described as of the cutoff and as of the dates `training_days` before it, whose four weeks had ended by then.
+A logistic regression learns from the earlier dates and scores the cutoff. What really happened after the cutoff is
+returned beside the score, so that the model can be judged, and has no influence on it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
@@ -36,11 +37,14 @@ _FEATURES = (
 )
 
 
-def snapshots(events: DataFrame, cutoff: date) -> DataFrame:
+def snapshots(events: DataFrame, cutoff: date, training_days: Sequence[int] = TRAINING_DAYS_BEFORE) -> DataFrame:
     """Each user's past and next four weeks, as seen from the cutoff and from each training date `days_before` it.
 
     Events are read once and reduced to a row per user and day. Only those rows are repeated for the dates.
+    `training_days` says how long before the cutoff each training date lies. Each sees all history up to itself.
     """
+    if min(training_days, default=0) < PERIOD_DAYS:
+        raise ValueError(f"Training dates must lie at least {PERIOD_DAYS} days before the cutoff")
     day = F.expr(f"floor(ts / {DAY_MILLIS}) - {midnight_millis(cutoff) // DAY_MILLIS} AS day")
     user_days = (
         events.where(f"user_id IS NOT NULL AND ts < {midnight_millis(cutoff) + PERIOD_DAYS * DAY_MILLIS}")
@@ -52,7 +56,7 @@ def snapshots(events: DataFrame, cutoff: date) -> DataFrame:
             *(F.expr(f"count_if(page = '{page}') AS {page}_views") for page in TELLING_PAGES),
         )
     )
-    dates = f"explode(array{(0, *TRAINING_DAYS_BEFORE)}) AS days_before"
+    dates = f"explode(array{(0, *training_days)}) AS days_before"
     aged = user_days.selectExpr("*", dates).withColumn("age", F.expr("-days_before - day"))
     sums = {
         "events": ("events", _PAST),
@@ -89,14 +93,16 @@ def _with_chance(candidates: DataFrame, outcome: str) -> DataFrame:
     return model.transform(current).withColumn("chance", vector_to_array("probability")[1])
 
 
-def inactivity_risk(events: DataFrame, cutoff: date) -> DataFrame:
+def inactivity_risk(events: DataFrame, cutoff: date, training_days: Sequence[int] = TRAINING_DAYS_BEFORE) -> DataFrame:
     """For the users of the four weeks before the cutoff, the `risk` that they stay away for the next four."""
-    scored = _with_chance(snapshots(events, cutoff).where("recent_events > 0"), "events_ahead = 0")
+    scored = _with_chance(snapshots(events, cutoff, training_days).where("recent_events > 0"), "events_ahead = 0")
     return scored.selectExpr("user_id", "recent_events", "outcome AS went_inactive", "chance AS risk")
 
 
-def upgrade_propensity(events: DataFrame, cutoff: date) -> DataFrame:
+def upgrade_propensity(
+    events: DataFrame, cutoff: date, training_days: Sequence[int] = TRAINING_DAYS_BEFORE
+) -> DataFrame:
     """For the users who are at the free level at the cutoff, their `propensity` to pay within four weeks."""
-    free = snapshots(events.where("level IS NOT NULL"), cutoff).where("level = 'free'")
+    free = snapshots(events.where("level IS NOT NULL"), cutoff, training_days).where("level = 'free'")
     scored = _with_chance(free, "paid_events_ahead > 0")
     return scored.selectExpr("user_id", "Plans_views AS plans_views", "outcome AS upgraded", "chance AS propensity")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from playmart.analytics.sessions import SESSION_KEY, in_sessions
 from playmart.functions.clock import midnight_millis
-from playmart.operators.communities import SEEDS, communities
+from playmart.operators.communities import communities
 from playmart.operators.joins import lookup_join
 from playmart.operators.ordered import OrderedGroups
 from playmart.operators.ranking import best_first, top_per_group
@@ -19,19 +19,26 @@ from playmart.storage.scratch import materialize
 _USER_CHART = ["user_id", "chart"]
 
 
-def scenes(events: DataFrame, seeds: int = SEEDS) -> DataFrame:
-    """Divide the artists into scenes that are mostly heard in the same sessions.
+def scenes(events: DataFrame) -> DataFrame:
+    """Divide all heard artists into scenes that are mostly heard in the same sessions.
 
     A `scene` is named after its artist with the most sessions. `home_share` is the part of an artist's sessions that
-    belong to its own scene: near 1 for one that is typical of the scene, and low for one that everybody plays.
+    belong to its own scene: near 1 for one that is typical of the scene, and low for one that everybody plays. An artist
+    that was never heard within a session is a scene of its own, with no sessions and a share of 0.
     """
-    members = listens(in_sessions(events)).select(F.struct(*SESSION_KEY).alias("basket"), F.expr("artist AS item"))
-    artists = materialize(communities(materialize(members.distinct()), seeds))
+    heard = materialize(listens(events).select(*SESSION_KEY, "artist").distinct())
+    members = in_sessions(heard).select(F.struct(*SESSION_KEY).alias("basket"), F.expr("artist AS item"))
+    artists = communities(members)
     named = artists.groupBy("community").agg(
         F.expr("min_by(item, struct(-baskets, item)) AS scene"), F.expr("count(*) AS scene_size")
     )
-    return lookup_join(artists, named, ["community"]).selectExpr(
-        "item AS artist", "scene", "scene_size", "baskets AS session_count", "inside / baskets AS home_share"
+    placed = lookup_join(artists, named, ["community"]).withColumnRenamed("item", "artist")
+    return (heard.select("artist").distinct().join(placed, "artist", "left")).selectExpr(
+        "artist",
+        "nvl(scene, artist) AS scene",
+        "nvl(scene_size, 1) AS scene_size",
+        "nvl(baskets, 0) AS session_count",
+        "nvl(inside / baskets, 0) AS home_share",
     )
 
 

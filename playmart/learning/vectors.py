@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from playmart.analytics.sessions import moves
 from playmart.operators.joins import lookup_join
 from playmart.operators.ordered import OrderedGroups
-from playmart.star.plays import SONG_KEY
+from playmart.star.plays import SONG_KEY, listens
 from playmart.storage.scratch import materialize
 
 NEIGHBOURS_PER_SHARD = 100_000
@@ -32,15 +32,12 @@ def _block_count(pair_count: int) -> int:
     return 1 + max(math.isqrt(pair_count // 20_000), pair_count // PAIRS_PER_BLOCK)
 
 
-def song_vectors(
-    events: DataFrame, dimensions: int = 16, iterations: int = 6, neighbours_per_shard: int = NEIGHBOURS_PER_SHARD
-) -> DataFrame:
-    """A `vector` of length 1 for each song that was ever heard next to another. The dot product tells similarity.
+def _total(vector: str, dimensions: int) -> Column:
+    return F.expr(f"array({', '.join(f'sum(get({vector}, {index}))' for index in range(dimensions))}) AS total")
 
-    The matrix of how often two songs follow each other is factorized by implicit ALS, so that songs with similar
-    neighbours lie close together. Unlike Word2Vec, that keeps the model spread over the cluster. A hit that has very
-    many neighbours deals them to several rows of the matrix, whose vectors are averaged.
-    """
+
+def _factorized(events: DataFrame, dimensions: int, iterations: int, neighbours_per_shard: int) -> DataFrame:
+    """The vectors of the songs that were ever heard next to another."""
     one, other = "struct(artist, song)", "struct(next_artist AS artist, next_song AS song)"
     both_ways = f"stack(2, {one}, {other}, {other}, {one}) AS (one, other)"
     neighbours = moves(events, *SONG_KEY).selectExpr(both_ways, "transition_count").groupBy("one", "other")
@@ -66,6 +63,29 @@ def song_vectors(
 
     factors = model.userFactors.unionByName(model.itemFactors).select("id", _unit("features").alias("part"))
     owners = songs.selectExpr("one", "neighbour_count", "explode(sequence(last_row - shards + 1, last_row)) AS id")
-    total = F.expr(f"array({', '.join(f'sum(part[{index}])' for index in range(dimensions))}) AS total")
-    summed = owners.join(factors, "id").groupBy("one", "neighbour_count").agg(total)
+    summed = owners.join(factors, "id").groupBy("one", "neighbour_count").agg(_total("part", dimensions))
     return materialize(summed.select("one.*", "neighbour_count", _unit("total").alias("vector")))
+
+
+def song_vectors(
+    events: DataFrame, dimensions: int = 16, iterations: int = 6, neighbours_per_shard: int = NEIGHBOURS_PER_SHARD
+) -> DataFrame:
+    """A `vector` of length 1 for each song that was ever heard. The dot product tells similarity.
+
+    The matrix of how often two songs follow each other is factorized by implicit ALS, so that songs with similar
+    neighbours lie close together. Unlike Word2Vec, that keeps the model spread over the cluster. A hit that has very
+    many neighbours deals them to several rows of the matrix, whose vectors are averaged.
+
+    A song with a `neighbour_count` of 0 gets the mean direction of its artist's other songs, or else that of all songs,
+    or else, if no song has a neighbour, the first axis.
+    """
+    learned = _factorized(events, dimensions, iterations, neighbours_per_shard)
+    by_artist = learned.groupBy("artist").agg(_total("vector", dimensions))
+    overall = learned.agg(_total("vector", dimensions)).first()[0]
+    last_resort = F.lit(overall if any(overall) else [1.0] + [0.0] * (dimensions - 1))
+
+    songs = materialize(listens(events).select(*SONG_KEY).distinct().join(learned, SONG_KEY, "left"))
+    lonely = lookup_join(songs.where("vector IS NULL"), by_artist, ["artist"], "left", measured=learned)
+    guessed = lonely.withColumn("total", F.coalesce("total", last_resort))
+    guessed = guessed.select(*SONG_KEY, F.expr("0L AS neighbour_count"), _unit("total").alias("vector"))
+    return songs.where("vector IS NOT NULL").unionByName(guessed)

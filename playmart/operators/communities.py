@@ -1,113 +1,115 @@
 """Communities of items that occur in the same baskets, found without pairing up the items of any basket.
 
-Baskets and items take turns to join the community in which they have the most members beyond what chance would give
-them. That raises the bipartite modularity (Barber, Physical Review E 76, 2007) with every turn. A turn is one join and
-one count over the memberships. Communities start as the commonest items and are merged as long as that pays, so their
-number is learned too.
+Every item starts as a community of its own. Baskets and items then take turns to join the community in which they have
+the most members beyond what chance would give them, which raises the bipartite modularity (Barber, Physical Review E
+76, 2007). After each turn, communities that are fragments of a larger one are merged. Labels, volumes and links are all
+tables, so there can be any number of communities.
 """
 
 from __future__ import annotations
 
-from typing import NamedTuple
+from collections.abc import Callable
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.frames import null_like, union_all
-from playmart.operators.graph import connected_components
-from playmart.operators.joins import lookup_join
-from playmart.operators.ranking import best_first, top
-from playmart.storage.scratch import materialize
+from playmart.operators.joins import broadcast_join, fits_broadcast, lookup_join, repeated_lookup, salted_join
+from playmart.storage.scratch import Passes, materialize, numbered, scratch_scope
 
-SEEDS = 128
 MIN_GAIN = 0.01
+# A community that keeps most of its members to itself merges only with one that it is this closely knit with, as a
+# share of how closely the looser of the two is knit within. Modularity alone would join small ones over a chance link.
+MIN_KINSHIP = 0.2
 
+Join = Callable[..., DataFrame]
 
-class _Side(NamedTuple):
-    """The community of each basket or of each item, and the memberships that each community holds on that side."""
 
-    labels: DataFrame
-    volumes: np.ndarray
+def _tally(labelled: DataFrame, chooser: str, size: str) -> DataFrame:
+    return labelled.groupBy(chooser, F.col(size).alias("size"), "community").agg(F.expr("count(*) AS votes"))
 
-    def merged(self, into: np.ndarray) -> _Side:
-        labels = self.labels.withColumn("community", F.lit(into)[F.col("community")])
-        return _Side(labels, np.bincount(into, self.volumes, len(into)))
 
+def _choices(votes: DataFrame, chooser: str, voters: DataFrame, total: int, join: Join) -> DataFrame:
+    """Each chooser's `size`, its best `community`, and how many of its `votes` are for that one, `inside`."""
+    volumes = voters.groupBy("community").agg(F.expr(f"sum(size) / {total} AS chance"))
+    ballots = join(votes, volumes, ["community"])
+    best = F.expr("max(struct(votes - size * chance, xxhash64(community), community, votes)) AS best")
+    return ballots.groupBy(chooser, "size").agg(best).selectExpr(chooser, "size", "best.community", "best.votes inside")
 
-def _choose(members: DataFrame, chooser: str, voter: str, voters: _Side, total: int) -> tuple[_Side, np.ndarray]:
-    """Move every chooser to its best community. Also count the memberships between the communities of both sides.
 
-    The counts have a last row and column for those without a community, and are bounded by the number of seeds.
-    """
-    unplaced = len(voters.volumes)
-    labelled = lookup_join(members, voters.labels.select(voter, "community"), [voter], "left")
-    tallies = labelled.groupBy(chooser, F.expr(f"nvl(community, {unplaced}) AS offered")).count()
-    ballots = tallies.groupBy(chooser).agg(
-        F.expr("sum(count) AS size"), F.expr("collect_list(struct(offered, count)) AS votes")
+def _merges(ties: DataFrame, own: DataFrame, total: int, join: Join) -> DataFrame:
+    """The larger community that each fragment goes `into`: of its partners, the one that adds most to the modularity."""
+    described = own.selectExpr("community", "struct(items, baskets, inside, items + baskets AS volume)")
+    both = join(join(ties, described.toDF("community", "a"), ["community"]), described.toDF("other", "b"), ["other"])
+    weighed = both.selectExpr(
+        "*",
+        f"(double(a.items) * b.baskets + double(b.items) * a.baskets) / {total} AS expected",
+        "least(try_divide(a.inside, double(a.items) * a.baskets), try_divide(b.inside, double(b.items) * b.baskets))"
+        f" * {total} AS cohesion",
     )
-    best = f"""array_max(transform(
-        filter(votes, vote -> vote.offered < {unplaced}),
-        vote -> struct(vote.count - size * chance[vote.offered], -vote.offered, vote AS vote)
-    )).vote"""
-    decided = ballots.withColumn("chance", F.lit(voters.volumes / total)).withColumn("best", F.expr(best))
-    chosen = materialize(decided.selectExpr(chooser, "size", "best.offered community", "best.count inside", "votes"))
-
-    links = np.zeros((unplaced + 1, unplaced + 1))
-    cells = chosen.selectExpr(f"nvl(community, {unplaced}) AS own", "inline(votes)").groupBy("own", "offered")
-    for own, offered, count in cells.sum("count").collect():
-        links[own, offered] = count
-    return _Side(chosen.drop("votes"), links.sum(axis=1)[:-1]), links
-
-
-def _merge(links: np.ndarray) -> tuple[np.ndarray, float]:
-    """Merge the pair of communities that gains most until none gains. Return where each went, and the modularity."""
-    shares = links / links.sum()
-    surplus = (shares - np.outer(shares.sum(axis=1), shares.sum(axis=0)))[:-1, :-1]
-    merged_into = np.arange(len(surplus), dtype=np.int32)
-    while (gains := np.triu(surplus + surplus.T, 1)).max() > 0:
-        kept, gone = np.unravel_index(gains.argmax(), gains.shape)
-        surplus[kept] += surplus[gone]
-        surplus[:, kept] += surplus[:, gone]
-        surplus[gone] = surplus[:, gone] = 0
-        merged_into[merged_into == gone] = kept
-    return merged_into, surplus.trace()
-
-
-def _islands(members: DataFrame, items: DataFrame) -> DataFrame:
-    """Group the items that no seed has reached by the baskets that they share among themselves."""
-    stranded = materialize(lookup_join(members, items.select("item"), ["item"], "semi"))
-    firsts = stranded.groupBy("basket").agg(F.expr("min(item) AS first"))
-    islands = connected_components(lookup_join(stranded, firsts, ["basket"]).select("item", "first"))
-    placed = items.join(islands.toDF("item", "island"), "item", "left")
-    return placed.selectExpr("item", "size", "size AS inside", "nvl(island, item) AS island")
-
-
-def communities(members: DataFrame, seeds: int = SEEDS, min_gain: float = MIN_GAIN) -> DataFrame:
-    """Put every item into one community. Turns go on until one adds less than `min_gain` to the modularity.
+    willing = weighed.where(f"ties > expected AND (4 * a.inside < a.volume OR ties > {MIN_KINSHIP} * cohesion * expected)")
+    partner = "max(struct(ties - expected, other, (b.volume, other) > (a.volume, community) AS is_larger)) AS best"
+    merges = willing.groupBy("community").agg(F.expr(partner)).where("best.is_larger")
+    return merges.selectExpr("community", "best.other AS into")
+
+
+def _merged(items: DataFrame, votes: DataFrame, total: int, join: Join) -> tuple[DataFrame, float, int]:
+    """The items after merging, the modularity before it, and the memberships of the communities that were merged."""
+    cast = join(votes.selectExpr("item", "community AS other", "votes"), items.select("item", "community"), ["item"])
+    both_ends = "stack(2, community, other, votes, 0L, other, community, 0L, votes) AS (community, other, items, baskets)"
+    sums = [F.expr("sum(items) AS items"), F.expr("sum(baskets) AS baskets")]
+    links = materialize(cast.selectExpr(both_ends).groupBy("community", "other").agg(*sums))
+    own = links.groupBy("community").agg(*sums, F.expr("sum(if(community = other, items, 0)) AS inside"))
+    ties = links.where("community != other").selectExpr("community", "other", "items + baskets AS ties")
+    own = materialize(own.join(_merges(ties, own, total, join), "community", "left"))
+    modularity, merging = own.selectExpr(
+        f"sum(inside - items / {total} * baskets) / {total}", "sum(nvl2(into, items, 0))"
+    ).first()
+
+    # Followed twice, for a fragment whose partner is merged in turn.
+    merges = own.where("into IS NOT NULL").select("community", "into")
+    for _ in range(2 if merging else 0):
+        moved = join(items, merges, ["community"], "left")
+        items = moved.withColumn("community", F.coalesce("into", "community")).drop("into")
+    return items, modularity, merging
+
+
+def communities(members: DataFrame, min_gain: float = MIN_GAIN) -> DataFrame:
+    """Put every item into one community. Turns go on until none is merged and the modularity gains under `min_gain`.
 
     Args:
-        members: Distinct rows of `basket` and `item`, neither null. They are read many times.
+        members: Distinct rows of `basket` and `item`, neither null. They are read several times.
 
     Returns:
         `item`, its `community` as a value to group by, its number of `baskets` and how many of these are `inside` the
         community.
     """
-    sizes = materialize(members.groupBy("item").agg(F.expr("count(*) AS size")))
-    total = sizes.agg(F.sum("size")).first()[0] or 0
-    commonest = top(sizes, best_first("size", "item"), seeds)
-    founders = commonest.selectExpr("item", "size", "rank - 1 AS community", "0L AS inside")
-    items = _Side(founders, np.array([row.size for row in founders.orderBy("community").collect()]))
-
-    modularity, gain = -1.0, 1.0
-    while total and gain >= min_gain:
-        baskets, _ = _choose(members, "basket", "item", items, total)
-        items, links = _choose(members, "item", "basket", baskets, total)
-        merged_into, reached = _merge(links)
-        items = items.merged(merged_into)
-        modularity, gain = reached, reached - modularity
-
-    placed = items.labels.where("community IS NOT NULL").withColumn("island", null_like(members, "item"))
-    if items.volumes.sum() < total:
-        placed = union_all([placed, _islands(members, items.labels.where("community IS NULL"))])
-    return placed.selectExpr("item", "struct(community AS seed, island) AS community", "size AS baskets", "inside")
+    names = materialize(members.groupBy("item").agg(F.expr("count(*) AS size")))
+    total = names.agg(F.sum("size")).first()[0]
+    if not total:
+        return names.selectExpr("item", "item AS community", "size AS baskets", "size AS inside")
+    join = broadcast_join if fits_broadcast(names.selectExpr("*", "item AS community")) else salted_join
+    sized = join(members, names.toDF("item", "item_size"), ["item"])
+    # At first all communities have one vote, so a basket draws lots. They are weighted against common items, which
+    # would otherwise gather baskets of all kinds into a community that never splits again.
+    first_choice = F.expr("min(struct(abs(double(xxhash64(item))) * item_size, item)).item AS community")
+    baskets = numbered(sized.groupBy("basket").agg(F.expr("count(*) AS size"), first_choice), "number")
+    basket_sizes = baskets.selectExpr("basket", "number", "size AS basket_size")
+    members = materialize(lookup_join(sized, basket_sizes, ["basket"], sampled=members).drop("basket"))
+
+    passes, items, modularity = Passes(members.sparkSession), None, -1.0
+    with (
+        repeated_lookup(members, ["item"], names.selectExpr("item", "item AS community")) as with_items,
+        repeated_lookup(members, ["number"], baskets.select("number", "community")) as with_baskets,
+    ):
+        while True:
+            with scratch_scope():
+                if items is not None:
+                    votes = _tally(with_items(items.select("item", "community")), "number", "basket_size")
+                    baskets = materialize(_choices(votes, "number", items, total, join))
+                votes = materialize(_tally(with_baskets(baskets.select("number", "community")), "item", "item_size"))
+                chosen = materialize(_choices(votes, "item", baskets, total, join))
+                merged, reached, merging = _merged(chosen, votes, total, join)
+                items = passes.advance(merged)
+            if not merging and reached - modularity < min_gain:
+                return items.selectExpr("item", "community", "size AS baskets", "inside")
+            modularity = reached

@@ -14,7 +14,7 @@ from playmart.learning import forecast, outcomes, queries, segments, tastes, vec
 from playmart.learning.queries import FORECAST_CUTOFF, USER_CUTOFF
 from playmart.operators.frames import literal_rows
 from playmart.sources.dataset import Dataset
-from tests.support import area_under_curve, assert_same_rows, data_dir, events_of, run_sql
+from tests.support import NO_BROADCASTS, area_under_curve, assert_same_rows, data_dir, events_of, run_sql, settings
 
 CUTOFF = midnight_millis(USER_CUTOFF)
 FOUR_WEEKS = 28 * 24 * HOUR_MILLIS
@@ -79,6 +79,13 @@ def test_recommendations_have_more_hits_than_the_most_popular_artists(spark):
     assert len(suggested & after) > 2 * len(popular & after)
 
 
+def test_recommendations_do_not_depend_on_what_follows_the_cutoff(spark):
+    events = Dataset(spark, data_dir("sf0.001")).events
+    knowing, blind = (tastes.recommendations(seen, USER_CUTOFF) for seen in (events, events.where(f"ts < {CUTOFF}")))
+    assert not events.where(f"ts >= {CUTOFF}").isEmpty()
+    assert_same_rows(knowing, blind)
+
+
 def test_users_who_have_heard_almost_everything_get_all_that_is_left(spark, awkward_dir):
     played = f"SELECT DISTINCT user_id, artist FROM listen_events WHERE {IS_LISTEN} AND user_id IS NOT NULL"
     heard = set(rows_of(f"{played} AND ts < {CUTOFF}", awkward_dir))
@@ -132,14 +139,28 @@ def genre_sessions(count):
 def test_scenes_recover_planted_genres_and_islands(spark):
     sessions = genre_sessions(150) + [["duo a", "duo b"], ["duo b", "duo c"], ["solo a"]]
     found = defaultdict(set)
-    for row in tastes.scenes(planted_sessions(spark, sessions), seeds=20).collect():
+    for row in tastes.scenes(planted_sessions(spark, sessions)).collect():
         found[row.scene, row.scene_size].add(row.artist)
-        assert 0.5 < row.home_share <= 1 and row.session_count == sum(row.artist in heard for heard in sessions)
-    assert sorted(len(artists) for artists in found.values()) == [1, 3, 15, 15, 15]
+        assert 0.5 < row.home_share <= 1 or (row.artist, row.home_share) == ("no session", 0)
+        assert row.session_count == sum(row.artist in heard for heard in sessions)
+    assert sorted(len(artists) for artists in found.values()) == [1, 1, 3, 15, 15, 15]
     for (scene, size), artists in found.items():
         assert size == len(artists) and {artist.split()[0] for artist in artists} == {scene.split()[0]}
 
 
+@pytest.mark.parametrize("joins", [{}, NO_BROADCASTS], ids=["broadcast", "shuffle"])
+def test_hundreds_of_lightly_connected_genres_are_told_apart(spark, joins):
+    chance = random.Random(6)
+    genres = [[f"{genre} {number}" for number in range(10)] for genre in range(500)]
+    sessions = [chance.sample(genre, 5) for genre in genres for _ in range(24)]
+    for session in sessions[::3]:
+        session.append(chance.choice(chance.choice(genres)))
+    with settings(spark, joins):
+        rows = tastes.scenes(planted_sessions(spark, sessions)).where("session_count > 0").collect()
+    assert len(rows) == 5_000
+    assert len({row.scene for row in rows}) == len({(row.scene, row.artist.split()[0]) for row in rows}) == 500
+
+
 def test_song_vectors_tell_held_out_neighbours_from_chance_pairs(spark):
     events = Dataset(spark, data_dir("sf0.01")).events
     training, testing = events.where("session_id % 5 > 0"), events.where("session_id % 5 = 0")
@@ -159,12 +180,23 @@ def test_song_vectors_tell_held_out_neighbours_from_chance_pairs(spark):
 
 def test_songs_that_are_dealt_to_shards_still_lie_with_their_genre(spark):
     rows = vectors.song_vectors(planted_sessions(spark, genre_sessions(150)), neighbours_per_shard=8).collect()
+    assert len(rows) == 46
+    rows = [row for row in rows if row.neighbour_count]
     similarity = np.inner(*[[row.vector for row in rows]] * 2)
     pairs = [(a, b) for a in range(len(rows)) for b in range(a)]
     assert len(rows) == 45
     assert area_under_curve((similarity[a, b], rows[a].artist[:4] == rows[b].artist[:4]) for a, b in pairs) > 0.95
 
 
+def test_a_song_without_neighbours_lies_with_its_artist_or_amid_all_songs(spark):
+    lonely = events_of(spark, [{"artist": "folk 1", "song": "rare"}])
+    rows = vectors.song_vectors(planted_sessions(spark, genre_sessions(30)).union(lonely), iterations=2).collect()
+    found, centre = {row[:2]: row[2:] for row in rows}, np.sum([row.vector for row in rows if row.neighbour_count], 0)
+    assert found["folk 1", "rare"] == (0, pytest.approx(found["folk 1", "theme"][1]))
+    assert found["no session", "theme"] == (0, pytest.approx(centre / np.linalg.norm(centre)))
+    assert_same_rows(vectors.song_vectors(lonely, dimensions=2), [("folk 1", "rare", 0, [1.0, 0.0])])
+
+
 def test_segments_are_settled_and_tighter_than_quarters_of_the_day(spark):
     counts = defaultdict(lambda: np.zeros(24))
     hours = f"SELECT user_id, hour(make_timestamp(ts // 1000 * 1000000)) FROM listen_events WHERE {IS_LISTEN}"
