@@ -23,25 +23,39 @@ def _finite(number: str) -> str:
 
 
 def _closest_recordings(lengths: DataFrame, recordings: DataFrame) -> DataFrame:
-    """For each song and `length`, the `closest` of its recordings from below and from above, found by sorting."""
-    timed = recordings.where(_finite("recording.duration"))
-    by_duration = timed.groupBy(*SONG_KEY, F.expr("recording.duration AS length"))
-    marks = union_all([by_duration.agg(F.expr("min(recording) AS recording")), lengths.where(_finite("length"))])
-    both_ways = marks.selectExpr("*", "recording IS NULL AS is_query", "explode(array(1, -1)) AS direction")
-    both_ways = materialize(both_ways.withColumn("place", F.expr("direction * length")))
-    swept = OrderedGroups.of(both_ways, [*SONG_KEY, "direction"], ["place", "is_query"]).with_running_max(
-        "passed", F.expr("if(is_query, NULL, struct(place, recording))")
+    """For each song and `length`, the `closest` of its recordings from below and from above, found by sorting.
+
+    Far from all durations, the differences to several can round to the same number. That shows in a tie between the
+    nearest and the second nearest, and only such a length is compared with every duration of its song.
+    """
+    timed = recordings.where(_finite("recording.duration")).groupBy(*SONG_KEY, F.expr("recording.duration AS length"))
+    durations = materialize(timed.agg(F.expr("min(recording) AS recording")))
+    sides = [*SONG_KEY, "direction"]
+
+    def both_ways(rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("*", "explode(array(1, -1)) AS direction").selectExpr("*", "direction * length AS place")
+
+    passable = OrderedGroups.of(both_ways(durations), sides, ["place"]).with_previous("place").rows
+    marks = union_all([passable, both_ways(lengths.where(_finite("length")))])
+    marks = materialize(marks.withColumn("is_query", F.isnull("recording")))
+    swept = OrderedGroups.of(marks, sides, ["place", "is_query"]).with_running_max(
+        "passed", F.expr("if(is_query, NULL, struct(place, previous_place, recording))")
     )
-    answers = swept.rows.where("is_query").groupBy(*SONG_KEY, "length")
-    closest = F.expr("array_compact(array(min(passed).recording, max(passed).recording)) AS closest")
-    return materialize(answers.agg(closest))
+    blurred = "place - passed.place = place - passed.previous_place AS blurred"
+    nearest = materialize(swept.rows.where("is_query").selectExpr(*SONG_KEY, "length", "passed.recording", blurred))
+
+    compared = lookup_join(nearest.where("blurred").select(*SONG_KEY, "length"), durations.drop("length"), SONG_KEY)
+    best = F.expr("min(struct(abs(length - recording.duration), recording)).recording AS recording")
+    answers = union_all([nearest, compared.groupBy(*SONG_KEY, "length").agg(best)])
+    return materialize(answers.groupBy(*SONG_KEY, "length").agg(F.expr("collect_list(recording) AS closest")))
 
 
 def by_duration(events: DataFrame, catalog: DataFrame, shortlist_size: int = SHORTLIST_SIZE) -> DataFrame:
     """One song for each matched event: the recording whose duration is nearest to the logged length.
 
     Unknown differences come last, and ties go to the smaller song id, then artist id. An event is compared with the
-    first `shortlist_size` recordings of its song. Where there are more, a sort finds the two that enclose its length.
+    first `shortlist_size` recordings of its song. Where there are more, a sort finds the nearest of the others.
+    The result is the same for every size.
     """
     recording = "struct(song_id, artist_id IS NULL AS anonymous, artist_id, duration) AS recording"
     recordings = keyed_catalog(catalog, "song_id", "artist_id", "duration").distinct().selectExpr(*SONG_KEY, recording)

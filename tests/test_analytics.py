@@ -10,7 +10,7 @@ from playmart.quality import queries as quality
 from playmart.sources.dataset import Dataset
 from playmart.sql_definitions import sql_definition, with_relations
 from tests.awkward_data import awkward_rows
-from tests.support import assert_matches_sql, assert_same_rows, data_dir, events_of, levenshtein, run_sql
+from tests.support import assert_matches_sql, assert_same_rows, catalog_of, data_dir, events_of, levenshtein, run_sql
 
 
 @pytest.fixture(params=["typical", "awkward"])
@@ -104,3 +104,15 @@ def test_the_nearest_recording_is_found_beyond_the_shortlist(spark, awkward_dir)
     data = Dataset(spark, awkward_dir)
     matched = matching.by_duration(data.events, data.catalog, shortlist_size=1)
     assert_matches_sql(matched, sql_definition(quality.match_by_duration), awkward_dir)
+
+
+@pytest.mark.parametrize("shortlist_size", [1, 32, 100])
+def test_differences_that_round_alike_go_to_the_smaller_song_id(spark, shortlist_size):
+    durations = {f"S{number:03d}": float(number) for number in range(1, 101)}
+    lengths = [1e17, -1e17, 1e300, 2.0**53 + 100, 50.5, 77.2]
+    catalog = [{"artist_name": "a", "title": "s", "song_id": key, "duration": value} for key, value in durations.items()]
+    events = events_of(spark, [{"artist": "a", "song": "s", "length": length} for length in lengths])
+    expected = [min(durations, key=lambda song_id: abs(length - durations[song_id])) for length in lengths]
+    matched = matching.by_duration(events, catalog_of(spark, catalog), shortlist_size)
+    assert expected[0] == "S088"
+    assert_same_rows(matched.select("event_id", "song_id"), enumerate(expected))
