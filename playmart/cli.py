@@ -117,12 +117,17 @@ def _run(warehouse: Warehouse, options: argparse.Namespace) -> None:
     _deliver(dataset_jobs()[options.name](warehouse.spark, options.data), options)
 
 
+def _export(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Write the current rows of the seven tables as plain Parquet folders that any tool can read."""
+    warehouse.export(options.output)
+
+
 def _compact(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """Rewrite the tables that many small loads have added to, and list the folders that are no longer in use."""
+    """Merge the small writes of the seven tables, and list the folders of all tables that can be deleted."""
     for spec in WAREHOUSE_TABLES:
-        warehouse[spec].compact(options.above)
-        for folder in warehouse[spec].unused_folders():
-            print(folder)
+        warehouse[spec].compact(options.above, recent_only=not options.whole)
+    for folder in warehouse.unused_folders():
+        print(folder)
 
 
 def _flag(name: str) -> str:
@@ -179,7 +184,10 @@ def _parser() -> argparse.ArgumentParser:
         asking.add_argument("--output", help="write the whole result to this new Parquet folder")
         asking.add_argument("--rows", type=int, default=20, help="rows to print if there is no --output")
 
+    command("export", _export).add_argument("--output", required=True, help="a new folder for the tables")
+
     compact = command("compact", _compact)
+    compact.add_argument("--whole", action="store_true", help="rewrite the large old files too")
     compact.add_argument("--above", type=int, default=16, help="leave tables of up to this many writes as they are")
     return parser
 

@@ -15,6 +15,7 @@ from playmart.operators.frames import side_by_side
 from playmart.operators.joins import lookup_join
 from playmart.schema import (
     ARTISTS,
+    LINE_SHIFTS,
     LOG_REJECTS,
     SONG_REJECTS,
     SONGPLAYS,
@@ -29,6 +30,7 @@ from playmart.schema import (
     quarantine_of,
     typed,
 )
+from playmart.sources import line_numbers
 from playmart.sources.path_list import DEFAULT_PATHS, PathList
 from playmart.star import reports, staging, tables
 from playmart.storage.scratch import materialize
@@ -60,7 +62,7 @@ DERIVATIONS: dict[str, tuple[Callable[..., DataFrame], tuple[TableSpec, ...]]] =
     TIME.name: (tables.time, (SONGPLAYS,)),
 }
 # These require a value that their source does not. The required columns of the others are enforced in staging.
-_QUARANTINING = (ARTISTS, TIME)
+QUARANTINING = (ARTISTS, TIME)
 
 
 class RejectedInput(ValueError):
@@ -79,6 +81,25 @@ def file_report(checked: DataFrame) -> DataFrame:
     return per_file.selectExpr("* EXCEPT (good_lines)", *outcome)
 
 
+def prepare_events(
+    warehouse: Warehouse, checked: DataFrame, mode: Mode = "append", progress: Progress | None = None
+) -> tuple[Commit, DataFrame]:
+    """Write checked log lines in one pass. Return the commit of the accepted ones, and the rejected ones."""
+    events = warehouse[STAGING_EVENTS]
+    draft, others = events.prepare_sifted(checked, staging.IS_ACCEPTED, mode, progress)
+    if not line_numbers.are_provisional(checked):
+        return draft, staging.rejected(others)
+    shifts = materialize(line_numbers.shifts(events.read_written(draft), others))
+    warehouse[LINE_SHIFTS].append(shifts)
+    return draft, line_numbers.shifted(staging.rejected(others), shifts)
+
+
+def with_exact_lines(warehouse: Warehouse, events: DataFrame) -> DataFrame:
+    """Staged events that were read with their provenance, each with its true `line_no`."""
+    shifts = warehouse[LINE_SHIFTS]
+    return line_numbers.shifted(events, shifts.read()) if shifts.exists() else events
+
+
 class Load:
     """One pass over the warehouse, in which every table is committed on its own.
 
@@ -117,14 +138,19 @@ class Load:
             return
         checked = staging.check_log_lines(lines, paths)
         if whole_files:
-            self._stage_clean_files(materialize(checked))
+            self._stage_clean_files(line_numbers.settled(checked))
         else:
-            self._stage(STAGING_EVENTS, LOG_REJECTS, checked)
+            draft, rejects = prepare_events(self.warehouse, checked, self.mode, self._progress())
+            self._quarantine(LOG_REJECTS, rejects, STAGING_EVENTS)
+            self._commit(STAGING_EVENTS, draft)
 
     def stage_songs(self, files: DataFrame) -> None:
         """Stage song files and quarantine the bad ones."""
         if not self.written_in_run(STAGING_SONGS):
-            self._stage(STAGING_SONGS, SONG_REJECTS, staging.check_song_files(files))
+            songs, checked = self.warehouse[STAGING_SONGS], staging.check_song_files(files)
+            draft, others = songs.prepare_sifted(checked, staging.IS_ACCEPTED, self.mode, self._progress())
+            self._quarantine(SONG_REJECTS, staging.rejected(others), STAGING_SONGS)
+            self._commit(STAGING_SONGS, draft)
 
     def stage_raw(
         self, lines: DataFrame, files: DataFrame, paths: PathList = DEFAULT_PATHS, whole_files: bool = False
@@ -147,12 +173,12 @@ class Load:
     def fill(self, spec: TableSpec, *sources: DataFrame, source_versions: Progress | None = None) -> None:
         """Write one star table from the given source rows, setting aside those that lack a required value."""
         derive, _ = DERIVATIONS[spec.name]
-        if spec not in _QUARANTINING:
+        if spec not in QUARANTINING:
             self.write(spec, derive(*sources), source_versions)
         elif not self.written_in_run(spec):
             table, progress = self.warehouse[spec], self._progress(source_versions)
             draft, incomplete = table.prepare_sifted(derive(*sources), tables.is_complete(spec), self.mode, progress)
-            self.write(quarantine_of(spec), incomplete)
+            self._write_beside(quarantine_of(spec), incomplete, spec)
             self._commit(spec, draft)
 
     def build_star(self, only: Collection[TableSpec] = STAR_TABLES) -> None:
@@ -179,25 +205,28 @@ class Load:
         self.warehouse[spec].commit(draft)
         log.info("Load %s committed %s as version %d", self.name, spec.name, draft.version)
 
-    def _stage(self, spec: TableSpec, quarantine: TableSpec, checked: DataFrame) -> None:
-        draft, others = self.warehouse[spec].prepare_sifted(checked, staging.IS_ACCEPTED, self.mode, self._progress())
-        self._quarantine(quarantine, others)
-        self._commit(spec, draft)
+    def _write_beside(self, spec: TableSpec, rows: DataFrame, served: TableSpec) -> None:
+        """Commit the rejects or the report that go with the next version of the table `served`.
+
+        They count as written for that version only, so a load that uses its name again after a rebuild writes its own.
+        """
+        table, version = self.warehouse[spec], self.warehouse[served].version() + 1
+        if self.mode == "replace" or table.progress(self._writer) != version:
+            self._commit(spec, table.prepare(rows, self.mode, {self._writer: version}))
 
     def _stage_clean_files(self, checked: DataFrame) -> None:
-        self._quarantine(LOG_REJECTS, checked)
+        self._quarantine(LOG_REJECTS, staging.rejected(checked), STAGING_EVENTS)
         report = materialize(file_report(checked))
-        self.write(LOG_FILE_REPORT, report)
+        self._write_beside(LOG_FILE_REPORT, report, STAGING_EVENTS)
         held_back = report.where("NOT loaded").select("file_path")
         self.write(STAGING_EVENTS, lookup_join(staging.accepted(checked), held_back, ["file_path"], "anti"))
 
-    def _quarantine(self, spec: TableSpec, checked: DataFrame) -> None:
-        rejects = staging.rejected(checked)
+    def _quarantine(self, spec: TableSpec, rejects: DataFrame, served: TableSpec) -> None:
         if self.strict and (count := rejects.count()):
             # Not recorded under the load's name: after the input is mended, the same load has to check it afresh.
             self.warehouse[spec].append(rejects)
             raise RejectedInput(f"{count} records cannot be staged; the table {spec.name} says why")
-        self.write(spec, rejects)
+        self._write_beside(spec, rejects, served)
 
 
 def run_reports(warehouse: Warehouse) -> dict[str, DataFrame]:

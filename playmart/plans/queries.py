@@ -196,7 +196,7 @@ def merge_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current users of the history, updated by the log delivery."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
     warehouse[dimensions.CURRENT_USERS].replace(dimensions.current_users(data.events, "event_id"))
-    delivered = staging.accepted(staging.check_log_lines(data.log_lines, data.paths))
+    delivered = incremental.accepted_events(warehouse, data.log_lines, data.paths)
     return dimensions.merge_users(warehouse, dimensions.current_users(delivered, "file_path", "line_no"))
 
 

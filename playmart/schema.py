@@ -68,12 +68,19 @@ def ddl(fields: Iterable[Field]) -> str:
     return ", ".join(f"`{column.name}` {column.type}" for column in fields)
 
 
+def key_buckets(key: str, buckets: int = 16) -> dict[str, str]:
+    """Folders by the hash of a key, so that a change reads and compacts only the parts of a table that it touches."""
+    return {"bucket": f"int(pmod(xxhash64({key}), {buckets}))"}
+
+
 def quarantine_of(spec: TableSpec) -> TableSpec:
     """The table for rows that lack a value which `spec` requires."""
     return TableSpec(f"{spec.name}_rejects", tuple(replace(column, required=False) for column in spec.supplied_fields))
 
 
 LINE_ORIGIN = typed(file_path="string", line_no="bigint")
+# Where these are set, `line_no` is still a place within that block of the file. See `sources.line_numbers`.
+LINE_BLOCK = typed(reading="string", block_start="bigint")
 FILE_ORIGIN = typed(file_path="string", modified_at="timestamp_ntz")
 
 STAGING_EVENTS = TableSpec(
@@ -100,7 +107,7 @@ STAGING_EVENTS = TableSpec(
         Field("user_id", "bigint"),
     ),
     identity="event_id",
-    provenance=LINE_ORIGIN,
+    provenance=(*LINE_ORIGIN, *LINE_BLOCK),
 )
 
 STAGING_SONGS = TableSpec(
@@ -196,6 +203,7 @@ LOG_REJECTS = TableSpec("log_rejects", (*LINE_ORIGIN, *typed(reason="string", co
 SONG_REJECTS = TableSpec(
     "song_rejects", typed(file_path="string", reason="string", column_name="string", body="string")
 )
+LINE_SHIFTS = TableSpec("log_line_shifts", typed(block="binary", shift="bigint"))
 
 STAR_TABLES = (SONGPLAYS, USERS, SONGS, ARTISTS, TIME)
 WAREHOUSE_TABLES = (STAGING_EVENTS, STAGING_SONGS, *STAR_TABLES)

@@ -2,99 +2,123 @@
 
 Records are read as text and keep their origin, so that a bad one can be quarantined as it came. `file_path` starts
 with the name of the source folder, as in `logs/2025/03/2025-03-01-events-0000.json`. Compressed files are unpacked by
-their extension. Spark passes over files of zero bytes and those whose name starts with `.` or `_`.
+their extension.
+
+Spark passes over files of zero bytes, and over files and folders whose name starts with `.` or `_`. A batch read
+accounts for both. An empty song file is a record with an empty body. A hidden file or folder that holds any bytes may be
+an unfinished upload, so it is not read but becomes one `hidden` record, which a load rejects. Streams wait instead until
+such a file has content or its final name.
 """
 
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.functions.clock import clock_time
-from playmart.operators.frames import input_bytes
-from playmart.operators.joins import lookup_join
+from playmart.operators.frames import input_bytes, literal_rows, union_all
 from playmart.sources.dataset import MICRO_BATCH_BYTES
 from playmart.storage.files import Folder
-from playmart.storage.scratch import materialize, numbered
+from playmart.storage.scratch import materialize
 
 SONG_BYTES_PER_TASK = 4 * 2**20
 
+# The names that Spark's file sources do not read.
+_HIDDEN = "{[._]*,*._COPYING_}"
+_SCHEME_AND_HOST = "^[^/]*:(//[^/]*)?"
 
-def _text_files(
-    spark: SparkSession, root: str, subfolders: Sequence[str] | None, streaming: bool, **options: object
-) -> DataFrame:
-    """The text below `root` as `value`, with `file_path` and Spark's `_metadata`."""
-    folder = Folder(spark, root)
+
+def _outermost(folder: Folder, subfolders: Sequence[str] | None) -> list[str]:
     chosen = {""} if subfolders is None else {name.strip("/") + "/" for name in subfolders}
     for name in chosen:
         if not folder.exists(name):
             raise FileNotFoundError(f"The source folder {folder.locate(name)} does not exist")
-    outermost = sorted(name for name in chosen if not any(name.startswith(other) for other in chosen - {name}))
+    return sorted(name for name in chosen if not any(name.startswith(other) for other in chosen - {name}))
 
-    if streaming:
-        reader = spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=MICRO_BATCH_BYTES)
-        text = reader.text(folder.location, **options)
-    else:
-        text = spark.read.text([folder.locate(name) for name in outermost], recursiveFileLookup=True, **options)
-        # A delivery that never came must not pass for an empty one, which a load would replace the tables with.
-        if not input_bytes(text):
-            raise FileNotFoundError(f"There are no files to load below {folder.location}")
-    return text.select("value", _path_below(posixpath.dirname(folder.location)).alias("file_path"), "_metadata")
 
+def _file_path(folder: Folder, uri: str = "_metadata.file_path") -> Column:
+    """The path from the source folder's own name on. In a URI, a plus sign stands for itself."""
+    parent = re.sub(_SCHEME_AND_HOST, "", posixpath.dirname(folder.location)).rstrip("/")
+    path = F.regexp_replace(F.expr(f"url_decode(replace({uri}, '+', '%2B'))"), _SCHEME_AND_HOST, "")
+    return F.substr(path, F.lit(len(parent) + 2)).alias("file_path")
 
-def _path_below(parent: str) -> Column:
-    # The path is a URI, in which a plus sign stands for itself.
-    decoded = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
-    return F.expr(f"substring({decoded}, {len(parent.rstrip('/')) + 2})")
 
+def _hidden_entries(folder: Folder, chosen: Sequence[str], listed: int) -> Iterator[str]:
+    """Look for hidden names level by level, but only until they explain all files that were not listed."""
+    unexplained = sum(map(folder.count_files, chosen)) - listed
+    while unexplained > 0 and (chosen := [level for level in chosen if folder.has_match(level + "*")]):
+        for name in (name for level in chosen for name in folder.glob(level + _HIDDEN)):
+            unexplained -= folder.count_files(name)
+            if folder.size(name) and not name.endswith((".crc", "_SUCCESS")):
+                yield name
+        chosen = [level + "[^._]*/" for level in chosen]
 
-def _unnumbered(text: DataFrame) -> DataFrame:
-    return text.selectExpr("file_path", "_metadata.file_block_start AS block_start", "value AS line")
 
+def _read_text(
+    spark: SparkSession, folder: Folder, subfolders: Sequence[str] | None, **options: object
+) -> tuple[DataFrame, DataFrame, list[DataFrame]]:
+    """The text of the chosen folders, the `file_path` of all files that Spark listed, and any hidden records."""
+    chosen = _outermost(folder, subfolders)
+    text = spark.read.text([folder.locate(name) for name in chosen], recursiveFileLookup=True, **options)
+    # A delivery that never came must not pass for an empty one, which a load would replace the tables with.
+    if not input_bytes(text):
+        raise FileNotFoundError(f"There are no files to load below {folder.location}")
+    # Spark's listing becomes a table within the JVM, without a call for each file.
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(text._jdf.inputFiles())
+    listed = DataFrame(spark._jsparkSession.createDataset(uris, spark._jvm.Encoders.STRING()).toDF(), spark)
+    name = posixpath.basename(folder.location)
+    hidden = [(f"{name}/{entry}", True) for entry in _hidden_entries(folder, chosen, uris.size())]
+    records = [literal_rows(spark, hidden, "file_path string, hidden boolean")] if hidden else []
+    return text, listed.select(_file_path(folder, "value")), records
 
-def number_lines(lines: DataFrame) -> DataFrame:
-    """Give freshly read lines their `line_no` from 1, unless they have one.
 
-    A large file is read by many tasks, a block each, and the line counts of the blocks before it tell each one where
-    to start. The files are read only once, as Spark may cut them elsewhere after the cluster has grown or shrunk.
-    """
-    if "line_no" in lines.columns:
-        return lines
-    # With a digest in place of its path, the blocks of a hundred terabytes are still few enough bytes to broadcast.
-    block = F.expr("unhex(md5(concat_ws(':', file_path, block_start)))")
-    placed = numbered(lines.withColumn("block", block), "place")
-    blocks = placed.groupBy("file_path", "block_start", "block")
-    counted = blocks.agg(F.expr("min(place) AS first_place"), F.expr("count(*) AS lines"))
-    lines_so_far = F.sum("lines").over(Window.partitionBy("file_path").orderBy("block_start"))
-    shifts = materialize(counted.select("block", (lines_so_far - F.expr("lines + first_place - 1")).alias("shift")))
-    return lookup_join(placed, shifts, ["block"]).selectExpr("file_path", "place + shift AS line_no", "line")
+def _stream_text(spark: SparkSession, folder: Folder, **options: object) -> DataFrame:
+    (everything,) = _outermost(folder, None)
+    reader = spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=MICRO_BATCH_BYTES)
+    return reader.text(folder.locate(everything), **options)
+
+
+def _lines(text: DataFrame, folder: Folder) -> DataFrame:
+    return text.select(_file_path(folder), F.expr("_metadata.file_block_start AS block_start"), F.expr("value AS line"))
 
 
 def read_log_lines(spark: SparkSession, root: str, subfolders: Sequence[str] | None = None) -> DataFrame:
-    """`file_path`, `line_no` and `line` of all log files below `root`, or below subfolders such as `2025/03`."""
-    return number_lines(_unnumbered(_text_files(spark, root, subfolders, streaming=False, lineSep="\n")))
+    """`file_path`, `block_start` and `line` of all log files below `root`, or below subfolders such as `2025/03`.
+
+    Nothing is read yet. Lines get their numbers in the pass that parses them; see `line_numbers`.
+    """
+    folder = Folder(spark, root)
+    text, _, hidden = _read_text(spark, folder, subfolders, lineSep="\n")
+    return union_all([_lines(text, folder), *hidden])
 
 
 def stream_log_lines(spark: SparkSession, root: str) -> DataFrame:
-    """The lines of log files as they arrive. `number_lines` completes each micro-batch."""
-    return _unnumbered(_text_files(spark, root, None, streaming=True, lineSep="\n"))
+    """The lines of log files as they arrive."""
+    folder = Folder(spark, root)
+    return _lines(_stream_text(spark, folder, lineSep="\n"), folder)
 
 
-def _song_files(text: DataFrame) -> DataFrame:
+def _song_files(text: DataFrame, folder: Folder) -> DataFrame:
     modified_at = clock_time("unix_millis(_metadata.file_modification_time) * 0.001")
-    return text.select("file_path", modified_at.alias("modified_at"), F.col("value").alias("body"))
+    return text.select(_file_path(folder), modified_at.alias("modified_at"), F.col("value").alias("body"))
 
 
 def read_song_files(spark: SparkSession, root: str, subfolders: Sequence[str] | None = None) -> DataFrame:
     """`file_path`, `modified_at` and `body` of all song files below `root`. Only chosen subfolders are listed."""
-    files = _song_files(_text_files(spark, root, subfolders, streaming=False, wholetext=True))
-    # Spark starts a task for every few dozen tiny files, and each of those would store a tiny file again.
-    return files.coalesce(max(spark.sparkContext.defaultParallelism, input_bytes(files) // SONG_BYTES_PER_TASK))
+    folder = Folder(spark, root)
+    text, listed, hidden = _read_text(spark, folder, subfolders, wholetext=True)
+    # Spark would start a task for every few dozen tiny files. Opening them is the main cost, so it is done once.
+    tasks = max(spark.sparkContext.defaultParallelism, input_bytes(text) // SONG_BYTES_PER_TASK)
+    files = materialize(_song_files(text, folder).coalesce(tasks))
+    empty = listed.join(files, "file_path", "anti").withColumn("body", F.lit(""))
+    return union_all([files, empty, *hidden])
 
 
 def stream_song_files(spark: SparkSession, root: str) -> DataFrame:
     """Song files as they arrive."""
-    return _song_files(_text_files(spark, root, None, streaming=True, wholetext=True))
+    folder = Folder(spark, root)
+    return _song_files(_stream_text(spark, folder, wholetext=True), folder)

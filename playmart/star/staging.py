@@ -15,6 +15,7 @@ from playmart.functions.json_values import as_written_sql, number_sql, with_memb
 from playmart.functions.text import ascii_lower
 from playmart.operators.frames import spread
 from playmart.schema import LOGGED_COLUMNS, STAGING_EVENTS, STAGING_SONGS, TableSpec, names
+from playmart.sources.line_numbers import placed
 from playmart.sources.path_list import DEFAULT_PATHS, PathList, top_level_key, value_at
 
 IS_ACCEPTED = "reason IS NULL"
@@ -76,6 +77,8 @@ def _faults(spec: TableSpec) -> list[tuple[str, str, str | None]]:
 def _checked(
     texts: DataFrame, spec: TableSpec, record: str, faults: Sequence[tuple[str, str, str | None]]
 ) -> DataFrame:
+    if "hidden" in texts.columns:
+        faults = [("hidden", "hidden_file", None), *faults]
     numbers = [field for field in spec.supplied_fields if not field.is_text]
     coerced = texts.selectExpr("*", *(f"{number_sql(f.name, f.type)} AS {f.name}_value" for f in numbers))
     branches = " ".join(
@@ -83,7 +86,7 @@ def _checked(
         for condition, reason, column in faults
     )
     outputs = [
-        *names(spec.provenance),
+        *(name for name in names(spec.provenance) if name in texts.columns),
         *(field.name if field.is_text else f"{field.name}_value AS {field.name}" for field in spec.supplied_fields),
         "fault[0] AS reason",
         "fault[1] AS column_name",
@@ -95,9 +98,12 @@ def _checked(
 
 
 def check_log_lines(lines: DataFrame, paths: PathList = DEFAULT_PATHS) -> DataFrame:
-    """Check rows of `file_path`, `line_no` and `line`. Blank lines are neither accepted nor rejected."""
+    """Check rows of `file_path`, `line_no` and `line`. Blank lines are neither accepted nor rejected.
+
+    Lines that come straight from their files get a provisional number, which `line_numbers` later makes exact.
+    """
     blank = (r"NOT is_object AND line RLIKE r'\A\s*+\z'", "blank", None)
-    return _checked(log_texts(lines, paths), STAGING_EVENTS, "line", [blank, *_faults(STAGING_EVENTS)])
+    return _checked(log_texts(placed(lines), paths), STAGING_EVENTS, "line", [blank, *_faults(STAGING_EVENTS)])
 
 
 def check_song_files(files: DataFrame) -> DataFrame:

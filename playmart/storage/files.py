@@ -39,6 +39,16 @@ class Folder:
         matches = self._file_system.globStatus(self._path(pattern)) or []
         return sorted(match.getPath().toString().removeprefix(self.locate("")) for match in matches)
 
+    def has_match(self, pattern: str) -> bool:
+        return bool(self._file_system.globStatus(self._path(pattern)))
+
+    def size(self, name: str) -> int:
+        """The bytes of a file, or of all files below a folder."""
+        return self._file_system.getContentSummary(self._path(name)).getLength()
+
+    def count_files(self, name: str) -> int:
+        return self._file_system.getContentSummary(self._path(name)).getFileCount()
+
     def read_text(self, name: str) -> str:
         stream = self._file_system.open(self._path(name))
         try:

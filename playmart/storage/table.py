@@ -15,8 +15,9 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections import Counter
-from collections.abc import Collection, Mapping
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Mapping
+from contextlib import suppress
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -118,19 +119,27 @@ class Table:
         return {_partition_of(folder) for folder in self.head().folders}
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
-        """The partitions that rows belong in. They are periods of the calendar, which bounds what is collected."""
+        """The partitions that rows belong in. They are periods or a fixed number of buckets, so they are few."""
         return {tuple(row) for row in rows.selectExpr(*self.spec.partition_by.values()).distinct().collect()}
 
-    def unused_folders(self) -> list[str]:
-        """Folders of earlier versions and unfinished writes. They can be deleted while no job uses the table."""
-        in_use = {"/".join(folder.split("/")[:2]) for folder in self.head().folders}
+    def unused_folders(self, resumed_from: Iterable[int] = ()) -> list[str]:
+        """Folders of earlier versions and unfinished writes. They can be deleted while no job uses the table.
+
+        What a job needs to go on from one of the versions `resumed_from` counts as used.
+        """
+        head = self.head()
+        needed = set(head.folders)
+        for version in {version for version in resumed_from if 0 < version < head.version}:
+            with suppress(ReplacedTable):
+                needed.update(self._appended(version, head.version), self._last_compaction_of(version).folders)
+        in_use = {"/".join(folder.split("/")[:2]) for folder in needed}
         return [self._folder.locate(name) for name in self._folder.glob("data/*") if name not in in_use]
 
     def read(
         self, *, version: int | None = None, partitions: Collection[Partition] | None = None, extras: bool = False
     ) -> DataFrame:
         """The rows of the latest or of a given version. `extras` adds the provenance and folder columns."""
-        commit = self._existing(self.head() if version is None else self._commit_at(version))
+        commit = self._existing(self.head() if version is None else self._last_compaction_of(version))
         folders = [name for name in commit.folders if partitions is None or _partition_of(name) in partitions]
         return self._scan(folders).selectExpr(*self._columns(extras))
 
@@ -138,11 +147,11 @@ class Table:
         """The rows that the versions above `after`, up to and including `until`, added."""
         if after == 0:
             return self.read(version=until, extras=extras)
-        commits = [self._commit_at(version) for version in range(after + 1, until + 1)]
-        if any(commit.operation not in ("append", "compact") for commit in commits):
-            raise ReplacedTable(f"{self.spec.name} was replaced after version {after}; build the star again")
-        folders = [name for commit in commits if commit.operation == "append" for name in commit.written]
-        return self._scan(folders).selectExpr(*self._columns(extras))
+        return self._scan(self._appended(after, until)).selectExpr(*self._columns(extras))
+
+    def read_written(self, draft: Commit) -> DataFrame:
+        """The rows that a prepared commit would add, with their provenance."""
+        return self._scan(draft.written).selectExpr(*self._columns(extras=True))
 
     def create(self) -> Table:
         """Create the table, empty, unless it exists."""
@@ -167,14 +176,32 @@ class Table:
         self, partitions: Collection[Partition], rows: DataFrame, progress: Progress | None = None
     ) -> None:
         """Make `rows` the content of the given partitions. The files of all others stay as they are."""
-        self._commit_partitions(self.prepare(rows, "replace partitions", progress), partitions)
+        draft = self.prepare(rows, "replace partitions", progress)
+        if strays := {_partition_of(folder) for folder in draft.written}.difference(partitions):
+            raise ValueError(f"Rows for {self.spec.name} lie outside the partitions being replaced: {strays}")
+        kept = [folder for folder in draft.folders if _partition_of(folder) not in partitions]
+        self.commit(replace(draft, folders=kept + draft.written))
+
+    def compact(self, above: int = 1, recent_only: bool = False) -> None:
+        """Rewrite each partition that is spread over more than `above` writes. Rows and keys stay the same.
 
-    def compact(self, above: int = 1) -> None:
-        """Rewrite each partition that is spread over more than `above` writes. Rows and keys stay the same."""
-        writes = Counter(_partition_of(folder) for folder in self.head().folders)
-        scattered = {partition for partition, count in writes.items() if count > above}
-        if scattered:
-            self._commit_partitions(self.prepare(self.read(partitions=scattered, extras=True), "compact"), scattered)
+        With `recent_only`, a write stays as it is while it is larger than all later ones together. A row is then
+        rewritten about once for each doubling of its partition, and large old files are left alone.
+        """
+        head, writes, merged = self.head(), defaultdict(list), []
+        for folder in head.folders:
+            writes[_partition_of(folder)].append(folder)
+        scattered = [folders for folders in writes.values() if len(folders) > above]
+        for folders in scattered:
+            sizes = [self._folder.size(folder) for folder in folders] if recent_only else []
+            settled = 0
+            while settled < min(len(sizes) - 2, above - 1) and sizes[settled] > sum(sizes[settled + 1 :]):
+                settled += 1
+            merged += folders[settled:]
+        if merged:
+            draft = self.prepare(self._merged_rows(merged, whole=len(merged) == sum(map(len, scattered))), "compact")
+            folders = [folder for folder in draft.folders if folder not in merged]
+            self.commit(replace(draft, folders=folders, key_range=head.key_range and self._unused_keys(head)))
 
     def prepare(self, rows: DataFrame, operation: str = "append", progress: Progress | None = None) -> Commit:
         """Write rows into a new folder and return the commit that would publish it. Readers do not see it yet."""
@@ -218,12 +245,22 @@ class Table:
             rows = layout.with_keys(rows, spec.identity, draft.key_range)
         return draft, rows, f"data/{_WRITE.name}={draft.version:010d}-{uuid.uuid4().hex[:12]}"
 
-    def _commit_partitions(self, draft: Commit, partitions: Collection[Partition]) -> None:
-        strays = {_partition_of(folder) for folder in draft.written}.difference(partitions)
-        if strays:
-            raise ValueError(f"Rows for {self.spec.name} lie outside the partitions being replaced: {strays}")
-        kept = [folder for folder in draft.folders if _partition_of(folder) not in partitions]
-        self.commit(replace(draft, folders=kept + draft.written))
+    def _merged_rows(self, folders: list[str], whole: bool) -> DataFrame:
+        """What takes the place of `folders`, which are `whole` partitions or only their latest writes."""
+        return self._scan(folders).selectExpr(*self._columns(extras=True))
+
+    def _appended(self, after: int, until: int) -> list[str]:
+        commits = [self._commit_at(version) for version in range(after + 1, until + 1)]
+        if any(commit.operation not in ("append", "compact") for commit in commits):
+            raise ReplacedTable(f"{self.spec.name} was replaced after version {after}; build the star again")
+        return [name for commit in commits if commit.operation == "append" for name in commit.written]
+
+    def _last_compaction_of(self, version: int) -> Commit:
+        """The latest commit that has the rows of `version`. The files of those before it may have been deleted."""
+        latest = self.version()
+        while version < latest and self._commit_at(version + 1).operation == "compact":
+            version += 1
+        return self._commit_at(version)
 
     def _commit_at(self, version: int) -> Commit:
         if version == self._head.version:
@@ -273,11 +310,18 @@ class KeyedTable(Table):
     def upsert(self, changes: DataFrame, progress: Progress | None = None) -> None:
         """Store at most one row per key. One whose optional column `removed` is true deletes its key."""
         self.commit(self.prepare(changes, "upsert", progress))
-        self.compact(above=self.MAX_WRITES)
+        self.compact(above=self.MAX_WRITES, recent_only=True)
 
-    def _scan(self, folders: list[str]) -> DataFrame:
+    def _latest(self, folders: list[str]) -> DataFrame:
         rows = super()._scan(folders)
         if len(folders) > len({_partition_of(folder) for folder in folders}):
             latest_first = Window.partitionBy(*self.spec.upsert_key).orderBy(F.desc(_WRITE.name))
             rows = rows.withColumn("age", F.row_number().over(latest_first)).where("age = 1")
-        return rows.where(f"{_REMOVED.name} IS NOT TRUE")
+        return rows
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        return self._latest(folders).where(f"{_REMOVED.name} IS NOT TRUE")
+
+    def _merged_rows(self, folders: list[str], whole: bool) -> DataFrame:
+        # A removal has to be kept as long as an earlier write may still hold its key.
+        return (self._scan if whole else self._latest)(folders).selectExpr(*self._columns(extras=True))

@@ -7,6 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.schema import WAREHOUSE_TABLES, TableSpec
+from playmart.storage.files import Folder
 from playmart.storage.scratch import scratch_folder
 from playmart.storage.table import KeyedTable, Table
 
@@ -43,3 +44,19 @@ class Warehouse:
         """Make the current version of each table available to `spark.sql` under its name."""
         for name, rows in self.read(specs).items():
             rows.createOrReplaceTempView(name)
+
+    def export(self, folder: str, specs: Iterable[TableSpec] = WAREHOUSE_TABLES) -> None:
+        """Write the current rows of each table as plain Parquet into `folder/<name>`, which must not exist yet."""
+        for name, rows in self.read(specs).items():
+            rows.write.parquet(f"{folder}/{name}")
+
+    def unused_folders(self) -> list[str]:
+        """What can be deleted from all tables, dropped ones included, while no job uses the warehouse.
+
+        The folders that a derived table still needs to catch up with its source are not among them.
+        """
+        names = [name.removesuffix("/commits") for name in Folder(self.spark, self.location).glob("*/commits")]
+        tables = [Table(self.spark, f"{self.location}/{name}", TableSpec(name, ())) for name in names]
+        marks = [table.head().progress for table in tables]
+        unused = (table.unused_folders(mark.get(table.spec.name, 0) for mark in marks) for table in tables)
+        return [folder for folders in unused for folder in folders]

@@ -11,19 +11,23 @@ from playmart.functions.clock import week_folder_sql
 from playmart.operators.joins import lookup_join
 from playmart.operators.ranking import latest_per_key
 from playmart.plans.incremental import catch_up
+from playmart.plans.load import QUARANTINING, prepare_events
 from playmart.quality.duplicates import first_copies, unknown_events
 from playmart.schema import (
     FILE_ORIGIN,
+    LINE_SHIFTS,
     LOG_REJECTS,
     SONG_REJECTS,
     SONGPLAYS,
     STAGING_EVENTS,
     STAGING_SONGS,
+    STAR_TABLES,
     TIME,
     TableSpec,
+    key_buckets,
+    quarantine_of,
     typed,
 )
-from playmart.sources.json_folders import number_lines
 from playmart.sources.path_list import DEFAULT_PATHS, PathList
 from playmart.star import staging
 from playmart.storage.scratch import cached, materialize
@@ -31,7 +35,11 @@ from playmart.storage.warehouse import Warehouse
 from playmart.streaming.micro_batches import MicroBatch, Stream
 
 CURRENT_SONGS = TableSpec(
-    "current_songs", (*STAGING_SONGS.fields, *FILE_ORIGIN, *typed(version_count="bigint")), upsert_key=("song_id",)
+    "current_songs",
+    (*STAGING_SONGS.fields, *FILE_ORIGIN, *typed(version_count="bigint")),
+    sort_key=("song_id",),
+    partition_by=key_buckets("song_id"),
+    upsert_key=("song_id",),
 )
 
 UNIQUE_EVENTS = TableSpec("unique_events", STAGING_EVENTS.fields, partition_by={"week": week_folder_sql()})
@@ -39,15 +47,16 @@ UNIQUE_EVENTS = TableSpec("unique_events", STAGING_EVENTS.fields, partition_by={
 
 def _stage_lines(batch: MicroBatch, paths: PathList) -> None:
     if batch.is_pending(STAGING_EVENTS):
-        events, checked = batch.warehouse[STAGING_EVENTS], staging.check_log_lines(number_lines(batch.rows), paths)
-        draft, others = events.prepare_sifted(checked, staging.IS_ACCEPTED, progress=batch.progress)
-        batch.append(LOG_REJECTS, staging.rejected(others))
-        events.commit(draft)
+        checked = staging.check_log_lines(batch.rows, paths)
+        draft, rejects = prepare_events(batch.warehouse, checked, progress=batch.progress)
+        batch.append(LOG_REJECTS, rejects)
+        batch.warehouse[STAGING_EVENTS].commit(draft)
 
 
 def staged_events(warehouse: Warehouse, lines: DataFrame, paths: PathList = DEFAULT_PATHS) -> Stream:
     """Stage every good log line once, and quarantine every bad one."""
-    return Stream("log_lines", warehouse, lines, [STAGING_EVENTS, LOG_REJECTS], partial(_stage_lines, paths=paths))
+    store = partial(_stage_lines, paths=paths)
+    return Stream("log_lines", warehouse, lines, [STAGING_EVENTS, LOG_REJECTS], store, [LINE_SHIFTS])
 
 
 def songplays(warehouse: Warehouse, lines: DataFrame, paths: PathList = DEFAULT_PATHS) -> Stream:
@@ -60,7 +69,9 @@ def songplays(warehouse: Warehouse, lines: DataFrame, paths: PathList = DEFAULT_
         _stage_lines(batch, paths)
         catch_up(warehouse)
 
-    return Stream("log_lines", warehouse, lines, [STAGING_EVENTS, STAGING_SONGS, LOG_REJECTS, SONGPLAYS, TIME], store)
+    tables = [STAGING_EVENTS, STAGING_SONGS, LOG_REJECTS, SONGPLAYS, TIME]
+    side_tables = [LINE_SHIFTS, *(spec for spec in STAR_TABLES if spec not in tables), *map(quarantine_of, QUARANTINING)]
+    return Stream("log_lines", warehouse, lines, tables, store, side_tables)
 
 
 def staged_files(warehouse: Warehouse) -> DataFrame:
@@ -86,7 +97,7 @@ def _store_songs(batch: MicroBatch) -> None:
         batch.append(SONG_REJECTS, staging.rejected(checked))
         records = staging.accepted(checked).withColumn("version_count", F.lit(1))
         if batch.has_history(CURRENT_SONGS):
-            stored = batch.warehouse[CURRENT_SONGS].read()
+            stored = batch.history_beside(CURRENT_SONGS, records)
             earlier = lookup_join(stored, records.select("song_id").distinct(), ["song_id"], "semi")
             records = records.unionByName(earlier)
         batch.upsert(CURRENT_SONGS, _latest_versions(records))

@@ -9,7 +9,7 @@ from playmart.analytics.sessions import SESSION_KEY, in_sessions
 from playmart.functions.clock import DAY_MILLIS, MINUTE_MILLIS, has_event_time, week_folder_sql
 from playmart.operators.joins import lookup_join
 from playmart.operators.ordered import OrderedGroups
-from playmart.schema import TableSpec, typed
+from playmart.schema import TableSpec, key_buckets, typed
 from playmart.star.plays import IS_LISTEN
 from playmart.storage.scratch import cached, materialize
 from playmart.storage.warehouse import Warehouse
@@ -22,6 +22,8 @@ IS_REACTION = "page IN ('Like', 'Dislike')"
 USER_LEVELS = TableSpec(
     "user_levels",
     typed(user_id="bigint", level="string", last_ts="bigint", first_paid_ts="bigint", event_count="bigint"),
+    sort_key=("user_id",),
+    partition_by=key_buckets("user_id"),
     upsert_key=("user_id",),
 )
 

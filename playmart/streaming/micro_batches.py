@@ -17,7 +17,7 @@ from playmart.storage.scratch import scratch_scope
 from playmart.storage.table import Progress
 from playmart.storage.warehouse import Warehouse
 
-# A week of stored history is rewritten in one piece once this many micro-batches have added to it.
+# The small recent writes of a table, or of one of its weeks, are merged once there are more than this many.
 WRITES_BEFORE_COMPACTION = 32
 
 
@@ -40,8 +40,6 @@ class MicroBatch:
     def append(self, spec: TableSpec, rows: DataFrame) -> None:
         if self.is_pending(spec):
             self.warehouse[spec].append(rows, self.progress)
-        if spec.partition_by:
-            self.warehouse[spec].compact(above=WRITES_BEFORE_COMPACTION)
 
     def upsert(self, spec: TableSpec, rows: DataFrame) -> None:
         if self.is_pending(spec):
@@ -60,7 +58,8 @@ class MicroBatch:
 class Stream:
     """A stream of `rows` whose micro-batches `store` writes to `tables`.
 
-    Its checkpoint lies in the warehouse, so starting a stream of the same name there resumes it.
+    Its checkpoint lies in the warehouse, so starting a stream of the same name there resumes it. `side_tables`
+    are those that batches write to only if they exist or are needed.
     """
 
     name: str
@@ -68,6 +67,7 @@ class Stream:
     rows: DataFrame
     tables: Sequence[TableSpec]
     store: Callable[[MicroBatch], None]
+    side_tables: Sequence[TableSpec] = ()
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Look for new input at every `interval`, such as `5 minutes`. Without one, stop when none is left."""
@@ -90,3 +90,5 @@ class Stream:
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         with scratch_scope():
             self.store(MicroBatch(rows, self.warehouse, f"stream:{self.name}:{query_id}", batch_id + 1))
+        for spec in (*self.tables, *self.side_tables):
+            self.warehouse[spec].compact(above=WRITES_BEFORE_COMPACTION, recent_only=True)

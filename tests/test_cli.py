@@ -40,7 +40,7 @@ def playmart(spark, tmp_path, capsys):
     return run
 
 
-def test_load_update_and_query(spark, tmp_path, playmart):
+def test_load_update_and_query(spark, tmp_path, warehouse, playmart):
     assert playmart("rebuild")[0] == 0
     code, printed = playmart("load")
     assert code == 0 and "|staging_events_table|2|" in printed and "|Hit|1|" in printed
@@ -51,6 +51,10 @@ def test_load_update_and_query(spark, tmp_path, playmart):
     printed = playmart("report")[1]
     assert all(row in printed for row in ["|songplays|3|", "|users|3|", "|Late|2|", "|Hit|1|", "|Ana|3|"])
 
+    assert playmart("export", "--output", str(tmp_path / "plain"))[0] == 0
+    for name, rows in warehouse.read().items():
+        assert_same_rows(spark.read.parquet(str(tmp_path / "plain" / name)), rows)
+
     assert "|0|3|" in playmart("sql", "SELECT hour, count(*) FROM songplays JOIN time USING (start_time) GROUP BY 1")[1]
     playmart("analyze", "session_summary", "--output", str(tmp_path / "sessions"))
     assert_same_rows(spark.read.parquet(str(tmp_path / "sessions")), [(1, 1, 3, 3, 1, 1_000, 3_000, None, None)])

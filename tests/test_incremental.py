@@ -3,6 +3,7 @@
 The records, broken ones included, are made up for the tests.
 """
 
+import shutil
 from datetime import date, datetime
 
 import pytest
@@ -10,7 +11,18 @@ import pytest
 from playmart.functions.clock import to_millis
 from playmart.plans import dimensions, incremental, marts
 from playmart.plans.load import Load
-from playmart.schema import LOG_REJECTS, SONG_REJECTS, SONGPLAYS, STAGING_EVENTS, STAGING_SONGS, STAR_TABLES
+from playmart.quality.audits import orphan_audit
+from playmart.schema import (
+    ARTISTS,
+    LOG_REJECTS,
+    SONG_REJECTS,
+    SONGPLAYS,
+    STAGING_EVENTS,
+    STAGING_SONGS,
+    STAR_TABLES,
+    TIME,
+    quarantine_of,
+)
 from playmart.star import tables
 from tests.support import (
     assert_same_rows,
@@ -19,6 +31,7 @@ from tests.support import (
     files_of,
     lines_of,
     local_files,
+    physical_plan,
     stop_after_each_commit,
 )
 
@@ -66,6 +79,44 @@ def test_late_songs_recover_only_waiting_events(spark, loaded):
     assert_star_is_level_with_staging(loaded)
 
 
+def test_rows_that_lack_a_required_value_are_quarantined_once(spark, loaded):
+    files = files_of(spark, [{"song_id": "S2", "artist_name": "Ana", "title": "Late"}])
+    stop_after_each_commit(lambda: incremental.backfill_songs(loaded, files))
+    incremental.append_new_events(loaded, lines_of(spark, [HIT]))
+    assert_same_rows(loaded[quarantine_of(ARTISTS)].read(), [(None, "Ana", None, None, None)])
+    assert_same_rows(loaded[quarantine_of(TIME)].read(), [(None,) * 7])
+
+
+@pytest.mark.parametrize("behind", [False, True], ids=["level", "behind"])
+def test_a_backfill_follows_compaction_and_clean_up(spark, loaded, behind):
+    incremental.append_new_events(loaded, lines_of(spark, [{**LATE, "ts": 3_000}]))
+    loaded[STAGING_EVENTS].compact()
+    if behind:
+        Load(loaded, mode="append").stage_events(lines_of(spark, [{**LATE, "ts": 4_000}]))
+        loaded[STAGING_EVENTS].compact()
+    unused = loaded.unused_folders()
+    assert sum(STAGING_EVENTS.name in folder for folder in unused) == 2
+    for folder in unused:
+        shutil.rmtree(folder.removeprefix("file:"))
+
+    recovered = incremental.backfill_songs(loaded, files_of(spark, [{**CATALOG[0], "song_id": "S2", "title": "Late"}]))
+    assert recovered.count() == 2 + behind
+    assert_star_is_level_with_staging(loaded)
+
+
+def test_events_after_a_catalogue_merge_are_matched_to_the_merged_songs(spark, loaded):
+    dimensions.merge_songs(loaded, files_of(spark, [{**CATALOG[0], "artist_id": "A2", "title": "Late"}]))
+    added = incremental.append_new_events(loaded, lines_of(spark, [{**HIT, "ts": 3_000}, {**LATE, "ts": 4_000}]))
+    assert_same_rows(added.select("line_no", "song_id", "artist_id"), [(2, "S1", "A2")])
+    assert loaded[SONGPLAYS].read().count() == 2 and orphan_audit(loaded.read()).where("orphan_plays > 0").isEmpty()
+
+
+def test_new_times_are_looked_up_in_their_own_hours_only(spark, loaded):
+    added = tables.time(spark.sql("SELECT timestamp_ntz'2025-03-01 07:30:00' AS start_time"))
+    plan = physical_plan(incremental.times_near(loaded[TIME].read(), added))
+    assert all(f"EqualTo({period})" in plan for period in ("year,2025", "month,3", "day,1", "hour,7"))
+
+
 def test_a_late_event_never_undoes_a_newer_user_row(spark, warehouse):
     def merge(*rows):
         events = events_of(spark, [dict(zip(["user_id", "ts", "level"], row, strict=True)) for row in rows])
@@ -91,13 +142,14 @@ def test_merging_song_files_twice_changes_no_value(spark, loaded):
 def test_no_log_file_counts_twice_in_the_daily_summary(spark, warehouse):
     catalog = catalog_of(spark, CATALOG)
     marts.start_daily_plays(warehouse, events_of(spark, [{**HIT, "ts": JANUARY}, {**HIT, "ts": 0}]), catalog)
-    first = lines_of(spark, [{**HIT, "ts": JANUARY}] * 2, "logs/first.json")
+    first = lines_of(spark, [{**HIT, "ts": JANUARY}] * 2 + ["{"], "logs/first.json")
     stop_after_each_commit(lambda: marts.refresh_daily_plays(warehouse, first, catalog))
 
     both = first.union(lines_of(spark, [{**HIT, "ts": FEBRUARY}], "logs/second.json"))
     expected = [(date(1970, 1, 1), "S1", 1, 0), (date(2025, 1, 1), "S1", 3, 0), (date(2025, 2, 1), "S1", 1, 1)]
     assert_same_rows(marts.refresh_daily_plays(warehouse, both, catalog), expected)
     assert_same_rows(marts.refresh_daily_plays(warehouse, both, catalog), [(*row[:3], 0) for row in expected])
+    assert warehouse[LOG_REJECTS].read().count() == 1
 
 
 def test_reloading_a_month_leaves_the_other_files_alone(spark, warehouse):

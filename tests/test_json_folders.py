@@ -1,12 +1,17 @@
-"""Raw deliveries read from nested folders."""
+"""Raw deliveries read from nested folders. The records, broken ones included, are made up for the tests."""
 
 import gzip
 import os
 from datetime import datetime
+from unittest import mock
 
 import pytest
 
+from playmart.plans.load import Load, RejectedInput, with_exact_lines
+from playmart.schema import LOG_REJECTS, SONG_REJECTS, STAGING_EVENTS, STAGING_SONGS
 from playmart.sources import json_folders
+from playmart.sources.line_numbers import settled
+from playmart.storage import scratch
 from tests.support import NO_BROADCASTS, assert_same_rows, settings, write_files
 
 
@@ -19,7 +24,7 @@ def test_lines_keep_their_file_and_number(spark, tmp_path):
         *[("logs/2025/03/one.json", 1, "a\r"), ("logs/2025/03/one.json", 2, ""), ("logs/2025/03/one.json", 3, "b\rc")],
         *[("logs/2025/04/deep/t wo+.json", 1, "d"), ("logs/packed.json.gz", 1, "e"), ("logs/packed.json.gz", 2, "f")],
     ]
-    assert_same_rows(json_folders.read_log_lines(spark, root), expected)
+    assert_same_rows(settled(json_folders.read_log_lines(spark, root)).select("file_path", "line_no", "line"), expected)
 
 
 @pytest.mark.parametrize("joins", [{}, NO_BROADCASTS], ids=["broadcast", "shuffle"])
@@ -28,10 +33,46 @@ def test_a_file_that_many_tasks_read_is_numbered_through(spark, tmp_path, joins)
     root = write_files(tmp_path / "logs", {"a.json": text, "b.json": text})
     small_blocks = {"spark.sql.files.maxPartitionBytes": "9000", "spark.sql.files.openCostInBytes": "1"}
     with settings(spark, small_blocks | joins):
-        lines = json_folders.read_log_lines(spark, root).collect()
+        lines = settled(json_folders.read_log_lines(spark, root)).collect()
     assert len(lines) == 4_000 and all(int(row.line) == row.line_no for row in lines)
 
 
+def test_split_files_are_staged_with_exact_numbers_and_no_copy_of_their_text(spark, tmp_path, warehouse):
+    lines = [f"bad {n}" if n % 97 == 0 else "" if n % 50 == 0 else f'{{"ts": {n}}}' for n in range(1, 2_001)]
+    root = write_files(tmp_path / "logs", {"a.json": "\n".join(lines), "b.json": "\n".join(lines)})
+    with mock.patch.object(scratch, "write_parquet", wraps=scratch.write_parquet) as scratch_writes:
+        for block_bytes in ("4000", "7000"):
+            with settings(spark, {"spark.sql.files.maxPartitionBytes": block_bytes}):
+                Load(warehouse, mode="append").stage_events(json_folders.read_log_lines(spark, root))
+    assert {tuple(call.args[0].columns) for call in scratch_writes.call_args_list} == {("block", "shift")}
+
+    warehouse[STAGING_EVENTS].compact()
+    events = with_exact_lines(warehouse, warehouse[STAGING_EVENTS].read(extras=True))
+    assert_same_rows(events.select("ts", "line_no"), [(n, n) for n in range(1, 2_001) if n % 97 and n % 50] * 4)
+    rejects = warehouse[LOG_REJECTS].read().select("line", "line_no")
+    assert_same_rows(rejects, [(f"bad {n}", n) for n in range(97, 2_001, 97)] * 4)
+
+
+def test_every_song_file_is_staged_or_rejected(spark, tmp_path, warehouse):
+    body = '{"song_id": "S"}'
+    hidden = {"A/_under.json": body, "A/B/C/.dot.json": body, "_late/D/one.json": body, "A/up.json._COPYING_": body}
+    root = write_files(tmp_path / "so ngs", {"A/B/g+od.json": body, "A/B/em pty%.json": "", "_SUCCESS": "", **hidden})
+    Load(warehouse).stage_songs(json_folders.read_song_files(spark, root))
+    assert_same_rows(warehouse[STAGING_SONGS].read(extras=True).select("file_path"), [("so ngs/A/B/g+od.json",)])
+    reported = [(f"so ngs/{name.removesuffix('/D/one.json')}", "hidden_file", None, None) for name in hidden]
+    assert_same_rows(warehouse[SONG_REJECTS].read(), [("so ngs/A/B/em pty%.json", "malformed", None, ""), *reported])
+
+
+def test_an_empty_song_file_or_a_hidden_log_fails_a_strict_load(spark, tmp_path, warehouse):
+    songs = write_files(tmp_path / "songs", {"good.json": '{"song_id": "S"}', "empty.json": ""})
+    logs = write_files(tmp_path / "logs", {"good.json": "{}", "empty.json": "", "03/_late.json": "{}"})
+    with pytest.raises(RejectedInput, match="1 records"):
+        Load(warehouse, strict=True).stage_songs(json_folders.read_song_files(spark, songs))
+    with pytest.raises(RejectedInput, match="1 records"):
+        Load(warehouse, strict=True).stage_events(json_folders.read_log_lines(spark, logs))
+    assert_same_rows(warehouse[LOG_REJECTS].read(), [("logs/03/_late.json", 1, "hidden_file", None, None)])
+
+
 def test_only_chosen_folders_are_read_and_each_file_once(spark, tmp_path):
     root = write_files(tmp_path / "songs", {f"{folder}/x.json": "{\n}" for folder in ["A/B/C", "A/BB", "B/B", "C"]})
     os.utime(f"{root}/B/B/x.json", (0, 1_741_487_400.25))

@@ -108,6 +108,17 @@ def test_a_rebuild_empties_the_seven_tables_and_no_other(warehouse):
     assert counts(warehouse, QUARANTINES) == [1, 1, 1, 1]
 
 
+@pytest.mark.parametrize("mode, earlier", [("replace", []), ("append", [("not JSON",)])])
+def test_a_name_that_is_used_again_after_a_rebuild_keeps_its_rejects(spark, warehouse, mode, earlier):
+    run_load(warehouse, name="nightly")
+    rebuild.rebuild(warehouse)
+    again = Load(Warehouse(spark, warehouse.location), "nightly", mode)
+    load.load_warehouse(again, lines_of(spark, [PLAYED, "new", "newer"]), files_of(spark, [*BODIES[:2], "{"]))
+    assert_same_rows(warehouse[LOG_REJECTS].read().select("line"), [*earlier, ("new",), ("newer",)])
+    assert counts(warehouse, QUARANTINES[1:]) == [1 + len(earlier)] * 3
+    assert warehouse[SONG_REJECTS].read().where("body = '{'").count() == 1
+
+
 def test_files_follow_the_declared_layout(spark, warehouse):
     data, job = Dataset(spark, data_dir("sf0.001")), Load(warehouse)
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):

@@ -124,6 +124,34 @@ def test_upserts_and_removals_survive_compaction(spark, warehouse):
     assert len(table.head().folders) <= 5
 
 
+def test_small_upserts_leave_a_large_write_alone_and_removals_hold(spark, warehouse):
+    table = warehouse[TableSpec("large", KEYED.fields, upsert_key=("n",))]
+    table.upsert(spark.range(20_000).selectExpr("id AS n", "md5(hex(id)) AS text"))
+    large = set(local_files(table.read()))
+    with mock.patch.object(KeyedTable, "MAX_WRITES", 3):
+        for key in range(8):
+            table.upsert(literal_rows(spark, [(key, None, True)], "n bigint, text string, removed boolean"))
+            assert len(table.head().folders) <= 3
+    assert large < set(local_files(table.read()))
+    assert table.read().selectExpr("min(n)", "count(*)").first() == (8, 19_992)
+
+
+def test_unused_folders_are_listed_for_every_table(spark, warehouse):
+    for spec in (NUMBERS, NUMBERS, BY_TENS):
+        warehouse[spec].replace(numbers(spark, 1))
+    warehouse[BY_TENS].drop()
+    unused = Warehouse(spark, warehouse.location).unused_folders()
+    assert [Path(folder).parents[1].name for folder in unused] == [BY_TENS.name, NUMBERS.name]
+
+
+def test_an_iteration_keeps_only_its_latest_pass(spark):
+    passes = scratch.Passes(spark)
+    first = passes.advance(spark.range(3))
+    first_files = local_files(first)
+    second = passes.advance(first.selectExpr("id + 1 AS n"))
+    assert values(second) == [1, 2, 3] and not any(Path(file).exists() for file in first_files)
+
+
 def test_sorted_tables_split_a_key_that_holds_most_rows(spark, warehouse):
     spec = TableSpec("sorted", typed(n="bigint"), sort_key=("n",), distribution="range")
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):

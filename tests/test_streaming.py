@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from playmart.functions.clock import DAY_MILLIS, MINUTE_MILLIS
 from playmart.plans.incremental import with_origin
+from playmart.plans.load import Load, with_exact_lines
 from playmart.schema import SONG_REJECTS, SONGPLAYS, STAGING_EVENTS, STAGING_SONGS, TIME
 from playmart.sources import json_folders
 from playmart.sources.dataset import Dataset
@@ -16,7 +17,7 @@ from playmart.storage.table import KeyedTable
 from playmart.storage.warehouse import Warehouse
 from playmart.streaming import counters, ingest, listeners, micro_batches, queries
 from tests.awkward_data import awkward_rows, write_part
-from tests.support import assert_matches_sql, assert_same_rows, stop_after_each_commit
+from tests.support import assert_matches_sql, assert_same_rows, catalog_of, local_files, stop_after_each_commit
 
 WEEK_BORDER = 2_870 * 7 * DAY_MILLIS
 
@@ -83,6 +84,25 @@ def test_log_lines_reach_all_four_tables_exactly_once(spark, tmp_path, warehouse
     assert_same_rows(warehouse[TIME].read(), tables.time(plays).dropna())
 
 
+def test_many_batches_keep_few_folders_and_leave_the_large_history_alone(spark, tmp_path, warehouse, monkeypatch):
+    monkeypatch.setattr(micro_batches, "WRITES_BEFORE_COMPACTION", 3)
+    line = """concat('{"artist": "a", "song": "s", "userId": ', id, ', "ts": ', id, '000}') AS line"""
+    history = Load(warehouse)
+    history.stage_events(spark.range(100, 50_100).selectExpr("'old' AS file_path", "id AS line_no", line))
+    history.write(STAGING_SONGS, catalog_of(spark, [{"song_id": "S", "artist_name": "a", "title": "s"}]))
+    history.build_star()
+    large = {name: set(local_files(rows)) for name, rows in warehouse.read().items()}
+
+    for part in range(8):
+        played = json.dumps({"artist": "a", "song": "s", "ts": part * 1_000})
+        write_part(tmp_path, "log_lines", part, [{"file_path": "new", "line_no": part, "line": played}])
+        stream = ingest.songplays(warehouse, Dataset(spark, str(tmp_path)).stream("log_lines"))
+        stream.run()
+        assert all(len(warehouse[spec].head().folders) <= 3 for spec in (*stream.tables, *stream.side_tables))
+    assert all(large[name] <= set(local_files(rows)) for name, rows in warehouse.read().items())
+    assert warehouse[SONGPLAYS].read().select("songplay_id").distinct().count() == warehouse[TIME].read().count() == 50_008
+
+
 def feed_events(spark, folder, warehouse, stream, *batches):
     for part, batch in enumerate(batches):
         rows = [{"event_id": n, "user_id": 1, "session_id": 1, **row} for n, row in enumerate(batch, 100 * part)]
@@ -136,7 +156,7 @@ def test_json_files_are_streamed_from_nested_folders(spark, tmp_path, warehouse)
         ingest.current_songs(warehouse, json_folders.stream_song_files(spark, str(tmp_path / "songs"))).run()
 
     assert_same_rows(
-        warehouse[STAGING_EVENTS].read(extras=True).select("file_path", "line_no", "ts"),
+        with_exact_lines(warehouse, warehouse[STAGING_EVENTS].read(extras=True)).select("file_path", "line_no", "ts"),
         [(f"logs/2025/0{month}/events.json", *line) for month in (1, 2) for line in [(1, month), (4, 9)]],
     )
     songs = warehouse[ingest.CURRENT_SONGS].read()
