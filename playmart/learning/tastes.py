@@ -23,8 +23,8 @@ def scenes(events: DataFrame) -> DataFrame:
     """Divide all heard artists into scenes that are mostly heard in the same sessions.
 
     A `scene` is named after its artist with the most sessions. `home_share` is the part of an artist's sessions that
-    belong to its own scene: near 1 for one that is typical of the scene, and low for one that everybody plays. An artist
-    that was never heard within a session is a scene of its own, with no sessions and a share of 0.
+    belong to its own scene: near 1 for one that is typical of the scene, and low for one that everybody plays. An
+    artist that was never heard within a session is a scene of its own, with no sessions and a share of 0.
     """
     heard = materialize(listens(events).select(*SESSION_KEY, "artist").distinct())
     members = in_sessions(heard).select(F.struct(*SESSION_KEY).alias("basket"), F.expr("artist AS item"))
@@ -33,7 +33,8 @@ def scenes(events: DataFrame) -> DataFrame:
         F.expr("min_by(item, struct(-baskets, item)) AS scene"), F.expr("count(*) AS scene_size")
     )
     placed = lookup_join(artists, named, ["community"]).withColumnRenamed("item", "artist")
-    return (heard.select("artist").distinct().join(placed, "artist", "left")).selectExpr(
+    everyone = heard.select("artist").distinct().join(placed, "artist", "left")
+    return everyone.selectExpr(
         "artist",
         "nvl(scene, artist) AS scene",
         "nvl(scene_size, 1) AS scene_size",

@@ -37,7 +37,7 @@ def _choices(votes: DataFrame, chooser: str, voters: DataFrame, total: int, join
 
 
 def _merges(ties: DataFrame, own: DataFrame, total: int, join: Join) -> DataFrame:
-    """The larger community that each fragment goes `into`: of its partners, the one that adds most to the modularity."""
+    """The larger community that each fragment goes `into`: the partner that adds most to the modularity."""
     described = own.selectExpr("community", "struct(items, baskets, inside, items + baskets AS volume)")
     both = join(join(ties, described.toDF("community", "a"), ["community"]), described.toDF("other", "b"), ["other"])
     weighed = both.selectExpr(
@@ -46,7 +46,9 @@ def _merges(ties: DataFrame, own: DataFrame, total: int, join: Join) -> DataFram
         "least(try_divide(a.inside, double(a.items) * a.baskets), try_divide(b.inside, double(b.items) * b.baskets))"
         f" * {total} AS cohesion",
     )
-    willing = weighed.where(f"ties > expected AND (4 * a.inside < a.volume OR ties > {MIN_KINSHIP} * cohesion * expected)")
+    # The volume counts each membership inside twice.
+    is_fragment, is_kin = "2 * a.inside < a.volume / 2", f"ties / expected > {MIN_KINSHIP} * cohesion"
+    willing = weighed.where(f"ties > expected AND ({is_fragment} OR {is_kin})")
     partner = "max(struct(ties - expected, other, (b.volume, other) > (a.volume, community) AS is_larger)) AS best"
     merges = willing.groupBy("community").agg(F.expr(partner)).where("best.is_larger")
     return merges.selectExpr("community", "best.other AS into")
@@ -55,9 +57,10 @@ def _merges(ties: DataFrame, own: DataFrame, total: int, join: Join) -> DataFram
 def _merged(items: DataFrame, votes: DataFrame, total: int, join: Join) -> tuple[DataFrame, float, int]:
     """The items after merging, the modularity before it, and the memberships of the communities that were merged."""
     cast = join(votes.selectExpr("item", "community AS other", "votes"), items.select("item", "community"), ["item"])
-    both_ends = "stack(2, community, other, votes, 0L, other, community, 0L, votes) AS (community, other, items, baskets)"
+    both_ends = "stack(2, community, other, votes, 0L, other, community, 0L, votes)"
+    ends = cast.selectExpr(both_ends).toDF("community", "other", "items", "baskets")
     sums = [F.expr("sum(items) AS items"), F.expr("sum(baskets) AS baskets")]
-    links = materialize(cast.selectExpr(both_ends).groupBy("community", "other").agg(*sums))
+    links = materialize(ends.groupBy("community", "other").agg(*sums))
     own = links.groupBy("community").agg(*sums, F.expr("sum(if(community = other, items, 0)) AS inside"))
     ties = links.where("community != other").selectExpr("community", "other", "items + baskets AS ties")
     own = materialize(own.join(_merges(ties, own, total, join), "community", "left"))

@@ -5,9 +5,9 @@ with the name of the source folder, as in `logs/2025/03/2025-03-01-events-0000.j
 their extension.
 
 Spark passes over files of zero bytes, and over files and folders whose name starts with `.` or `_`. A batch read
-accounts for both. An empty song file is a record with an empty body. A hidden file or folder that holds any bytes may be
-an unfinished upload, so it is not read but becomes one `hidden` record, which a load rejects. Streams wait instead until
-such a file has content or its final name.
+accounts for both. An empty song file is a record with an empty body. A hidden file or folder that holds any bytes may
+be an unfinished upload, so it is not read but becomes one `hidden` record, which a load rejects. Streams wait instead
+until such a file has its final name.
 """
 
 from __future__ import annotations

@@ -1,8 +1,8 @@
 """Exact line numbers for files that many tasks read, without a second pass over their text.
 
 A task that reads a block in the middle of a file cannot know how many lines came before. It numbers its lines
-consecutively from anywhere, and the parsed rows are stored with that provisional `line_no` and their block. Counting the
-stored rows then gives one `shift` for each block, which turns provisional numbers into true ones.
+consecutively from anywhere, and the parsed rows are stored with that provisional `line_no` and their block. Counting
+the stored rows then gives one `shift` for each block, which turns provisional numbers into true ones.
 """
 
 from __future__ import annotations

@@ -14,6 +14,7 @@ from playmart.plans.incremental import catch_up
 from playmart.plans.load import QUARANTINING, prepare_events
 from playmart.quality.duplicates import first_copies, unknown_events
 from playmart.schema import (
+    ARTISTS,
     FILE_ORIGIN,
     LINE_SHIFTS,
     LOG_REJECTS,
@@ -21,8 +22,8 @@ from playmart.schema import (
     SONGPLAYS,
     STAGING_EVENTS,
     STAGING_SONGS,
-    STAR_TABLES,
     TIME,
+    USERS,
     TableSpec,
     key_buckets,
     quarantine_of,
@@ -70,7 +71,7 @@ def songplays(warehouse: Warehouse, lines: DataFrame, paths: PathList = DEFAULT_
         catch_up(warehouse)
 
     tables = [STAGING_EVENTS, STAGING_SONGS, LOG_REJECTS, SONGPLAYS, TIME]
-    side_tables = [LINE_SHIFTS, *(spec for spec in STAR_TABLES if spec not in tables), *map(quarantine_of, QUARANTINING)]
+    side_tables = [LINE_SHIFTS, USERS, SONGS, ARTISTS, *map(quarantine_of, QUARANTINING)]
     return Stream("log_lines", warehouse, lines, tables, store, side_tables)
 
 

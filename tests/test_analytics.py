@@ -110,7 +110,7 @@ def test_the_nearest_recording_is_found_beyond_the_shortlist(spark, awkward_dir)
 def test_differences_that_round_alike_go_to_the_smaller_song_id(spark, shortlist_size):
     durations = {f"S{number:03d}": float(number) for number in range(1, 101)}
     lengths = [1e17, -1e17, 1e300, 2.0**53 + 100, 50.5, 77.2]
-    catalog = [{"artist_name": "a", "title": "s", "song_id": key, "duration": value} for key, value in durations.items()]
+    catalog = [{"artist_name": "a", "title": "s", "song_id": key, "duration": n} for key, n in durations.items()]
     events = events_of(spark, [{"artist": "a", "song": "s", "length": length} for length in lengths])
     expected = [min(durations, key=lambda song_id: abs(length - durations[song_id])) for length in lengths]
     matched = matching.by_duration(events, catalog_of(spark, catalog), shortlist_size)

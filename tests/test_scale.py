@@ -33,8 +33,9 @@ def test_a_report_broadcasts_a_small_dimension_and_probes_no_grouped_rows(spark,
 
 def test_a_report_salts_the_hot_id_of_a_large_dimension(spark):
     catalog = spark.range(30_000).selectExpr("if(id % 3 = 0, 0, id) AS song_id", "hex(id) AS title")
+    plays = spark.range(3).selectExpr("id AS song_id", "1 AS plays")
     with settings(spark, {joins.BROADCAST_SETTING: "100000"}):
-        report = reports.top_songs(spark.range(3).selectExpr("id AS song_id", "1 AS plays"), catalog.distinct(), 1, catalog)
+        report = reports.top_songs(plays, catalog.distinct(), 1, catalog)
         assert "SortMergeJoin" in physical_plan(report) and "_salt" in physical_plan(report)
         assert_same_rows(report, [("0", 1, 1)])
 

@@ -100,7 +100,8 @@ def test_many_batches_keep_few_folders_and_leave_the_large_history_alone(spark,
         stream.run()
         assert all(len(warehouse[spec].head().folders) <= 3 for spec in (*stream.tables, *stream.side_tables))
     assert all(large[name] <= set(local_files(rows)) for name, rows in warehouse.read().items())
-    assert warehouse[SONGPLAYS].read().select("songplay_id").distinct().count() == warehouse[TIME].read().count() == 50_008
+    assert warehouse[SONGPLAYS].read().select("songplay_id").distinct().count() == 50_008
+    assert warehouse[TIME].read().count() == 50_008
 
 
 def feed_events(spark, folder, warehouse, stream, *batches):
