@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from playmart.llm.rows import ROW, carrying, restored, text_key, text_or_empty
 from playmart.llm.suffix_automaton import SuffixAutomaton
-from playmart.llm.tasks import block_slices, ship_library
+from playmart.llm.tasks import block_slices, prepare_executors
 from playmart.operators.frames import union_all
 from playmart.operators.joins import lookup_join
 from playmart.storage.scratch import materialize
@@ -88,7 +88,7 @@ def _examine(automaton: SuffixAutomaton, utf8: bytes, earlier: dict | None) -> d
 
 def _matched(items: DataFrame, limits: Limits, text: Column, earlier: Column) -> Column:
     """What a text holds of the `items` of one part, added to the evidence from `earlier` parts."""
-    ship_library(items.sparkSession)
+    prepare_executors(items.sparkSession)
     listed = [(name, bytes(content)) for name, content in items.collect()]
 
     def examine(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:

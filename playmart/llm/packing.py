@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.llm.rows import carrying, restored
-from playmart.llm.tasks import ship_library
+from playmart.llm.tasks import prepare_executors
 from playmart.operators.frames import shuffle_partitions
 from playmart.storage.scratch import numbered
 
@@ -99,7 +99,7 @@ def pack_pieces(pieces: DataFrame, capacity: Capacity = Capacity(), group_pieces
     def pack(group: pa.Table) -> pa.Table:
         return _pack_group(group, capacity)
 
-    ship_library(pieces.sparkSession)
+    prepare_executors(pieces.sparkSession)
     groups = math.ceil(count / group_pieces) or 1
     lengths = rows.select(F.pmod(F.xxhash64("arrival"), F.lit(groups)).alias("group"), "arrival", "length")
     # Few bytes stand for much work here, so the number of tasks is not left to their size.

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.llm.rows import carrying, restored
-from playmart.llm.tasks import ship_library
+from playmart.llm.tasks import prepare_executors
 from playmart.operators.ordered import OrderedGroups
 from playmart.storage.scratch import numbered
 
@@ -42,7 +42,7 @@ def shard_of(spark: SparkSession, key: Column | str, shards: int) -> Column:
     """The shard of a key, from 0 to `shards` - 1. Null is a key like any other."""
     if not 0 < shards < 2**31:
         raise ValueError("shards must be a positive 32-bit number")
-    ship_library(spark)
+    prepare_executors(spark)
 
     def jump(hashes: pa.Array) -> pa.Array:
         return pa.array(jump_hash(hashes.to_numpy(), shards))

@@ -23,15 +23,16 @@ from playmart.llm.rows import text_or_empty
 from playmart.storage.files import Folder
 from playmart.storage.scratch import scratch_folder
 
-# Tasks work on about this much text at a time, which bounds their memory. A longer text is a block of its own.
+# Tasks work on about this much text at a time, which bounds their memory. No text is ever cut.
 BLOCK_BYTES = 4 * 2**20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE = Path(__file__).parents[1]
 _supplied: WeakSet[SparkContext] = WeakSet()
 _supplying = threading.Lock()
 
 
-def ship_library(spark: SparkSession) -> None:
+def _ship_library(spark: SparkSession) -> None:
     """Send the library to the executors once per application, unless it was submitted as an archive already."""
     with _supplying:
         if spark.sparkContext in _supplied or not _PACKAGE.is_dir():
@@ -47,17 +48,27 @@ def ship_library(spark: SparkSession) -> None:
         _supplied.add(spark.sparkContext)
 
 
+def prepare_executors(spark: SparkSession) -> None:
+    """Make sure that tasks can import the library, and that a batch is one block unless the session says otherwise.
+
+    Spark holds each batch several times over outside the heap, so its default size would cost every core 200 MB.
+    """
+    _ship_library(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BLOCK_BYTES)
+
+
 def map_batches(
     rows: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType | str
 ) -> DataFrame:
-    ship_library(rows.sparkSession)
+    prepare_executors(rows.sparkSession)
     return rows.mapInArrow(task, schema)
 
 
 def block_slices(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> list[slice]:
     """Cut texts without nulls into runs of about `block_bytes`."""
-    ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
-    starts = np.flatnonzero(np.diff(ends // block_bytes, prepend=-1)).tolist()
+    sizes = pc.binary_length(texts).to_numpy().astype(np.int64)
+    starts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // block_bytes, prepend=-1)).tolist()
     return [slice(start, end) for start, end in pairwise([*starts, len(texts)])]
 
 
@@ -69,7 +80,7 @@ def per_text(
     block_bytes: int = BLOCK_BYTES,
 ) -> Column:
     """A column that `task` computes from blocks of texts, with null as the empty text. Only the text leaves the JVM."""
-    ship_library(spark)
+    prepare_executors(spark)
 
     def in_blocks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return task(texts[block] for texts in batches for block in block_slices(texts, block_bytes))

@@ -58,6 +58,8 @@ class WordMemo:
         if self._words.nbytes + self._results.nbytes < self._max_bytes:
             self._words = pa.concat_arrays([self._words, new_words])
             self._results = pa.concat_arrays([self._results, new_results])
+            # The allocator would otherwise keep every outgrown copy.
+            pa.default_memory_pool().release_unused()
         order = np.empty(len(words), np.int64)
         order[np.concatenate([known, np.flatnonzero(is_new)])] = np.arange(len(words))
         return results.take(order)
