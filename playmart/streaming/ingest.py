@@ -20,6 +20,7 @@ from playmart.schema import (
     LOG_REJECTS,
     SONG_REJECTS,
     SONGPLAYS,
+    SONGS,
     STAGING_EVENTS,
     STAGING_SONGS,
     TIME,
