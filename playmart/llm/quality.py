@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.llm.kneser_ney import perplexities, train_model
@@ -39,22 +39,16 @@ def _language() -> Column:
     return F.struct("lang")
 
 
-def _quantiles(scored: DataFrame, group: Column, share: float, name: str) -> DataFrame:
-    """Per `language`, the upper edge of the bin that holds the quantile. The window sees bins, never documents."""
-    bins = scored.groupBy(group.alias("language"), F.ceil(F.log("perplexity") * BINS_PER_NAT).alias("bin")).count()
-    language = Window.partitionBy("language")
-    reached = F.sum("count").over(language.orderBy("bin")) >= share * F.sum("count").over(language)
-    enough = bins.withColumn("reached", reached).where("reached")
-    return enough.groupBy("language").agg(F.exp(F.min("bin") / BINS_PER_NAT).alias(name))
+def _quantile(share: float, among: str) -> Column:
+    """The upper edge of the bin that holds a quantile. Tasks count rows per bin, so no language is ever gathered."""
+    last_bin = f"percentile_disc({share}) WITHIN GROUP (ORDER BY ceil(ln(perplexity) * {BINS_PER_NAT}))"
+    return F.expr(f"exp({last_bin} FILTER (WHERE {among}) / {BINS_PER_NAT})")
 
 
 def _thresholds(scored: DataFrame, cutoffs: Cutoffs) -> DataFrame:
-    corpus, held_out = (scored.where(f"n_words > 0 AND held_out = {flag}") for flag in (False, True))
-    usual = _quantiles(corpus, _language(), cutoffs.corpus_quantile, "usual")
-    good = _quantiles(held_out, _language(), cutoffs.trusted_quantile, "good")
-    pooled = _quantiles(held_out, F.col("held_out"), cutoffs.trusted_quantile, "good").agg(F.max("good")).scalar()
-    threshold = F.greatest("usual", F.coalesce("good", pooled) * cutoffs.tolerance)
-    return materialize(usual.join(good, "language", "left").select("language", threshold.alias("threshold")))
+    usual, good = _quantile(cutoffs.corpus_quantile, "NOT held_out"), _quantile(cutoffs.trusted_quantile, "held_out")
+    threshold = F.greatest(usual, F.coalesce(good, F.lit(scored.agg(good).first()[0])) * cutoffs.tolerance)
+    return materialize(scored.groupBy(_language().alias("language")).agg(threshold.alias("threshold")))
 
 
 def _judged(docs: DataFrame, trusted: DataFrame, name: Column, cutoffs: Cutoffs) -> DataFrame:
