@@ -13,7 +13,7 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame
 
 from playmart.analyses import ANALYSES, analyze, dataset_jobs
-from playmart.plans import incremental, load, rebuild
+from playmart.plans import corrections, folders, incremental, load, rebuild, upkeep
 from playmart.quality import audits
 from playmart.schema import WAREHOUSE_TABLES
 from playmart.session import build_session
@@ -37,6 +37,16 @@ class BrokenStar(Exception):
     """The fact table and the dimensions do not fit together."""
 
 
+class UnfinishedErasure(Exception):
+    """Superseded files that only their owner may delete can still hold erased rows."""
+
+
+EXPECTED_FAILURES = (
+    *(FileNotFoundError, FileExistsError, MissingTable, ReplacedTable, ConcurrentWrite),
+    *(BrokenStar, UnfinishedErasure, load.RejectedInput, upkeep.IncompletePublication),
+)
+
+
 def _paths(warehouse: Warehouse, options: argparse.Namespace) -> path_list.PathList:
     return path_list.from_file(warehouse.spark, options.log_paths) if options.log_paths else path_list.DEFAULT_PATHS
 
@@ -61,10 +71,13 @@ def _rebuild(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 def _load(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Stage the logs and song files, build the star schema and print the reports."""
-    lines = json_folders.read_log_lines(warehouse.spark, options.logs, options.log_folders)
-    files = json_folders.read_song_files(warehouse.spark, options.songs, options.song_folders)
+    logs = json_folders.SourceFolder(warehouse.spark, options.logs, options.log_folders)
+    songs = json_folders.SourceFolder(warehouse.spark, options.songs, options.song_folders, one_record_per_file=True)
     job = load.Load(warehouse, options.name, options.mode, options.strict)
-    _print_reports(load.load_warehouse(job, lines, files, _paths(warehouse, options), options.whole_files))
+    folders.load_folders(job, logs, songs, _paths(warehouse, options), options.whole_files)
+    if options.ledger:
+        folders.file_ledger(warehouse, logs, songs).write.parquet(options.ledger)
+    _print_reports(load.run_reports(warehouse))
 
 
 def _build(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -81,6 +94,26 @@ def _update(warehouse: Warehouse, options: argparse.Namespace) -> None:
     print(f"Plays of new events: {incremental.append_new_events(warehouse, lines, _paths(warehouse, options)).count()}")
 
 
+def _apply(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Merge the song files, add the new events, correct earlier plays to match, and print what changed."""
+    lines = json_folders.read_log_lines(warehouse.spark, options.logs, options.log_folders)
+    files = json_folders.read_song_files(warehouse.spark, options.songs, options.song_folders)
+    corrections.apply_delivery(warehouse, lines, files, _paths(warehouse, options)).show(truncate=False)
+
+
+def _replay(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Load the quarantined records whose text was only too long, cut to fit."""
+    _deliver(corrections.replay_rejects(warehouse, _paths(warehouse, options)), options)
+
+
+def _erase(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Remove users from the seven tables, and list the folders that still have to be deleted to complete that."""
+    corrections.erase_users(warehouse, warehouse.spark.read.parquet(options.users)).show(truncate=False)
+    if remaining := warehouse.unused_folders(WAREHOUSE_TABLES):
+        print(*remaining, sep="\n")
+        raise UnfinishedErasure("The folders above are from earlier runs and may hold erased rows; delete them")
+
+
 def _stream(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Load each log file once as it arrives, and keep the star current."""
     lines = json_folders.stream_log_lines(warehouse.spark, options.logs)
@@ -117,9 +150,16 @@ def _run(warehouse: Warehouse, options: argparse.Namespace) -> None:
     _deliver(dataset_jobs()[options.name](warehouse.spark, options.data), options)
 
 
-def _export(warehouse: Warehouse, options: argparse.Namespace) -> None:
+def _publish(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Write the current rows of the seven tables as plain Parquet folders that any tool can read."""
-    warehouse.export(options.output)
+    upkeep.publish(warehouse, options.output)
+
+
+def _reclaim(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Unite the small files of all tables, and list the folders that can then be deleted."""
+    upkeep.reclaim_storage(warehouse)
+    for folder in warehouse.unused_folders():
+        print(folder)
 
 
 def _compact(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -154,11 +194,13 @@ def _parser() -> argparse.ArgumentParser:
     full.add_argument("--name", help="start a stopped load again under its name to finish it")
     full.add_argument("--strict", action="store_true", help="fail if any record is rejected")
     full.add_argument("--whole-files", action="store_true", help="hold back every log file that has a bad line")
+    full.add_argument("--ledger", help="write what became of each file to this new Parquet folder")
 
     command("build", _build)
 
     update = command("update", _update, needs=["warehouse", "logs"], takes=["songs", "log_paths"])
-    for reading in (full, update):
+    nightly = command("apply", _apply, needs=["warehouse", "logs", "songs"], takes=["log_paths"])
+    for reading in (full, update, nightly):
         reading.add_argument("--log-folders", nargs="+", help="read only these subfolders, such as 2025/03")
         reading.add_argument("--song-folders", nargs="+", help="read only these subfolders, such as A/B")
 
@@ -180,11 +222,15 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", _run, needs=["data"])
     run.add_argument("name", choices=dataset_jobs(), metavar="name", help="one of the jobs in docs/jobs.md")
 
-    for asking in (sql, analysis, run):
+    command("erase", _erase).add_argument("users", help="a Parquet table with the column user_id")
+    replay = command("replay", _replay, takes=["log_paths"])
+
+    for asking in (sql, analysis, run, replay):
         asking.add_argument("--output", help="write the whole result to this new Parquet folder")
         asking.add_argument("--rows", type=int, default=20, help="rows to print if there is no --output")
 
-    command("export", _export).add_argument("--output", required=True, help="a new folder for the tables")
+    command("reclaim", _reclaim)
+    command("publish", _publish).add_argument("--output", required=True, help="a new folder for the tables")
 
     compact = command("compact", _compact)
     compact.add_argument("--whole", action="store_true", help="rewrite the large old files too")
@@ -215,7 +261,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
             parser.error(f"give {' and '.join(missing)} here or under [locations] in the --config file")
         spark = build_session(options.master, settings)
         options.job(Warehouse(spark, options.warehouse) if options.warehouse else Warehouse.temporary(spark), options)
-    except (FileNotFoundError, MissingTable, ReplacedTable, ConcurrentWrite, BrokenStar, load.RejectedInput) as error:
+    except EXPECTED_FAILURES as error:
         print(f"playmart: {error}", file=sys.stderr)
         return 1
     return 0

@@ -22,3 +22,10 @@ def normalized(text: str) -> Column:
     )
     lowered = F.collate(F.lower(F.collate(composed, "UNICODE")), "UTF8_BINARY")
     return F.trim(F.regexp_replace(lowered, r"[ \t\r\n]+", " "))
+
+
+def cut_to_bytes(text: str, limit: int) -> Column:
+    """The longest beginning of a text column that has whole code points and at most `limit` bytes in UTF-8."""
+    continues = "substring(binary({}), {}, 1) BETWEEN X'80' AND X'BF'".format
+    ends = " ".join(f"WHEN NOT {continues(text, end + 1)} THEN {end}" for end in range(limit, limit - 3, -1))
+    return F.expr(f"string(substring(binary({text}), 1, CASE {ends} ELSE {limit - 3} END))")

@@ -53,6 +53,8 @@ LOG_FILE_REPORT = TableSpec(
     ),
 )
 
+BLANK_LINES = TableSpec("log_blank_lines", typed(file_path="string", blank_count="bigint"))
+
 # For each star table, the function that derives its rows and the stored tables that this function reads.
 DERIVATIONS: dict[str, tuple[Callable[..., DataFrame], tuple[TableSpec, ...]]] = {
     SONGPLAYS.name: (tables.songplays, (STAGING_EVENTS, STAGING_SONGS)),
@@ -84,14 +86,14 @@ def file_report(checked: DataFrame) -> DataFrame:
 def prepare_events(
     warehouse: Warehouse, checked: DataFrame, mode: Mode = "append", progress: Progress | None = None
 ) -> tuple[Commit, DataFrame]:
-    """Write checked log lines in one pass. Return the commit of the accepted ones, and the rejected ones."""
+    """Write checked log lines in one pass. Return the commit of the accepted ones, and all others."""
     events = warehouse[STAGING_EVENTS]
     draft, others = events.prepare_sifted(checked, staging.IS_ACCEPTED, mode, progress)
     if not line_numbers.are_provisional(checked):
-        return draft, staging.rejected(others)
+        return draft, others
     shifts = materialize(line_numbers.shifts(events.read_written(draft), others))
     warehouse[LINE_SHIFTS].append(shifts)
-    return draft, line_numbers.shifted(staging.rejected(others), shifts)
+    return draft, line_numbers.shifted(others, shifts)
 
 
 def with_exact_lines(warehouse: Warehouse, events: DataFrame) -> DataFrame:
@@ -138,10 +140,12 @@ class Load:
             return
         checked = staging.check_log_lines(lines, paths)
         if whole_files:
-            self._stage_clean_files(line_numbers.settled(checked))
+            settled = line_numbers.settled(checked)
+            self._set_aside(settled, line_numbers.are_provisional(checked))
+            self._stage_clean_files(settled)
         else:
-            draft, rejects = prepare_events(self.warehouse, checked, self.mode, self._progress())
-            self._quarantine(LOG_REJECTS, rejects, STAGING_EVENTS)
+            draft, others = prepare_events(self.warehouse, checked, self.mode, self._progress())
+            self._set_aside(others, line_numbers.are_provisional(checked))
             self._commit(STAGING_EVENTS, draft)
 
     def stage_songs(self, files: DataFrame) -> None:
@@ -214,8 +218,14 @@ class Load:
         if self.mode == "replace" or table.progress(self._writer) != version:
             self._commit(spec, table.prepare(rows, self.mode, {self._writer: version}))
 
+    def _set_aside(self, lines: DataFrame, from_files: bool) -> None:
+        """Quarantine the bad lines. Of files, count the blank lines too, so that each line is accounted for."""
+        self._quarantine(LOG_REJECTS, staging.rejected(lines), STAGING_EVENTS)
+        if from_files:
+            blanks = lines.where("reason = 'blank'").groupBy("file_path").agg(F.expr("count(*) AS blank_count"))
+            self._write_beside(BLANK_LINES, blanks, STAGING_EVENTS)
+
     def _stage_clean_files(self, checked: DataFrame) -> None:
-        self._quarantine(LOG_REJECTS, staging.rejected(checked), STAGING_EVENTS)
         report = materialize(file_report(checked))
         self._write_beside(LOG_FILE_REPORT, report, STAGING_EVENTS)
         held_back = report.where("NOT loaded").select("file_path")

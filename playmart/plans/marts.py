@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from playmart.functions.clock import event_date, has_event_time, in_month
 from playmart.operators.frames import union_all
 from playmart.operators.joins import lookup_join
-from playmart.plans.incremental import accepted_events
+from playmart.plans.incremental import checked_events
 from playmart.quality.duplicates import first_copies
 from playmart.schema import SONGPLAYS, STAGING_EVENTS, TIME, TableSpec, typed
 from playmart.sources.path_list import DEFAULT_PATHS, PathList
-from playmart.star import tables
+from playmart.star import staging, tables
 from playmart.star.plays import play_counts, weighted_plays
 from playmart.storage.scratch import scratch_scope
 from playmart.storage.warehouse import Warehouse
@@ -81,7 +81,7 @@ def refresh_daily_plays(
     ledger.replace_partitions({(refresh,)}, lines.select("file_path").distinct().withColumn("refresh", F.lit(refresh)))
 
     with scratch_scope():
-        events = accepted_events(warehouse, lines, paths)
+        events = staging.accepted(checked_events(warehouse, lines, paths))
         added = daily_plays(events, catalog).withColumn("added_count", F.col("play_count"))
         months = summary.partitions_of(added)
         merged = (

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.operators.frames import literal_rows, union_all
-from playmart.plans import dimensions, incremental, load, marts, rebuild
+from playmart.plans import corrections, dimensions, incremental, load, marts, rebuild, upkeep
 from playmart.plans.load import Load
 from playmart.schema import (
     ARTISTS,
@@ -24,23 +24,31 @@ from playmart.schema import (
     USERS,
     WAREHOUSE_TABLES,
     TableSpec,
+    names,
     quarantine_of,
 )
 from playmart.sources.dataset import Dataset
 from playmart.star import reports, staging, tables
+from playmart.storage.scratch import scratch_folder
 from playmart.storage.warehouse import Warehouse
 
 TRIAL_FOLDERS = ("songs/A/B/", "songs/B/B/")
 
 
-def _loaded_history(data: Dataset, *star_tables: TableSpec) -> Warehouse:
+def _loaded_history(data: Dataset, *star_tables: TableSpec, into: Warehouse | None = None) -> Warehouse:
     """A warehouse that holds the typed history and the given star tables."""
-    first = Load(Warehouse.temporary(data.spark))
+    first = Load(into or Warehouse.temporary(data.spark))
     first.stage_typed(data.events, data.catalog)
     first.build_star(only=star_tables)
     return first.warehouse
 
 
+def _append_delivery(data: Dataset, warehouse: Warehouse) -> None:
+    second = Load(warehouse, mode="append")
+    second.stage_raw(data.log_lines, data.song_files, data.paths)
+    second.build_star()
+
+
 def _filled(spec: TableSpec, *sources: DataFrame) -> DataFrame:
     warehouse = Warehouse.temporary(sources[0].sparkSession)
     Load(warehouse).fill(spec, *sources)
@@ -152,9 +160,7 @@ def append_second_load(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     warehouse = _loaded_history(data, *STAR_TABLES)
     first = _counts(warehouse.read(), "first_count")
-    second = Load(warehouse, mode="append")
-    second.stage_raw(data.log_lines, data.song_files, data.paths)
-    second.build_star()
+    _append_delivery(data, warehouse)
     return first.join(_counts(warehouse.read(), "second_count"), "table_name")
 
 
@@ -196,7 +202,7 @@ def merge_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current users of the history, updated by the log delivery."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
     warehouse[dimensions.CURRENT_USERS].replace(dimensions.current_users(data.events, "event_id"))
-    delivered = incremental.accepted_events(warehouse, data.log_lines, data.paths)
+    delivered = staging.accepted(incremental.checked_events(warehouse, data.log_lines, data.paths))
     return dimensions.merge_users(warehouse, dimensions.current_users(delivered, "file_path", "line_no"))
 
 
@@ -234,3 +240,40 @@ def reload_month(spark: SparkSession, data_dir: str, year: int = 2025, month: in
         .agg(F.expr("count_if(is_before) AS rows_before"), F.expr("count_if(NOT is_before) AS rows_after"))
         .withColumn("reloaded", F.col("year").eqNullSafe(year) & F.col("month").eqNullSafe(month))
     )
+
+
+def apply_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each table of the loaded history changes when the delivered songs and logs are taken in."""
+    data = Dataset(spark, data_dir)
+    return corrections.apply_delivery(_loaded_history(data, *STAR_TABLES), data.log_lines, data.song_files, data.paths)
+
+
+def replay_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the delivery, then recover the rejects whose text was only too long, and report on every reject."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
+    _append_delivery(data, warehouse)
+    return corrections.replay_rejects(warehouse, data.paths)
+
+
+def erase_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each table of the loaded history loses when the users who cancelled their account are erased."""
+    data = Dataset(spark, data_dir)
+    return corrections.erase_users(_loaded_history(data, *STAR_TABLES), data.events.where("page = 'Cancel'"))
+
+
+def reclaim_storage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files of the seven tables before and after upkeep, following a load, a rebuild and two more loads."""
+    data = Dataset(spark, data_dir)
+    warehouse = _loaded_history(data, *STAR_TABLES)
+    rebuild.rebuild(warehouse)
+    _append_delivery(data, _loaded_history(data, *STAR_TABLES, into=warehouse))
+    return upkeep.reclaim_storage(warehouse).where(F.col("table_name").isin(names(WAREHOUSE_TABLES)))
+
+
+def publish_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the history, publish again after the delivery is appended, and describe the published columns."""
+    data, target = Dataset(spark, data_dir), scratch_folder(spark)
+    warehouse = _loaded_history(data, *STAR_TABLES)
+    upkeep.publish(warehouse, target)
+    _append_delivery(data, warehouse)
+    return upkeep.describe_publication(upkeep.publish(warehouse, target))

@@ -60,8 +60,8 @@ def typed(**types: str) -> tuple[Field, ...]:
     return tuple(Field(name, type_name) for name, type_name in types.items())
 
 
-def names(fields: Iterable[Field]) -> list[str]:
-    return [column.name for column in fields]
+def names(named: Iterable[Field | TableSpec]) -> list[str]:
+    return [one.name for one in named]
 
 
 def ddl(fields: Iterable[Field]) -> str:

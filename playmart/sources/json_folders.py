@@ -4,10 +4,8 @@ Records are read as text and keep their origin, so that a bad one can be quarant
 with the name of the source folder, as in `logs/2025/03/2025-03-01-events-0000.json`. Compressed files are unpacked by
 their extension.
 
-Spark passes over files of zero bytes, and over files and folders whose name starts with `.` or `_`. A batch read
-accounts for both. An empty song file is a record with an empty body. A hidden file or folder that holds any bytes may
-be an unfinished upload, so it is not read but becomes one `hidden` record, which a load rejects. Streams wait instead
-until such a file has its final name.
+Spark passes over files of zero bytes, and over files and folders whose name starts with `.` or `_`. A `SourceFolder`
+reads those like any other. Streams do not, as a file that is still being uploaded looks the same.
 """
 
 from __future__ import annotations
@@ -20,15 +18,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.functions.clock import clock_time
-from playmart.operators.frames import input_bytes, literal_rows, union_all
+from playmart.operators.frames import input_bytes, union_all
+from playmart.sources import hidden_files
 from playmart.sources.dataset import MICRO_BATCH_BYTES
 from playmart.storage.files import Folder
 from playmart.storage.scratch import materialize
 
 SONG_BYTES_PER_TASK = 4 * 2**20
 
-# The names that Spark's file sources do not read.
-_HIDDEN = "{[._]*,*._COPYING_}"
+# The names that Spark's file sources may leave out, as a glob and as a pattern for a path below the source folder.
+_HIDDEN_NAME, _HIDDEN_PATH = "{[._]*,*._COPYING_}", r"/[._]|\._COPYING_(?![^/])"
 _SCHEME_AND_HOST = "^[^/]*:(//[^/]*)?"
 
 
@@ -47,78 +46,101 @@ def _file_path(folder: Folder, uri: str = "_metadata.file_path") -> Column:
     return F.substr(path, F.lit(len(parent) + 2)).alias("file_path")
 
 
-def _hidden_entries(folder: Folder, chosen: Sequence[str], listed: int) -> Iterator[str]:
-    """Look for hidden names level by level, but only until they explain all files that were not listed."""
-    unexplained = sum(map(folder.count_files, chosen)) - listed
-    while unexplained > 0 and (chosen := [level for level in chosen if folder.has_match(level + "*")]):
-        for name in (name for level in chosen for name in folder.glob(level + _HIDDEN)):
-            unexplained -= folder.count_files(name)
-            if folder.size(name) and not name.endswith((".crc", "_SUCCESS")):
-                yield name
-        chosen = [level + "[^._]*/" for level in chosen]
-
-
-def _read_text(
-    spark: SparkSession, folder: Folder, subfolders: Sequence[str] | None, **options: object
-) -> tuple[DataFrame, DataFrame, list[DataFrame]]:
-    """The text of the chosen folders, the `file_path` of all files that Spark listed, and any hidden records."""
-    chosen = _outermost(folder, subfolders)
-    text = spark.read.text([folder.locate(name) for name in chosen], recursiveFileLookup=True, **options)
-    # A delivery that never came must not pass for an empty one, which a load would replace the tables with.
-    if not input_bytes(text):
-        raise FileNotFoundError(f"There are no files to load below {folder.location}")
-    # Spark's listing becomes a table within the JVM, without a call for each file.
-    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(text._jdf.inputFiles())
-    listed = DataFrame(spark._jsparkSession.createDataset(uris, spark._jvm.Encoders.STRING()).toDF(), spark)
-    name = posixpath.basename(folder.location)
-    hidden = [(f"{name}/{entry}", True) for entry in _hidden_entries(folder, chosen, uris.size())]
-    records = [literal_rows(spark, hidden, "file_path string, hidden boolean")] if hidden else []
-    return text, listed.select(_file_path(folder, "value")), records
-
+def _lines(text: DataFrame, folder: Folder) -> DataFrame:
+    return text.select(_file_path(folder), F.expr("_metadata.file_block_start AS block_start"), F.expr("value AS line"))
 
-def _stream_text(spark: SparkSession, folder: Folder, **options: object) -> DataFrame:
-    (everything,) = _outermost(folder, None)
-    reader = spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=MICRO_BATCH_BYTES)
-    return reader.text(folder.locate(everything), **options)
 
+def _bodies(text: DataFrame, folder: Folder) -> DataFrame:
+    modified_at = clock_time("unix_millis(_metadata.file_modification_time) * 0.001")
+    return text.select(_file_path(folder), modified_at.alias("modified_at"), F.col("value").alias("body"))
 
-def _lines(text: DataFrame, folder: Folder) -> DataFrame:
-    return text.select(_file_path(folder), F.expr("_metadata.file_block_start AS block_start"), F.expr("value AS line"))
 
+class SourceFolder:
+    """The files below `root`, or below chosen subfolders such as `2025/03`. Others are not even listed.
 
-def read_log_lines(spark: SparkSession, root: str, subfolders: Sequence[str] | None = None) -> DataFrame:
-    """`file_path`, `block_start` and `line` of all log files below `root`, or below subfolders such as `2025/03`.
+    A folder without any file is refused unless `may_be_empty`: a delivery that never came must not pass for an empty
+    one, which a load would replace the tables with.
 
-    Nothing is read yet. Lines get their numbers in the pass that parses them; see `line_numbers`.
+    Attributes:
+        files: The `file_path` of every file, empty and hidden ones included.
     """
-    folder = Folder(spark, root)
-    text, _, hidden = _read_text(spark, folder, subfolders, lineSep="\n")
-    return union_all([_lines(text, folder), *hidden])
-
 
-def stream_log_lines(spark: SparkSession, root: str) -> DataFrame:
-    """The lines of log files as they arrive."""
-    folder = Folder(spark, root)
-    return _lines(_stream_text(spark, folder, lineSep="\n"), folder)
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        subfolders: Sequence[str] | None = None,
+        *,
+        one_record_per_file: bool = False,
+        may_be_empty: bool = False,
+    ) -> None:
+        self._folder, self._whole = Folder(spark, root), one_record_per_file
+        chosen = _outermost(self._folder, subfolders)
+        present = sum(map(self._folder.count_files, chosen))
+        if not present and not may_be_empty:
+            raise FileNotFoundError(f"There are no files to load below {self._folder.location}")
+
+        reader = spark.read.options(recursiveFileLookup=True, ignoreCorruptFiles=False, ignoreMissingFiles=False)
+        text = reader.text(list(map(self._folder.locate, chosen)), wholetext=one_record_per_file, lineSep="\n")
+        # Spark's listing becomes a table within the JVM, without a call for each file.
+        uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(text._jdf.inputFiles())
+        listed = DataFrame(spark._jsparkSession.createDataset(uris, spark._jvm.Encoders.STRING()).toDF(), spark)
+        self.files = listed.select(_file_path(self._folder, "value")).where(~F.col("file_path").rlike(_HIDDEN_PATH))
+        self._texts = [text]
+        if entries := list(self._hidden_entries(chosen, present - self.files.count())):
+            hidden = hidden_files.list_files(spark, entries)
+            visible = text.where(~_file_path(self._folder).rlike(_HIDDEN_PATH))
+            self._texts = [visible, hidden_files.read_text(hidden, one_record_per_file)]
+            self.files = self.files.union(hidden.select(_file_path(self._folder, "uri")))
+
+    def _hidden_entries(self, chosen: Sequence[str], unexplained: int) -> Iterator[str]:
+        """Look for hidden names level by level, but only until they explain all files that are not visible."""
+        found = [name.rstrip("/") for name in chosen if re.search(_HIDDEN_PATH, f"/{name}")]
+        levels = [name for name in chosen if name.rstrip("/") not in found]
+        while unexplained > 0 and (found or levels):
+            found += [name for level in levels for name in self._folder.glob(level + _HIDDEN_NAME)]
+            unexplained -= sum(map(self._folder.count_files, set(found)))
+            yield from map(self._folder.locate, set(found))
+            found, levels = [], [f"{level}[^._]*/" for level in levels if self._folder.has_match(f"{level}*")]
+
+    def records(self) -> DataFrame:
+        """Rows of `file_path`, `modified_at` and `body`, or else of `file_path`, `block_start` and `line`.
+
+        Lines are not read yet. They get their numbers in the pass that parses them; see `line_numbers`.
+        """
+        if not self._whole:
+            return union_all(_lines(text, self._folder) for text in self._texts)
+        # Spark would start a task for every few dozen tiny files. Opening them is the main cost, so it is done once.
+        cores = self.files.sparkSession.sparkContext.defaultParallelism
+        bodies = union_all(_bodies(text, self._folder) for text in self._texts)
+        bodies = materialize(bodies.coalesce(max(cores, input_bytes(bodies) // SONG_BYTES_PER_TASK)))
+        return union_all([bodies, self.files.join(bodies, "file_path", "anti").withColumn("body", F.lit(""))])
+
+    def size(self, file_path: str) -> int:
+        return self._folder.size(file_path.partition("/")[2])
 
 
-def _song_files(text: DataFrame, folder: Folder) -> DataFrame:
-    modified_at = clock_time("unix_millis(_metadata.file_modification_time) * 0.001")
-    return text.select(_file_path(folder), modified_at.alias("modified_at"), F.col("value").alias("body"))
+def read_log_lines(spark: SparkSession, root: str, subfolders: Sequence[str] | None = None) -> DataFrame:
+    return SourceFolder(spark, root, subfolders).records()
 
 
 def read_song_files(spark: SparkSession, root: str, subfolders: Sequence[str] | None = None) -> DataFrame:
-    """`file_path`, `modified_at` and `body` of all song files below `root`. Only chosen subfolders are listed."""
+    return SourceFolder(spark, root, subfolders, one_record_per_file=True).records()
+
+
+def _stream_text(spark: SparkSession, folder: Folder, **options: object) -> DataFrame:
+    (everything,) = _outermost(folder, None)
+    reader = spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=MICRO_BATCH_BYTES)
+    return reader.text(folder.locate(everything), **options)
+
+
+def stream_log_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The lines of log files as they arrive."""
     folder = Folder(spark, root)
-    text, listed, hidden = _read_text(spark, folder, subfolders, wholetext=True)
-    # Spark would start a task for every few dozen tiny files. Opening them is the main cost, so it is done once.
-    tasks = max(spark.sparkContext.defaultParallelism, input_bytes(text) // SONG_BYTES_PER_TASK)
-    files = materialize(_song_files(text, folder).coalesce(tasks))
-    empty = listed.join(files, "file_path", "anti").withColumn("body", F.lit(""))
-    return union_all([files, empty, *hidden])
+    return _lines(_stream_text(spark, folder, lineSep="\n"), folder)
 
 
 def stream_song_files(spark: SparkSession, root: str) -> DataFrame:
     """Song files as they arrive."""
     folder = Folder(spark, root)
-    return _song_files(_stream_text(spark, folder, wholetext=True), folder)
+    return _bodies(_stream_text(spark, folder, wholetext=True), folder)

@@ -11,7 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.frames import union_all
+from playmart.operators.frames import literal_rows, union_all
 from playmart.operators.ranking import best_first, top
 from playmart.schema import ARTISTS, SONGPLAYS, SONGS, TIME
 from playmart.star.plays import counted_plays, counts_with_rows, play_counts
@@ -38,6 +38,18 @@ def table_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def counts_side_by_side(**states: Mapping[str, DataFrame]) -> DataFrame:
+    """For each `table_name`, its number of rows in each of the named states, or 0 where a state lacks it."""
+    marks = union_all(
+        rows.selectExpr(f"'{name}' AS table_name", f"'{state}' AS state")
+        for state, tables in states.items()
+        for name, rows in tables.items()
+    )
+    named = [(name,) for name in {name for tables in states.values() for name in tables}]
+    marks = union_all([marks, literal_rows(marks.sparkSession, named, "table_name string")])
+    return marks.groupBy("table_name").agg(*(F.expr(f"count_if(state = '{state}') AS {state}") for state in states))
+
+
 def expected_counts(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """The `table_counts` that a load of these events and songs would end with."""
     tables = unstored_warehouse(events, catalog)

@@ -32,6 +32,18 @@ table_counts(position, table_name, row_count) AS (
     UNION ALL SELECT 6, 'artists', count(*) FROM artists
     UNION ALL SELECT 7, 'time', count(*) FROM times
 ),
+table_rows(table_name, content, rejected) AS (
+    SELECT 'staging_events_table', to_json(one), false FROM listen_events AS one
+    UNION ALL SELECT 'staging_songs_table', to_json(one), false FROM song_catalog AS one
+    UNION ALL SELECT 'songplays', to_json(one), false FROM songplays AS one
+    UNION ALL SELECT 'users', to_json(one), false FROM users AS one
+    UNION ALL SELECT 'songs', to_json(one), false FROM songs AS one
+    UNION ALL SELECT DISTINCT 'artists',
+        to_json((artist_id, artist_name, artist_location, artist_latitude + 0.0, artist_longitude + 0.0)),
+        artist_id IS NULL
+    FROM song_catalog
+    UNION ALL SELECT DISTINCT 'time', to_json(start_time), start_time IS NULL FROM songplays
+),
 labelled_plays(section, label, hour) AS (
     SELECT 'top_songs', title, NULL FROM songplays JOIN songs USING (song_id)
     UNION ALL SELECT 'top_hours', hour::VARCHAR, hour FROM songplays JOIN times USING (start_time)

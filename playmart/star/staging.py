@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.json_values import as_written_sql, number_sql, with_members
-from playmart.functions.text import ascii_lower
+from playmart.functions.text import ascii_lower, cut_to_bytes
 from playmart.operators.frames import spread
 from playmart.schema import LOGGED_COLUMNS, STAGING_EVENTS, STAGING_SONGS, TableSpec, names
 from playmart.sources.line_numbers import placed
@@ -74,11 +74,16 @@ def _faults(spec: TableSpec) -> list[tuple[str, str, str | None]]:
     ]
 
 
+def _cut(texts: DataFrame, spec: TableSpec) -> DataFrame:
+    """Cut every text to its limit, and add the `bytes_cut` from each record."""
+    cut = {field.name: cut_to_bytes(field.name, field.byte_limit) for field in spec.fields if field.byte_limit}
+    lost = sum(F.zeroifnull(F.octet_length(name) - F.octet_length(text)).cast("long") for name, text in cut.items())
+    return texts.withColumns(cut | {"bytes_cut": lost})
+
+
 def _checked(
     texts: DataFrame, spec: TableSpec, record: str, faults: Sequence[tuple[str, str, str | None]]
 ) -> DataFrame:
-    if "hidden" in texts.columns:
-        faults = [("hidden", "hidden_file", None), *faults]
     numbers = [field for field in spec.supplied_fields if not field.is_text]
     coerced = texts.selectExpr("*", *(f"{number_sql(f.name, f.type)} AS {f.name}_value" for f in numbers))
     branches = " ".join(
@@ -86,7 +91,7 @@ def _checked(
         for condition, reason, column in faults
     )
     outputs = [
-        *(name for name in names(spec.provenance) if name in texts.columns),
+        *(name for name in (*names(spec.provenance), "bytes_cut") if name in texts.columns),
         *(field.name if field.is_text else f"{field.name}_value AS {field.name}" for field in spec.supplied_fields),
         "fault[0] AS reason",
         "fault[1] AS column_name",
@@ -97,18 +102,21 @@ def _checked(
     return judged.selectExpr(f"inline(array(struct({', '.join(outputs)})))")
 
 
-def check_log_lines(lines: DataFrame, paths: PathList = DEFAULT_PATHS) -> DataFrame:
+def check_log_lines(lines: DataFrame, paths: PathList = DEFAULT_PATHS, cut_to_fit: bool = False) -> DataFrame:
     """Check rows of `file_path`, `line_no` and `line`. Blank lines are neither accepted nor rejected.
 
     Lines that come straight from their files get a provisional number, which `line_numbers` later makes exact.
     """
     blank = (r"NOT is_object AND line RLIKE r'\A\s*+\z'", "blank", None)
-    return _checked(log_texts(placed(lines), paths), STAGING_EVENTS, "line", [blank, *_faults(STAGING_EVENTS)])
+    texts = log_texts(placed(lines), paths)
+    texts = _cut(texts, STAGING_EVENTS) if cut_to_fit else texts
+    return _checked(texts, STAGING_EVENTS, "line", [blank, *_faults(STAGING_EVENTS)])
 
 
-def check_song_files(files: DataFrame) -> DataFrame:
-    """Check rows of `file_path`, `modified_at` and `body`."""
-    return _checked(song_texts(files), STAGING_SONGS, "body", _faults(STAGING_SONGS))
+def check_song_files(files: DataFrame, cut_to_fit: bool = False) -> DataFrame:
+    """Check rows of `file_path`, `modified_at` and `body`. With `cut_to_fit`, over-long text is cut, not rejected."""
+    texts = _cut(song_texts(files), STAGING_SONGS) if cut_to_fit else song_texts(files)
+    return _checked(texts, STAGING_SONGS, "body", _faults(STAGING_SONGS))
 
 
 def accepted(checked: DataFrame) -> DataFrame:

@@ -2,11 +2,22 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterable
+from itertools import accumulate
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
+# The folders that `Folder.write` has created in this process. They are the only stored data that may be removed.
+_own_folders: set[str] = set()
+
+
+def arrow_uri(location: str) -> str:
+    """A location of Spark's as pyarrow names it, for tasks that open files themselves."""
+    return quote(re.sub("^s3[an]:", "s3:", location), safe=":/@")
+
 
 def write_parquet(rows: DataFrame, location: str, partition_by: Iterable[str] = ()) -> None:
     """Write rows into a new folder. Nobody learns of it before it is complete, so it needs no success marker."""
@@ -49,6 +60,21 @@ class Folder:
     def count_files(self, name: str) -> int:
         return self._file_system.getContentSummary(self._path(name)).getFileCount()
 
+    def write(self, name: str, rows: DataFrame, partition_by: Iterable[str] = ()) -> None:
+        """Write rows as Parquet into a folder that must not exist yet."""
+        write_parquet(rows, self.locate(name), partition_by)
+        _own_folders.add(self.locate(name))
+
+    def is_own(self, name: str) -> bool:
+        """Whether this process wrote the folder, or one that it lies in."""
+        return any(self.locate(outer) in _own_folders for outer in accumulate(name.split("/"), "{}/{}".format))
+
+    def remove_own(self, name: str) -> None:
+        """Remove a folder if this process wrote it, and leave any other alone."""
+        if self.is_own(name):
+            self._file_system.delete(self._path(name), True)
+            _own_folders.discard(self.locate(name))
+
     def read_text(self, name: str) -> str:
         stream = self._file_system.open(self._path(name))
         try:

@@ -7,29 +7,36 @@ table::
     songplays/data/write=0000000001-<random>/part-*.parquet
     songplays/data/write=0000000002-<random>/part-*.parquet
 
-A job that stops midway leaves a folder that no commit names. Stored files are never changed or deleted, so a
-DataFrame keeps reading the version that it was created from.
+A job that stops midway leaves a folder that no commit names. Stored files are never changed, so a DataFrame keeps
+reading the version that it was created from until that is freed.
 """
 
 from __future__ import annotations
 
 import json
+import math
 import uuid
 from collections import defaultdict
-from collections.abc import Collection, Iterable, Mapping
-from contextlib import suppress
+from collections.abc import Collection, Iterable, Iterator, Mapping
 from dataclasses import asdict, dataclass, field, replace
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from playmart.operators.joins import lookup_join
 from playmart.schema import Field, TableSpec, ddl, names
 from playmart.storage import layout
-from playmart.storage.files import Folder, write_parquet
+from playmart.storage.files import Folder
+from playmart.storage.scratch import materialize
 
 Progress = Mapping[str, int]
 Partition = tuple[int | None, ...]
 
+FILE_BYTES, SMALL_FILE_BYTES = 128 * 2**20, 32 * 2**20
+
+# The operations that rewrite stored rows and add none.
+_REWRITES = ("compact", "remove")
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _KEPT, _SET_ASIDE = "/kept=true", "/kept=false"
 _WRITE = Field("write", "string")
@@ -122,24 +129,36 @@ class Table:
         """The partitions that rows belong in. They are periods or a fixed number of buckets, so they are few."""
         return {tuple(row) for row in rows.selectExpr(*self.spec.partition_by.values()).distinct().collect()}
 
+    def disk_usage(self) -> tuple[int, int]:
+        """The number and the bytes of all data files, current or not."""
+        return (self._folder.count_files("data"), self._folder.size("data")) if self._folder.exists("data") else (0, 0)
+
+    def read_all_files(self) -> DataFrame:
+        """A row without columns for each row in any data file, current or not."""
+        reader = self.spark.read.schema(ddl(self.spec.fields[:1])).option("recursiveFileLookup", True)
+        return reader.parquet(*map(self._folder.locate, self._folder.glob("data"))).select()
+
     def unused_folders(self, resumed_from: Iterable[int] = ()) -> list[str]:
-        """Folders of earlier versions and unfinished writes. They can be deleted while no job uses the table.
+        """Folders of earlier versions, rows set aside and unfinished writes. They can go while no job uses the table.
 
         What a job needs to go on from one of the versions `resumed_from` counts as used.
         """
-        head = self.head()
-        needed = set(head.folders)
-        for version in {version for version in resumed_from if 0 < version < head.version}:
-            with suppress(ReplacedTable):
-                needed.update(self._appended(version, head.version), self._last_compaction_of(version).folders)
-        in_use = {"/".join(folder.split("/")[:2]) for folder in needed}
-        return [self._folder.locate(name) for name in self._folder.glob("data/*") if name not in in_use]
+        needed = set(self.head().folders).union(*map(self._needed_after, set(resumed_from) - {0}))
+
+        def unused_below(parent: str) -> Iterator[str]:
+            for name in set(self._folder.glob(f"{parent}/*=*")) - needed:
+                if any(folder.startswith(f"{name}/") for folder in needed):
+                    yield from unused_below(name)
+                else:
+                    yield self._folder.locate(name)
+
+        return sorted(unused_below("data"))
 
     def read(
         self, *, version: int | None = None, partitions: Collection[Partition] | None = None, extras: bool = False
     ) -> DataFrame:
         """The rows of the latest or of a given version. `extras` adds the provenance and folder columns."""
-        commit = self._existing(self.head() if version is None else self._last_compaction_of(version))
+        commit = self._existing(self.head() if version is None else self._last_rewrite_of(version))
         folders = [name for name in commit.folders if partitions is None or _partition_of(name) in partitions]
         return self._scan(folders).selectExpr(*self._columns(extras))
 
@@ -188,10 +207,7 @@ class Table:
         With `recent_only`, a write stays as it is while it is larger than all later ones together. A row is then
         rewritten about once for each doubling of its partition, and large old files are left alone.
         """
-        head, writes, merged = self.head(), defaultdict(list), []
-        for folder in head.folders:
-            writes[_partition_of(folder)].append(folder)
-        scattered = [folders for folders in writes.values() if len(folders) > above]
+        scattered, merged = [folders for folders in self._writes_by_partition() if len(folders) > above], []
         for folders in scattered:
             sizes = [self._folder.size(folder) for folder in folders] if recent_only else []
             settled = 0
@@ -199,15 +215,47 @@ class Table:
                 settled += 1
             merged += folders[settled:]
         if merged:
-            draft = self.prepare(self._merged_rows(merged, whole=len(merged) == sum(map(len, scattered))), "compact")
-            folders = [folder for folder in draft.folders if folder not in merged]
-            self.commit(replace(draft, folders=folders, key_range=head.key_range and self._unused_keys(head)))
-
-    def prepare(self, rows: DataFrame, operation: str = "append", progress: Progress | None = None) -> Commit:
-        """Write rows into a new folder and return the commit that would publish it. Readers do not see it yet."""
-        draft, rows, folder = self._begin(layout.arranged(rows, self.spec), operation, progress)
-        write_parquet(layout.conformed(rows, self.spec), self._folder.locate(folder), self.spec.partition_by)
-        return draft.adding(self._folder.glob("/".join([folder, *(f"{name}=*" for name in self.spec.partition_by)])))
+            self._rewrite(merged, self._merged_rows(merged, whole=len(merged) == sum(map(len, scattered))), "compact")
+
+    def unite_small_files(self) -> None:
+        """In each partition, unite the writes that consist of small files, if that saves any."""
+        for folders in self._writes_by_partition():
+            usage = {name: (self._folder.count_files(name), self._folder.size(name)) for name in folders}
+            is_small = {name: size < files * SMALL_FILE_BYTES for name, (files, size) in usage.items()}
+            # Upserts cannot be moved past a later write.
+            small = list((takewhile if self.spec.upsert_key else filter)(is_small.get, reversed(folders)))
+            files, size = (sum(usage[name][measure] for name in small) for measure in (0, 1))
+            if files > math.ceil(size / SMALL_FILE_BYTES):
+                rows = self._merged_rows(small, whole=len(small) == len(folders))
+                self._rewrite(small, rows.coalesce(math.ceil(size / FILE_BYTES)), "compact", shuffle=False)
+
+    def remove(self, unwanted: DataFrame) -> None:
+        """Remove the rows that equal an `unwanted` one in its columns, null as null, from a table without upserts.
+
+        Only the writes that hold such a row are rewritten.
+        """
+        match, folders = F.struct(*unwanted.columns).alias("_match"), self.head().folders
+        matches = materialize(unwanted.select(match).distinct())
+        if matches.isEmpty():
+            return
+        located = self._scan(folders).select(match, F.input_file_name().alias("file"))
+        files = lookup_join(located, matches, ["_match"], "semi").select("file").distinct()
+        writes = files.select(F.regexp_extract("file", f".*/(data/{_WRITE.name}=[^/]+)", 1)).distinct().collect()
+        if touched := [folder for folder in folders if folder.startswith(tuple(write[0] for write in writes))]:
+            rows = self._scan(touched).select(*self._columns(extras=True), match)
+            self._rewrite(touched, lookup_join(rows, matches, ["_match"], "anti"), "remove", shuffle=False)
+
+    def prepare(
+        self, rows: DataFrame, operation: str = "append", progress: Progress | None = None, shuffle: bool = True
+    ) -> Commit:
+        """Write rows into a new folder and return the commit that would publish it. Readers do not see it yet.
+
+        Without `shuffle`, rows are sorted within their files but not dealt out anew.
+        """
+        spec = self.spec if shuffle else replace(self.spec, distribution="any")
+        draft, rows, folder = self._begin(layout.arranged(rows, spec), operation, progress)
+        self._folder.write(folder, layout.conformed(rows, spec), spec.partition_by)
+        return draft.adding(self._folder.glob("/".join([folder, *(f"{name}=*" for name in spec.partition_by)])))
 
     def prepare_sifted(
         self, rows: DataFrame, condition: str, operation: str = "append", progress: Progress | None = None
@@ -218,7 +266,7 @@ class Table:
         """
         sifted = layout.arranged(rows, replace(self.spec, partition_by={"kept": condition}))
         draft, sifted, folder = self._begin(sifted, operation, progress)
-        write_parquet(sifted, self._folder.locate(folder), ["kept"])
+        self._folder.write(folder, sifted, ["kept"])
         others = map(self._folder.locate, self._folder.glob(folder + _SET_ASIDE))
         return draft.adding(self._folder.glob(folder + _KEPT)), self.spark.read.schema(rows.schema).parquet(*others)
 
@@ -245,23 +293,43 @@ class Table:
             rows = layout.with_keys(rows, spec.identity, draft.key_range)
         return draft, rows, f"data/{_WRITE.name}={draft.version:010d}-{uuid.uuid4().hex[:12]}"
 
+    def _writes_by_partition(self) -> list[list[str]]:
+        writes = defaultdict(list)
+        for folder in self.head().folders:
+            writes[_partition_of(folder)].append(folder)
+        return list(writes.values())
+
+    def _rewrite(self, folders: list[str], rows: DataFrame, operation: str, shuffle: bool = True) -> None:
+        head, draft = self.head(), self.prepare(rows, operation, shuffle=shuffle)
+        kept = [folder for folder in draft.folders if folder not in folders]
+        self.commit(replace(draft, folders=kept, key_range=head.key_range and self._unused_keys(head)))
+
     def _merged_rows(self, folders: list[str], whole: bool) -> DataFrame:
         """What takes the place of `folders`, which are `whole` partitions or only their latest writes."""
         return self._scan(folders).selectExpr(*self._columns(extras=True))
 
     def _appended(self, after: int, until: int) -> list[str]:
         commits = [self._commit_at(version) for version in range(after + 1, until + 1)]
-        if any(commit.operation not in ("append", "compact") for commit in commits):
+        if any(commit.operation not in ("append", *_REWRITES) for commit in commits):
             raise ReplacedTable(f"{self.spec.name} was replaced after version {after}; build the star again")
         return [name for commit in commits if commit.operation == "append" for name in commit.written]
 
-    def _last_compaction_of(self, version: int) -> Commit:
-        """The latest commit that has the rows of `version`. The files of those before it may have been deleted."""
+    def _last_rewrite_of(self, version: int) -> Commit:
+        """The latest commit that has only rows of `version`. The files of those before it may have been freed."""
         latest = self.version()
-        while version < latest and self._commit_at(version + 1).operation == "compact":
+        while version < latest and self._commit_at(version + 1).operation in _REWRITES:
             version += 1
         return self._commit_at(version)
 
+    def _needed_after(self, version: int) -> Iterator[str]:
+        """The folders that a reader who has seen `version` may still ask for."""
+        for commit in map(self._commit_at, range(self.version(), version, -1)):
+            if commit.operation == "append":
+                yield from commit.written
+            elif commit.operation not in _REWRITES:
+                return
+        yield from self._last_rewrite_of(version).folders
+
     def _commit_at(self, version: int) -> Commit:
         if version == self._head.version:
             return self._head

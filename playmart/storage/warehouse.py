@@ -45,18 +45,20 @@ class Warehouse:
         for name, rows in self.read(specs).items():
             rows.createOrReplaceTempView(name)
 
-    def export(self, folder: str, specs: Iterable[TableSpec] = WAREHOUSE_TABLES) -> None:
-        """Write the current rows of each table as plain Parquet into `folder/<name>`, which must not exist yet."""
-        for name, rows in self.read(specs).items():
-            rows.write.parquet(f"{folder}/{name}")
-
-    def unused_folders(self) -> list[str]:
+    def unused_folders(self, only: Iterable[TableSpec] | None = None) -> list[str]:
         """What can be deleted from all tables, dropped ones included, while no job uses the warehouse.
 
         The folders that a derived table still needs to catch up with its source are not among them.
         """
-        names = [name.removesuffix("/commits") for name in Folder(self.spark, self.location).glob("*/commits")]
-        tables = [Table(self.spark, f"{self.location}/{name}", TableSpec(name, ())) for name in names]
-        marks = [table.head().progress for table in tables]
-        unused = (table.unused_folders(mark.get(table.spec.name, 0) for mark in marks) for table in tables)
+        stored = [name.removesuffix("/commits") for name in Folder(self.spark, self.location).glob("*/commits")]
+        tables = {name: Table(self.spark, f"{self.location}/{name}", TableSpec(name, ())) for name in stored}
+        marks = [table.head().progress for table in tables.values()]
+        chosen = stored if only is None else [spec.name for spec in only if spec.name in tables]
+        unused = (tables[name].unused_folders(mark.get(name, 0) for mark in marks) for name in chosen)
         return [folder for folders in unused for folder in folders]
+
+    def free(self, only: Iterable[TableSpec] | None = None) -> None:
+        """Delete the unused folders that this application wrote. Those of earlier runs are left to their owner."""
+        root = Folder(self.spark, self.location)
+        for folder in self.unused_folders(only):
+            root.remove_own(folder.removeprefix(root.locate("")))

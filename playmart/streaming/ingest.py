@@ -50,8 +50,8 @@ UNIQUE_EVENTS = TableSpec("unique_events", STAGING_EVENTS.fields, partition_by={
 def _stage_lines(batch: MicroBatch, paths: PathList) -> None:
     if batch.is_pending(STAGING_EVENTS):
         checked = staging.check_log_lines(batch.rows, paths)
-        draft, rejects = prepare_events(batch.warehouse, checked, progress=batch.progress)
-        batch.append(LOG_REJECTS, rejects)
+        draft, others = prepare_events(batch.warehouse, checked, progress=batch.progress)
+        batch.append(LOG_REJECTS, staging.rejected(others))
         batch.warehouse[STAGING_EVENTS].commit(draft)
 
 

@@ -20,9 +20,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.operators.frames import literal_rows
-from playmart.schema import STAGING_EVENTS, STAGING_SONGS
+from playmart.plans.load import Load
+from playmart.schema import STAGING_EVENTS, STAGING_SONGS, STAR_TABLES
 from playmart.sources.dataset import SCHEMAS
 from playmart.storage.table import Commit, Table
+from playmart.storage.warehouse import Warehouse
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -85,6 +87,13 @@ def assert_same_rows(actual, expected) -> None:
     assert not surplus and not missing, f"{len(surplus)} surplus: {surplus[:3]}\n{len(missing)} missing: {missing[:3]}"
 
 
+def assert_star_is_level_with_staging(warehouse: Warehouse) -> None:
+    updated = warehouse.read(STAR_TABLES)
+    Load(warehouse).build_star()
+    for name, rebuilt in warehouse.read(STAR_TABLES).items():
+        assert_same_rows(updated[name].drop("id"), rebuilt.drop("id"))
+
+
 def run_sql(sql: str, folder: str) -> pa.Table:
     """Run DuckDB SQL over the inputs of a data set folder."""
     with duckdb.connect() as connection:

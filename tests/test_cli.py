@@ -10,6 +10,7 @@ import pytest
 from playmart.analyses import ANALYSES, dataset_jobs
 from playmart.cli import main
 from playmart.schema import SONGS
+from playmart.storage import files
 from tests.support import assert_same_rows, data_dir, write_files
 
 
@@ -51,7 +52,7 @@ def test_load_update_and_query(spark, tmp_path, warehouse, playmart):
     printed = playmart("report")[1]
     assert all(row in printed for row in ["|songplays|3|", "|users|3|", "|Late|2|", "|Hit|1|", "|Ana|3|"])
 
-    assert playmart("export", "--output", str(tmp_path / "plain"))[0] == 0
+    assert playmart("publish", "--output", str(tmp_path / "plain"))[0] == 0
     for name, rows in warehouse.read().items():
         assert_same_rows(spark.read.parquet(str(tmp_path / "plain" / name)), rows)
 
@@ -60,6 +61,21 @@ def test_load_update_and_query(spark, tmp_path, warehouse, playmart):
     assert_same_rows(spark.read.parquet(str(tmp_path / "sessions")), [(1, 1, 3, 3, 1, 1_000, 3_000, None, None)])
 
 
+def test_corrections_and_upkeep(spark, tmp_path, playmart, monkeypatch):
+    playmart("load", "--ledger", str(tmp_path / "ledger"))
+    assert spark.read.parquet(str(tmp_path / "ledger")).count() == 2
+    write_files(tmp_path, {"songs/C/late.json": record("S2", "Late")})
+    assert "|songplays|1|1|0|2|0|" in playmart("apply")[1]
+    assert "|malformed|false|" in playmart("replay")[1]
+
+    # From here on the commands act as if they ran in a process of their own.
+    monkeypatch.setattr(files, "_own_folders", set())
+    spark.sql("SELECT 1 AS user_id").write.parquet(str(tmp_path / "unwanted"))
+    code, printed = playmart("erase", str(tmp_path / "unwanted"))
+    assert code == 1 and "|songplays|2|0|1|" in printed and "/songplays/data/" in printed
+    assert "/songplays/data/" in playmart("reclaim")[1]
+
+
 def test_check_finds_a_broken_star_and_build_repairs_it(warehouse, playmart):
     playmart("load")
     warehouse[SONGS].replace(warehouse[SONGS].read().limit(0))

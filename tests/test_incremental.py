@@ -19,13 +19,13 @@ from playmart.schema import (
     SONGPLAYS,
     STAGING_EVENTS,
     STAGING_SONGS,
-    STAR_TABLES,
     TIME,
     quarantine_of,
 )
 from playmart.star import tables
 from tests.support import (
     assert_same_rows,
+    assert_star_is_level_with_staging,
     catalog_of,
     events_of,
     files_of,
@@ -49,13 +49,6 @@ def loaded(spark, warehouse):
     return warehouse
 
 
-def assert_star_is_level_with_staging(warehouse):
-    updated = warehouse.read(STAR_TABLES)
-    Load(warehouse).build_star()
-    for name, rebuilt in warehouse.read(STAR_TABLES).items():
-        assert_same_rows(updated[name].drop("id"), rebuilt.drop("id"))
-
-
 def test_only_new_events_are_appended(spark, loaded):
     stored_files = local_files(loaded[SONGPLAYS].read())
     lines = lines_of(spark, [{**HIT, "ts": ts} for ts in (1_000, 1_001, 1_001, 5_000, None, "soon")])

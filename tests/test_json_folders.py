@@ -7,8 +7,9 @@ from unittest import mock
 
 import pytest
 
+from playmart.plans.folders import file_ledger, load_folders
 from playmart.plans.load import Load, RejectedInput, with_exact_lines
-from playmart.schema import LOG_REJECTS, SONG_REJECTS, STAGING_EVENTS, STAGING_SONGS
+from playmart.schema import LOG_REJECTS, SONG_REJECTS, STAGING_EVENTS
 from playmart.sources import json_folders
 from playmart.sources.line_numbers import settled
 from playmart.storage import scratch
@@ -53,24 +54,36 @@ def test_split_files_are_staged_with_exact_numbers_and_no_copy_of_their_text(spa
     assert_same_rows(rejects, [(f"bad {n}", n) for n in range(97, 2_001, 97)] * 4)
 
 
-def test_every_song_file_is_staged_or_rejected(spark, tmp_path, warehouse):
-    body = '{"song_id": "S"}'
-    hidden = {"A/_under.json": body, "A/B/C/.dot.json": body, "_late/D/one.json": body, "A/up.json._COPYING_": body}
-    root = write_files(tmp_path / "so ngs", {"A/B/g+od.json": body, "A/B/em pty%.json": "", "_SUCCESS": "", **hidden})
-    Load(warehouse).stage_songs(json_folders.read_song_files(spark, root))
-    assert_same_rows(warehouse[STAGING_SONGS].read(extras=True).select("file_path"), [("so ngs/A/B/g+od.json",)])
-    reported = [(f"so ngs/{name.removesuffix('/D/one.json')}", "hidden_file", None, None) for name in hidden]
-    assert_same_rows(warehouse[SONG_REJECTS].read(), [("so ngs/A/B/em pty%.json", "malformed", None, ""), *reported])
+def test_empty_and_hidden_files_count_like_any_other(spark, tmp_path, warehouse):
+    odd_names = ["A/g+o d%.json", "A/_under.json", "A/B/C/.dö t.json", "_late/D/[1].json", "A/up._COPYING_", "_a=b/c"]
+    body, lines = '{"song_id": "S",\n"artist_name": "a", "title": "s"}', '\n{"artist": "a", "song": "s"}\n{\n{}'
+    write_files(tmp_path / "so ngs", dict.fromkeys(odd_names, body) | {"empty": "", "A/_SUCCESS": ""})
+    write_files(tmp_path / "_logs", dict.fromkeys(odd_names, lines) | {"empty": "", ".empty": ""})
+    logs = json_folders.SourceFolder(spark, str(tmp_path / "_logs"))
+    songs = json_folders.SourceFolder(spark, str(tmp_path / "so ngs"), one_record_per_file=True)
+    load_folders(Load(warehouse), logs, songs)
 
+    expected = [
+        *(("logs", name, 2, 1, 1, 3, len(odd_names)) for name in odd_names),
+        *(("logs", name, 0, 0, 0, None, 0) for name in ("empty", ".empty")),
+        *(("songs", name, 1, 0, 0, None, 0) for name in odd_names),
+        *(("songs", name, 0, 1, 0, None, 0) for name in ("empty", "A/_SUCCESS")),
+    ]
+    assert_same_rows(file_ledger(warehouse, logs, songs), expected)
+    assert_same_rows(warehouse[SONG_REJECTS].read().select("reason", "body"), [("malformed", "")] * 2)
+    assert json_folders.read_log_lines(spark, str(tmp_path / "_logs"), ["_late/D", "A/B"]).count() == 8
 
-def test_an_empty_song_file_or_a_hidden_log_fails_a_strict_load(spark, tmp_path, warehouse):
-    songs = write_files(tmp_path / "songs", {"good.json": '{"song_id": "S"}', "empty.json": ""})
-    logs = write_files(tmp_path / "logs", {"good.json": "{}", "empty.json": "", "03/_late.json": "{}"})
-    with pytest.raises(RejectedInput, match="1 records"):
-        Load(warehouse, strict=True).stage_songs(json_folders.read_song_files(spark, songs))
+
+def test_an_empty_song_file_or_an_unread_log_fails_a_strict_load(spark, tmp_path, warehouse):
+    root = write_files(tmp_path, {"songs/good/a": '{"song_id": "S"}', "songs/empty": "", "logs/a": "{}", "logs/b": ""})
     with pytest.raises(RejectedInput, match="1 records"):
-        Load(warehouse, strict=True).stage_events(json_folders.read_log_lines(spark, logs))
-    assert_same_rows(warehouse[LOG_REJECTS].read(), [("logs/03/_late.json", 1, "hidden_file", None, None)])
+        Load(warehouse, strict=True).stage_songs(json_folders.read_song_files(spark, f"{root}/songs"))
+
+    logs = json_folders.SourceFolder(spark, f"{root}/logs")
+    songs = json_folders.SourceFolder(spark, f"{root}/songs/good", one_record_per_file=True)
+    write_files(tmp_path, {"logs/b": "{}"})
+    with pytest.raises(RejectedInput, match="gave no line, such as logs/b"):
+        load_folders(Load(warehouse, strict=True), logs, songs)
 
 
 def test_only_chosen_folders_are_read_and_each_file_once(spark, tmp_path):
