@@ -2,8 +2,8 @@
 
 Some patterns are a finding wherever they stand. Others are weak: a user name, a URL or a random-looking word is usually
 harmless. A weak part is reported only if an interval join finds its complement close by in the same paragraph: a secret
-for an identifier or an endpoint, and one of those for a secret. All of it is Spark expressions, and only positions are
-shuffled, never texts or secrets.
+for an identifier or an endpoint, and one of those for a secret. All of it is Spark expressions, and the search
+shuffles only positions, never texts or secrets.
 """
 
 from __future__ import annotations
@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.llm.rows import ROW, carrying, restored, text_key
-from playmart.operators.joins import lookup_join
+from playmart.operators.frames import union_all
+from playmart.operators.joins import broadcast_join, fits_broadcast, lookup_join, salted_join
 from playmart.storage.scratch import materialize
 
 # Complementary parts may be this many characters apart.
@@ -131,8 +132,8 @@ def find_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
     """Per row of `doc_id` and `text`, its `secrets`: `kind`, `start`, `end`, and whether the span was `linked`.
 
     Spans count code points, exclude their end, may overlap, and are ordered by start and then as in `PARTS`. That of an
-    assignment is its value. A null or empty text has none, a null id is passed on, and repeated rows each get a row.
-    Other columns are ignored, and no rows give no rows.
+    assignment is its value. A null or empty text has none, and a long one is searched to its end. A null id is passed
+    on, and repeated rows each get a row. Other columns are ignored, and no rows give no rows.
     """
     ordered = F.sort_array(F.collect_list(F.struct("start", "part", "kind", "end", "weak")))
     spans = F.transform(ordered, lambda span: F.struct(span.kind, span.start, span.end, span.weak).cast(_SPAN))
@@ -141,14 +142,27 @@ def find_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
     return scanned.select("doc_id", F.coalesce("secrets", F.array().cast(f"array<{_SPAN}>")).alias("secrets"))
 
 
-def redact_secrets(docs: DataFrame, reach: int = REACH, mask: str = MASK) -> DataFrame:
-    """All rows and columns, with one `mask` in `text` for each run of touching secrets. Other texts stay as they are."""
+def _gaps(docs: DataFrame, reach: int) -> DataFrame:
+    """For each distinct text with secrets, the ranges of bytes before, between and after them."""
     earlier = Window.partitionBy("content").orderBy("start", "part").rowsBetween(Window.unboundedPreceding, -1)
     spans = _findings(docs, reach).withColumn("covered", F.max("byte_end").over(earlier))
     gap = "if(covered >= byte_start, NULL, struct(int(nvl(covered, 0)) AS start, int(byte_start) AS end))"
     rest = f"struct(int(max(byte_end)) AS start, {2**31 - 1} AS end)"
-    clean = materialize(spans.groupBy("content").agg(F.expr(f"sort_array(collect_list({gap})) || array({rest}) AS gaps")))
-    marked = lookup_join(carrying(docs, content=text_key("text")), clean, ["content"], "left")
+    return spans.groupBy("content").agg(F.expr(f"sort_array(collect_list({gap})) || array({rest}) AS gaps"))
+
+
+def redact_secrets(docs: DataFrame, reach: int = REACH, mask: str = MASK) -> DataFrame:
+    """All rows and columns, with one `mask` in `text` for each run of touching spans of `find_secrets`.
+
+    All other texts, null and empty ones included, stay as they are.
+    """
+    rows, gaps = carrying(docs, content=text_key("text")), materialize(_gaps(docs, reach))
+    if fits_broadcast(gaps):
+        marked = broadcast_join(rows, gaps, ["content"], "left")
+    else:
+        suspect = F.coalesce(_may_hold_finding(F.col(ROW)["text"]), F.lit(False))
+        suspects = salted_join(materialize(rows.where(suspect)), gaps, ["content"], "left")
+        marked = union_all([suspects, rows.where(~suspect)])
 
     def gaps_of(utf8: Column) -> Column:
         return F.transform("gaps", lambda gap: F.substring(utf8, gap.start + 1, gap.end - gap.start).cast("string"))

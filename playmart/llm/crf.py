@@ -79,7 +79,8 @@ class LanguageModel:
         left, hashes, found = sizes[owners] - places, np.zeros_like(points), []
         for size in range(1, LONGEST_NGRAM + 1):
             hashes = hashes * np.uint64(1_000_003) + np.roll(points, 1 - size)
-            for kind, here in (_NGRAM, left >= size), (_PREFIX, (left >= size) & (places == 0)), (_SUFFIX, left == size):
+            fits = left >= size
+            for kind, here in (_NGRAM, fits), (_PREFIX, fits & (places == 0)), (_SUFFIX, left == size):
                 found.append((owners[here], (hashes[here] * kind >> np.uint64(64 - HASH_BITS)).astype(np.int64)))
         for number, lexicon in enumerate(self.lexicons):
             listed = np.flatnonzero(pc.is_in(letters, lexicon).to_numpy(zero_copy_only=False))

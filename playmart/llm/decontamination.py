@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from playmart.llm.rows import ROW, carrying, restored, text_key, text_or_empty
+from playmart.llm.rows import ROW, carrying, readable_text, restored, text_key
 from playmart.llm.suffix_automaton import SuffixAutomaton
 from playmart.llm.tasks import block_slices, prepare_executors
 from playmart.operators.frames import union_all
@@ -34,7 +34,9 @@ _NORMALISED = bytes(byte if _WORD.match(chr(byte)) else ord(" ") for byte in ran
 
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 _EVIDENCE = {"longest_match": pa.int64(), "items": pa.list_(pa.string()), "word_spans": _SPANS}
-_FOUND = pa.struct({"n_words": pa.int64(), "n_hit": pa.int64(), **_EVIDENCE, "spans": _SPANS, "clean_text": pa.string()})
+_FOUND = pa.struct(
+    {"n_words": pa.int64(), "n_hit": pa.int64(), **_EVIDENCE, "spans": _SPANS, "clean_text": pa.string()}
+)
 
 
 @dataclass(frozen=True)
@@ -68,6 +70,7 @@ def _examine(automaton: SuffixAutomaton, utf8: bytes, earlier: dict | None) -> d
     matches = list(automaton.matches(words))
     windows = [(match.end - match.size, match.end) for match in matches]
     word_spans = _merged(windows + [(span["start"], span["end"]) for span in earlier["word_spans"]])
+    # Every match of one window has the same list, which can be long, so each list is read once.
     item_lists = {id(match.items): match.items for match in matches}
     found = {
         "n_words": len(words),
@@ -78,7 +81,7 @@ def _examine(automaton: SuffixAutomaton, utf8: bytes, earlier: dict | None) -> d
         "spans": [],
     }
     if word_spans:
-        text = utf8.decode(errors="replace")
+        text = utf8.decode()
         places = [word.span() for word in _WORD.finditer(text)]
         found["spans"] = [(places[start][0], places[end - 1][1]) for start, end in word_spans]
         cuts = [0, *(place for span in found["spans"] for place in span), len(text)]
@@ -98,7 +101,7 @@ def _matched(items: DataFrame, limits: Limits, text: Column, earlier: Column) ->
                 pairs = zip(texts[block].cast(pa.binary()).to_pylist(), evidence[block].to_pylist(), strict=True)
                 yield pa.array([_examine(automaton, *pair) for pair in pairs], _FOUND)
 
-    return F.arrow_udf(examine, from_arrow_type(_FOUND)).asNondeterministic()(text_or_empty(text), earlier)
+    return F.arrow_udf(examine, from_arrow_type(_FOUND)).asNondeterministic()(readable_text(text), earlier)
 
 
 def _examined(docs: DataFrame, benchmark: DataFrame, limits: Limits, part_bytes: int) -> DataFrame:
@@ -130,9 +133,9 @@ def find_contamination(
 ) -> DataFrame:
     """Per row of `doc_id` and `text`, what it holds of the benchmark's `item_id` and `text`.
 
-    A null text has no words, and an item without words matches nothing. An item with a null id hits words but is not
-    named, and a repeated id is named once. Repeated documents each get a row, and a null `doc_id` is passed on. Other
-    columns are ignored, an empty benchmark hits nothing, and no documents give no rows.
+    A null text has no words, a long one is read to its end, and an item without words matches nothing. An item with a
+    null id hits words but is not named, and a repeated id is named once. Repeated documents each get a row, and a null
+    `doc_id` is passed on. Other columns are ignored, an empty benchmark hits nothing, and no documents give no rows.
 
     Returns:
         `doc_id`, `n_words`, `n_hit` words within leaks, the `longest_match` in words that ends in a leak, the ids of
@@ -152,7 +155,7 @@ def decontaminate(
 ) -> DataFrame:
     """All columns, with the leaks of `find_contamination` cut out of `text`. Texts without any stay as they are.
 
-    A document goes altogether if more than `max_leaked_share` of its words are leaked.
+    A document goes altogether if more than `max_leaked_share` of its words are leaked. Odd rows are treated as there.
     """
     examined = _examined(docs, benchmark, limits, part_bytes)
     kept = examined.where(F.col("found.n_hit") <= max_leaked_share * F.col("found.n_words"))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructType
 
 from playmart.llm.parcels import PARCELS, Parcel, addressed, as_batch, deliver, from_batches, sum_runs, summed
-from playmart.llm.rows import ROW, restored, text_or_empty
+from playmart.llm.rows import ROW, readable_text, restored
 from playmart.llm.tasks import block_slices, map_batches
 from playmart.llm.vocabulary import START, STUTTER, SYMBOL_BITS, VOCABULARY_SIZE, Vocabulary, count_vocabulary
 from playmart.llm.words import WordMemo, Words, places_in_runs
@@ -33,6 +33,8 @@ from playmart.storage.scratch import materialize
 
 # A shard covers between so many words of training text. The upper end bounds the memory of a task.
 SHARD_WORDS = (250_000, 2_000_000)
+# Fewer shards make fuller parcels, so there are more than this only if memory demands it. Lanes occupy further tasks.
+ENOUGH_SHARDS = 256
 # A word that equals this many words before it is a stutter. Training skips those, so the model finds them unlikely.
 STUTTER_AFTER = 3
 # Discounts for the counts 0, 1, 2 and 3 or more, where there is too little text to estimate them.
@@ -57,7 +59,7 @@ class _Layout:
     def __init__(self, counts: np.ndarray, tasks: int, shard_words: tuple[int, int]) -> None:
         self._lengths = np.maximum(counts, 1)
         self._starts = np.cumsum(self._lengths) - self._lengths
-        self._width = int(np.clip(math.ceil(self._lengths.sum() / tasks), *shard_words))
+        self._width = int(np.clip(math.ceil(self._lengths.sum() / min(tasks, ENOUGH_SHARDS)), *shard_words))
         self.first_shard = self._starts // self._width
         self.shard_count = (self._starts + self._lengths - 1) // self._width - self.first_shard + 1
         self.shards = math.ceil(self._lengths.sum() / self._width)
@@ -179,7 +181,7 @@ def train_model(
     trusted: DataFrame, vocabulary_size: int = VOCABULARY_SIZE, shard_words: tuple[int, int] = SHARD_WORDS
 ) -> TrigramModel:
     """Count all of the `text` of `trusted`, which is read twice. Without any words, all symbols are equally likely."""
-    texts = trusted.select(text_or_empty("text").alias("text"))
+    texts = trusted.select(readable_text("text").alias("text"))
     vocabulary = count_vocabulary(texts, vocabulary_size)
     layout = _Layout(vocabulary.counts, shuffle_partitions(trusted.sparkSession), shard_words)
     trigrams = _count_trigrams(texts, vocabulary, layout)
@@ -256,7 +258,7 @@ def perplexities(model: TrigramModel, docs: DataFrame, carried: Iterable[str] =
                     steps = np.rint(-np.log(likely) * STEPS_PER_NAT).astype(np.int64)
                     yield as_batch([Parcel.of(question.sender, _ANSWERS, *sum_runs(owners, steps))])
 
-    rows = docs.select(F.struct(*carried).alias(ROW), text_or_empty("text").alias("text"))
+    rows = docs.select(F.struct(*carried).alias(ROW), readable_text("text").alias("text"))
     lanes = _lanes(rows.select("text"), model.vocabulary, model.layout)
     copies = pa.table({"address": np.repeat(np.arange(len(lanes)), lanes), "lane": np.arange(lanes.sum())})
     counts = lookup_join(model.counts, docs.sparkSession.createDataFrame(copies), ["address"])

@@ -37,7 +37,7 @@ class TrainingSample:
 
 
 def train_language_model(docs: DataFrame, sample: TrainingSample = TrainingSample()) -> LanguageModel:
-    """Fit a model on a sample of the rows with a `lang` and a `text` that has a letter. `doc_id` only draws the lots."""
+    """Fit a model on a sample of the rows with a `lang` and a `text` that has a letter. `doc_id` draws the lots."""
     labelled = docs.select("doc_id", "lang", "text").where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     sizes = labelled.groupBy("lang").count().limit(sample.max_languages + 1).collect()
     if len(sizes) > sample.max_languages:
@@ -93,8 +93,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     Words lie between ASCII white space, and a span is a run of words with one most probable language. The score is the
     expected share of the words with letters that are in `lang_pred`, and a tie goes to the first language by name. A
-    text that is null or has no letter is `und` with score 0, as is every text if the model knows no language. Given
-    columns with the names of the results are replaced, all others are passed on, and no rows give no rows.
+    text that is null or has no letter is `und` with score 0, as is every text if the model knows no language. All words
+    of a long text count, and repeated rows get the same result. Given columns with the names of the results are
+    replaced, all others are passed on, and no rows give no rows.
     """
 
     def label(blocks: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -102,7 +103,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     if model.languages:
         # Every word takes a few numbers per language, so more languages get smaller blocks.
-        labelled = per_text(docs.sparkSession, "text", label, _LABELLED, 2 * BLOCK_BYTES // max(4, len(model.languages)))
+        block_bytes = 2 * BLOCK_BYTES // max(4, len(model.languages))
+        labelled = per_text(docs.sparkSession, "text", label, _LABELLED, block_bytes)
     else:
         labelled = F.struct(F.lit(UNDETERMINED), F.lit(0.0), F.array()).cast(_LABELLED)
     results = {name: F.col("labelled")[name] for name in ("lang_pred", "score", "lang_spans")}

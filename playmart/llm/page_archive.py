@@ -35,7 +35,7 @@ def page_records(
     Of the pages with one payload of at least `min_revisit_bytes`, that with the largest id is the response, and the
     others are revisits that refer to it. Only digests are grouped to find them. A null html is empty, a null url is
     `about:blank`, and a null id is smaller than any other. Between equal ids the url's hash decides, and repeated rows
-    give repeated records. Other columns are ignored, and no rows give no rows.
+    give repeated records. A long html has many chunks. Other columns are ignored, and no rows give no rows.
     """
     described = pages.select(
         "page_id",

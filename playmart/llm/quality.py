@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from playmart.llm.kneser_ney import perplexities, train_model
 from playmart.llm.rows import carrying, restored, text_key
 from playmart.operators.frames import union_all
-from playmart.operators.joins import lookup_join
+from playmart.operators.joins import broadcast_join, fits_broadcast, lookup_join, salted_join
 from playmart.storage.scratch import materialize
 
 # Quantiles are read from a complete histogram of the logarithm of the perplexity, with this many bins to a nat.
@@ -66,10 +66,10 @@ def _judged(docs: DataFrame, trusted: DataFrame, name: Column, cutoffs: Cutoffs)
 def classify_quality(docs: DataFrame, trusted: DataFrame, cutoffs: Cutoffs = Cutoffs()) -> DataFrame:
     """Per row of `doc_id`, `lang` and `text`: `n_words`, `perplexity`, its language's `threshold`, and `keep`.
 
-    `trusted` has `lang` and `text`. A null or blank text has no perplexity and is not kept. A null language is a
-    language of its own, and a null id is passed on. Repeated rows each count and are judged alike, and a tie with the
-    threshold is kept. Without trusted text, every document with words is kept. Other columns are ignored, and no rows
-    give no rows.
+    `trusted` has `lang` and `text`. A null or blank text has no perplexity and is not kept, and a long one is scored
+    to its end. A null language is a language of its own, and a null id is passed on. Repeated rows each count and are
+    judged alike, and a tie with the threshold is kept. Without trusted text, every document with words is kept. Other
+    columns are ignored, and no rows give no rows.
     """
     judged = _judged(docs, trusted, F.col("doc_id"), cutoffs)
     return judged.selectExpr("name AS doc_id", "lang", "n_words", "perplexity", "threshold", "keep")
@@ -80,11 +80,15 @@ def drop_low_quality(docs: DataFrame, trusted: DataFrame, cutoffs: Cutoffs = Cut
     judged = _judged(docs, trusted, text_key("text"), cutoffs)
     rejected = materialize(judged.where("NOT keep").select("name", "language").distinct())
     named = carrying(docs, name=text_key("text"), language=_language())
-    return restored(lookup_join(named, rejected, ["name", "language"], "anti"))
+    return restored(lookup_join(named, rejected, ["name", "language"], "anti", sampled=judged))
 
 
 def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that all their labels call good, and none toxic."""
     verdicts = labels.groupBy("doc_id").agg(F.expr("every(quality = 1 AND NOT toxic <=> 1) AS good"))
     good = materialize(verdicts.where("good").select("doc_id"))
-    return lookup_join(docs.select("doc_id", "lang", "text"), good, ["doc_id"], "semi")
+    docs = docs.select("doc_id", "lang", "text")
+    if fits_broadcast(good):
+        return broadcast_join(docs, good, ["doc_id"], "semi")
+    # Trusted text is read several times, and each would shuffle all documents again.
+    return materialize(salted_join(docs, good, ["doc_id"], "semi"))

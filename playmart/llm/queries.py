@@ -102,19 +102,19 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of each document goes, with a checksum in place of its ids.
+def document_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents as pieces of token ids that fit a sequence, each with a checksum.
 
     The tokenizer lies in `tokenizer_dir`, or else in the folder that the variable `TOKENIZER_DIR` names.
     """
-    path, capacity = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_NAME), packing.Capacity()
-    pieces = token_pieces(docs, TokenizerFile(path, END_OF_DOCUMENT, by_words=True), capacity.tokens)
-    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
+    pieces = token_pieces(docs, TokenizerFile(path, END_OF_DOCUMENT, by_words=True), packing.Capacity().tokens)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents as pieces in training sequences of 4096 tokens."""
-    return packing_plan(read_table(spark, data_dir, "documents"))
+    """Where each piece of each document goes in training sequences of 4096 tokens, without the ids themselves."""
+    return packing.pack_pieces(document_pieces(read_table(spark, data_dir, "documents")).drop("ids"))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,6 +23,11 @@ def text_or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def readable_text(text: Column | str) -> Column:
+    """A text as Python can decode it: null is empty, and bytes that are no UTF-8 become U+FFFD."""
+    return F.make_valid_utf8(text_or_empty(text))
+
+
 def text_key(text: Column | str) -> Column:
     """Sixteen bytes of SHA-256 that stand for a text in joins. Null has the key of the empty text."""
     return F.unhex(F.substring(F.sha2(text_or_empty(text), 256), 1, 32))

@@ -94,5 +94,7 @@ class SuffixAutomaton:
 
     def _windows_at(self, state: int, end: int, length: int) -> Iterator[Match]:
         while state := self._nearest[state]:
-            yield from (Match(end, size, length, items) for size, items in self._windows[state].items() if size <= length)
+            for size, items in self._windows[state].items():
+                if size <= length:
+                    yield Match(end, size, length, items)
             state = self._link[state]

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from playmart.llm.rows import text_or_empty
+from playmart.llm.rows import readable_text
 from playmart.storage.files import Folder
 from playmart.storage.scratch import scratch_folder
 
@@ -86,4 +86,4 @@ def per_text(
         return task(texts[block] for texts in batches for block in block_slices(texts, block_bytes))
 
     # Without the mark, Spark would evaluate the function once more for every filter on its result.
-    return F.arrow_udf(in_blocks, result_type).asNondeterministic()(text_or_empty(text))
+    return F.arrow_udf(in_blocks, result_type).asNondeterministic()(readable_text(text))

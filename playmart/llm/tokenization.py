@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from playmart.llm.rows import text_or_empty
+from playmart.llm.rows import readable_text
 from playmart.llm.tasks import block_slices, map_batches
 from playmart.llm.words import WordMemo, Words, places_in_runs
 
@@ -85,6 +85,6 @@ def token_pieces(docs: DataFrame, tokenizer: TokenizerFile, max_tokens: int) ->
             columns = [block["doc_id"].take(owners), pieces.astype(np.int32), pieces * max_tokens, lengths, packed]
             yield pa.record_batch(columns, schema.names)
 
-    texts = docs.select(docs["doc_id"].alias("doc_id"), text_or_empty("text").alias("text"))
+    texts = docs.select(docs["doc_id"].alias("doc_id"), readable_text("text").alias("text"))
     schema = StructType([texts.schema[0], *StructType.fromDDL("piece int, start bigint, length bigint, ids binary")])
     return map_batches(texts, cut, schema)

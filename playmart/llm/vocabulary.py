@@ -23,6 +23,8 @@ from playmart.operators.frames import shuffle_partitions
 SYMBOL_BITS = 16
 VOCABULARY_SIZE = 16_384
 MIN_COUNT = 3
+# A longer word is known by its shape alone, which bounds the bytes of a vocabulary.
+MAX_SYMBOL_BYTES = 64
 
 # These symbols come first. No word holds white space, so neither they nor the shapes can be mistaken for a word.
 START, STUTTER, UNKNOWN = range(3)
@@ -68,6 +70,7 @@ def count_vocabulary(texts: DataFrame, size: int = VOCABULARY_SIZE, min_count: i
     if not len(_RESERVED) <= size <= 2**SYMBOL_BITS:
         raise ValueError(f"A vocabulary has {len(_RESERVED)} to {2**SYMBOL_BITS} symbols")
     candidates = map_batches(texts, _count_candidates, "symbol string, n bigint")
+    candidates = candidates.where(F.octet_length("symbol") <= MAX_SYMBOL_BYTES)
     frequent = candidates.groupBy("symbol").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
     # Every partition hands in `size` rows, so fewer partitions keep the last merge small.
     gathered = frequent.repartition(math.isqrt(shuffle_partitions(texts.sparkSession)))

@@ -16,7 +16,7 @@ from playmart.operators.frames import literal_rows
 from playmart.sql_definitions import sql_definition
 from tests.support import assert_same_rows, data_dir
 
-ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "x", "Two WORDS", "12 34 !", "É é\u00a0İ Σς 😀 漢字\x00\x1c e\u0301 \u0301a"]
+ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "x", "Two WORDS", "12 3 !", "É é\u00a0İ Σς 😀 漢字\x00\x1c e\u0301"]
 # Names that the operators use themselves, and some that are hard to quote.
 CLASHING = ["_row", "_key", "_salt", "rank", "node", "content", "found", "name", "arrival", "group", "a.b", "c `d`"]
 

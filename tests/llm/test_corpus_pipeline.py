@@ -3,11 +3,15 @@
 The junk and the credential are made up for the tests.
 """
 
+from collections import Counter
+
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from playmart.llm.queries import benchmark_leaks, read_table
+from playmart.operators.frames import literal_rows
 from playmart.storage.scratch import materialize
 from tests.llm.support import assert_clashes_survive, table_rows, with_clashes
 from tests.support import data_dir
@@ -30,7 +34,8 @@ def test_planted_cases_are_caught_by_their_stages(spark, tmp_path):
     english = (row["text"] for row in rows if row["doc_id"] in clean and row["lang"] == "en" and "=" not in row["text"])
     words = " ".join(english).split()
     one, two, three = (" ".join(words[start : start + 3_000]) for start in (0, 3_000, 6_000))
-    planted = {-1: "BUY!! NOW$$$ " * 50, -2: None, -4: one, -3: f"{one} the", -5: f"{two}\n{item}", -6: f"{three} {SECRET}"}
+    planted = {-1: "BUY!! NOW$$$ " * 50, -2: None, -4: one, -3: f"{one} the"}
+    planted |= {-5: f"{two}\n{item}", -6: f"{three} {SECRET}"}
     rows += [{"doc_id": doc_id, "text": text, "lang": "en"} for doc_id, text in planted.items()] * 2
     folder = write_tables(tmp_path, documents=rows)
 
@@ -41,7 +46,8 @@ def test_planted_cases_are_caught_by_their_stages(spark, tmp_path):
         texts.append(dict(docs.select("doc_id", "text").collect()))
     judged, unique, decontaminated, redacted = texts
     assert judged.keys() & planted.keys() == {-3, -4, -5, -6} and len(good - judged.keys()) <= 0.01 * len(good)
-    assert unique.keys() & planted.keys() == {-4, -5, -6} and len(set(unique.values())) == len(unique) > 0.85 * len(judged)
+    assert unique.keys() & planted.keys() == {-4, -5, -6}
+    assert len(set(unique.values())) == len(unique) > 0.85 * len(judged)
     assert decontaminated[-5].rstrip("….\n ") == two.rstrip(".") and redacted[-6] == f"{three} [REDACTED]"
     assert redacted[-4] == one and len(unique.items() - redacted.items()) < 0.1 * len(unique)
     assert docs.where("n_chars IS DISTINCT FROM length(text)").isEmpty() and docs.count() == len(redacted)
@@ -51,5 +57,21 @@ def test_planted_cases_are_caught_by_their_stages(spark, tmp_path):
     assert sorted(row.doc_id for row in packed.where("piece = 0").collect()) == sorted(redacted)
 
 
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
+def test_each_stage_takes_odd_rows(spark, name, stage):
+    text = max((row["text"] for row in table_rows("sf0.001", "documents")), key=len)
+    rows = [(1, text, "en"), (1, text, "en"), (None, text * 60, None), (2, None, "en"), (3, "", None), (3, " ", "de")]
+    # The bytes that are no UTF-8 are made up for the test.
+    broken = spark.sql("SELECT 4L, concat('the ', string(X'FF'), ' of'), 'broken'")
+    docs = literal_rows(spark, rows, "doc_id bigint, text string, lang string").union(broken)
+    given = with_clashes(docs.selectExpr("*", "string(NULL) AS source", "bigint(NULL) AS n_chars"))
+    result = stage(spark, given, data_dir("sf0.001"))
+
+    staying = {"quality_classifier": [1, 1, None, 4], "simhash_near_dedup": [1, 2, 4]}
+    documents = result.where("piece = 0") if name == "best_fit_packing" else result
+    assert Counter(documents.toArrow()["doc_id"].to_pylist()) == Counter(staying.get(name, [1, 1, None, 2, 3, 3, 4]))
+    assert result.dtypes == given.dtypes or name == "best_fit_packing"
+
+
 def test_empty_tables_give_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(tmp_path, documents=[], labels=[], benchmark=[])).isEmpty()

@@ -71,14 +71,16 @@ def test_random_mixtures_and_odd_rows(spark, joins):
     assert_same_rows(found, [(doc_id, plain_spans(text, 15)) for doc_id, text in rows])
 
 
-def test_redaction_masks_exactly_the_spans(spark):
+@pytest.mark.parametrize("joins", [{}, NO_BROADCASTS], ids=["broadcast", "shuffle"])
+def test_redaction_masks_exactly_the_spans(spark, joins):
     def masked(text):
         hidden = {place for _, start, end, _ in plain_spans(text) for place in range(start, end)}
         shown = (letter if n not in hidden else "#" * (n - 1 not in hidden) for n, letter in enumerate(text or ""))
         return text and "".join(shown)
 
     rows = [*random_rows(), (-1, f"é {HEX} " * 20_000)]
-    redacted = credentials.redact_secrets(with_clashes(docs_of(spark, rows)), mask="#")
+    with settings(spark, joins):
+        redacted = credentials.redact_secrets(with_clashes(docs_of(spark, rows)), mask="#")
     assert_same_rows(redacted.select("doc_id", "text"), [(doc_id, masked(text)) for doc_id, text in rows])
     assert_clashes_survive(redacted)
     assert not re.search("Python|Arrow", physical_plan(redacted))
@@ -95,4 +97,5 @@ def test_the_whole_table(spark):
         counts = (sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex"))
         return row["doc_id"], *counts, hashlib.sha256(base.encode()).hexdigest(), every
 
-    assert_same_rows(queries.secret_findings(spark, data_dir("sf0.01")), map(expected, table_rows("sf0.01", "documents")))
+    findings = queries.secret_findings(spark, data_dir("sf0.01"))
+    assert_same_rows(findings, map(expected, table_rows("sf0.01", "documents")))

@@ -29,7 +29,9 @@ def occurrences(words, items, limits):
     for name, item in items:
         size = limits.window(len(item))
         windows = {tuple(item[start : start + size]) for start in range(len(item) - size + 1)}
-        yield from ((end, size, name) for end in range(size, len(words) + 1) if tuple(words[end - size : end]) in windows)
+        for end in range(size, len(words) + 1):
+            if tuple(words[end - size : end]) in windows:
+                yield end, size, name
 
 
 @settings(deadline=None, database=None, max_examples=400)
@@ -46,8 +48,10 @@ def test_the_automaton_finds_every_window_and_the_longest_passage(texts, words,
 def test_odd_documents_and_items(spark, part_bytes):
     chance = random.Random(9)
     passages = [prose(chance, words) for words in (3, 9, 10, 11, *[40] * 8)]
-    items = [*enumerate(passages), (2, passages[2]), (2, "two words"), (12, passages[4]), (None, "x"), (13, "?"), (14, None)]
-    texts = [", ".join(passage[: chance.randint(20, 150)].title() for passage in chance.sample(passages, 3)) for _ in range(60)]
+    items = [*enumerate(passages), (2, passages[2]), (2, "two words"), (12, passages[4])]
+    items += [(None, "x"), (13, "?"), (14, None)]
+    quoted = (chance.sample(passages, 3) for _ in range(60))
+    texts = [", ".join(passage[: chance.randint(20, 150)].title() for passage in some) for some in quoted]
     rows = with_oddities([*texts, f"{prose(chance, 60_000)} {passages[5]}"])
 
     def expected(doc_id, text):
@@ -55,7 +59,8 @@ def test_odd_documents_and_items(spark, part_bytes):
         hit = {place for end, size, _ in found for place in range(end - size, end)}
         return doc_id, len(words_of(text)), len(hit), sorted({str(name) for *_, name in found if name is not None})
 
-    found = find_contamination(with_clashes(docs_of(spark, rows)), with_clashes(items_of(spark, items)), Limits(), part_bytes)
+    docs, benchmark = with_clashes(docs_of(spark, rows)), with_clashes(items_of(spark, items))
+    found = find_contamination(docs, benchmark, part_bytes=part_bytes)
     assert_same_rows(found.select("doc_id", "n_words", "n_hit", "items"), [expected(*row) for row in rows])
 
 

@@ -16,7 +16,7 @@ from tests.support import assert_same_rows, data_dir
 
 SCHEMA = "doc_id bigint, lang string, text string"
 # Invented languages that share syllables, so that many single words could belong to several.
-SYLLABLES = {"ka": ["ka", "lo", "mi", "a", "en"], "su": ["su", "té", "mi", "a", "en"], "zo": ["zo", "ßu", "lo", "a", "en"]}
+SYLLABLES = {"ka": "ka lo mi a en".split(), "su": "su té mi a en".split(), "zo": "zo ßu lo a en".split()}
 
 
 @pytest.fixture(scope="module")
@@ -62,8 +62,10 @@ def test_odd_rows_and_a_text_whose_language_shows_late(spark, model):
     assert_same_rows(labelled.select("doc_id", "text"), rows)
     assert_clashes_survive(labelled)
     for row in labelled.collect():
-        has_letter = any(map(str.isalpha, row.text or ""))
-        assert row.lang_pred in SYLLABLES and 0.33 < row.score <= 1 if has_letter else (row.lang_pred, row.score) == ("und", 0)
+        if any(map(str.isalpha, row.text or "")):
+            assert row.lang_pred in SYLLABLES and 0.33 < row.score <= 1
+        else:
+            assert (row.lang_pred, row.score) == ("und", 0)
         assert row.doc_id != 0 or (row.lang_pred, row.score) == ("su", pytest.approx(0.75, abs=0.02))
 
 

@@ -64,19 +64,22 @@ def test_odd_documents_come_back_from_their_sequences(spark, name, by_words):
 
 
 @pytest.mark.parametrize(
-    "capacity", [Capacity(500), Capacity(500, documents=4), Capacity(500, attention=0.3)], ids=["tokens", "documents", "attention"]
+    "capacity",
+    [Capacity(500), Capacity(500, documents=4), Capacity(500, attention=0.3)],
+    ids=["tokens", "documents", "attention"],
 )
 def test_whichever_capacity_binds_is_kept_and_nearly_used_up(spark, capacity):
     chance = random.Random(11)
     lengths = [min(1 + int(chance.lognormvariate(4.2, 0.9)), 270) for _ in range(4_000)] + [50] * 2_000
     sequences = sequences_of(pack_pieces(lengths_of(spark, lengths), capacity, group_pieces=2_000).collect())
     assert sorted(length for sequence in sequences for length in sequence) == sorted(lengths)
-    used = np.array([(sum(sequence), len(sequence), np.square(sequence).sum()) for sequence in sequences]) / capacity.vector
+    used = np.array([(sum(held), len(held), np.square(held).sum()) for held in sequences]) / capacity.vector
     assert used.max() <= 1 and used.mean(axis=0).max() > 0.9
 
 
 def test_a_piece_goes_to_its_tightest_fit(spark):
-    placed = pack_pieces(with_clashes(lengths_of(spark, [1, 7, 7, 12, 3])).withColumn("offset", F.lit("x")), Capacity(15))
+    pieces = with_clashes(lengths_of(spark, [1, 7, 7, 12, 3])).withColumn("offset", F.lit("x"))
+    placed = pack_pieces(pieces, Capacity(15))
     assert sequences_of(placed.collect()) == [[7, 7, 1], [12, 3]]
     assert_clashes_survive(placed)
 
@@ -91,7 +94,7 @@ def test_impossible_lengths_are_refused(spark):
 
 
 def test_no_documents(spark):
-    assert queries.packing_plan(docs_of(spark, [])).isEmpty()
+    assert pack_pieces(queries.document_pieces(docs_of(spark, []))).isEmpty()
 
 
 def test_the_whole_table(spark):

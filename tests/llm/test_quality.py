@@ -12,7 +12,7 @@ import pytest
 
 from playmart.llm import kneser_ney, quality, queries
 from playmart.operators.frames import literal_rows
-from tests.llm.support import assert_clashes_survive, docs_of, prose, table_rows, with_clashes
+from tests.llm.support import assert_clashes_survive, docs_of, prose, with_clashes
 from tests.support import NO_BROADCASTS, assert_same_rows, data_dir, settings
 
 SCHEMA = "doc_id bigint, lang string, text string"
@@ -118,5 +118,5 @@ def test_labels_that_training_never_saw_are_predicted(spark):
     docs, labels = (queries.read_table(spark, data_dir("sf0.1"), name) for name in ("documents", "labels"))
     trusted = quality.trusted_documents(docs, labels.where("doc_id % 2 = 0"))
     keeps = dict(quality.classify_quality(docs, trusted).select("doc_id", "keep").collect())
-    unseen = Counter((row["quality"], keeps[row["doc_id"]]) for row in table_rows("sf0.1", "labels") if row["doc_id"] % 2)
+    unseen = Counter((row.quality, keeps[row.doc_id]) for row in labels.where("doc_id % 2 = 1").collect())
     assert unseen[1, False] < 0.01 * unseen[1, True] and unseen[0, True] < 0.05 * unseen[0, False]

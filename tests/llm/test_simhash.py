@@ -55,7 +55,7 @@ def test_the_grid_finds_exactly_the_close_pairs(spark, distance, segments):
     for centre in [0, 2**64 - 1, 2**63, *(chance.getrandbits(64) for _ in range(4))]:
         places = [0, 1, 2, 3, 4, 62, 63, *chance.sample(range(5, 62), 3)]
         prints |= {centre ^ sum(1 << bit for bit in chance.sample(places, chance.randint(0, 4))) for _ in range(30)}
-    expected = [sorted(map(signed, pair)) for pair in combinations(prints, 2) if (pair[0] ^ pair[1]).bit_count() <= distance]
+    expected = [sorted([signed(a), signed(b)]) for a, b in combinations(prints, 2) if (a ^ b).bit_count() <= distance]
     rows = literal_rows(spark, [(signed(bits),) for bits in prints], "fingerprint bigint")
     assert_same_rows(simhash.close_pairs(rows, distance, segments), expected)
 
@@ -72,8 +72,8 @@ def test_odd_rows_and_chains_of_copies(spark, joins):
 
 def test_one_row_of_each_group_stays(spark):
     rows = drifting_copies() + [(None, "only ever without an id")] * 2
-    distinct_groups = {frozenset(group) for group in brute_force(rows)[1]}
-    expected = [min((rows[n] for n in group), key=lambda row: (row[0] is None, row[0] or 0)) for group in distinct_groups]
+    groups = {frozenset(group) for group in brute_force(rows)[1]}
+    expected = [min((rows[n] for n in group), key=lambda row: (row[0] is None, row[0] or 0)) for group in groups]
     kept = simhash.drop_near_duplicates(with_clashes(docs_of(spark, rows)))
     assert_same_rows(kept.select("doc_id", "text"), expected)
     assert_clashes_survive(kept)

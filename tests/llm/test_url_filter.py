@@ -26,7 +26,7 @@ def test_hosts_paths_and_canonical_forms(spark):
         ("file:///etc", "", "/etc", None),
         ("HTTP://WWW.ÉXAMPLE.Org", "www.Éxample.org", "", "Éxample.org"),
         ("https://me@example.org.:443//A//b/#c?d", "me@example.org.:443", "//A//b/", "example.org/A/b"),
-        ("x://example.org:8080/index.html?z=1&utm_source=f&&a=2", "example.org:8080", "/index.html", "example.org:8080?a=2&z=1"),
+        ("a://b:8080/index.html?z=1&utm_source=f&&a=2", "b:8080", "/index.html", "b:8080?a=2&z=1"),
         ("a://b?next=http://c/d", "b", "", "b?next=http://c/d"),
         ("a://b/c\nd/\n", "b", "/c\nd/\n", "b/c\nd/\n"),
         ("a://b" + long_path, "b", long_path, "b" + long_path),
@@ -35,7 +35,8 @@ def test_hosts_paths_and_canonical_forms(spark):
 
 
 def test_the_longest_rule_decides_and_otherwise_the_list(spark):
-    rules = [Rule("allow", "org"), Rule("block", "example.org", "/es/"), Rule("allow", "a.net"), Rule("block", "net", "/xy")]
+    rules = [Rule("allow", "org"), Rule("block", "example.org", "/es/")]
+    rules += [Rule("allow", "a.net"), Rule("block", "net", "/xy")]
     blocked = pages_of(spark, ["http://example.com/bad", "http://example.com/bad", "http://example.org/bad", None, ""])
     expected = {
         "http://example.org/bad": ("org/", "allow", True),

@@ -55,7 +55,8 @@ def test_a_record_has_the_standard_form(spark, tmp_path):
     warc.write_archives(page_records(pages, datetime(2025, 3, 1, tzinfo=timezone.utc)), str(tmp_path))
     (archive,) = tmp_path.glob("*.warc.gz")
     head, block = gzip.decompress(archive.read_bytes()).split(b"\r\n\r\n", 1)
-    assert head.startswith(b"WARC/1.1\r\nWARC-Type: response\r\n") and b"\r\nWARC-Date: 2025-03-01T00:00:00Z\r\n" in head
+    assert head.startswith(b"WARC/1.1\r\nWARC-Type: response\r\n")
+    assert b"\r\nWARC-Date: 2025-03-01T00:00:00Z\r\n" in head
     assert re.fullmatch(rb"(?s)HTTP/1.1 200 OK\r\n.*\r\n\r\n<p>\r\n\r\n", block)
     assert head.endswith(b"\r\nContent-Length: %d" % (len(block) - 4))
 
@@ -91,7 +92,8 @@ def test_a_huge_record_is_read_in_little_memory(tmp_path):
 
 
 @pytest.mark.parametrize(
-    "damage, message", [(record(b"0123456789")[:-9], "cut off"), (b"<html>", "version"), (b"WARC/1.1\r\n\r\n", "length")]
+    "damage, message",
+    [(record(b"0123456789")[:-9], "cut off"), (b"<html>", "version"), (b"WARC/1.1\r\n\r\n", "length")],
 )
 def test_a_damaged_record_is_named(tmp_path, damage, message):
     (tmp_path / "broken.warc").write_bytes(record(b"fine") + damage)
@@ -115,7 +117,8 @@ def test_a_task_that_fails_midway_doubles_no_record(spark, tmp_path):
                 raise OSError("The executor was lost.")
             yield batch
 
-    chunks = page_records(spark.range(200, numPartitions=1).selectExpr("id AS page_id", "'u' AS url", "hex(id) AS html"))
+    pages = spark.range(200, numPartitions=1).selectExpr("id AS page_id", "'u' AS url", "hex(id) AS html")
+    chunks = page_records(pages)
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "10"}):
         warc.write_archives(chunks.mapInArrow(fail_once, chunks.schema), str(tmp_path))
     assert_same_rows(archived_pages(warc.read_chunks(spark, str(tmp_path))).select("page_id"), spark.range(200))
