@@ -1,16 +1,20 @@
 """From raw documents to packed training sequences.
 
 Every stage takes the documents that the stage before it kept, and finds its other inputs in the same folder of Parquet
-tables. All but the last return the columns that they were given.
+tables. All but the last return the columns that they were given, whatever their names. Texts of any length are
+processed whole, ids may be null or repeated, and no documents give no rows.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.llm import credentials, decontamination, quality, simhash
-from playmart.llm.queries import packing_plan, read_table, trusted_text
+from playmart import build_session
+from playmart.llm import credentials, decontamination, packing, quality, simhash
+from playmart.llm.queries import document_pieces, read_table, trusted_text
 from playmart.storage.scratch import Passes, scratch_scope
 
 
@@ -22,28 +26,40 @@ def _recounted(docs: DataFrame) -> DataFrame:
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that read nothing like those labelled good, and those without words."""
+    """Drop the documents that read nothing like those labelled good, and those that are null or blank.
+
+    A null language has a threshold of its own. Repeated rows share their fate.
+    """
     return quality.drop_low_quality(docs, trusted_text(spark, sf_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id from each group of exact and near copies."""
+    """Keep the document with the smallest id from each group of exact and near copies.
+
+    A null id comes last, one of repeated rows stays, and null and empty texts are copies of each other.
+    """
     return simhash.drop_near_duplicates(docs)
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out passages of benchmark items, and drop the documents that are mostly such passages."""
+    """Cut out passages of benchmark items, and drop the documents that are mostly such passages.
+
+    Null and empty texts stay as they are. Repeated rows share their fate.
+    """
     return _recounted(decontamination.decontaminate(docs, read_table(spark, sf_dir, "benchmark")))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask credentials and the parts that belong to them."""
+    """Mask credentials and the parts that belong to them. All rows stay, and null and empty texts are unchanged."""
     return _recounted(credentials.redact_secrets(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a training sequence."""
-    return packing_plan(docs)
+    """The token `ids` of every piece of every document, with its `sequence_id` and `offset`.
+
+    A null or empty text is one piece of just the end id. Repeated rows are each packed.
+    """
+    return packing.pack_pieces(document_pieces(docs))
 
 
 STAGES = [
@@ -62,3 +78,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         with scratch_scope():
             docs = results.advance(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Clean a corpus and write it as training sequences.")
+    parser.add_argument("tables", help="folder of documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the sequences")
+    options = parser.parse_args()
+    packing.training_sequences(run(build_session(), options.tables)).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
