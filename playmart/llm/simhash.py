@@ -99,16 +99,19 @@ def _grouped(docs: DataFrame, rank: Column, shingle_words: int, max_distance: in
     fingerprint = simhash(docs.sparkSession, "text", shingle_words)
     printed = materialize(docs.select(rank.alias("rank"), fingerprint.alias("node")))
     # Copies, however many, are one point of the grid.
-    nodes = materialize(printed.groupBy("node").agg(F.min("rank").alias("rank")))
+    nodes = materialize(printed.groupBy("node").agg(F.min("rank").alias("rank"), F.count("*").alias("copies")))
     named = smallest_in_group(nodes, close_pairs(nodes.select("node"), max_distance))
-    return lookup_join(printed, named.select("node", "smallest"), ["node"], measured=nodes)
+    # Most documents are alone in their group and need no entry.
+    shared = materialize(named.where("copies > 1 OR smallest IS DISTINCT FROM rank").select("node", "smallest"))
+    return lookup_join(printed, shared, ["node"], "left").withColumn("smallest", F.coalesce("smallest", "rank"))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """Per row of `doc_id` and `text`: its `fingerprint`, and as `component_id` the smallest id that links reach.
 
-    Null and empty texts share the fingerprint 0 and link like any other. Repeated rows and ids each get a row. A null
-    id never names a component, unless it has no other id. Other columns are ignored, and no rows give no rows.
+    Null and empty texts share the fingerprint 0 and link like any other, and a long text counts to its end. Repeated
+    rows and ids each get a row. A null id never names a component, unless it has no other id. Other columns are
+    ignored, and no rows give no rows.
     """
     grouped = _grouped(docs, F.col("doc_id"), shingle_words, max_distance)
     return grouped.selectExpr("rank AS doc_id", "node AS fingerprint", "smallest AS component_id")
