@@ -1,6 +1,6 @@
 """Finding and removing passages of benchmark items in training documents.
 
-Every task builds a suffix automaton of the normalised items and streams the words of its documents through it, so the
+Every worker builds a suffix automaton of the normalised items and streams the words of its documents through it, so the
 corpus is read once and not shuffled. A benchmark too large for one automaton is matched part by part.
 """
 
@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from playmart.llm.rows import ROW, carrying, readable_text, restored, text_key
 from playmart.llm.suffix_automaton import SuffixAutomaton
-from playmart.llm.tasks import block_slices, prepare_executors
+from playmart.llm.tasks import PerWorker, block_slices, prepare_executors
 from playmart.operators.frames import union_all
 from playmart.operators.joins import lookup_join
 from playmart.storage.scratch import materialize
@@ -54,6 +54,10 @@ def _words(text: bytes) -> list[bytes]:
     return text.translate(_NORMALISED).split()
 
 
+def _automaton(items: Iterable[tuple[str | None, bytes]], limits: Limits) -> SuffixAutomaton:
+    return SuffixAutomaton([(name, _words(text)) for name, text in items], limits.window)
+
+
 def _merged(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
     merged: list[tuple[int, int]] = []
     for start, end in sorted(spans):
@@ -92,14 +96,13 @@ def _examine(automaton: SuffixAutomaton, utf8: bytes, earlier: dict | None) -> d
 def _matched(items: DataFrame, limits: Limits, text: Column, earlier: Column) -> Column:
     """What a text holds of the `items` of one part, added to the evidence from `earlier` parts."""
     prepare_executors(items.sparkSession)
-    listed = [(name, bytes(content)) for name, content in items.collect()]
+    automaton = PerWorker(_automaton, [(name, bytes(utf8)) for name, utf8 in items.collect()], limits)
 
     def examine(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        automaton = SuffixAutomaton([(name, _words(content)) for name, content in listed], limits.window)
         for texts, evidence in batches:
             for block in block_slices(texts):
                 pairs = zip(texts[block].cast(pa.binary()).to_pylist(), evidence[block].to_pylist(), strict=True)
-                yield pa.array([_examine(automaton, *pair) for pair in pairs], _FOUND)
+                yield pa.array([_examine(automaton.get(), *pair) for pair in pairs], _FOUND)
 
     return F.arrow_udf(examine, from_arrow_type(_FOUND)).asNondeterministic()(readable_text(text), earlier)
 

@@ -24,7 +24,7 @@ from pyspark.sql.types import DoubleType, LongType, StructType
 
 from playmart.llm.parcels import PARCELS, Parcel, addressed, as_batch, deliver, from_batches, sum_runs, summed
 from playmart.llm.rows import ROW, readable_text, restored
-from playmart.llm.tasks import block_slices, map_batches
+from playmart.llm.tasks import PerWorker, block_slices, map_batches
 from playmart.llm.vocabulary import START, STUTTER, SYMBOL_BITS, VOCABULARY_SIZE, Vocabulary, count_vocabulary
 from playmart.llm.words import WordMemo, Words, places_in_runs
 from playmart.operators.frames import shuffle_partitions
@@ -91,6 +91,7 @@ class TrigramModel:
     """The sharded `counts`, and what is small enough for every task: one value per symbol, and the discounts."""
 
     vocabulary: Vocabulary
+    encoder: PerWorker[WordMemo]
     layout: _Layout
     counts: DataFrame
     unigram_probabilities: np.ndarray
@@ -132,11 +133,11 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch[block] for batch in batches for block in block_slices(batch["text"]))
 
 
-def _count_trigrams(texts: DataFrame, vocabulary: Vocabulary, layout: _Layout) -> DataFrame:
+def _count_trigrams(texts: DataFrame, encoder: PerWorker[WordMemo], layout: _Layout) -> DataFrame:
     def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = WordMemo(vocabulary.encode)
         for block in _blocks(batches):
-            trigrams, counts = np.unique(_trigrams(block["text"], encode, skip_stutters=True)[1], return_counts=True)
+            _, trigrams = _trigrams(block["text"], encoder.get(), skip_stutters=True)
+            trigrams, counts = np.unique(trigrams, return_counts=True)
             yield as_batch(addressed(layout.shard_of(trigrams), _TRIGRAMS, trigrams, counts))
 
     def add_up(shard: int, parcels: Iterator[Parcel]) -> Iterator[pa.RecordBatch]:
@@ -184,7 +185,8 @@ def train_model(
     texts = trusted.select(readable_text("text").alias("text"))
     vocabulary = count_vocabulary(texts, vocabulary_size)
     layout = _Layout(vocabulary.counts, shuffle_partitions(trusted.sparkSession), shard_words)
-    trigrams = _count_trigrams(texts, vocabulary, layout)
+    encoder = PerWorker(WordMemo, vocabulary.encode)
+    trigrams = _count_trigrams(texts, encoder, layout)
     bigrams = _count_continuations(trigrams, layout)
 
     each_once = trigrams.unionByName(bigrams.where("address = sender"))
@@ -195,15 +197,15 @@ def train_model(
     endings = np.array([totals.get((None, symbol), 0) for symbol in symbols.tolist()])
     unigrams = _Order(symbols[endings > 0], endings[endings > 0], _discounts(_times_seen(endings)))
     probabilities = unigrams.interpolate(symbols, 1 / len(symbols))
-    return TrigramModel(vocabulary, layout, trigrams.unionByName(bigrams), probabilities, discounts)
+    return TrigramModel(vocabulary, encoder, layout, trigrams.unionByName(bigrams), probabilities, discounts)
 
 
-def _lanes(texts: DataFrame, vocabulary: Vocabulary, layout: _Layout) -> np.ndarray:
+def _lanes(texts: DataFrame, encoder: PerWorker[WordMemo], layout: _Layout) -> np.ndarray:
     """Among how many tasks to divide the questions to each shard. A sample finds the shards that are asked most."""
 
     def count_questions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _blocks(batches):
-            _, trigrams = _trigrams(block["text"], vocabulary.encode)
+            _, trigrams = _trigrams(block["text"], encoder.get())
             yield pa.record_batch(list(np.unique(layout.shard_of(trigrams), return_counts=True)), ["shard", "n"])
 
     sampled = map_batches(texts.sample(_LOAD_SAMPLE, seed=0), count_questions, "shard bigint, n bigint")
@@ -213,14 +215,14 @@ def _lanes(texts: DataFrame, vocabulary: Vocabulary, layout: _Layout) -> np.ndar
     return lanes
 
 
-def _questions(rows: DataFrame, vocabulary: Vocabulary, layout: _Layout, lanes: np.ndarray) -> DataFrame:
+def _questions(rows: DataFrame, encoder: PerWorker[WordMemo], layout: _Layout, lanes: np.ndarray) -> DataFrame:
     """Per block, its trigrams addressed to their shards, and a roster of its rows that is passed along unopened."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task, encode = TaskContext.get().partitionId(), WordMemo(vocabulary.encode)
+        task = TaskContext.get().partitionId()
         addresses = np.cumsum(lanes) - lanes + task % lanes
         for sender, block in enumerate(_blocks(batches), start=task * _BLOCKS_PER_TASK):
-            owners, trigrams = _trigrams(block["text"], encode)
+            owners, trigrams = _trigrams(block["text"], encoder.get())
             roster = block.select([ROW]).append_column("n_words", pa.array(np.bincount(owners, minlength=len(block))))
             content = [roster.schema.serialize().to_pybytes() + roster.serialize().to_pybytes()]
             asked = addressed(addresses[layout.shard_of(trigrams)], _QUESTIONS, owners, trigrams, sender)
@@ -259,12 +261,12 @@ def perplexities(model: TrigramModel, docs: DataFrame, carried: Iterable[str] =
                     yield as_batch([Parcel.of(question.sender, _ANSWERS, *sum_runs(owners, steps))])
 
     rows = docs.select(F.struct(*carried).alias(ROW), readable_text("text").alias("text"))
-    lanes = _lanes(rows.select("text"), model.vocabulary, model.layout)
+    lanes = _lanes(rows.select("text"), model.encoder, model.layout)
     copies = pa.table({"address": np.repeat(np.arange(len(lanes)), lanes), "lane": np.arange(lanes.sum())})
     counts = lookup_join(model.counts, docs.sparkSession.createDataFrame(copies), ["address"])
     counts = counts.withColumn("address", F.col("lane")).drop("lane")
 
-    answers = deliver(_questions(rows, model.vocabulary, model.layout, lanes).unionByName(counts), answer)
+    answers = deliver(_questions(rows, model.encoder, model.layout, lanes).unionByName(counts), answer)
     schema = StructType([rows.schema[ROW]]).add("n_words", LongType()).add("surprisal", DoubleType())
     scored = deliver(answers, _add_answers, schema)
     return restored(scored, n_words=F.col("n_words"), perplexity=F.exp(F.try_divide("surprisal", "n_words")))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from playmart.llm.crf import LanguageModel, fit, forward_backward, letters_of
 from playmart.llm.rows import carrying, restored
-from playmart.llm.tasks import BLOCK_BYTES, per_text
+from playmart.llm.tasks import BLOCK_BYTES, PerWorker, per_text
 from playmart.llm.words import WordMemo, Words, places_in_runs
 from playmart.operators.frames import literal_rows
 
@@ -97,13 +97,14 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     of a long text count, and repeated rows get the same result. Given columns with the names of the results are
     replaced, all others are passed on, and no rows give no rows.
     """
+    labeller = PerWorker(_Labeller, model)
 
     def label(blocks: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return map(_Labeller(model), blocks)
+        return map(labeller.get(), blocks)
 
     if model.languages:
         # Every word takes a few numbers per language, so more languages get smaller blocks.
-        block_bytes = 2 * BLOCK_BYTES // max(4, len(model.languages))
+        block_bytes = 4 * BLOCK_BYTES // max(4, len(model.languages))
         labelled = per_text(docs.sparkSession, "text", label, _LABELLED, block_bytes)
     else:
         labelled = F.struct(F.lit(UNDETERMINED), F.lit(0.0), F.array()).cast(_LABELLED)

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import io
 import threading
+import uuid
 import zipfile
 from collections.abc import Callable, Iterator
 from contextvars import Context
 from itertools import pairwise
 from pathlib import Path
+from typing import Generic, TypeVar
 from weakref import WeakSet
 
 import numpy as np
@@ -24,12 +26,29 @@ from playmart.storage.files import Folder
 from playmart.storage.scratch import scratch_folder
 
 # Tasks work on about this much text at a time, which bounds their memory. No text is ever cut.
-BLOCK_BYTES = 4 * 2**20
+BLOCK_BYTES = 2 * 2**20
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE = Path(__file__).parents[1]
 _supplied: WeakSet[SparkContext] = WeakSet()
 _supplying = threading.Lock()
+_worker_slot: dict[str, object] = {}
+
+Built = TypeVar("Built")
+
+
+class PerWorker(Generic[Built]):
+    """A costly helper that a Python worker builds once for all its tasks. It keeps only the one that it used last."""
+
+    def __init__(self, build: Callable[..., Built], *arguments: object) -> None:
+        self._build, self._arguments, self._key = build, arguments, uuid.uuid4().hex
+
+    def get(self) -> Built:
+        if self._key not in _worker_slot:
+            _worker_slot.clear()
+            pa.default_memory_pool().release_unused()
+            _worker_slot[self._key] = self._build(*self._arguments)
+        return _worker_slot[self._key]
 
 
 def _ship_library(spark: SparkSession) -> None:

@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -15,7 +14,7 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from playmart.llm.rows import readable_text
-from playmart.llm.tasks import block_slices, map_batches
+from playmart.llm.tasks import PerWorker, block_slices, map_batches
 from playmart.llm.words import WordMemo, Words, places_in_runs
 
 _IDS = pa.list_(pa.uint32())
@@ -35,9 +34,8 @@ class TokenizerFile:
     by_words: bool = False
 
 
-@lru_cache(maxsize=1)
 def _encoder(definition: str, by_words: bool) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
-    """From texts to all their ids and the end of each text among them. It is kept from task to task."""
+    """From texts to all their ids and the end of each text among them."""
     # Spark gives a task one core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
@@ -71,11 +69,11 @@ def token_pieces(docs: DataFrame, tokenizer: TokenizerFile, max_tokens: int) ->
     Returns:
         `doc_id`, `piece` from 0, its `start` in the document, `length`, and `ids` as little-endian 32-bit numbers.
     """
-    definition = Path(tokenizer.path).read_text(encoding="utf-8")
+    encoder = PerWorker(_encoder, Path(tokenizer.path).read_text(encoding="utf-8"), tokenizer.by_words)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (batch[block] for batch in batches for block in block_slices(batch["text"])):
-            ids, ends = _encoder(definition, tokenizer.by_words)(block["text"])
+            ids, ends = encoder.get()(block["text"])
             ids, totals = np.insert(ids, ends, tokenizer.end_id).astype("<u4"), np.diff(ends, prepend=0) + 1
             counts = -(-totals // max_tokens)
             owners, pieces = np.repeat(np.arange(len(block)), counts), places_in_runs(counts)

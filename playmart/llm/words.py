@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-MEMO_BYTES = 40 * 2**20
+MEMO_BYTES = 24 * 2**20
 
 
 def places_in_runs(lengths: np.ndarray) -> np.ndarray:
