@@ -150,6 +150,14 @@ def stop_after_each_commit(job: Callable[[], object], raised_as: type[Exception]
                     raise
 
 
+def lose_executor_state(spark: SparkSession) -> None:
+    """Forget all shuffle output and cached blocks, as the loss of every executor would."""
+    services = spark._jvm.org.apache.spark.SparkEnv.get()
+    services.mapOutputTracker().removeOutputsOnExecutor(services.executorId())
+    for cached_id in list(spark._jsc.getPersistentRDDs()):
+        services.blockManager().master().removeRdd(cached_id, True)
+
+
 def area_under_curve(scored: Iterable[tuple[float, bool]]) -> float:
     """The chance that a true case scores above a false one, ties counting half."""
     scores, outcomes = map(np.array, zip(*scored, strict=True))

@@ -14,7 +14,16 @@ from playmart.schema import LOG_REJECTS, STAGING_EVENTS
 from playmart.sources.dataset import Dataset
 from playmart.star import queries, reports, staging, tables
 from playmart.star.plays import counted_plays, keyed_catalog, weighted_plays
-from tests.support import NO_BROADCASTS, assert_same_rows, data_dir, events_of, lines_of, physical_plan, settings
+from tests.support import (
+    NO_BROADCASTS,
+    assert_same_rows,
+    data_dir,
+    events_of,
+    lines_of,
+    lose_executor_state,
+    physical_plan,
+    settings,
+)
 
 
 def test_a_report_reads_two_columns_of_the_events_and_sorts_nothing_whole(spark):
@@ -110,8 +119,5 @@ def test_a_result_survives_the_loss_of_all_that_executors_hold(spark, query):
     with settings(spark, NO_BROADCASTS):
         result = query(spark, data_dir("sf0.001"))
         before = result.collect()
-        services = spark._jvm.org.apache.spark.SparkEnv.get()
-        services.mapOutputTracker().removeOutputsOnExecutor(services.executorId())
-        for cached_id in list(spark._jsc.getPersistentRDDs()):
-            services.blockManager().master().removeRdd(cached_id, True)
+        lose_executor_state(spark)
         assert_same_rows(result.collect(), before)
