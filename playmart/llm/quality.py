@@ -25,12 +25,14 @@ class Cutoffs:
         corpus_quantile: Taken over all documents of the language. At least this share of them is kept.
         trusted_quantile: Taken over its held-out trusted documents, or over those of all languages if it has none.
         tolerance: The factor by which a document may exceed the trusted quantile.
+        forgiven_nats: Surprisal that no document is blamed for, so that one rare word cannot condemn a short text.
         held_out_one_in: One in so many trusted texts is not trained on and shows how unseen good text scores.
     """
 
     corpus_quantile: float = 0.5
     trusted_quantile: float = 0.99
     tolerance: float = 2.0
+    forgiven_nats: float = 15.0
     held_out_one_in: int = 10
 
 
@@ -41,7 +43,7 @@ def _language() -> Column:
 
 def _quantile(share: float, among: str) -> Column:
     """The upper edge of the bin that holds a quantile. Tasks count rows per bin, so no language is ever gathered."""
-    last_bin = f"percentile_disc({share}) WITHIN GROUP (ORDER BY ceil(ln(perplexity) * {BINS_PER_NAT}))"
+    last_bin = f"percentile_disc({share}) WITHIN GROUP (ORDER BY ceil(ln(judged_perplexity) * {BINS_PER_NAT}))"
     return F.expr(f"exp({last_bin} FILTER (WHERE {among}) / {BINS_PER_NAT})")
 
 
@@ -57,14 +59,18 @@ def _judged(docs: DataFrame, trusted: DataFrame, name: Column, cutoffs: Cutoffs)
     model = train_model(trusted.where(~held_out))
     corpus = docs.select(name.alias("name"), "lang", "text", F.lit(False).alias("held_out"))
     yardstick = trusted.where(held_out).select("lang", "text", F.lit(True).alias("held_out"))
-    scored = materialize(perplexities(model, union_all([corpus, yardstick]), ["name", "lang", "held_out"]))
+    scored = perplexities(model, union_all([corpus, yardstick]), ["name", "lang", "held_out"])
+    forgiven = F.exp(F.try_divide(F.lit(-cutoffs.forgiven_nats), "n_words"))
+    scored = materialize(scored.withColumn("judged_perplexity", F.col("perplexity") * forgiven))
     own = scored.where("NOT held_out").withColumn("language", _language())
     judged = lookup_join(own, _thresholds(scored, cutoffs), ["language"], "left")
-    return judged.withColumn("keep", F.expr("coalesce(perplexity <= threshold, false)"))
+    return judged.withColumn("keep", F.expr("coalesce(judged_perplexity <= threshold, false)"))
 
 
 def classify_quality(docs: DataFrame, trusted: DataFrame, cutoffs: Cutoffs = Cutoffs()) -> DataFrame:
-    """Per row of `doc_id`, `lang` and `text`: `n_words`, `perplexity`, its language's `threshold`, and `keep`.
+    """Per row of `doc_id`, `lang` and `text`: its `perplexity`, its language's `threshold`, and whether to `keep` it.
+
+    The threshold applies to `judged_perplexity`, which leaves out the forgiven nats and so differs for short texts.
 
     `trusted` has `lang` and `text`. A null or blank text has no perplexity and is not kept, and a long one is scored
     to its end. A null language is a language of its own, and a null id is passed on. Repeated rows each count and are
@@ -72,7 +78,7 @@ def classify_quality(docs: DataFrame, trusted: DataFrame, cutoffs: Cutoffs = Cut
     columns are ignored, and no rows give no rows.
     """
     judged = _judged(docs, trusted, F.col("doc_id"), cutoffs)
-    return judged.selectExpr("name AS doc_id", "lang", "n_words", "perplexity", "threshold", "keep")
+    return judged.selectExpr("name AS doc_id", "lang", "n_words", "perplexity", "judged_perplexity", "threshold", "keep")
 
 
 def drop_low_quality(docs: DataFrame, trusted: DataFrame, cutoffs: Cutoffs = Cutoffs()) -> DataFrame:

@@ -90,7 +90,7 @@ def test_junk_goes_and_prose_of_every_language_stays(spark):
     styles = {"plain": ["ka", "lo"], "varied": ["su", "te", "mi", "ra", "no", "pe", "di"], None: ["zo", "vu", "xi"]}
     trusted = [(0, lang, prose(chance, 150, syllables)) for lang, syllables in styles.items() for _ in range(80)]
     good = [(n, lang, prose(chance, 150, syllables)) for lang, syllables in styles.items() for n in [*range(9), None]]
-    good += [good[0], (3, "never trusted", good[0][2])]
+    good += [good[0], (3, "never trusted", good[0][2]), (4, "plain", "ka suteno")]
     bad = [(1, lang, text) for lang in styles for text in (None, "", " \n", "BUY!! NOW!! " * 20, "ka " * 50)]
     # Usual in one language, but far too varied for the other.
     bad += [(2, "plain", good[10][2])]
