@@ -229,7 +229,7 @@ def _questions(rows: DataFrame, encoder: PerWorker[WordMemo], layout: _Layout, l
             yield as_batch([*asked, Parcel(sender % int(lanes.sum()), _ROSTER, sender, [], content)])
 
     # Sorted, a task that has to run again forms the same blocks as before.
-    return map_batches(rows.sortWithinPartitions(F.xxhash64("text")), ask, PARCELS)
+    return map_batches(rows.sortWithinPartitions(F.xxhash64("text", ROW)), ask, PARCELS)
 
 
 def _add_answers(_block: int, parcels: Iterator[Parcel]) -> Iterator[pa.RecordBatch]:

@@ -16,7 +16,6 @@ import zlib
 from collections.abc import Iterator
 from itertools import count
 from typing import BinaryIO
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -26,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from playmart.llm.tasks import BLOCK_BYTES, block_slices, map_batches
-from playmart.storage.files import Folder
+from playmart.storage.files import Folder, arrow_uri
 
 CHUNK_BYTES = 2**20
 ARCHIVE_BYTES = 2**30
@@ -54,10 +53,6 @@ _GZIP_LEVEL, _GZIP_FORMAT = 1, 16 + zlib.MAX_WBITS
 _BLANK_LINES = (b"\r\n", b"\n")
 
 
-def _locate(location: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", location), safe=":/@"))
-
-
 def _record_head(chunk: dict) -> bytes:
     fields = [(name, value) for name, value in chunk["headers"] if value is not None]
     fields = [(name, value) for name, value in fields if name.lower() != "content-length"]
@@ -95,7 +90,7 @@ def write_archives(chunks: DataFrame, folder: str, archive_bytes: int = ARCHIVE_
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for block in block_slices(batch["data"]) for row in batch[block].to_pylist())
-        file_system, path = _locate(location)
+        file_system, path = FileSystem.from_uri(arrow_uri(location))
         for first in rows:
             name = f"{TaskContext.get().partitionId():05d}-{uuid.uuid4().hex}.warc.gz"
             with file_system.open_output_stream(f"{path}/{name}", None, buffer_size=CHUNK_BYTES) as stream:
@@ -166,7 +161,7 @@ def _read_record(stream: BinaryIO, chunk_bytes: int) -> Iterator[dict]:
 
 def stream_archive(archive: str, chunk_bytes: int = CHUNK_BYTES) -> Iterator[dict]:
     """The chunk rows of one archive, read as they are asked for."""
-    file_system, path = _locate(archive)
+    file_system, path = FileSystem.from_uri(arrow_uri(archive))
     number = 0
     try:
         with io.BufferedReader(file_system.open_input_stream(path), CHUNK_BYTES) as stream:
