@@ -29,7 +29,7 @@ from playmart.llm.vocabulary import START, STUTTER, SYMBOL_BITS, VOCABULARY_SIZE
 from playmart.llm.words import WordMemo, Words, places_in_runs
 from playmart.operators.frames import shuffle_partitions
 from playmart.operators.joins import lookup_join
-from playmart.storage.scratch import materialize
+from playmart.storage.scratch import freeing_shuffles, materialize
 
 # A shard covers between so many words of training text. The upper end bounds the memory of a task.
 SHARD_WORDS = (250_000, 2_000_000)
@@ -183,11 +183,12 @@ def train_model(
 ) -> TrigramModel:
     """Count all of the `text` of `trusted`, which is read twice. Without any words, all symbols are equally likely."""
     texts = trusted.select(readable_text("text").alias("text"))
-    vocabulary = count_vocabulary(texts, vocabulary_size)
-    layout = _Layout(vocabulary.counts, shuffle_partitions(trusted.sparkSession), shard_words)
-    encoder = PerWorker(WordMemo, vocabulary.encode)
-    trigrams = _count_trigrams(texts, encoder, layout)
-    bigrams = _count_continuations(trigrams, layout)
+    with freeing_shuffles(trusted.sparkSession):
+        vocabulary = count_vocabulary(texts, vocabulary_size)
+        layout = _Layout(vocabulary.counts, shuffle_partitions(trusted.sparkSession), shard_words)
+        encoder = PerWorker(WordMemo, vocabulary.encode)
+        trigrams = _count_trigrams(texts, encoder, layout)
+        bigrams = _count_continuations(trigrams, layout)
 
     each_once = trigrams.unionByName(bigrams.where("address = sender"))
     summary = map_batches(each_once, _summarize, "kind bigint, key bigint, n bigint").groupBy("kind", "key").sum("n")
