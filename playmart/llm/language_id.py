@@ -15,7 +15,7 @@ from playmart.llm.crf import LanguageModel, fit, forward_backward, letters_of
 from playmart.llm.rows import carrying, restored
 from playmart.llm.tasks import BLOCK_BYTES, PerWorker, per_text
 from playmart.llm.words import WordMemo, Words, places_in_runs
-from playmart.operators.frames import literal_rows
+from playmart.operators.frames import literal_rows, spread
 
 UNDETERMINED = "und"
 # A text of any length is labelled as consecutive chains of this many words.
@@ -109,4 +109,4 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     else:
         labelled = F.struct(F.lit(UNDETERMINED), F.lit(0.0), F.array()).cast(_LABELLED)
     results = {name: F.col("labelled")[name] for name in ("lang_pred", "score", "lang_spans")}
-    return restored(carrying(docs, labelled=labelled), **results)
+    return restored(carrying(spread(docs), labelled=labelled), **results)

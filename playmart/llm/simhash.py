@@ -97,7 +97,7 @@ def close_pairs(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, segme
 def _grouped(docs: DataFrame, rank: Column, shingle_words: int, max_distance: int) -> DataFrame:
     """Per document its `rank`, its fingerprint as `node`, and the `smallest` rank of its group."""
     fingerprint = simhash(docs.sparkSession, "text", shingle_words)
-    printed = materialize(docs.select(rank.alias("rank"), fingerprint.alias("node")))
+    printed = materialize(spread(docs).select(rank.alias("rank"), fingerprint.alias("node")))
     # Copies, however many, are one point of the grid.
     nodes = materialize(printed.groupBy("node").agg(F.min("rank").alias("rank"), F.count("*").alias("copies")))
     named = smallest_in_group(nodes, close_pairs(nodes.select("node"), max_distance))

@@ -16,6 +16,7 @@ from tokenizers import Tokenizer
 from playmart.llm.rows import readable_text
 from playmart.llm.tasks import PerWorker, block_slices, map_batches
 from playmart.llm.words import WordMemo, Words, places_in_runs
+from playmart.operators.frames import spread
 
 _IDS = pa.list_(pa.uint32())
 _ENCODED_AT_ONCE = 2**16
@@ -85,4 +86,4 @@ def token_pieces(docs: DataFrame, tokenizer: TokenizerFile, max_tokens: int) ->
 
     texts = docs.select(docs["doc_id"].alias("doc_id"), readable_text("text").alias("text"))
     schema = StructType([texts.schema[0], *StructType.fromDDL("piece int, start bigint, length bigint, ids binary")])
-    return map_batches(texts, cut, schema)
+    return map_batches(spread(texts), cut, schema)
