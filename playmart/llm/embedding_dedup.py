@@ -39,7 +39,7 @@ class CellIndex:
         probes: The number of nearest cells that a vector enters.
         max_cells: The ceiling for the number of cells, which otherwise grows with the root of the number of vectors.
         sample_per_cell: The centroids are fitted on this many vectors for each cell,
-        max_sample_values: but on no more than this many numbers in all, which bounds the driver's memory.
+        max_sample_values: but on no more than this many numbers in all, which bounds what is collected.
         block_rows: The size of the blocks that cells are cut into. It does not change the result.
     """
 

@@ -1,7 +1,7 @@
 """An interpolated modified Kneser-Ney trigram model (Chen and Goodman, 1998) whose counts lie in shards.
 
-No count is pruned, and only the vocabulary's own statistics ever reach the driver. A shard holds all that is needed
-to score the trigrams with certain middle words: their counts, and the continuation counts of the bigrams that start
+No count is pruned, and only the vocabulary's own statistics are ever collected. A shard holds all that is needed to
+score the trigrams with certain middle words: their counts, and the continuation counts of the bigrams that start
 with those words. Scoring is therefore a single join. The trigrams of a block of documents travel to their shards,
 and a partial sum per document travels back.
 """

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.llm.kneser_ney import perplexities, train_model
+from playmart.llm.kneser_ney import TrigramModel, perplexities, train_model
 from playmart.llm.rows import carrying, restored, text_key
 from playmart.operators.frames import union_all
 from playmart.operators.joins import broadcast_join, fits_broadcast, lookup_join, salted_join
@@ -16,6 +17,8 @@ from playmart.storage.scratch import materialize
 # Quantiles are read from a complete histogram of the logarithm of the perplexity, with this many bins to a nat.
 BINS_PER_NAT = 256
 
+Training = Callable[[DataFrame], TrigramModel]
+
 
 @dataclass(frozen=True)
 class Cutoffs:
@@ -53,10 +56,10 @@ def _thresholds(scored: DataFrame, cutoffs: Cutoffs) -> DataFrame:
     return materialize(scored.groupBy(_language().alias("language")).agg(threshold.alias("threshold")))
 
 
-def _judged(docs: DataFrame, trusted: DataFrame, name: Column, cutoffs: Cutoffs) -> DataFrame:
+def _judged(docs: DataFrame, trusted: DataFrame, name: Column, cutoffs: Cutoffs, train: Training) -> DataFrame:
     # Split by text, so that no copy of a held-out document is trained on.
     held_out = F.pmod(F.xxhash64("text"), F.lit(cutoffs.held_out_one_in)) == 0
-    model = train_model(trusted.where(~held_out))
+    model = train(trusted.where(~held_out))
     corpus = docs.select(name.alias("name"), "lang", "text", F.lit(False).alias("held_out"))
     yardstick = trusted.where(held_out).select("lang", "text", F.lit(True).alias("held_out"))
     scored = perplexities(model, union_all([corpus, yardstick]), ["name", "lang", "held_out"])
@@ -67,23 +70,28 @@ def _judged(docs: DataFrame, trusted: DataFrame, name: Column, cutoffs: Cutoffs)
     return judged.withColumn("keep", F.expr("coalesce(judged_perplexity <= threshold, false)"))
 
 
-def classify_quality(docs: DataFrame, trusted: DataFrame, cutoffs: Cutoffs = Cutoffs()) -> DataFrame:
+def classify_quality(
+    docs: DataFrame, trusted: DataFrame, cutoffs: Cutoffs = Cutoffs(), train: Training = train_model
+) -> DataFrame:
     """Per row of `doc_id`, `lang` and `text`: its `perplexity`, its language's `threshold`, and whether to `keep` it.
 
     The threshold applies to `judged_perplexity`, which leaves out the forgiven nats and so differs for short texts.
+    A document that is itself trained on scores lower than it would unseen.
 
     `trusted` has `lang` and `text`. A null or blank text has no perplexity and is not kept, and a long one is scored
     to its end. A null language is a language of its own, and a null id is passed on. Repeated rows each count and are
     judged alike, and a tie with the threshold is kept. Without trusted text, every document with words is kept. Other
     columns are ignored, and no rows give no rows.
     """
-    judged = _judged(docs, trusted, F.col("doc_id"), cutoffs)
-    return judged.selectExpr("name AS doc_id", "lang", "n_words", "perplexity", "judged_perplexity", "threshold", "keep")
+    judged = _judged(docs, trusted, F.col("doc_id"), cutoffs, train).withColumnRenamed("name", "doc_id")
+    return judged.select("doc_id", "lang", "n_words", "perplexity", "judged_perplexity", "threshold", "keep")
 
 
-def drop_low_quality(docs: DataFrame, trusted: DataFrame, cutoffs: Cutoffs = Cutoffs()) -> DataFrame:
+def drop_low_quality(
+    docs: DataFrame, trusted: DataFrame, cutoffs: Cutoffs = Cutoffs(), train: Training = train_model
+) -> DataFrame:
     """The rows that `classify_quality` keeps, with all their columns. Ids play no part, so they may repeat."""
-    judged = _judged(docs, trusted, text_key("text"), cutoffs)
+    judged = _judged(docs, trusted, text_key("text"), cutoffs, train)
     rejected = materialize(judged.where("NOT keep").select("name", "language").distinct())
     named = carrying(docs, name=text_key("text"), language=_language())
     return restored(lookup_join(named, rejected, ["name", "language"], "anti", sampled=judged))
