@@ -13,6 +13,7 @@ from playmart.operators.joins import lookup_join
 from playmart.plans.incremental import checked_events
 from playmart.quality.duplicates import first_copies
 from playmart.schema import SONGPLAYS, STAGING_EVENTS, TIME, TableSpec, typed
+from playmart.sources.line_numbers import placed
 from playmart.sources.path_list import DEFAULT_PATHS, PathList
 from playmart.star import staging, tables
 from playmart.star.plays import play_counts, weighted_plays
@@ -74,7 +75,7 @@ def refresh_daily_plays(
     as applied once the summary is committed with it. A run that stops earlier leaves a list that the next replaces.
     """
     summary, ledger = warehouse[DAILY_PLAYS], warehouse[APPLIED_FILES].create()
-    refresh = summary.progress("refresh") + 1
+    refresh, lines = summary.progress("refresh") + 1, placed(lines)
     if refresh > 1:
         applied = ledger.read(partitions={(number,) for number in range(1, refresh)})
         lines = lookup_join(lines, applied, ["file_path"], "anti")

@@ -22,7 +22,10 @@ _BLOCK = "nvl2(reading, unhex(md5(concat_ws(':', reading, file_path, block_start
 
 
 def placed(lines: DataFrame) -> DataFrame:
-    """Give freshly read lines a provisional `line_no`, unless they have a number. The result may be read only once."""
+    """Give freshly read lines a provisional `line_no`, unless they have a number.
+
+    This must come before any shuffle and any filter on single lines, and the result may be stored only once.
+    """
     if "line_no" in lines.columns:
         return lines
     return lines.withColumns({"line_no": F.monotonically_increasing_id(), "reading": F.lit(uuid.uuid4().hex)})
