@@ -81,17 +81,19 @@ def _tiles(points: DataFrame, block_rows: int) -> DataFrame:
     sizes = entries.groupBy("cell", "core").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
     cell = Window.partitionBy("cell")
     first = F.sum("blocks").over(cell.orderBy("core")) - F.col("blocks")
-    plan = materialize(sizes.withColumns({"first": first, "total": F.sum("blocks").over(cell)}))
-    placed = lookup_join(entries, plan, ["cell", "core"]).selectExpr(
-        "*",
-        "first + pmod(xxhash64(node), blocks) AS block",
-        "explode(filter(sequence(0, total - 1), n -> core < 0 OR n < first OR n >= first + blocks)) AS partner",
+    skipped = F.expr("if(core < 0, 0, blocks)")
+    partners = F.sum("blocks").over(cell) - skipped
+    plan = sizes.withColumns({"first": first, "skipped": skipped, "partners": partners}).where("partners > 0")
+    placed = lookup_join(entries, materialize(plan), ["cell", "core"]).selectExpr(
+        "*", "first + pmod(xxhash64(node), blocks) AS block", "explode(sequence(0, partners - 1)) AS partner"
     )
+    placed = placed.withColumn("partner", F.expr("if(partner < first, partner, partner + skipped)"))
     corners = ["least(block, partner) AS low", "greatest(block, partner) AS high"]
     return placed.selectExpr("cell", *corners, "block", "node", "copies", "cells", "embedding")
 
 
 def _compare(tile: pa.Table, dimensions: int, min_cosine: float) -> pa.Table:
+    """The links between two blocks, or within one, except those of pairs that also share a cell of a lower number."""
     cell, low, high = (tile[name][0].as_py() for name in ("cell", "low", "high"))
     blocks, nodes, copies = (tile[name].to_numpy() for name in ("block", "node", "copies"))
     cells = tile["cells"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
@@ -160,7 +162,8 @@ def near_duplicate_vectors(
     nodes = points.drop("embedding")
     named = smallest_in_group(nodes, findings.where("node != root").select("node", "root"))
     totals = findings.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-    results = materialize(lookup_join(named, totals, ["node"], "left", sampled=nodes, measured=findings))
+    results = lookup_join(named, totals, ["node"], "left", sampled=nodes, measured=findings)
+    results = materialize(results.where("copies > 1 OR n_links > 0"))
     return lookup_join(keyed.drop("embedding"), results, ["key"], "left").selectExpr(
         "vec_id",
         "nvl(n_links, 0) + nvl(copies - 1, 0) AS n_links",
