@@ -62,8 +62,9 @@ def _ship_library(spark: SparkSession) -> None:
                 archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
         # Executors that start later fetch it too, so it is made outside of any scratch scope.
         folder = Folder(spark, Context().run(scratch_folder, spark))
-        folder.publish_bytes("playmart-tasks.zip", content.getvalue())
-        spark.sparkContext.addPyFile(folder.locate("playmart-tasks.zip"))
+        name = f"playmart-{uuid.uuid4().hex}.zip"
+        folder.publish_bytes(name, content.getvalue())
+        spark.sparkContext.addPyFile(folder.locate(name))
         _supplied.add(spark.sparkContext)
 
 
