@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -19,7 +19,8 @@ from playmart.llm.words import WordMemo, Words, places_in_runs
 from playmart.operators.frames import spread
 
 _IDS = pa.list_(pa.uint32())
-_ENCODED_AT_ONCE = 2**16
+_ENCODED_AT_ONCE = 2**12
+_DIVIDER = " ~ "
 
 
 @dataclass(frozen=True)
@@ -35,30 +36,45 @@ class TokenizerFile:
     by_words: bool = False
 
 
-def _encoder(definition: str, by_words: bool) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
-    """From texts to all their ids and the end of each text among them."""
-    # Spark gives a task one core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
+class _Encoder:
+    """From texts to all their ids, and the end of each text among them."""
 
-    def id_lists(texts: pa.Array) -> pa.Array:
-        blocks = (texts[block].to_pylist() for block in block_slices(texts, _ENCODED_AT_ONCE))
-        encoded = (tokenizer.encode_batch_fast(block, add_special_tokens=False) for block in blocks)
-        return pa.chunked_array([[text.ids for text in block] for block in encoded], _IDS).combine_chunks()
+    def __init__(self, definition: str, by_words: bool) -> None:
+        # Spark gives a task one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._divider_ids = self._ids(_DIVIDER)
+        self._remembered = WordMemo(self._word_ids) if by_words else None
 
-    def whole_texts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids = id_lists(texts)
-        return ids.values.to_numpy(), ids.offsets.to_numpy()[1:]
-
-    def word_by_word(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        if not self._remembered:
+            ids = self._one_by_one(texts.to_pylist())
+            return ids.values.to_numpy(), ids.offsets.to_numpy()[1:]
         words = Words.of(texts)
-        ids = remembered(words.distinct).take(words.codes)
+        ids = self._remembered(words.distinct).take(words.codes)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.cumsum(words.per_text)]
 
-    remembered = WordMemo(id_lists)
-    return word_by_word if by_words else whole_texts
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+
+    def _one_by_one(self, texts: list[str]) -> pa.Array:
+        return pa.array(map(self._ids, texts), _IDS)
+
+    def _in_one_call(self, words: list[str]) -> pa.Array:
+        """A call costs as much as a word, so words are joined by a divider, unless one of them has its id too."""
+        ids = self._ids(_DIVIDER.join([*words, ""]))
+        dividers = np.flatnonzero(np.isin(ids, self._divider_ids))
+        if len(dividers) != len(words):
+            return self._one_by_one(words)
+        ends = np.append(0, dividers - np.arange(len(words))).astype(np.int32)
+        return pa.ListArray.from_arrays(ends, np.delete(ids, dividers))
+
+    def _word_ids(self, words: pa.Array) -> pa.Array:
+        strings = words.to_numpy(zero_copy_only=False).tolist()
+        blocks = (strings[block] for block in block_slices(words, _ENCODED_AT_ONCE))
+        return pa.chunked_array(map(self._in_one_call, blocks), _IDS).combine_chunks()
 
 
 def token_pieces(docs: DataFrame, tokenizer: TokenizerFile, max_tokens: int) -> DataFrame:
@@ -70,7 +86,7 @@ def token_pieces(docs: DataFrame, tokenizer: TokenizerFile, max_tokens: int) ->
     Returns:
         `doc_id`, `piece` from 0, its `start` in the document, `length`, and `ids` as little-endian 32-bit numbers.
     """
-    encoder = PerWorker(_encoder, Path(tokenizer.path).read_text(encoding="utf-8"), tokenizer.by_words)
+    encoder = PerWorker(_Encoder, Path(tokenizer.path).read_text(encoding="utf-8"), tokenizer.by_words)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (batch[block] for batch in batches for block in block_slices(batch["text"])):

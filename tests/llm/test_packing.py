@@ -48,7 +48,7 @@ def lengths_of(spark, lengths):
 @pytest.mark.parametrize("name, by_words", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
 def test_odd_documents_come_back_from_their_sequences(spark, name, by_words):
     chance = random.Random(10)
-    bits = [*" \n\t\x0b\x0c\x1f\x85\u00a0\u2003\u0301'sAΣİß7.😀", "'ll", "<|endoftext|>", "word"]
+    bits = [*" \n\t\x0b\x0c\x1f\x85\u00a0\u2003\u0301'sAΣİß7.~😀", "'ll", "<|endoftext|>", "word"]
     mixtures = ["".join(chance.choices(bits, k=30)) for _ in range(200)]
     rows = with_oddities(["a " * 63, "a " * 64, prose(chance, 20_000), *mixtures])
     pieces = token_pieces(with_clashes(docs_of(spark, rows)), TokenizerFile(tokenizer_path(name), 1, by_words), 64)
