@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from playmart.llm.rows import carrying, restored
 from playmart.llm.tasks import prepare_executors
 from playmart.operators.frames import shuffle_partitions
-from playmart.operators.joins import lookup_join
 from playmart.storage.scratch import numbered
 
 GROUP_PIECES = 16_384
@@ -106,7 +105,7 @@ def pack_pieces(pieces: DataFrame, capacity: Capacity = Capacity(), group_pieces
     # Few bytes stand for much work here, so the number of tasks is not left to their size.
     dealt = lengths.repartition(min(2 * groups, shuffle_partitions(pieces.sparkSession)), "group").groupBy("group")
     places = dealt.applyInArrow(pack, "arrival bigint, sequence_id bigint, offset bigint")
-    placed = lookup_join(rows, places, ["arrival"], measured=lengths)
+    placed = rows.join(places.hint("shuffle_hash"), "arrival")
     return restored(placed, sequence_id=F.col("sequence_id"), offset=F.col("offset"))
 
 
