@@ -86,6 +86,23 @@ def test_redaction_masks_exactly_the_spans(spark, joins):
     assert not re.search("Python|Arrow", physical_plan(redacted))
 
 
+def test_strong_findings_are_the_greedy_matches_that_are_long_enough(spark):
+    kinds = [
+        ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)""", 2, 6),
+        ("access", "AKIA[A-Z0-9]+", 0, 20),
+        ("hex", "[0-9a-f]+", 0, 24),
+    ]
+    expected = [
+        (doc_id, kind, *match.span(group))
+        for doc_id, text in random_rows()
+        for kind, pattern, group, shortest in kinds
+        for match in re.finditer(pattern, text or "")
+        if len(match[group]) >= shortest
+    ]
+    found = credentials.find_secrets(docs_of(spark, random_rows())).selectExpr("doc_id", "inline(secrets)")
+    assert_same_rows(found.where("NOT linked").drop("linked"), expected)
+
+
 def test_no_documents(spark):
     assert credentials.find_secrets(docs_of(spark, [])).isEmpty()
 

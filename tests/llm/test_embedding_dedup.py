@@ -34,6 +34,7 @@ def test_odd_vectors_and_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf], [-math.inf, 1.0]]
     chain = [[math.cos(angle), math.sin(angle)] for angle in (0.0, 0.4, 0.8, 1.2, 2.0)]
     vectors = [*unusable, *unusable, *chain, [1e300, 1.0], [1e-300, 0.0], [1.0, 0.0, 0.0], [2.0, 0.1, 0.0], [5.0]]
+    vectors += [[1.0] * 20_000, [2.0] * 20_000]
     rows = [*enumerate(vectors), (18, chain[4]), (None, chain[1]), (None, [-1.0, -1.0]), (None, None)]
     assert_same_rows(near_duplicate_vectors(with_clashes(literal_rows(spark, rows, SCHEMA))), brute_force(rows))
 
