@@ -20,6 +20,7 @@ from playmart.operators.frames import literal_rows, spread
 UNDETERMINED = "und"
 # A text of any length is labelled as consecutive chains of this many words.
 CHAIN_WORDS = 256
+SCORE_DIGITS = 6
 
 _SPANS = "array<struct<lang: string, first_word: bigint, n_words: bigint>>"
 _LABELLED = f"struct<lang_pred: string, score: double, lang_spans: {_SPANS}>"
@@ -77,13 +78,16 @@ class _Labeller:
         described = self._remembered(words.distinct).flatten().to_numpy().reshape(-1, len(self._names))
         owners, places = words.owners, places_in_runs(words.per_text)
         chains = np.diff(np.flatnonzero(places % CHAIN_WORDS == 0), append=len(places))
-        marginals, _ = forward_backward(described[:, :-1].take(words.codes, axis=0), self._model.transitions, chains)
+        potentials = described[:, :-1].astype(np.float64).take(words.codes, axis=0)
+        marginals, _ = forward_backward(potentials, self._model.transitions, chains)
 
         has_letter = described[:, -1].take(words.codes)
         votes = np.array([np.bincount(owners, share * has_letter, len(texts)) for share in marginals.T], float)
         totals = votes.sum(axis=0)
         best = self._names.take(np.where(totals > 0, votes.argmax(axis=0), len(votes)))
         scores = np.divide(votes.max(axis=0), totals, out=np.zeros(len(texts)), where=totals > 0)
+        # The last bits of a matrix product vary with the other texts of the block.
+        scores = scores.round(SCORE_DIGITS)
         spans = self._spans(words, places, marginals.argmax(axis=1))
         return pa.StructArray.from_arrays([best, pa.array(scores), spans], ["lang_pred", "score", "lang_spans"])
 
