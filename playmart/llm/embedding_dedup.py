@@ -9,7 +9,7 @@ so a large core of near copies is counted without any products among its members
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,7 +28,8 @@ from playmart.storage.scratch import materialize, numbered
 MIN_COSINE = 0.9
 
 _FINDINGS = "node bigint, n_links bigint, root bigint"
-_ROWS_PER_PRODUCT = 256
+_ROWS_PER_PRODUCT = 512
+_ROW_OVERHEAD_BYTES = 64
 
 
 @dataclass(frozen=True)
@@ -40,7 +41,8 @@ class CellIndex:
         max_cells: The ceiling for the number of cells, which otherwise grows with the root of the number of vectors.
         sample_per_cell: The centroids are fitted on this many vectors for each cell,
         max_sample_values: but on no more than this many numbers in all, which bounds what is collected.
-        block_rows: The size of the blocks that cells are cut into. It does not change the result.
+        block_rows: Cells are cut into blocks of at least this many rows,
+        max_block_bytes: and of more while a block takes no more memory than this. Neither changes the result.
     """
 
     probes: int = 6
@@ -48,10 +50,19 @@ class CellIndex:
     sample_per_cell: int = 32
     max_sample_values: int = 2**23
     block_rows: int = 2048
+    max_block_bytes: int = 32 * 2**20
+
+    def rows_per_block(self, vectors: int, vector_bytes: int) -> int:
+        """Twice an average cell. Every further block of a cell shuffles its rows again, so only full cells are cut."""
+        affordable = self.max_block_bytes // (vector_bytes + _ROW_OVERHEAD_BYTES)
+        return max(self.block_rows, min(2 * self.probes * vectors // self.cells_for(vectors), affordable))
+
+    def cells_for(self, vectors: int) -> int:
+        return min(math.ceil(2 * math.sqrt(vectors)), self.max_cells)
 
 
 def _centroids(points: DataFrame, dimensions: int, rows: int, min_cosine: float, index: CellIndex) -> np.ndarray:
-    cells = min(math.ceil(2 * math.sqrt(rows)), index.max_cells)
+    cells = index.cells_for(rows)
     wanted = max(1, min(cells * index.sample_per_cell, index.max_sample_values // dimensions))
     drawn = points.where(F.pmod("key.one", F.lit(2**40)) < 2**40 * min(1.0, (2 * wanted + 64) / rows))
     sample = drawn.orderBy("key.other").limit(wanted).select("embedding").toArrow()["embedding"]
@@ -92,27 +103,45 @@ def _tiles(points: DataFrame, block_rows: int) -> DataFrame:
     return placed.selectExpr("cell", *corners, "block", "node", "copies", "cells", "embedding")
 
 
-def _compare(tile: pa.Table, dimensions: int, min_cosine: float) -> pa.Table:
-    """The links between two blocks, or within one, except those of pairs that also share a cell of a lower number."""
+def _met_before(ones: np.ndarray, others: np.ndarray, cell: int) -> np.ndarray:
+    """For two tables of cells, which row of the one shares with which row of the other a cell below `cell`."""
+    shared = np.intersect1d(ones[ones < cell], others)
+    in_ones, in_others = ((side[:, :, None] == shared).any(axis=1).astype(np.float32) for side in (ones, others))
+    return in_ones @ in_others.T > 0
+
+
+def _products(
+    tile: pa.Table, units_of: Callable[[np.ndarray], np.ndarray], min_cosine: float
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Some rows of each block of a tile at a time, and which pairs reach `min_cosine` and share no earlier cell."""
     cell, low, high = (tile[name][0].as_py() for name in ("cell", "low", "high"))
-    blocks, nodes, copies = (tile[name].to_numpy() for name in ("block", "node", "copies"))
     cells = tile["cells"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
+    rows, columns = (np.flatnonzero(tile["block"].to_numpy() == block) for block in (low, high))
+    for top in range(0, len(rows), _ROWS_PER_PRODUCT):
+        some = rows[top : top + _ROWS_PER_PRODUCT]
+        units = units_of(some)
+        for left in range(top if low == high else 0, len(columns), _ROWS_PER_PRODUCT):
+            against = columns[left : left + _ROWS_PER_PRODUCT]
+            close = units @ units_of(against).T >= min_cosine
+            if (low, top) == (high, left):
+                close = np.triu(close, 1)
+            if close.any():
+                down, across = close.any(axis=1), close.any(axis=0)
+                ones, others = some[down], against[across]
+                yield ones, others, close[down][:, across] & ~_met_before(cells[ones], cells[others], cell)
+
+
+def _compare(tile: pa.Table, dimensions: int, min_cosine: float) -> pa.Table:
+    """The links of a tile as a count for each node, with a `root` that they connect it to."""
+    nodes, copies = (tile[name].to_numpy() for name in ("node", "copies"))
     units = unit_vectors(tile["embedding"], dimensions)
-    rows, columns = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
     n_links, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
-
-    for start in range(0, len(rows), _ROWS_PER_PRODUCT):
-        some, against = rows[start : start + _ROWS_PER_PRODUCT], columns[start if low == high else 0 :]
-        ones, others = np.nonzero(units[some] @ units[against].T >= min_cosine)
-        ones, others = some[ones], against[others]
-        counts_here = ones < others if low == high else np.ones(len(ones), bool)
-        their_cells = cells[others]
-        for own_cell in cells[ones].T:
-            counts_here &= (own_cell >= cell) | (their_cells != own_cell[:, None]).all(axis=1)
-        ones, others = ones[counts_here], others[counts_here]
-        np.add.at(n_links, ones, copies[others])
-        np.add.at(n_links, others, copies[ones])
-        roots = smallest_reachable(len(tile), roots[ones], roots[others])[roots]
+    for ones, others, linked in _products(tile, units.__getitem__, min_cosine):
+        n_links[ones] += linked @ copies[others]
+        n_links[others] += copies[ones] @ linked
+        down, across = np.nonzero(linked & (roots[ones, None] != roots[others]))
+        if len(down):
+            roots = smallest_reachable(len(tile), roots[ones[down]], roots[others[across]])[roots]
     return pa.table({"node": nodes, "n_links": n_links, "root": nodes[roots]}).filter(n_links > 0)
 
 
@@ -129,7 +158,8 @@ def _findings(points: DataFrame, dimensions: int, rows: int, min_cosine: float,
     def compare(tile: pa.Table) -> pa.Table:
         return _compare(tile, dimensions, min_cosine)
 
-    compared = _tiles(marked, index.block_rows).groupBy("cell", "low", "high").applyInArrow(compare, _FINDINGS)
+    tiles = _tiles(marked, index.rows_per_block(rows, 8 * dimensions))
+    compared = tiles.groupBy("cell", "low", "high").applyInArrow(compare, _FINDINGS)
     return compared.unionByName(marked.where("core >= 0").selectExpr("node", "members - copies AS n_links", "root"))
 
 

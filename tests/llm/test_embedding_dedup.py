@@ -39,18 +39,36 @@ def test_odd_vectors_and_rows(spark):
     assert_same_rows(near_duplicate_vectors(with_clashes(literal_rows(spark, rows, SCHEMA))), brute_force(rows))
 
 
-@pytest.mark.parametrize("block_rows, joins", [(2048, {}), (40, NO_BROADCASTS)], ids=["whole_cells", "small_blocks"])
-def test_large_groups_of_exact_and_near_copies(spark, block_rows, joins):
+@pytest.mark.parametrize(
+    "index, joins",
+    [(CellIndex(), {}), (CellIndex(block_rows=40, max_block_bytes=0), NO_BROADCASTS)],
+    ids=["whole_cells", "small_blocks"],
+)
+def test_large_groups_of_exact_and_near_copies(spark, index, joins):
     chance = np.random.default_rng(6)
     centres = chance.normal(size=(150, 32))
     hot = centres[0] + chance.normal(size=(300, 32)) * chance.uniform(0.02, 0.4, size=(300, 1))
     loose = np.repeat(centres[1:6], 12, axis=0) + chance.normal(size=(60, 32)) * 0.3
     rows = list(enumerate(np.vstack([hot, loose, centres, *[hot[:3]] * 30]).tolist()))
     with settings(spark, joins):
-        found = near_duplicate_vectors(literal_rows(spark, rows, SCHEMA), index=CellIndex(block_rows=block_rows))
+        found = near_duplicate_vectors(literal_rows(spark, rows, SCHEMA), index=index)
         assert_same_rows(found, brute_force(rows))
 
 
+def test_a_block_of_several_products_loses_no_link(spark):
+    vectors = np.random.default_rng(8).normal(size=(1_300, 7))
+    rows = list(enumerate(vectors.tolist()))
+    found = near_duplicate_vectors(literal_rows(spark, rows, SCHEMA), index=CellIndex(max_cells=1))
+    assert_same_rows(found, brute_force(rows))
+
+
+@pytest.mark.parametrize("vectors", [10**4, 10**6, 10**8])
+def test_an_average_cell_is_one_block_and_blocks_stay_within_memory(vectors):
+    index = CellIndex()
+    assert index.rows_per_block(vectors, 512) >= vectors * index.probes / index.cells_for(vectors)
+    assert index.rows_per_block(vectors * 10**4, 512) * 512 <= index.max_block_bytes
+
+
 def test_recall_of_pairs_just_above_the_threshold(spark):
     chance, pairs = np.random.default_rng(7), 5_000
     planes = np.linalg.qr(chance.normal(size=(pairs, 64, 2)))[0]
