@@ -4,6 +4,9 @@ Every distinct vector enters its few nearest cells, and a pair is counted in the
 any size is cut into blocks, and one task multiplies two blocks. Tasks return link counts and a spanning forest, never
 the pairs. Vectors within half the linking angle of their centroid all link to each other by the triangle inequality,
 so a large core of near copies is counted without any products among its members.
+
+The products run twice. First a vector enters all its cells at one byte a component, and the threshold is lowered by as
+much as that rounding can cost. At full precision it then travels only to the cells in which it had a possible partner.
 """
 
 from __future__ import annotations
@@ -14,10 +17,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from playmart.llm.byte_codes import ByteCodes, encoded
 from playmart.llm.groups import smallest_in_group, smallest_reachable
 from playmart.llm.spherical_kmeans import fit_centroids, nearest_cells, unit_vectors
 from playmart.llm.tasks import map_batches
@@ -70,7 +74,7 @@ def _centroids(points: DataFrame, dimensions: int, rows: int, min_cosine: float,
 
 
 def _located(points: DataFrame, centroids: np.ndarray, min_cosine: float, probes: int) -> DataFrame:
-    """Points with their `cells`, and as `core` the cell whose centroid is within half the linking angle, if any."""
+    """Points with `code`, `cells`, and as `core` the cell whose centroid is within half the linking angle, if any."""
     core_cosine = math.sqrt((1 + min_cosine) / 2) + 1e-6
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,16 +83,17 @@ def _located(points: DataFrame, centroids: np.ndarray, min_cosine: float, probes
             cells = nearest_cells(units, centroids, probes)
             outside = np.einsum("ij,ij->i", units, centroids[cells[:, 0]]) < core_cosine
             lists = pa.FixedSizeListArray.from_arrays(cells.ravel(), cells.shape[1]).cast(pa.list_(pa.int32()))
-            yield batch.append_column("cells", lists).append_column("core", pa.array(cells[:, 0], mask=outside))
+            coded = batch.append_column("code", encoded(units))
+            yield coded.append_column("cells", lists).append_column("core", pa.array(cells[:, 0], mask=outside))
 
     points = points.select("node", "copies", "embedding")
-    schema = StructType([*points.schema, *StructType.fromDDL("cells array<int>, core int")])
+    schema = StructType([*points.schema, *StructType.fromDDL("code binary, cells array<int>, core int")])
     return materialize(map_batches(points, locate, schema))
 
 
-def _tiles(points: DataFrame, block_rows: int) -> DataFrame:
-    """Each point once for every pair of blocks that it is part of. Two blocks of one core make no pair."""
-    entries = points.withColumn("cell", F.explode("cells"))
+def _tiles(points: DataFrame, entered: str, block_rows: int, *carried: str) -> GroupedData:
+    """A group for each pair of blocks in the cells that points have `entered`. Two blocks of one core make no pair."""
+    entries = points.withColumn("cell", F.explode(entered))
     sizes = entries.groupBy("cell", "core").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
     cell = Window.partitionBy("cell")
     first = F.sum("blocks").over(cell.orderBy("core")) - F.col("blocks")
@@ -100,7 +105,7 @@ def _tiles(points: DataFrame, block_rows: int) -> DataFrame:
     )
     placed = placed.withColumn("partner", F.expr("if(partner < first, partner, partner + skipped)"))
     corners = ["least(block, partner) AS low", "greatest(block, partner) AS high"]
-    return placed.selectExpr("cell", *corners, "block", "node", "copies", "cells", "embedding")
+    return placed.selectExpr("cell", *corners, "block", "node", "cells", *carried).groupBy("cell", "low", "high")
 
 
 def _met_before(ones: np.ndarray, others: np.ndarray, cell: int) -> np.ndarray:
@@ -131,6 +136,15 @@ def _products(
                 yield ones, others, close[down][:, across] & ~_met_before(cells[ones], cells[others], cell)
 
 
+def _screen(tile: pa.Table, dimensions: int, min_cosine: float) -> pa.Table:
+    """The nodes of a tile whose codes leave it possible that they have a link there."""
+    codes, possible = ByteCodes(tile["code"], dimensions), np.zeros(len(tile), bool)
+    for ones, others, close in _products(tile, codes.units, codes.loosened(min_cosine)):
+        possible[ones] |= close.any(axis=1)
+        possible[others] |= close.any(axis=0)
+    return tile.select(["node", "cell"]).filter(possible)
+
+
 def _compare(tile: pa.Table, dimensions: int, min_cosine: float) -> pa.Table:
     """The links of a tile as a count for each node, with a `root` that they connect it to."""
     nodes, copies = (tile[name].to_numpy() for name in ("node", "copies"))
@@ -155,11 +169,18 @@ def _findings(points: DataFrame, dimensions: int, rows: int, min_cosine: float,
     large = F.broadcast(materialize(cores.where(F.col("size") * 8 > index.block_rows)))
     marked = located.join(large, "core", "left").withColumn("core", F.expr("nvl2(root, core, -1)"))
 
+    def screen(tile: pa.Table) -> pa.Table:
+        return _screen(tile, dimensions, min_cosine)
+
     def compare(tile: pa.Table) -> pa.Table:
         return _compare(tile, dimensions, min_cosine)
 
-    tiles = _tiles(marked, index.rows_per_block(rows, 8 * dimensions))
-    compared = tiles.groupBy("cell", "low", "high").applyInArrow(compare, _FINDINGS)
+    coarse = _tiles(marked, "cells", index.rows_per_block(rows, dimensions), "code")
+    screened = coarse.applyInArrow(screen, "node bigint, cell int")
+    suspects = materialize(screened.groupBy("node").agg(F.collect_set("cell").alias("promising")))
+    shortlisted = lookup_join(marked, suspects, ["node"], sampled=suspects)
+    exact = _tiles(shortlisted, "promising", index.rows_per_block(rows, 8 * dimensions), "copies", "embedding")
+    compared = exact.applyInArrow(compare, _FINDINGS)
     return compared.unionByName(marked.where("core >= 0").selectExpr("node", "members - copies AS n_links", "root"))
 
 

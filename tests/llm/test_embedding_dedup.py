@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from playmart.llm import queries
+from playmart.llm.byte_codes import ByteCodes, encoded
 from playmart.llm.embedding_dedup import CellIndex, near_duplicate_vectors
 from playmart.operators.frames import literal_rows
 from tests.llm.support import groups_of, smallest_id, table_rows, with_clashes
@@ -69,6 +70,24 @@ def test_an_average_cell_is_one_block_and_blocks_stay_within_memory(vectors):
     assert index.rows_per_block(vectors * 10**4, 512) * 512 <= index.max_block_bytes
 
 
+@pytest.mark.parametrize("dimensions, outlier", [(2, 1), (3, 1), (64, 1), (64, 300), (768, 30), (70_000, 10_000)])
+def test_byte_codes_rule_out_no_pair_at_the_threshold(dimensions, outlier):
+    drawn = np.random.default_rng(9).normal(size=(300_000 // dimensions, dimensions, 2))
+    drawn[:, 0] *= outlier
+    planes = np.linalg.qr(drawn)[0]
+    pairs = np.stack([planes[..., 0], planes[..., 0] * 0.9 + planes[..., 1] * math.sqrt(1 - 0.9**2)], axis=1)
+    for pair in pairs[:2_000]:
+        codes = ByteCodes(encoded(pair), dimensions)
+        one, other = codes.units(np.arange(2))
+        assert one @ other >= codes.loosened(0.9) > (0.87 if outlier == 1 else -2)
+
+
+def test_links_closer_to_the_threshold_than_a_byte_can_tell(spark):
+    angles = [0.0, math.acos(0.9 + 1e-12), 3.0, 3.0 + math.acos(0.9 - 1e-12)]
+    rows = literal_rows(spark, enumerate([math.cos(angle), math.sin(angle)] for angle in angles), SCHEMA)
+    assert_same_rows(near_duplicate_vectors(rows).select("vec_id", "component_id"), [(0, 0), (1, 0), (2, 2), (3, 3)])
+
+
 def test_recall_of_pairs_just_above_the_threshold(spark):
     chance, pairs = np.random.default_rng(7), 5_000
     planes = np.linalg.qr(chance.normal(size=(pairs, 64, 2)))[0]
