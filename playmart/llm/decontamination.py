@@ -1,7 +1,8 @@
 """Finding and removing passages of benchmark items in training documents.
 
 Every worker builds a suffix automaton of the normalised items and streams the words of its documents through it, so the
-corpus is read once and not shuffled. A benchmark too large for one automaton is matched part by part.
+corpus is read once and not shuffled. A benchmark too large for one automaton is cut into parts, and a text travels to
+just those that it shares a window of words with, so the number of passes over the corpus does not grow with the parts.
 """
 
 from __future__ import annotations
@@ -12,19 +13,22 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from playmart.llm.rows import ROW, carrying, readable_text, restored, text_key
+from playmart.llm.shared_windows import parts_to_search
 from playmart.llm.suffix_automaton import SuffixAutomaton
 from playmart.llm.tasks import PerWorker, block_slices, prepare_executors
-from playmart.operators.frames import union_all
+from playmart.operators.frames import shuffle_partitions
 from playmart.operators.joins import lookup_join
 from playmart.storage.scratch import materialize
 
 # The most item text in one automaton, which takes about 120 times as much memory.
 PART_BYTES = 4 * 2**20
+# One task streams about this many times a part's bytes through its automaton. More texts are divided among lanes.
+TEXT_PER_PART = 8
 # What stands where a passage was cut. It counts as a word, so the words on its two sides cannot form a new match.
 SEAM = " … "
 
@@ -34,6 +38,7 @@ _NORMALISED = bytes(byte if _WORD.match(chr(byte)) else ord(" ") for byte in ran
 
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 _EVIDENCE = {"longest_match": pa.int64(), "items": pa.list_(pa.string()), "word_spans": _SPANS}
+_HITS = pa.schema({"content": pa.binary(), **_EVIDENCE})
 _FOUND = pa.struct(
     {"n_words": pa.int64(), "n_hit": pa.int64(), **_EVIDENCE, "spans": _SPANS, "clean_text": pa.string()}
 )
@@ -94,7 +99,7 @@ def _examine(automaton: SuffixAutomaton, utf8: bytes, earlier: dict | None) -> d
 
 
 def _matched(items: DataFrame, limits: Limits, text: Column, earlier: Column) -> Column:
-    """What a text holds of the `items` of one part, added to the evidence from `earlier` parts."""
+    """What a text holds of `items` that fit one automaton, added to the `earlier` evidence of others."""
     prepare_executors(items.sparkSession)
     automaton = PerWorker(_automaton, [(name, bytes(utf8)) for name, utf8 in items.collect()], limits)
 
@@ -107,28 +112,48 @@ def _matched(items: DataFrame, limits: Limits, text: Column, earlier: Column) ->
     return F.arrow_udf(examine, from_arrow_type(_FOUND)).asNondeterministic()(readable_text(text), earlier)
 
 
-def _examined(docs: DataFrame, benchmark: DataFrame, limits: Limits, part_bytes: int) -> DataFrame:
-    items = benchmark.where("text IS NOT NULL").selectExpr("string(item_id) AS name", "binary(text) AS text").distinct()
-    total_bytes = items.selectExpr("sum(length(text) + nvl(length(name), 0) + 1)").first()[0] or 1
-    count = math.ceil(total_bytes / part_bytes)
-    *first_parts, last_part = (items.where(f"pmod(xxhash64(name, text), {count}) = {part}") for part in range(count))
-
-    text, nothing = F.col(ROW)["text"], F.lit(None).cast(from_arrow_type(pa.struct(_EVIDENCE)))
-    rows = carrying(docs, content=text_key("text"))
-    if not first_parts:
-        return rows.select(ROW, _matched(last_part, limits, text, nothing).alias("found"))
-
-    def hits(part: DataFrame) -> DataFrame:
-        found = rows.select("content", _matched(part, limits, text, nothing).alias("found")).where("found.n_hit > 0")
-        return materialize(found.select("content", *(f"found.{name}" for name in _EVIDENCE)).distinct())
-
+def _evidence(docs: DataFrame, items: DataFrame, limits: Limits, lane_bytes: int) -> DataFrame:
+    """For each distinct text with a leak, what it holds of all parts of `items`. No item is collected."""
+    texts = docs.select(text_key("text").alias("content"), readable_text("text").cast("binary").alias("text"))
+    routes = parts_to_search(texts, items, _words, limits.window).groupBy("content")
+    routes = materialize(routes.agg(F.collect_list("part").alias("part")))
+    suspects = lookup_join(texts, routes.select("content"), ["content"], "semi").distinct()
+    routed = materialize(suspects.join(routes, "content")).withColumn("part", F.explode("part"))
+    lanes = materialize(routed.groupBy("part").agg(F.ceil(F.sum(F.length("text")) / lane_bytes).alias("lanes")))
+
+    def in_lanes(rows: DataFrame, name: str, lane: str) -> GroupedData:
+        dealt = lookup_join(rows, lanes, ["part"]).selectExpr("part", f"{lane} AS lane", name, "text")
+        # Few bytes stand for much work here, so the number of tasks is not left to their size.
+        return dealt.repartition(shuffle_partitions(docs.sparkSession), "part", "lane").groupBy("part", "lane")
+
+    def search(part: pa.Table, lane: pa.Table) -> pa.Table:
+        automaton = _automaton(zip(part["name"].to_pylist(), part["text"].to_pylist(), strict=True), limits)
+        found = (
+            _examine(automaton, text.as_py(), None) | {"content": content.as_py()}
+            for content, text in zip(lane["content"], lane["text"], strict=True)
+        )
+        return pa.Table.from_pylist([hit for hit in found if hit["n_hit"]], _HITS)
+
+    searched = in_lanes(items, "name", "explode(sequence(0L, lanes - 1))")
+    hits = searched.cogroup(in_lanes(routed, "content", "pmod(xxhash64(content), lanes)"))
     combined = F.struct(
         F.max("longest_match").alias("longest_match"),
         *(F.flatten(F.collect_list(name)).alias(name) for name in ("items", "word_spans")),
     )
-    earlier = materialize(union_all(map(hits, first_parts)).groupBy("content").agg(combined.alias("earlier")))
-    informed = lookup_join(rows, earlier, ["content"], "left")
-    return informed.select(ROW, _matched(last_part, limits, text, F.col("earlier")).alias("found"))
+    return hits.applyInArrow(search, from_arrow_schema(_HITS)).groupBy("content").agg(combined.alias("earlier"))
+
+
+def _examined(docs: DataFrame, benchmark: DataFrame, limits: Limits, part_bytes: int) -> DataFrame:
+    items = benchmark.where("text IS NOT NULL").selectExpr("string(item_id) AS name", "binary(text) AS text").distinct()
+    total_bytes = items.selectExpr("sum(length(text) + nvl(length(name), 0) + 1)").first()[0] or 0
+    rows = carrying(docs, content=text_key("text"))
+    earlier = F.lit(None).cast(from_arrow_type(pa.struct(_EVIDENCE)))
+    if total_bytes > part_bytes:
+        part = F.pmod(F.xxhash64("name", "text"), F.lit(math.ceil(total_bytes / part_bytes)))
+        evidence = _evidence(docs, materialize(items.withColumn("part", part)), limits, TEXT_PER_PART * part_bytes)
+        rows, earlier = lookup_join(rows, materialize(evidence), ["content"], "left"), F.col("earlier")
+        items = items.limit(0)
+    return rows.select(ROW, _matched(items, limits, F.col(ROW)["text"], earlier).alias("found"))
 
 
 def find_contamination(

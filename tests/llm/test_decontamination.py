@@ -12,7 +12,8 @@ from playmart.llm.decontamination import PART_BYTES, Limits, decontaminate, find
 from playmart.llm.suffix_automaton import SuffixAutomaton
 from playmart.operators.frames import literal_rows
 from tests.llm.support import assert_clashes_survive, assert_equals_its_sql, docs_of, prose, with_clashes, with_oddities
-from tests.support import assert_same_rows, data_dir
+from tests.support import NO_BROADCASTS, assert_same_rows, data_dir
+from tests.support import settings as session_settings
 
 ITEM = "One two three four five six seven eight nine ten eleven twelve"
 
@@ -64,6 +65,24 @@ def test_odd_documents_and_items(spark, part_bytes):
     assert_same_rows(found.select("doc_id", "n_words", "n_hit", "items"), [expected(*row) for row in rows])
 
 
+@pytest.mark.parametrize("joins", [{}, NO_BROADCASTS], ids=["broadcast", "shuffled"])
+def test_hundreds_of_parts_take_few_jobs_and_change_no_result(spark, joins):
+    chance = random.Random(10)
+    passages = [prose(chance, 20) for _ in range(600)]
+    # Half the documents quote the first item, so that its part has many lanes, and a third are copies of one text.
+    texts = [f"{prose(chance, 30)} {passages[number % 2 * number]} {prose(chance, 5)}" for number in range(200)]
+    docs = with_clashes(docs_of(spark, with_oddities([*texts, *[texts[1]] * 100, prose(chance, 500)])))
+    benchmark, group = items_of(spark, enumerate(passages)), f"many parts {len(joins)}"
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        with session_settings(spark, joins):
+            in_parts = decontaminate(docs, benchmark, part_bytes=200).toArrow()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)) < 100
+    assert_same_rows(in_parts, decontaminate(docs, benchmark))
+
+
 def test_leaks_are_cut_out_and_mostly_leaked_documents_go(spark):
     opening = "😀 " * 20
     texts = [f"{opening}({ITEM.upper()})!", f"Just {ITEM}", "one two three four five six seven eight nine", None, ""]
@@ -86,5 +105,11 @@ def test_no_items_and_no_documents(spark):
     assert find_contamination(docs_of(spark, []), items_of(spark, [(1, ITEM)])).isEmpty()
 
 
+def test_parts_without_words_hits_or_documents(spark):
+    docs, wordless = docs_of(spark, [(1, ITEM)]), items_of(spark, [(1, "?!"), (2, ""), (3, "...")])
+    assert find_contamination(docs, wordless, part_bytes=4).first() == (1, 12, 0, 0, [], [])
+    assert find_contamination(docs_of(spark, []), items_of(spark, [(1, ITEM)]), part_bytes=4).isEmpty()
+
+
 def test_the_whole_table(spark):
     assert_equals_its_sql(spark, queries.benchmark_leaks, data_dir("sf0.01"), ["documents", "benchmark"])
