@@ -2,16 +2,14 @@
 
 A fingerprint is cut into segments, and their bit counts are its coordinates on an integer grid. Flipping a bit moves
 that point by one step, so the Manhattan distance of two points is a lower bound of the Hamming distance of their
-fingerprints. Points within distance d have a cell between them that is at most d/2 steps from either. Posting every
+fingerprints. Two points lie within distance d exactly if some cell is at most d/2 steps from either. Posting every
 point to those cells turns the range join into an equi-join that misses no pair, and the bits then decide exactly.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 from itertools import islice, repeat
-from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -60,21 +58,29 @@ def simhash(spark: SparkSession, text: Column | str, shingle_words: int = SHINGL
     return per_text(spark, text, fingerprints, "bigint")
 
 
-def _popcounts(fingerprint: str, segments: int) -> list[Column]:
+def _posted(fingerprints: DataFrame, name: str, segments: int, radius: int) -> DataFrame:
+    """Each fingerprint with every grid cell within `radius` steps. A cell's digits are its coordinates."""
     width = 64 // segments
-    return [F.bit_count(F.shiftrightunsigned(fingerprint, at).bitwiseAND(2**width - 1)) for at in range(0, 64, width)]
+    popcount = f"bit_count(shiftrightunsigned({name}, at) & {2**width - 1})"
+    home = f"aggregate(sequence(0, 63, {width}), 0L, (digits, at) -> digits * {width + 1} + {popcount})"
+    moves = np.array([0, *(sign * (width + 1) ** axis for axis in range(segments) for sign in (-1, 1))], np.int64)
+    stays_on_grid = f"(cell div greatest(abs(move), 1)) % {width + 1} + sign(move) BETWEEN 0 AND {width}"
 
+    posted = fingerprints.toDF(name).withColumn("cell", F.expr(home))
+    for step in range(radius):
+        moved = posted.withColumn("move", F.explode(F.lit(moves))).where(stays_on_grid)
+        reached = moved.selectExpr(name, "cell + move AS cell")
+        posted = reached.distinct() if step else reached
+    return posted
 
-def _posted(fingerprints: DataFrame, name: str, segments: int, radius: int) -> DataFrame:
-    """Each fingerprint with every grid cell within `radius` steps. A cell's digits are its coordinates."""
-    strides = [(64 // segments + 1) ** axis for axis in range(segments)]
-    moves = {0}
-    for _ in range(radius):
-        moves |= {move + sign * stride for move in moves for stride in strides for sign in (-1, 1)}
-    digits = zip(_popcounts(name, segments), strides, strict=True)
-    located = fingerprints.toDF(name).withColumn("home", reduce(add, (n.cast("long") * step for n, step in digits)))
-    moved = located.withColumn("move", F.explode(F.lit(np.array(sorted(moves), np.int64))))
-    return moved.select(name, (F.col("home") + F.col("move")).alias("cell"))
+
+def grid_neighbours(fingerprints: DataFrame, max_distance: int, segments: int) -> DataFrame:
+    """The pairs `one` < `other` whose segment popcounts are within a Manhattan distance, once for each cell between."""
+    if segments not in (8, 16, 32) or max_distance < 0:
+        raise ValueError("segments must be 8, 16 or 32, and max_distance must not be negative")
+    ones = _posted(fingerprints, "one", segments, max_distance - max_distance // 2)
+    others = _posted(fingerprints, "other", segments, max_distance // 2)
+    return salted_join(ones, others, ["cell"]).where("one < other").select("one", "other")
 
 
 def close_pairs(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, segments: int | None = None) -> DataFrame:
@@ -83,15 +89,8 @@ def close_pairs(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, segme
     `segments` (8, 16 or 32) trades cells per fingerprint against chance neighbours and never changes the result.
     """
     segments = segments or (16 if fingerprints.count() <= COARSE_GRID_FINGERPRINTS else 32)
-    if segments not in (8, 16, 32) or max_distance < 0:
-        raise ValueError("segments must be 8, 16 or 32, and max_distance must not be negative")
-    fingerprints = spread(fingerprints)
-    ones = _posted(fingerprints, "one", segments, max_distance - max_distance // 2)
-    others = _posted(fingerprints, "other", segments, max_distance // 2)
-    axes = zip(_popcounts("one", segments), _popcounts("other", segments), strict=True)
-    manhattan = reduce(add, (F.abs(one - other) for one, other in axes))
-    in_range = salted_join(ones, others, ["cell"]).where((F.col("one") < F.col("other")) & (manhattan <= max_distance))
-    return in_range.where(F.expr("bit_count(one ^ other)") <= max_distance).select("one", "other").distinct()
+    candidates = grid_neighbours(spread(fingerprints), max_distance, segments)
+    return candidates.where(F.expr("bit_count(one ^ other)") <= max_distance).distinct()
 
 
 def _grouped(docs: DataFrame, rank: Column, shingle_words: int, max_distance: int) -> DataFrame:

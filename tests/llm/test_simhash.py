@@ -33,6 +33,11 @@ def signed(bits):
     return bits - 2**64 * (bits >> 63)
 
 
+def manhattan_distance(one, other, segments):
+    masks = ((2 ** (64 // segments) - 1) << at for at in range(0, 64, 64 // segments))
+    return sum(abs((one & mask).bit_count() - (other & mask).bit_count()) for mask in masks)
+
+
 def brute_force(rows):
     prints = [fingerprint(text) for _, text in rows]
     return prints, groups_of(len(rows), lambda one, other: (prints[one] ^ prints[other]).bit_count() <= 2)
@@ -59,6 +64,10 @@ def test_the_grid_finds_exactly_the_close_pairs(spark, distance, segments):
     rows = literal_rows(spark, [(signed(bits),) for bits in prints], "fingerprint bigint")
     assert_same_rows(simhash.close_pairs(rows, distance, segments), expected)
 
+    in_range = (pair for pair in combinations(prints, 2) if manhattan_distance(*pair, segments) <= distance)
+    neighbours = simhash.grid_neighbours(rows, distance, segments).distinct()
+    assert_same_rows(neighbours, [sorted(map(signed, pair)) for pair in in_range])
+
 
 @pytest.mark.parametrize("joins", [{}, NO_BROADCASTS], ids=["broadcast", "shuffle"])
 def test_odd_rows_and_chains_of_copies(spark, joins):
