@@ -19,10 +19,12 @@ LEXICON_WORDS = 500
 EPOCHS, MIN_STEPS = 2, 60
 RUNS_PER_STEP, RUNS_PER_CHAIN = 192, 3
 FEATURE_RATE, TRANSITION_RATE = 0.05, 0.5
+STRETCH_WORDS = 256
 
 # Odd multipliers that hash a run of letters: as an n-gram anywhere in a word, as its prefix, and as its suffix.
 _NGRAM, _PREFIX, _SUFFIX = map(np.uint64, (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9))
 _SPELLED_AT_ONCE = 2**17
+_SETTLED = 1e-10
 
 
 def letters_of(words: pa.Array) -> pa.Array:
@@ -62,6 +64,34 @@ def forward_backward(
     return marginals, expected * moves
 
 
+def chain_marginals(
+    potentials: np.ndarray, transitions: np.ndarray, lengths: np.ndarray, stretch_words: int = STRETCH_WORDS
+) -> np.ndarray:
+    """The probabilities of `forward_backward` for chains of any length, without a step for each word of the longest.
+
+    Chains are cut into stretches that advance together. The forward and backward messages are then handed across each
+    cut, and a stretch is computed again whenever one that it receives has changed, which usually happens once.
+    """
+    moves, places = np.exp(transitions), places_in_runs(lengths)
+    starts = np.flatnonzero(places % stretch_words == 0)
+    sizes, continuing = np.diff(starts, append=len(places)), np.flatnonzero(places[starts])
+    # Each cut has two sides: the first word of the stretch after it, and the last word of the one before.
+    receivers, borders = (np.concatenate([after, after - 1]) for after in (continuing, starts[continuing]))
+    messages = np.ones((len(borders), len(moves)))
+
+    marginals, stale = np.empty_like(potentials), np.ones(len(starts), bool)
+    while stale.any():
+        informed, words = potentials.copy(), np.repeat(stale, sizes)
+        np.multiply.at(informed, borders, messages)
+        marginals[words], _ = forward_backward(informed[words], transitions, sizes[stale])
+        firsts, lasts = np.split(marginals[borders] / messages, 2)
+        sent = _normalised(np.concatenate([lasts @ moves, firsts @ moves.T]))
+        changed = (np.abs(sent / messages - 1) > _SETTLED).any(axis=1)
+        messages[changed] = sent[changed]
+        stale = np.bincount(receivers[changed], minlength=len(starts)) > 0
+    return marginals
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """Weights per language for hashed n-grams and affixes, and for being among a language's commonest words."""

@@ -11,15 +11,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart.llm.crf import LanguageModel, fit, forward_backward, letters_of
+from playmart.llm.crf import LanguageModel, chain_marginals, fit, letters_of
 from playmart.llm.rows import carrying, restored
 from playmart.llm.tasks import BLOCK_BYTES, PerWorker, per_text
 from playmart.llm.words import WordMemo, Words, places_in_runs
 from playmart.operators.frames import literal_rows, spread
 
 UNDETERMINED = "und"
-# A text of any length is labelled as consecutive chains of this many words.
-CHAIN_WORDS = 256
 SCORE_DIGITS = 6
 
 _SPANS = "array<struct<lang: string, first_word: bigint, n_words: bigint>>"
@@ -77,9 +75,8 @@ class _Labeller:
         words = Words.of(texts)
         described = self._remembered(words.distinct).flatten().to_numpy().reshape(-1, len(self._names))
         owners, places = words.owners, places_in_runs(words.per_text)
-        chains = np.diff(np.flatnonzero(places % CHAIN_WORDS == 0), append=len(places))
         potentials = described[:, :-1].astype(np.float64).take(words.codes, axis=0)
-        marginals, _ = forward_backward(potentials, self._model.transitions, chains)
+        marginals = chain_marginals(potentials, self._model.transitions, words.per_text)
 
         has_letter = described[:, -1].take(words.codes)
         votes = np.array([np.bincount(owners, share * has_letter, len(texts)) for share in marginals.T], float)
@@ -97,8 +94,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     Words lie between ASCII white space, and a span is a run of words with one most probable language. The score is the
     expected share of the words with letters that are in `lang_pred`, and a tie goes to the first language by name. A
-    text that is null or has no letter is `und` with score 0, as is every text if the model knows no language. All words
-    of a long text count, and repeated rows get the same result. Given columns with the names of the results are
+    text that is null or has no letter is `und` with score 0, as is every text if the model knows no language. A text of
+    any length is one chain, and repeated rows get the same result. Given columns with the names of the results are
     replaced, all others are passed on, and no rows give no rows.
     """
     labeller = PerWorker(_Labeller, model)

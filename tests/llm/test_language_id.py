@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playmart.llm import queries
-from playmart.llm.crf import forward_backward
+from playmart.llm.crf import chain_marginals, forward_backward
 from playmart.llm.language_id import TrainingSample, identify_languages, train_language_model
 from playmart.operators.frames import literal_rows
 from tests.llm.support import assert_clashes_survive, docs_of, prose, table_rows, with_clashes, with_oddities
@@ -44,6 +44,18 @@ def test_forward_backward_equals_a_sum_over_all_labellings():
     assert np.allclose(found[0], marginals) and np.allclose(found[1], moves)
 
 
+@pytest.mark.parametrize("stretch_words", [1, 7, 256])
+@pytest.mark.parametrize("lengths", [[], [0], [3, 0, 257, 1, 14, 120]])
+def test_stretches_give_the_marginals_of_whole_chains(stretch_words, lengths):
+    chance, lengths = np.random.default_rng(16), np.array(lengths, np.int64)
+    # Few words say anything and labels rarely change, so evidence has to travel across many cuts.
+    telling = chance.random((lengths.sum(), 1)) < 0.05
+    potentials = np.where(telling, chance.uniform(1e-9, 1, (lengths.sum(), 3)), 1.0)
+    transitions = chance.normal(size=(3, 3)) * (1 - np.eye(3)) + 8 * np.eye(3)
+    whole, _ = forward_backward(potentials, transitions, lengths)
+    assert np.allclose(chain_marginals(potentials, transitions, lengths, stretch_words), whole, rtol=1e-7, atol=0)
+
+
 def test_words_of_code_switched_text_get_their_own_language(spark, model):
     chance = random.Random(14)
     runs = [(chance.choice(list(SYLLABLES)), chance.randint(15, 40)) for _ in range(200)]
