@@ -1,15 +1,20 @@
 """An interpolated modified Kneser-Ney trigram model (Chen and Goodman, 1998) whose counts lie in shards.
 
-No count is pruned, and only the vocabulary's own statistics are ever collected. A shard holds all that is needed to
-score the trigrams with certain middle words: their counts, and the continuation counts of the bigrams that start
-with those words. Scoring is therefore a single join. The trigrams of a block of documents travel to their shards,
-and a partial sum per document travels back.
+Every trusted word is a symbol, no count is pruned, and no vocabulary is ever collected. The unknown word is one more
+symbol, less likely than every trusted word in any context. An unseen word gets only a part of that symbol's
+probability: the share of its shape among the distinct trusted words.
+
+A shard holds all that is needed to score the trigrams with certain middle words: their counts, and the continuation
+counts of those words, of the bigrams that start with them and of the words that end these. It may not know the last
+word of a trigram. It therefore charges what the context changes about that word's probability, and the unigram
+probability of the middle word. Over a text the two add up to its surprisal, so scoring is a single join. The trigrams
+of a block of documents travel to their shards, and a partial sum per document travels back.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import count, groupby
 from operator import attrgetter
@@ -17,17 +22,18 @@ from operator import attrgetter
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructType
-
-from playmart.llm.parcels import PARCELS, Parcel, addressed, as_batch, deliver, from_batches, sum_runs, summed
-from playmart.llm.rows import ROW, readable_text, restored
-from playmart.llm.tasks import PerWorker, block_slices, map_batches
-from playmart.llm.vocabulary import START, STUTTER, SYMBOL_BITS, VOCABULARY_SIZE, Vocabulary, count_vocabulary
-from playmart.llm.words import WordMemo, Words, places_in_runs
-from playmart.operators.frames import shuffle_partitions
+from pyspark.sql.types import LongType, StructType
+
+from playmart.llm.ngrams import SHAPES, Ngrams, added_up, as_symbols, counted, shapes, united, with_shared_symbols
+from playmart.llm.parcels import PARCELS, Parcel, as_batch, deliver, from_batches, sum_runs, summed
+from playmart.llm.rows import ROW, readable_text, restored, text_key
+from playmart.llm.tasks import block_slices, map_batches
+from playmart.llm.words import Words, places_in_runs
+from playmart.operators.frames import shuffle_partitions, union_all
 from playmart.operators.joins import lookup_join
 from playmart.storage.scratch import freeing_shuffles, materialize
 
@@ -40,62 +46,143 @@ STUTTER_AFTER = 3
 # Discounts for the counts 0, 1, 2 and 3 or more, where there is too little text to estimate them.
 FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 # Surprisal is added up in whole steps of a nat, which makes a perplexity independent of how the work was split.
-STEPS_PER_NAT = 1024
-
-_BIGRAMS, _TRIGRAMS, _QUESTIONS, _ROSTER, _ANSWERS = range(5)
-_LAST_SYMBOL, _LAST_TWO_SYMBOLS = 2**SYMBOL_BITS - 1, 2 ** (2 * SYMBOL_BITS) - 1
+# A word is charged in two rounded parts at most, so it is off by no more than one step.
+STEPS_PER_NAT = 2048
+# A model of more shards than this is asked in several passes over the corpus, and only one pass's shuffle is on disk.
+SHARDS_PER_PASS = 12
+# Beyond so many passes, each takes more shards.
+MAX_PASSES = 5
+
+_BIGRAMS, _TRIGRAMS, _UNIGRAMS, _QUESTIONS, _ROSTER, _ANSWERS = range(6)
+_LENGTHS = {_UNIGRAMS: 1, _BIGRAMS: 2, _TRIGRAMS: 3}
+# What lies before and after a text, and a stutter. No word is empty or holds white space, so none has their shape.
+_EDGE, _STUTTER = range(2)
+_RESERVED = pa.array(["", "\t"])
 _NGRAMS_PER_ROW = 2**16
+_ANSWERED_AT_ONCE = 2**17
 _LOAD_SAMPLE = 0.01
-_GOLDEN_RATIO = (1 + math.sqrt(5)) / 2
 _BLOCKS_PER_TASK = 1_000_003
 
 
 class _Layout:
-    """Each middle word owns a stretch of a line as long as its count, and the line is cut into equal shards.
+    """A middle word belongs to the shard that its hash names.
 
-    A frequent word thereby spans many shards. Its trigrams are divided among them by their first word.
+    A word that would fill over half a shard spans the next ones too. Its trigrams are divided by their first word.
     """
 
-    def __init__(self, counts: np.ndarray, tasks: int, shard_words: tuple[int, int]) -> None:
-        self._lengths = np.maximum(counts, 1)
-        self._starts = np.cumsum(self._lengths) - self._lengths
-        self._width = int(np.clip(math.ceil(self._lengths.sum() / min(tasks, ENOUGH_SHARDS)), *shard_words))
-        self.first_shard = self._starts // self._width
-        self.shard_count = (self._starts + self._lengths - 1) // self._width - self.first_shard + 1
-        self.shards = math.ceil(self._lengths.sum() / self._width)
+    def __init__(self, loads: DataFrame, shard_words: tuple[int, int]) -> None:
+        total, tasks = loads.agg(F.sum("n")).first()[0] or 1, shuffle_partitions(loads.sparkSession)
+        width = int(np.clip(math.ceil(total / min(tasks, ENOUGH_SHARDS)), *shard_words))
+        self.shards = math.ceil(total / width)
+        wide = loads.select("hash", F.ceil(F.col("n") * 2 / width).alias("span")).where("span > 1").toArrow()
+        self._wide = pd.Index(wide["hash"].to_numpy())
+        self._spans = np.append(np.minimum(wide["span"].to_numpy(), self.shards), 1)
+
+    def spans(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first shard of each symbol, and how many it has."""
+        return hashes % self.shards, self._spans[self._wide.get_indexer(hashes)]
+
+    def shard_of(self, trigrams: Ngrams) -> np.ndarray:
+        hashes, (first, middle, _) = trigrams.hashes(), trigrams.codes.T
+        starts, spans = self.spans(hashes)
+        shards, wide = starts[middle], np.flatnonzero((spans > 1)[middle])
+        shards[wide] = (shards[wide] + hashes[first[wide]] % spans[middle[wide]]) % self.shards
+        return shards
 
-    def shard_of(self, trigrams: np.ndarray) -> np.ndarray:
-        first, middle = trigrams >> 2 * SYMBOL_BITS, trigrams >> SYMBOL_BITS & _LAST_SYMBOL
-        within = (first * _GOLDEN_RATIO % 1 * self._lengths[middle]).astype(np.int64)
-        return (self._starts[middle] + within) // self._width
+
+def _pairs(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    return one.astype(np.int64) << 32 | other
 
 
 class _Order:
     """The n-grams of one length: the probability that each keeps, and the share that each context passes down."""
 
-    def __init__(self, ngrams: np.ndarray, counts: np.ndarray, discounts: np.ndarray) -> None:
-        taken = discounts[np.minimum(counts, 3)]
-        contexts, totals = sum_runs(ngrams >> SYMBOL_BITS, counts)
-        self._ngrams, self._contexts = pd.Index(ngrams), pd.Index(contexts)
+    def __init__(self, ngrams: Ngrams, discounts: np.ndarray) -> None:
+        codes, counts = ngrams.codes, ngrams.numbers[:, 0]
+        places, contexts = pd.factorize(_pairs(codes[:, 0], codes[:, -2]))
+        taken, totals = discounts[np.minimum(counts, 3)], np.bincount(places, counts)
+        self._ngrams, self._contexts = pd.Index(_pairs(places, codes[:, -1])), pd.Index(contexts)
         # The last entries answer for an n-gram or a context that was never seen.
-        self._kept = np.append((counts - taken) / totals[self._contexts.get_indexer(ngrams >> SYMBOL_BITS)], 0.0)
-        self._passed = np.append(sum_runs(ngrams >> SYMBOL_BITS, taken)[1] / totals, 1.0)
+        self._kept = np.append((counts - taken) / totals[places], 0.0)
+        self._passed = np.append(np.bincount(places, taken) / totals, 1.0)
+
+    def interpolate(self, codes: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+        places = self._contexts.get_indexer(_pairs(codes[:, 0], codes[:, -2]))
+        return self._kept[self._ngrams.get_indexer(_pairs(places, codes[:, -1]))] + self._passed[places] * shorter
+
+
+@dataclass(frozen=True)
+class Smoothing:
+    """What all shards share: the `discounts` of each order, and the numbers of distinct `words` and `bigrams`."""
+
+    discounts: dict[int, np.ndarray]
+    words: int
+    bigrams: int
+    unseen_probability: float
+    shape_shares: np.ndarray
 
-    def interpolate(self, ngrams: np.ndarray, shorter: np.ndarray | float) -> np.ndarray:
-        kept = self._kept[self._ngrams.get_indexer(ngrams)]
-        return kept + self._passed[self._contexts.get_indexer(ngrams >> SYMBOL_BITS)] * shorter
+    def unigram_probabilities(self, endings: np.ndarray) -> np.ndarray:
+        """For words that end so many distinct bigrams."""
+        kept = endings - self.discounts[_UNIGRAMS][np.minimum(endings, 3)]
+        return kept / max(self.bigrams, 1) + self.unseen_probability
 
 
 @dataclass(frozen=True)
 class TrigramModel:
-    """The sharded `counts`, and what is small enough for every task: one value per symbol, and the discounts."""
+    """The sharded `counts`, and what is small enough for every task."""
 
-    vocabulary: Vocabulary
-    encoder: PerWorker[WordMemo]
-    layout: _Layout
     counts: DataFrame
-    unigram_probabilities: np.ndarray
-    discounts: dict[int, np.ndarray]
+    layout: _Layout
+    smoothing: Smoothing
+
+
+class _Shard:
+    """The counts of one shard, with symbols numbered for this shard alone."""
+
+    def __init__(self, counts: dict[int, Ngrams], smoothing: Smoothing) -> None:
+        tables = with_shared_symbols(list(counts.values())) if counts else []
+        counts = dict(zip(counts, tables, strict=True))
+        self._symbols = tables[0].symbols if tables else as_symbols(_RESERVED)
+        endings = np.zeros(len(self._symbols) + 1, np.int64)
+        for kind in counts.keys() - {_TRIGRAMS}:
+            endings[counts[kind].codes[:, -1]] = counts[kind].numbers[:, -1]
+        self._unigrams = smoothing.unigram_probabilities(endings)
+        self._is_unseen, self._shape_shares = endings == 0, smoothing.shape_shares
+        longer = (kind for kind in (_BIGRAMS, _TRIGRAMS) if kind in counts)
+        self._orders = {_LENGTHS[kind]: _Order(counts[kind], smoothing.discounts[kind]) for kind in longer}
+
+    def answers(self, questions: Iterator[Parcel]) -> Iterator[pa.RecordBatch]:
+        # Each lookup hashes the shard's symbols anew, so many parcels share one.
+        waiting, size = [], 0
+        for question in questions:
+            waiting.append((question.sender, trigrams := Ngrams.opened(question, 3)))
+            size += len(trigrams.codes)
+            if size > max(_ANSWERED_AT_ONCE, len(self._symbols)):
+                yield as_batch(self._answer(waiting))
+                waiting, size = [], 0
+        if waiting:
+            yield as_batch(self._answer(waiting))
+
+    def _answer(self, asked: list[tuple[int, Ngrams]]) -> Iterator[Parcel]:
+        steps = self._steps(pa.concat_arrays([trigrams.symbols for _, trigrams in asked]))
+        for sender, trigrams in asked:
+            own, steps = np.split(steps, [len(trigrams.codes)])
+            owners, sums = sum_runs(trigrams.numbers[:, 0], own)
+            # A partial sum can be negative, which the lowest bit of its key says.
+            yield Parcel.of(sender, _ANSWERS, 2 * owners + (sums < 0), np.abs(sums))
+
+    def _steps(self, symbols: pa.Array) -> np.ndarray:
+        """The charge for each three symbols in a row."""
+        codes = pc.index_in(symbols, value_set=self._symbols).fill_null(len(self._symbols)).to_numpy().reshape(-1, 3)
+        is_word = pc.binary_length(symbols).to_numpy().reshape(-1, 3) > 1
+        # A last word that this shard does not know ends none of its n-grams, so its own probability cancels out.
+        likely = alone = self._unigrams[codes[:, 2]]
+        for length, order in self._orders.items():
+            likely = order.interpolate(codes[:, -length:], likely)
+        charged = np.where(is_word[:, 2], likely / alone, 1) * np.where(is_word[:, 1], self._unigrams[codes[:, 1]], 1)
+        unseen = np.flatnonzero(is_word[:, 1] & self._is_unseen[codes[:, 1]])
+        charged[unseen] *= self._shape_shares[shapes(symbols.take(3 * unseen + 1))]
+        return np.rint(-np.log(charged) * STEPS_PER_NAT).astype(np.int64)
 
 
 def _discounts(times_seen: Iterable[int]) -> np.ndarray:
@@ -109,104 +196,122 @@ def _discounts(times_seen: Iterable[int]) -> np.ndarray:
     return np.array(FALLBACK_DISCOUNTS)
 
 
-def _times_seen(counts: np.ndarray) -> np.ndarray:
-    return np.bincount(np.minimum(counts, 5), minlength=6)[1:5]
-
+def _trigrams(texts: pa.Array, training: bool = False) -> Ngrams:
+    """For every word, the trigram that ends with it and the number of its text.
 
-def _trigrams(texts: pa.Array, encode: Callable, skip_stutters: bool = False) -> tuple[np.ndarray, np.ndarray]:
-    """For every word, the number of its text and the trigram that ends with it."""
+    Training skips stutters. Scoring adds a trigram past the end of each text, so that every word is once in the middle.
+    """
     words = Words.of(texts)
-    owners, symbols = words.owners, encode(words.distinct).to_numpy().astype(np.int64)[words.codes]
+    owners, codes = words.owners, words.codes + len(_RESERVED)
     stutters = places_in_runs(words.per_text) >= STUTTER_AFTER
     for back in range(1, STUTTER_AFTER + 1):
         stutters &= words.codes == np.roll(words.codes, back)
-    symbols[stutters] = STUTTER
-    if skip_stutters:
-        owners, symbols = owners[~stutters], symbols[~stutters]
-    places, trigrams = places_in_runs(np.bincount(owners)), symbols.copy()
-    for back in (1, 2):
-        trigrams |= np.where(places < back, START, np.roll(symbols, back)) << back * SYMBOL_BITS
-    return owners, trigrams
+    if training:
+        owners, codes = owners[~stutters], codes[~stutters]
+    else:
+        codes[stutters] = _STUTTER
+        ends = np.cumsum(words.per_text)[words.per_text > 0]
+        owners, codes = np.insert(owners, ends, owners[ends - 1]), np.insert(codes, ends, _EDGE)
+    places = places_in_runs(np.bincount(owners))
+    columns = [np.where(places < back, _EDGE, np.roll(codes, back)) for back in (2, 1)]
+    symbols = as_symbols(pa.concat_arrays([_RESERVED, words.distinct]))
+    return Ngrams(symbols, np.column_stack([*columns, codes]), owners[:, None])
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch[block] for batch in batches for block in block_slices(batch["text"]))
 
 
-def _count_trigrams(texts: DataFrame, encoder: PerWorker[WordMemo], layout: _Layout) -> DataFrame:
+def _count_middle_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block in _blocks(batches):
+        trigrams = _trigrams(block["text"], training=True)
+        counts = np.bincount(trigrams.codes[:, 1], minlength=len(trigrams.symbols))
+        yield pa.record_batch({"hash": trigrams.hashes(), "n": counts})
+
+
+def _count_trigrams(texts: DataFrame, layout: _Layout) -> DataFrame:
     def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _blocks(batches):
-            _, trigrams = _trigrams(block["text"], encoder.get(), skip_stutters=True)
-            trigrams, counts = np.unique(trigrams, return_counts=True)
-            yield as_batch(addressed(layout.shard_of(trigrams), _TRIGRAMS, trigrams, counts))
+            symbols, codes, _ = _trigrams(block["text"], training=True)
+            trigrams = counted(symbols, codes)
+            yield as_batch(trigrams.addressed(layout.shard_of(trigrams), _TRIGRAMS))
 
     def add_up(shard: int, parcels: Iterator[Parcel]) -> Iterator[pa.RecordBatch]:
-        trigrams, counts = summed(parcels)
-        rows = (slice(start, start + _NGRAMS_PER_ROW) for start in range(0, len(trigrams), _NGRAMS_PER_ROW))
-        yield as_batch(Parcel.of(shard, _TRIGRAMS, trigrams[row], counts[row]) for row in rows)
+        trigrams = added_up(parcels, 3)
+        for start in range(0, len(trigrams.codes), _NGRAMS_PER_ROW):
+            yield as_batch([trigrams.rows(slice(start, start + _NGRAMS_PER_ROW)).parcel(shard, _TRIGRAMS)])
 
     return materialize(deliver(map_batches(texts, count_blocks, PARCELS), add_up))
 
 
 def _count_continuations(trigrams: DataFrame, layout: _Layout) -> DataFrame:
-    """After how many different words each bigram was seen, in every shard that its first word spans."""
+    """After how many different words each word and each bigram was seen, in every shard that its first word spans.
+
+    A bigram carries the count of its last word as well. The sender of a parcel numbers the copies from 0.
+    """
 
     def count_endings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for parcel in from_batches(batches):
-            bigrams, counts = np.unique(parcel.opened()[0] & _LAST_TWO_SYMBOLS, return_counts=True)
-            yield as_batch(addressed(layout.first_shard[bigrams >> SYMBOL_BITS], _BIGRAMS, bigrams, counts))
-
-    def add_up(shard: int, parcels: Iterator[Parcel]) -> Iterator[pa.RecordBatch]:
-        bigrams, counts = summed(parcels)
-        for further in count():
-            needed = layout.shard_count[bigrams >> SYMBOL_BITS] > further
-            bigrams, counts = bigrams[needed], counts[needed]
-            if not needed.any():
-                return
-            yield as_batch([Parcel.of(shard + further, _BIGRAMS, bigrams, counts, sender=shard)])
+            symbols, codes, _ = united([Ngrams.opened(parcel, 3)])
+            bigrams = counted(symbols, codes[:, 1:])
+            starts, _ = layout.spans(bigrams.hashes())
+            yield as_batch(bigrams.addressed(starts[bigrams.codes[:, 1]], _BIGRAMS))
+
+    def add_up(_shard: int, parcels: Iterator[Parcel]) -> Iterator[pa.RecordBatch]:
+        bigrams = added_up(parcels, 2)
+        words, places, endings = np.unique(bigrams.codes[:, 1], return_inverse=True, return_counts=True)
+        bigrams = bigrams._replace(numbers=np.column_stack([bigrams.numbers, endings[places]]))
+        unigrams = Ngrams(bigrams.symbols, words[:, None], endings[:, None])
+        starts, spans = layout.spans(bigrams.hashes())
+        for kind, ngrams in ((_UNIGRAMS, unigrams), (_BIGRAMS, bigrams)):
+            for copy in count():
+                ngrams = ngrams.rows(spans[ngrams.codes[:, 0]] > copy)
+                if not len(ngrams.codes):
+                    break
+                yield as_batch(ngrams.addressed((starts[ngrams.codes[:, 0]] + copy) % layout.shards, kind, copy))
 
     return materialize(deliver(map_batches(trigrams, count_endings, PARCELS), add_up))
 
 
 def _summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per kind, the n-grams seen one to four times. Without a kind, the bigrams that end with each symbol."""
+    """Per kind, the n-grams seen one to four times and more often. Without a kind, the words of each shape."""
     for parcel in from_batches(batches):
-        ngrams, counts = parcel.opened()
-        yield pa.record_batch({"kind": np.full(4, parcel.kind), "key": np.arange(4), "n": _times_seen(counts)})
-        if parcel.kind == _BIGRAMS:
-            symbols, endings = np.unique(ngrams & _LAST_SYMBOL, return_counts=True)
-            yield pa.record_batch({"kind": pa.nulls(len(symbols), pa.int64()), "key": symbols, "n": endings})
-
-
-def train_model(
-    trusted: DataFrame, vocabulary_size: int = VOCABULARY_SIZE, shard_words: tuple[int, int] = SHARD_WORDS
-) -> TrigramModel:
+        symbols, _, numbers = Ngrams.opened(parcel, _LENGTHS[parcel.kind])
+        seen = np.bincount(np.minimum(numbers[:, 0], 5), minlength=6)
+        yield pa.record_batch({"kind": np.full(6, parcel.kind), "key": np.arange(6), "n": seen})
+        if parcel.kind == _UNIGRAMS:
+            words = np.bincount(shapes(symbols), minlength=SHAPES)
+            yield pa.record_batch({"kind": pa.nulls(SHAPES, pa.int64()), "key": np.arange(SHAPES), "n": words})
+
+
+def _smoothing(counts: DataFrame) -> Smoothing:
+    summary = map_batches(counts.where("sender = 0"), _summarize, "kind bigint, key bigint, n bigint")
+    totals = {(kind, key): total for kind, key, total in summary.groupBy("kind", "key").sum("n").collect()}
+    seen = {kind: np.array([totals.get((kind, times), 0) for times in range(6)]) for kind in _LENGTHS}
+    shaped = np.array([totals.get((None, shape), 0) + 1 for shape in range(SHAPES)])
+    discounts = {kind: _discounts(seen[kind][1:5]) for kind in seen}
+    words, bigrams = int(seen[_UNIGRAMS].sum()), int(seen[_BIGRAMS].sum())
+    freed = seen[_UNIGRAMS] @ discounts[_UNIGRAMS][np.minimum(np.arange(6), 3)] / bigrams if bigrams else 1
+    return Smoothing(discounts, words, bigrams, float(freed / (words + 1)), shaped / shaped.sum())
+
+
+def train_model(trusted: DataFrame, shard_words: tuple[int, int] = SHARD_WORDS) -> TrigramModel:
     """Count all of the `text` of `trusted`, which is read twice. Without any words, all symbols are equally likely."""
     texts = trusted.select(readable_text("text").alias("text"))
     with freeing_shuffles(trusted.sparkSession):
-        vocabulary = count_vocabulary(texts, vocabulary_size)
-        layout = _Layout(vocabulary.counts, shuffle_partitions(trusted.sparkSession), shard_words)
-        encoder = PerWorker(WordMemo, vocabulary.encode)
-        trigrams = _count_trigrams(texts, encoder, layout)
-        bigrams = _count_continuations(trigrams, layout)
-
-    each_once = trigrams.unionByName(bigrams.where("address = sender"))
-    summary = map_batches(each_once, _summarize, "kind bigint, key bigint, n bigint").groupBy("kind", "key").sum("n")
-    totals = {(kind, key): total for kind, key, total in summary.collect()}
-    discounts = {kind: _discounts(totals.get((kind, key), 0) for key in range(4)) for kind in (_BIGRAMS, _TRIGRAMS)}
-    symbols = np.arange(len(vocabulary.symbols))
-    endings = np.array([totals.get((None, symbol), 0) for symbol in symbols.tolist()])
-    unigrams = _Order(symbols[endings > 0], endings[endings > 0], _discounts(_times_seen(endings)))
-    probabilities = unigrams.interpolate(symbols, 1 / len(symbols))
-    return TrigramModel(vocabulary, encoder, layout, trigrams.unionByName(bigrams), probabilities, discounts)
-
-
-def _lanes(texts: DataFrame, encoder: PerWorker[WordMemo], layout: _Layout) -> np.ndarray:
+        loads = map_batches(texts, _count_middle_words, "hash bigint, n bigint")
+        layout = _Layout(materialize(loads.groupBy("hash").agg(F.sum("n").alias("n"))), shard_words)
+        trigrams = _count_trigrams(texts, layout)
+        counts = trigrams.unionByName(_count_continuations(trigrams, layout))
+    return TrigramModel(counts, layout, _smoothing(counts))
+
+
+def _lanes(texts: DataFrame, layout: _Layout) -> np.ndarray:
     """Among how many tasks to divide the questions to each shard. A sample finds the shards that are asked most."""
 
     def count_questions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _blocks(batches):
-            _, trigrams = _trigrams(block["text"], encoder.get())
+            trigrams = _trigrams(block["text"])
             yield pa.record_batch(list(np.unique(layout.shard_of(trigrams), return_counts=True)), ["shard", "n"])
 
     sampled = map_batches(texts.sample(_LOAD_SAMPLE, seed=0), count_questions, "shard bigint, n bigint")
@@ -216,17 +321,20 @@ def _lanes(texts: DataFrame, encoder: PerWorker[WordMemo], layout: _Layout) -> n
     return lanes
 
 
-def _questions(rows: DataFrame, encoder: PerWorker[WordMemo], layout: _Layout, lanes: np.ndarray) -> DataFrame:
-    """Per block, its trigrams addressed to their shards, and a roster of its rows that is passed along unopened."""
+def _questions(rows: DataFrame, layout: _Layout, lanes: np.ndarray) -> DataFrame:
+    """Per block, its trigrams for the shards that have lanes, and a roster of its rows that is passed on unopened."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId()
-        addresses = np.cumsum(lanes) - lanes + task % lanes
+        addresses = np.cumsum(lanes) - lanes + task % np.maximum(lanes, 1)
         for sender, block in enumerate(_blocks(batches), start=task * _BLOCKS_PER_TASK):
-            owners, trigrams = _trigrams(block["text"], encoder.get())
-            roster = block.select([ROW]).append_column("n_words", pa.array(np.bincount(owners, minlength=len(block))))
+            trigrams = _trigrams(block["text"])
+            n_words = np.maximum(np.bincount(trigrams.numbers[:, 0], minlength=len(block)) - 1, 0)
+            roster = block.select([ROW]).append_column("n_words", pa.array(n_words))
             content = [roster.schema.serialize().to_pybytes() + roster.serialize().to_pybytes()]
-            asked = addressed(addresses[layout.shard_of(trigrams)], _QUESTIONS, owners, trigrams, sender)
+            shards = layout.shard_of(trigrams)
+            due = np.flatnonzero(lanes[shards])
+            asked = trigrams.rows(due).addressed(addresses[shards[due]], _QUESTIONS, sender)
             yield as_batch([*asked, Parcel(sender % int(lanes.sum()), _ROSTER, sender, [], content)])
 
     # Sorted, a task that has to run again forms the same blocks as before.
@@ -235,39 +343,55 @@ def _questions(rows: DataFrame, encoder: PerWorker[WordMemo], layout: _Layout, l
 
 def _add_answers(_block: int, parcels: Iterator[Parcel]) -> Iterator[pa.RecordBatch]:
     roster = pa.ipc.open_stream(next(parcels).values[0]).read_next_batch()
-    owners, steps = summed(parcels)
-    surprisal = np.zeros(len(roster))
-    surprisal[owners] = steps / STEPS_PER_NAT
-    yield roster.append_column("surprisal", pa.array(surprisal))
+    keys, sums = summed(parcels)
+    steps = np.zeros(2 * len(roster), np.int64)
+    steps[keys] = sums
+    yield roster.append_column("steps", pa.array(steps[::2] - steps[1::2]))
 
 
-def perplexities(model: TrigramModel, docs: DataFrame, carried: Iterable[str] = ("doc_id",)) -> DataFrame:
-    """Per row, the `carried` columns, `n_words` and the `perplexity` of its whole `text`: null if it has no words."""
-    unigram_probabilities, discounts = model.unigram_probabilities, model.discounts
+def _charged(model: TrigramModel, rows: DataFrame, lanes: np.ndarray) -> DataFrame:
+    """Per row, `n_words` and the `steps` of surprisal that the shards with lanes charge it."""
+    smoothing = model.smoothing
 
     def answer(_address: int, arrived: Iterator[Parcel]) -> Iterator[pa.RecordBatch]:
-        orders = {kind: _Order(*summed([]), discounts[kind]) for kind in discounts}
+        counts = {}
         for kind, parcels in groupby(arrived, attrgetter("kind")):
-            if kind in orders:
-                orders[kind] = _Order(*summed(parcels), discounts[kind])
+            if kind in _LENGTHS:
+                counts[kind] = united([Ngrams.opened(parcel, _LENGTHS[kind]) for parcel in parcels])
             elif kind == _ROSTER:
                 yield from (as_batch([roster._replace(address=roster.sender)]) for roster in parcels)
             else:
-                for question in parcels:
-                    owners, trigrams = question.opened()
-                    likely = unigram_probabilities[trigrams & _LAST_SYMBOL]
-                    likely = orders[_BIGRAMS].interpolate(trigrams & _LAST_TWO_SYMBOLS, likely)
-                    likely = orders[_TRIGRAMS].interpolate(trigrams, likely)
-                    steps = np.rint(-np.log(likely) * STEPS_PER_NAT).astype(np.int64)
-                    yield as_batch([Parcel.of(question.sender, _ANSWERS, *sum_runs(owners, steps))])
+                yield from _Shard(counts, smoothing).answers(parcels)
+            # The allocator would otherwise keep the room of all opened parcels.
+            pa.default_memory_pool().release_unused()
 
-    rows = docs.select(F.struct(*carried).alias(ROW), readable_text("text").alias("text"))
-    lanes = _lanes(rows.select("text"), model.encoder, model.layout)
     copies = pa.table({"address": np.repeat(np.arange(len(lanes)), lanes), "lane": np.arange(lanes.sum())})
-    counts = lookup_join(model.counts, docs.sparkSession.createDataFrame(copies), ["address"])
+    counts = lookup_join(model.counts, rows.sparkSession.createDataFrame(copies), ["address"])
     counts = counts.withColumn("address", F.col("lane")).drop("lane")
 
-    answers = deliver(_questions(rows, model.encoder, model.layout, lanes).unionByName(counts), answer)
-    schema = StructType([rows.schema[ROW]]).add("n_words", LongType()).add("surprisal", DoubleType())
-    scored = deliver(answers, _add_answers, schema)
-    return restored(scored, n_words=F.col("n_words"), perplexity=F.exp(F.try_divide("surprisal", "n_words")))
+    answers = deliver(_questions(rows, model.layout, lanes).unionByName(counts), answer)
+    schema = StructType([rows.schema[ROW]]).add("n_words", LongType()).add("steps", LongType())
+    return deliver(answers, _add_answers, schema)
+
+
+def _charged_in_passes(model: TrigramModel, rows: DataFrame, lanes: np.ndarray, passes: int) -> DataFrame:
+    """`_charged` for some shards at a time. Charges meet by text, as another pass may find the rows in other blocks."""
+    keyed = rows.select(F.struct(ROW, text_key("text").alias("key")).alias(ROW), "text")
+    turns, parts = np.arange(len(lanes)) % passes, []
+    with freeing_shuffles(rows.sparkSession):
+        for turn in range(passes):
+            part = _charged(model, keyed, lanes * (turns == turn))
+            parts.append(materialize(part.select(f"{ROW}.*", "n_words", "steps", F.lit(turn).alias("turn"))))
+        each_once = union_all(parts).select("key", "turn", "steps").distinct()
+        totals = materialize(each_once.groupBy("key").agg(F.sum("steps").alias("steps")))
+    return lookup_join(parts[0].select(ROW, "key", "n_words"), totals, ["key"])
+
+
+def perplexities(model: TrigramModel, docs: DataFrame, carried: Iterable[str] = ("doc_id",)) -> DataFrame:
+    """Per row, the `carried` columns, `n_words` and the `perplexity` of its whole `text`: null if it has no words."""
+    rows = docs.select(F.struct(*carried).alias(ROW), readable_text("text").alias("text"))
+    lanes = _lanes(rows.select("text"), model.layout)
+    passes = min(math.ceil(len(lanes) / SHARDS_PER_PASS), MAX_PASSES)
+    scored = _charged(model, rows, lanes) if passes == 1 else _charged_in_passes(model, rows, lanes, passes)
+    surprisal = F.col("steps") / STEPS_PER_NAT
+    return restored(scored, n_words=F.col("n_words"), perplexity=F.exp(F.try_divide(surprisal, "n_words")))

@@ -1,13 +1,14 @@
 """Shuffling integer pairs in compressed parcels, where a Spark row for each pair would outweigh the corpus.
 
 A parcel is one row with ascending keys and as many values. Keys are stored as differences, and both as one compressed
-array per byte position, which takes about three bytes for an n-gram where a row takes twenty.
+array per byte position, which takes about three bytes for a pair where a row takes twenty. Parcels whose keys are
+words are packed by `ngrams`.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import groupby, pairwise
+from itertools import groupby
 from operator import attrgetter
 from typing import NamedTuple
 
@@ -29,14 +30,14 @@ PARCELS = from_arrow_schema(_ARROW)
 _OPENED_AT_ONCE = 64
 
 
-def _planes(numbers: np.ndarray) -> list[bytes]:
+def to_planes(numbers: np.ndarray) -> list[bytes]:
     width = max(1, (int(numbers.max()).bit_length() + 7) // 8)
     digits = numbers.astype("<i8").view(np.uint8).reshape(-1, 8)
     compressor = zstandard.ZstdCompressor(level=1)
     return [compressor.compress(digits[:, place].tobytes()) for place in range(width)]
 
 
-def _numbers(planes: list[bytes]) -> np.ndarray:
+def from_planes(planes: list[bytes]) -> np.ndarray:
     decompressor = zstandard.ZstdDecompressor()
     columns = [np.frombuffer(decompressor.decompress(plane), np.uint8) for plane in planes]
     digits = np.zeros((len(columns[0]), 8), np.uint8)
@@ -57,18 +58,10 @@ class Parcel(NamedTuple):
     @classmethod
     def of(cls, address: int, kind: int, keys: np.ndarray, values: np.ndarray, sender: int = 0) -> Parcel:
         """Pack at least one pair of numbers that are not negative."""
-        return cls(address, kind, sender, _planes(np.diff(keys, prepend=0)), _planes(values))
+        return cls(address, kind, sender, to_planes(np.diff(keys, prepend=0)), to_planes(values))
 
     def opened(self) -> tuple[np.ndarray, np.ndarray]:
-        return np.cumsum(_numbers(self.keys)), _numbers(self.values)
-
-
-def addressed(addresses: np.ndarray, kind: int, keys: np.ndarray, values: np.ndarray, sender: int = 0) -> list[Parcel]:
-    """One parcel for each address, with the pairs that go there."""
-    order = np.argsort(addresses.astype(np.min_scalar_type(addresses.max(initial=0))), kind="stable")
-    addresses, keys, values = addresses[order], keys[order], values[order]
-    bounds = pairwise([*np.flatnonzero(np.diff(addresses, prepend=-1)), len(addresses)])
-    return [Parcel.of(int(addresses[at]), kind, keys[at:end], values[at:end], sender) for at, end in bounds]
+        return np.cumsum(from_planes(self.keys)), from_planes(self.values)
 
 
 def as_batch(parcels: Iterable[Parcel]) -> pa.RecordBatch:

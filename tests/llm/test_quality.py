@@ -6,7 +6,9 @@ The junk texts are made up for the tests.
 import math
 import random
 import re
+import string
 from collections import Counter, defaultdict
+from itertools import product
 
 import pytest
 
@@ -16,14 +18,18 @@ from tests.llm.support import assert_clashes_survive, docs_of, prose, with_clash
 from tests.support import NO_BROADCASTS, assert_same_rows, data_dir, settings
 
 SCHEMA = "doc_id bigint, lang string, text string"
+CLASSES = ("[a-z]", "[A-Z]", "[0-9]", "[.,]", "[^a-zA-Z0-9.,]")
+STUTTER = (False,) * len(CLASSES)
 
 
 class PlainModel:
     """Interpolated modified Kneser-Ney by the book, in dictionaries."""
 
-    def __init__(self, texts, symbols):
-        self.symbols = set(symbols)
-        counts = Counter(gram for text in texts for gram in self.trigrams(text, skipped="\tstutter"))
+    def __init__(self, texts):
+        self.words = {word for text in texts for word in (text or "").split()}
+        self.shapes = Counter(product((False, True), repeat=len(CLASSES))) + Counter(map(self.shape, self.words))
+        self.symbols = self.words | set(self.shapes)
+        counts = Counter(gram for text in texts for gram in self.trigrams(text, skipped=STUTTER))
         self.orders = {}
         for length in (3, 2, 1):
             followers = defaultdict(dict)
@@ -40,18 +46,23 @@ class PlainModel:
                 return [0, *found]
         return [0, 0.5, 1, 1.5]
 
+    @staticmethod
+    def shape(word):
+        return tuple(bool(re.search(characters, word)) for characters in CLASSES)
+
     def trigrams(self, text, skipped=None):
         words, symbols = (text or "").split(), ["\tstart"] * 2
         for place, word in enumerate(words):
-            shape = " " + re.sub("[0-9]+", "0", re.sub("[A-Z]+", "A", re.sub("[a-z]+", "a", word)))
-            known = next(symbol for symbol in (word, shape, "\tunknown") if symbol in self.symbols)
-            symbols.append("\tstutter" if words[max(place - 3, 0) : place] == [word] * 3 else known)
+            known = word if word in self.words else self.shape(word)
+            symbols.append(STUTTER if words[max(place - 3, 0) : place] == [word] * 3 else known)
         symbols = [symbol for symbol in symbols if symbol != skipped]
         return list(zip(symbols, symbols[1:], symbols[2:], strict=False))
 
     def probability(self, gram):
         if not gram:
-            return 1 / len(self.symbols)
+            return 1 / (len(self.words) + 1)
+        if gram[-1] in self.shapes:
+            return self.probability((*gram[:-1], "\tunknown")) * self.shapes[gram[-1]] / self.shapes.total()
         followers, discounts = self.orders[len(gram)]
         seen = followers.get(gram[:-1])
         if not seen:
@@ -73,18 +84,41 @@ def test_perplexities_equal_those_of_a_plain_model(spark, shard_words, joins):
     trusted = [prose(chance, 60).capitalize() + ". a a a a a 7" for _ in range(100)] + [None, ""]
     texts = [*trusted[95:], *(prose(chance, words) for words in (1, 2, 3, 200)), "WIN$$$ " * 9, "ka lo " * 900_000]
     with settings(spark, joins):
-        model = kneser_ney.train_model(docs_of(spark, enumerate(trusted)), 120, shard_words)
+        model = kneser_ney.train_model(docs_of(spark, enumerate(trusted)), shard_words)
         found = sorted(kneser_ney.perplexities(model, docs_of(spark, enumerate(texts))).collect())
 
-    plain = PlainModel(trusted, model.vocabulary.symbols.to_pylist())
-    assert len(plain.symbols) == 120 and model.vocabulary.counts.sum() == 6_600
-    assert model.discounts[1].tolist() != list(kneser_ney.FALLBACK_DISCOUNTS)
+    plain = PlainModel(trusted)
+    assert model.smoothing.words == len(plain.words)
+    assert model.smoothing.bigrams == sum(map(len, plain.orders[2][0].values()))
+    assert model.smoothing.discounts[1].tolist() != list(kneser_ney.FALLBACK_DISCOUNTS)
     assert sum(plain.probability(("ka", "lo", symbol)) for symbol in plain.symbols) == pytest.approx(1)
     assert [row.n_words for row in found] == [len((text or "").split()) for text in texts]
     expected = (plain.perplexity(text) for text in texts)
     assert [row.perplexity for row in found] == [value and pytest.approx(value, rel=5e-4) for value in expected]
 
 
+def test_every_trusted_word_is_likelier_than_an_unseen_one(spark):
+    words = [f"w{number}" for number in range(70_000)] + ["long" * 50]
+    trusted = [" ".join(words[start : start + 100]) for start in range(0, len(words), 100)]
+    texts = ["w70000", "long" * 51, "w1", "w69999", words[-1], trusted[-2], " ".join(words[::-1_000])]
+    model = kneser_ney.train_model(docs_of(spark, enumerate(trusted)))
+    scored = kneser_ney.perplexities(model, docs_of(spark, enumerate(texts)))
+    found = [row.perplexity for row in sorted(scored.collect())]
+    assert min(found[:2]) > max(found[2:])
+    assert found == pytest.approx(list(map(PlainModel(trusted).perplexity, texts)), rel=5e-4)
+
+
+def test_lower_case_gibberish_is_rejected(spark):
+    chance, folder = random.Random(6), data_dir("sf0.1")
+    # Random letters, made up for the test.
+    words = ["".join(chance.choices(string.ascii_lowercase, k=chance.randint(3, 9))) for _ in range(2_000)]
+    texts = [" ".join(words[start : start + 200]) for start in range(0, len(words), 200)]
+    junk = literal_rows(spark, [(-1, lang, text) for lang in ("en", "de", "fr", "es") for text in texts], SCHEMA)
+    docs = queries.read_table(spark, folder, "documents").select(junk.columns).union(junk)
+    judged = quality.classify_quality(docs, queries.trusted_text(spark, folder))
+    assert Counter(row.keep for row in judged.where("doc_id = -1").collect()) == {False: 40}
+
+
 def test_junk_goes_and_prose_of_every_language_stays(spark):
     chance = random.Random(5)
     styles = {"plain": ["ka", "lo"], "varied": ["su", "te", "mi", "ra", "no", "pe", "di"], None: ["zo", "vu", "xi"]}
