@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -22,10 +23,11 @@ Training = Callable[[DataFrame], TrigramModel]
 
 @dataclass(frozen=True)
 class Cutoffs:
-    """A language's threshold is the higher of two quantiles of perplexity, so a clean corpus loses next to nothing.
+    """A language's threshold comes from its trusted text alone, so no amount of junk in the corpus can raise it.
 
     Attributes:
-        corpus_quantile: Taken over all documents of the language. At least this share of them is kept.
+        corpus_quantile: Only for a language without trusted text, which the model cannot know. At least this share of
+            its distinct texts is kept.
         trusted_quantile: Taken over its held-out trusted documents, or over those of all languages if it has none.
         tolerance: The factor by which a document may exceed the trusted quantile.
         forgiven_nats: Surprisal that no document is blamed for, so that one rare word cannot condemn a short text.
@@ -44,16 +46,24 @@ def _language() -> Column:
     return F.struct("lang")
 
 
-def _quantile(share: float, among: str) -> Column:
+def _quantile(share: float) -> Column:
     """The upper edge of the bin that holds a quantile. Tasks count rows per bin, so no language is ever gathered."""
     last_bin = f"percentile_disc({share}) WITHIN GROUP (ORDER BY ceil(ln(judged_perplexity) * {BINS_PER_NAT}))"
-    return F.expr(f"exp({last_bin} FILTER (WHERE {among}) / {BINS_PER_NAT})")
+    return F.expr(f"exp({last_bin} / {BINS_PER_NAT})")
 
 
-def _thresholds(scored: DataFrame, cutoffs: Cutoffs) -> DataFrame:
-    usual, good = _quantile(cutoffs.corpus_quantile, "NOT held_out"), _quantile(cutoffs.trusted_quantile, "held_out")
-    threshold = F.greatest(usual, F.coalesce(good, F.lit(scored.agg(good).first()[0])) * cutoffs.tolerance)
-    return materialize(scored.groupBy(_language().alias("language")).agg(threshold.alias("threshold")))
+def _thresholds(scored: DataFrame, trusted: DataFrame, cutoffs: Cutoffs) -> DataFrame:
+    scored = scored.withColumn("language", _language())
+    corpus, held_out = scored.where("NOT held_out"), scored.where("held_out")
+    good = _quantile(cutoffs.trusted_quantile) * cutoffs.tolerance
+    overall = F.lit(held_out.agg(good).first()[0] or math.inf)
+    known = trusted.where(F.col("text").rlike(r"\S")).select(_language().alias("language")).distinct()
+    strangers = lookup_join(corpus, materialize(known), ["language"], "anti")
+    each_once = strangers.select("language", "content", "judged_perplexity").distinct()
+    usual = each_once.groupBy("language").agg(_quantile(cutoffs.corpus_quantile).alias("usual"))
+    own = held_out.groupBy("language").agg(good.alias("own"))
+    languages = corpus.select("language").distinct().join(own, "language", "left").join(usual, "language", "left")
+    return materialize(languages.select("language", F.coalesce("own", F.greatest("usual", overall)).alias("threshold")))
 
 
 def _judged(docs: DataFrame, trusted: DataFrame, name: Column, cutoffs: Cutoffs, train: Training) -> DataFrame:
@@ -62,11 +72,12 @@ def _judged(docs: DataFrame, trusted: DataFrame, name: Column, cutoffs: Cutoffs,
     model = train(trusted.where(~held_out))
     corpus = docs.select(name.alias("name"), "lang", "text", F.lit(False).alias("held_out"))
     yardstick = trusted.where(held_out).select("lang", "text", F.lit(True).alias("held_out"))
-    scored = perplexities(model, union_all([corpus, yardstick]), ["name", "lang", "held_out"])
+    texts = union_all([corpus, yardstick]).withColumn("content", F.xxhash64("text"))
+    scored = perplexities(model, texts, ["name", "lang", "held_out", "content"])
     forgiven = F.exp(F.try_divide(F.lit(-cutoffs.forgiven_nats), "n_words"))
     scored = materialize(scored.withColumn("judged_perplexity", F.col("perplexity") * forgiven))
     own = scored.where("NOT held_out").withColumn("language", _language())
-    judged = lookup_join(own, _thresholds(scored, cutoffs), ["language"], "left")
+    judged = lookup_join(own, _thresholds(scored, trusted, cutoffs), ["language"], "left")
     return judged.withColumn("keep", F.expr("coalesce(judged_perplexity <= threshold, false)"))
 
 
@@ -79,9 +90,9 @@ def classify_quality(
     A document that is itself trained on scores lower than it would unseen.
 
     `trusted` has `lang` and `text`. A null or blank text has no perplexity and is not kept, and a long one is scored
-    to its end. A null language is a language of its own, and a null id is passed on. Repeated rows each count and are
-    judged alike, and a tie with the threshold is kept. Without trusted text, every document with words is kept. Other
-    columns are ignored, and no rows give no rows.
+    to its end. A null language is a language of its own, and a null id is passed on. Repeated rows are judged alike, and
+    a tie with the threshold is kept. Without any held-out trusted text, the threshold is infinite and every document
+    with words is kept. Other columns are ignored, and no rows give no rows.
     """
     judged = _judged(docs, trusted, F.col("doc_id"), cutoffs, train).withColumnRenamed("name", "doc_id")
     return judged.select("doc_id", "lang", "n_words", "perplexity", "judged_perplexity", "threshold", "keep")

@@ -60,7 +60,9 @@ def test_planted_cases_are_caught_by_their_stages(spark, tmp_path):
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_each_stage_takes_odd_rows(spark, name, stage):
     text = max((row["text"] for row in table_rows("sf0.001", "documents")), key=len)
-    rows = [(1, text, "en"), (1, text, "en"), (None, text * 60, None), (2, None, "en"), (3, "", None), (3, " ", "de")]
+    rows = [(1, text, "es"), (1, text, "es"), (None, text * 60, None), (2, None, "en"), (3, "", None), (3, " ", "de")]
+    # The text is Spanish, so it is poor English even where no other English text stands beside it.
+    rows += [(5, text, "en")]
     # The bytes that are no UTF-8 are made up for the test.
     broken = spark.sql("SELECT 4L, concat('the ', string(X'FF'), ' of'), 'broken'")
     docs = literal_rows(spark, rows, "doc_id bigint, text string, lang string").union(broken)
@@ -68,8 +70,9 @@ def test_each_stage_takes_odd_rows(spark, name, stage):
     result = stage(spark, given, data_dir("sf0.001"))
 
     staying = {"quality_classifier": [1, 1, None, 4], "simhash_near_dedup": [1, 2, 4]}
+    everything = [1, 1, None, 2, 3, 3, 4, 5]
     documents = result.where("piece = 0") if name == "best_fit_packing" else result
-    assert Counter(documents.toArrow()["doc_id"].to_pylist()) == Counter(staying.get(name, [1, 1, None, 2, 3, 3, 4]))
+    assert Counter(documents.toArrow()["doc_id"].to_pylist()) == Counter(staying.get(name, everything))
     assert result.dtypes == given.dtypes or name == "best_fit_packing"
 
 

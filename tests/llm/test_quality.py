@@ -135,6 +135,19 @@ def test_junk_goes_and_prose_of_every_language_stays(spark):
     assert_clashes_survive(kept)
 
 
+def test_junk_does_not_raise_a_threshold_however_much_there_is(spark):
+    chance = random.Random(7)
+    trusted = [(0, lang, prose(chance, 150)) for lang in ("en", "de") for _ in range(80)] + [(0, "fr", "ka lo")]
+    sizes = {"en": 100, "de": 10, "fr": 5, "never trusted": 5}
+    good = [(1, lang, prose(chance, 150)) for lang, size in sizes.items() for _ in range(size)]
+    # Made-up junk. One text fills a third of all rows, and varied ones outnumber the prose of two languages.
+    copies = [(2, lang, "BUY!! NOW!! " * 20) for lang in ("de", "never trusted")] * 40
+    varied = [(3, lang, f"WIN$$$ {number}!! " * 20) for lang in ("de", "fr") for number in range(20)]
+    docs = literal_rows(spark, good + copies + varied, SCHEMA)
+    judged = quality.classify_quality(docs, literal_rows(spark, trusted, SCHEMA))
+    assert Counter(row.doc_id for row in judged.where("keep").collect()) == {1: len(good)}
+
+
 def test_without_trusted_text_all_documents_with_words_are_kept(spark):
     rows = [(1, "en", "a b c"), (1, "en", "a b c"), (None, None, "$$$"), (2, "en", None)]
     judged = quality.classify_quality(literal_rows(spark, rows, SCHEMA), literal_rows(spark, [], SCHEMA))
