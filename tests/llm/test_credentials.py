@@ -107,9 +107,34 @@ def test_no_documents(spark):
     assert credentials.find_secrets(docs_of(spark, [])).isEmpty()
 
 
+def whole_spans(text):
+    kinds = [
+        ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)""", 2, 6),
+        ("access", "AKIA[A-Z0-9]+", 0, 20),
+        ("hex", "[0-9a-f]+", 0, 24),
+    ]
+    strong = [
+        (kind, *match.span(), False)
+        for kind, pattern, group, shortest in kinds
+        for match in re.finditer(pattern, text or "")
+        if len(match[group]) >= shortest
+    ]
+    linked, order = [span for span in plain_spans(text) if span[3]], [part.kind for part in credentials.PARTS]
+    return sorted(strong + linked, key=lambda span: (span[1], order.index(span[0])))
+
+
+def test_a_reported_assignment_starts_at_its_name(spark, tmp_path):
+    rows = [*random_rows(), (-1, f'😀 TOKEN = "{HEX}"'), (-2, f"\0\r\u2028e\u0301{HEX}apikey=secret=abcdef\x85{ACCESS}")]
+    docs_of(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.secret_findings(spark, str(tmp_path)).select("doc_id", "spans").collect()
+    assert (-1, "assign:2:43,hex:11:43") in found
+    expected = [(doc_id, ",".join("{}:{}:{}".format(*span) for span in whole_spans(text))) for doc_id, text in rows]
+    assert_same_rows(found, expected)
+
+
 def test_the_whole_table(spark):
     def expected(row):
-        spans = plain_spans(row["text"])
+        spans = whole_spans(row["text"])
         base, every = (",".join("{}:{}:{}".format(*span) for span in spans if span[3] <= weak) for weak in (0, 1))
         counts = (sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex"))
         return row["doc_id"], *counts, hashlib.sha256(base.encode()).hexdigest(), every
