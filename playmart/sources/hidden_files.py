@@ -1,56 +1,103 @@
-"""Files that no Spark source will open because of their name. Tasks list and read them with pyarrow instead."""
+"""Files that tasks list and read with pyarrow.
+
+No Spark source opens a file with a hidden name. Spark's sources also keep their whole listing on the driver and set up
+a Hadoop reader for each file, which is too slow for millions of tiny ones.
+"""
 
 from __future__ import annotations
 
 import io
 from collections.abc import Iterator, Sequence
 from fnmatch import fnmatch
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.operators.frames import literal_rows, shuffle_partitions
+from playmart.operators.frames import literal_rows, shuffle_partitions, union_all
 from playmart.storage.files import arrow_uri
 from playmart.storage.scratch import materialize
 
+FILES_PER_TASK = 20_000
+
 _BYTES_AT_ONCE = 4 * 2**20
+# A level with this many folders for each core keeps all of them busy, so each folder is then listed to its full depth.
+_FOLDERS_PER_CORE = 4
 # Hadoop keeps these beside local files and never shows them.
 _CHECKSUMS = ".*.crc"
 
 
-def list_files(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
-    """The `uri` and time of change in `millis` of the given files, and of all files below the given folders."""
+def can_reach(location: str) -> bool:
+    """Whether pyarrow sees a folder of Spark's. It knows fewer file systems, and none of Hadoop's credentials."""
+    try:
+        file_system, path = FileSystem.from_uri(arrow_uri(location))
+        return file_system.get_file_info(path).type == FileType.Directory
+    except (OSError, pa.ArrowException):
+        return False
+
+
+def _entries_below(parents: DataFrame, recursive: bool) -> DataFrame:
+    """The files among and in the `parents`, and without `millis` the folders that are still to be listed."""
+    schema = pa.schema({"uri": pa.string(), "millis": pa.int64()})
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for uri in (uri for batch in batches for uri in batch["uri"].to_pylist()):
             file_system, path = FileSystem.from_uri(uri)
-            entry = file_system.get_file_info(path)
-            below = [entry] if entry.is_file else file_system.get_file_info(FileSelector(path, recursive=True))
-            if files := [file for file in below if file.is_file and not fnmatch(file.base_name, _CHECKSUMS)]:
-                uris = [uri + quote(file.path.removeprefix(path)) for file in files]
-                yield pa.record_batch({"uri": uris, "millis": [file.mtime_ns // 10**6 for file in files]})
+            parent = file_system.get_file_info(path)
+            below = [parent] if parent.is_file else file_system.get_file_info(FileSelector(path, recursive=recursive))
+            files = [entry for entry in below if entry.is_file and not fnmatch(entry.base_name, _CHECKSUMS)]
+            folders = [] if recursive else [entry for entry in below if entry.type == FileType.Directory]
+            uris = [uri + quote(entry.path.removeprefix(path)) for entry in files + folders]
+            millis = [file.mtime_ns // 10**6 for file in files] + [None] * len(folders)
+            yield pa.record_batch([uris, millis], schema=schema)
 
-    entries = literal_rows(spark, [(arrow_uri(location),) for location in locations], "uri string")
-    return materialize(entries.mapInArrow(expand, "uri string, millis bigint").distinct())
+    return materialize(parents.mapInArrow(expand, "uri string, millis bigint"))
+
+
+def list_files(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
+    """The `uri` and time of change in `millis` of the given files, and of all files below the given folders."""
+    given, cores = {location.rstrip("/") for location in locations}, spark.sparkContext.defaultParallelism
+    outermost = [name for name in given if given.isdisjoint(name[:at] for at, sign in enumerate(name) if sign == "/")]
+    parents = literal_rows(spark, [(arrow_uri(name),) for name in outermost], "uri string")
+    levels, waiting = [], len(outermost)
+    while waiting or not levels:
+        levels.append(_entries_below(parents, recursive=waiting >= _FOLDERS_PER_CORE * cores))
+        folders = levels[-1].where("millis IS NULL").select("uri")
+        waiting = folders.count()
+        parents = folders.repartition(max(1, min(waiting, _FOLDERS_PER_CORE * cores)))
+    return union_all(levels).where("millis IS NOT NULL")
 
 
 def read_text(files: DataFrame, whole: bool) -> DataFrame:
     """What Spark's text source would make of listed files: a `value` for each line or file, with its `_metadata`."""
 
+    def records(batch: pa.RecordBatch) -> Iterator[dict]:
+        opened = None
+        for file in batch.to_pylist():
+            parent, _, name = file["uri"].rpartition("/")
+            if parent != opened:
+                opened, (file_system, folder) = parent, FileSystem.from_uri(parent)
+            with file_system.open_input_stream(f"{folder}/{unquote(name)}") as stream:
+                if not whole:
+                    yield from (file | {"value": line.removesuffix(b"\n")} for line in io.BufferedReader(stream))
+                elif body := stream.read():
+                    yield file | {"value": body}
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for file in (file for batch in batches for file in batch.to_pylist()):
-            file_system, path = FileSystem.from_uri(file["uri"])
-            with io.BufferedReader(file_system.open_input_stream(path)) as stream:
-                while stream.peek(1):
-                    if whole:
-                        parts = [stream.read()]
-                    else:
-                        parts = [line.removesuffix(b"\n") for line in stream.readlines(_BYTES_AT_ONCE)]
-                    yield pa.RecordBatch.from_pylist([file | {"value": part} for part in parts])
-
-    dealt = files.repartition(shuffle_partitions(files.sparkSession), "uri")
+        rows, size = [], 0
+        for row in (row for batch in batches for row in records(batch)):
+            rows.append(row)
+            size += len(row["uri"]) + len(row["value"])
+            if size >= _BYTES_AT_ONCE:
+                yield pa.RecordBatch.from_pylist(rows)
+                rows, size = [], 0
+        if rows:
+            yield pa.RecordBatch.from_pylist(rows)
+
+    spark, cores = files.sparkSession, files.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, files.count() // FILES_PER_TASK) if whole else shuffle_partitions(spark)
+    dealt = files.repartition(tasks, "uri").sortWithinPartitions("uri")
     return dealt.mapInArrow(read, "uri string, millis bigint, value binary").selectExpr(
         "string(value) AS value",
         "struct(uri file_path, 0L file_block_start, timestamp_millis(millis) file_modification_time) AS _metadata",

@@ -29,6 +29,8 @@ SONG_BYTES_PER_TASK = 4 * 2**20
 # The names that Spark's file sources may leave out, as a glob and as a pattern for a path below the source folder.
 _HIDDEN_NAME, _HIDDEN_PATH = "{[._]*,*._COPYING_}", r"/[._]|\._COPYING_(?![^/])"
 _SCHEME_AND_HOST = "^[^/]*:(//[^/]*)?"
+# Compressed files that pyarrow does not unpack as Spark does.
+_HADOOP_PACKED = r"\.(?!(gz|bz2|zst)\z)(?i:gz|gzip|bz2|zst|zstd|deflate|snappy|lz4|lzo)\z"
 
 
 def _outermost(folder: Folder, subfolders: Sequence[str] | None) -> list[str]:
@@ -61,6 +63,8 @@ class SourceFolder:
     A folder without any file is refused unless `may_be_empty`: a delivery that never came must not pass for an empty
     one, which a load would replace the tables with.
 
+    Files of one record each are as many as the rows of a table, so tasks list and read them wherever pyarrow can.
+
     Attributes:
         files: The `file_path` of every file, empty and hidden ones included.
     """
@@ -76,21 +80,34 @@ class SourceFolder:
     ) -> None:
         self._folder, self._whole = Folder(spark, root), one_record_per_file
         chosen = _outermost(self._folder, subfolders)
-        present = sum(map(self._folder.count_files, chosen))
-        if not present and not may_be_empty:
+        if not (one_record_per_file and self._open_in_tasks(spark, chosen)):
+            self._open_as_text_source(spark, chosen)
+        if not may_be_empty and self.files.isEmpty():
             raise FileNotFoundError(f"There are no files to load below {self._folder.location}")
 
+    def _open_in_tasks(self, spark: SparkSession, chosen: Sequence[str]) -> bool:
+        if not hidden_files.can_reach(self._folder.location):
+            return False
+        listed = hidden_files.list_files(spark, list(map(self._folder.locate, chosen)))
+        if listed.where(F.col("uri").rlike(_HADOOP_PACKED)).count():
+            return False
+        self.files = listed.select(_file_path(self._folder, "uri"))
+        self._texts, self._by_spark = [hidden_files.read_text(listed, whole=True)], False
+        return True
+
+    def _open_as_text_source(self, spark: SparkSession, chosen: Sequence[str]) -> None:
+        present = sum(map(self._folder.count_files, chosen))
         reader = spark.read.options(recursiveFileLookup=True, ignoreCorruptFiles=False, ignoreMissingFiles=False)
-        text = reader.text(list(map(self._folder.locate, chosen)), wholetext=one_record_per_file, lineSep="\n")
+        text = reader.text(list(map(self._folder.locate, chosen)), wholetext=self._whole, lineSep="\n")
         # Spark's listing becomes a table within the JVM, without a call for each file.
         uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(text._jdf.inputFiles())
         listed = DataFrame(spark._jsparkSession.createDataset(uris, spark._jvm.Encoders.STRING()).toDF(), spark)
         self.files = listed.select(_file_path(self._folder, "value")).where(~F.col("file_path").rlike(_HIDDEN_PATH))
-        self._texts = [text]
+        self._texts, self._by_spark = [text], True
         if entries := list(self._hidden_entries(chosen, present - self.files.count())):
             hidden = hidden_files.list_files(spark, entries)
             visible = text.where(~_file_path(self._folder).rlike(_HIDDEN_PATH))
-            self._texts = [visible, hidden_files.read_text(hidden, one_record_per_file)]
+            self._texts = [visible, hidden_files.read_text(hidden, self._whole)]
             self.files = self.files.union(hidden.select(_file_path(self._folder, "uri")))
 
     def _hidden_entries(self, chosen: Sequence[str], unexplained: int) -> Iterator[str]:
@@ -113,7 +130,9 @@ class SourceFolder:
         # Spark would start a task for every few dozen tiny files. Opening them is the main cost, so it is done once.
         cores = self.files.sparkSession.sparkContext.defaultParallelism
         bodies = union_all(_bodies(text, self._folder) for text in self._texts)
-        bodies = materialize(bodies.coalesce(max(cores, input_bytes(bodies) // SONG_BYTES_PER_TASK)))
+        if self._by_spark:
+            bodies = bodies.coalesce(max(cores, input_bytes(bodies) // SONG_BYTES_PER_TASK))
+        bodies = materialize(bodies)
         return union_all([bodies, self.files.join(bodies, "file_path", "anti").withColumn("body", F.lit(""))])
 
     def size(self, file_path: str) -> int:

@@ -2,17 +2,20 @@
 
 import gzip
 import os
+import zlib
 from datetime import datetime
 from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameReader
 
 from playmart.plans.folders import file_ledger, load_folders
 from playmart.plans.load import Load, RejectedInput, with_exact_lines
 from playmart.schema import LOG_REJECTS, SONG_REJECTS, STAGING_EVENTS
-from playmart.sources import json_folders
+from playmart.sources import hidden_files, json_folders
 from playmart.sources.line_numbers import settled
 from playmart.storage import scratch
+from playmart.storage.files import Folder
 from tests.support import NO_BROADCASTS, assert_same_rows, settings, write_files
 
 
@@ -101,3 +104,25 @@ def test_a_missing_or_empty_folder_is_an_error(spark, tmp_path):
         json_folders.read_log_lines(spark, str(tmp_path / "nowhere"))
     with pytest.raises(FileNotFoundError):
         json_folders.read_song_files(spark, str(tmp_path), ["A/B"])
+
+
+def test_song_files_are_listed_and_read_by_tasks_as_spark_would_read_them(spark, tmp_path):
+    texts = {f"{n % 3}/{n % 70}/é {n % 2}/{n}+%.json": f"\ufeff{n}\r\n" * (n % 5) for n in range(300)} | {"_top": "t"}
+    root = write_files(tmp_path / "songs", texts)
+    (tmp_path / "songs" / "packed.gz").write_bytes(gzip.compress(b"g"))
+    with (
+        mock.patch.object(DataFrameReader, "text", side_effect=AssertionError),
+        mock.patch.object(Folder, "count_files", side_effect=AssertionError),
+    ):
+        files = json_folders.read_song_files(spark, root)
+    expected = [(f"songs/{name}", text) for name, text in (texts | {"packed.gz": "g"}).items()]
+    assert_same_rows(files.drop("modified_at"), expected)
+    with mock.patch.object(hidden_files, "can_reach", return_value=False):
+        assert_same_rows(json_folders.read_song_files(spark, root), files)
+
+
+def test_what_pyarrow_cannot_open_is_left_to_spark(spark, tmp_path):
+    root = write_files(tmp_path / "songs", {"plain": "p"})
+    (tmp_path / "songs" / "packed.deflate").write_bytes(zlib.compress(b"d"))
+    assert_same_rows(json_folders.read_song_files(spark, root).select("body"), [("p",), ("d",)])
+    assert not hidden_files.can_reach("viewfs://mounts/songs")
