@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 import math
+from itertools import count
 
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.analytics.sessions import moves
-from playmart.operators.joins import lookup_join
+from playmart.operators.joins import lookup_join, thinned
 from playmart.operators.ordered import OrderedGroups
 from playmart.star.plays import SONG_KEY, listens
 from playmart.storage.scratch import materialize
 
 NEIGHBOURS_PER_SHARD = 100_000
 PAIRS_PER_BLOCK = 5_000_000
+ENOUGH_BLOCKS = 10
 
 # The weight of all pairs that occur against that of the whole matrix, and the penalty on long vectors per unit of that
 # weight. Being shares, they hold for a catalogue of any size, whose matrix gets emptier as it grows.
@@ -28,43 +30,62 @@ def _unit(vector: str) -> Column:
 
 
 def _block_count(pair_count: int) -> int:
-    """Every block exchanges vectors with every other, so their number grows slowly until memory demands more."""
-    return 1 + max(math.isqrt(pair_count // 20_000), pair_count // PAIRS_PER_BLOCK)
+    """Each pass sends a vector to every block that holds a neighbour, so only memory justifies more than a few."""
+    return max(min(1 + math.isqrt(pair_count // 20_000), ENOUGH_BLOCKS), 1 + pair_count // PAIRS_PER_BLOCK)
 
 
 def _total(vector: str, dimensions: int) -> Column:
     return F.expr(f"array({', '.join(f'sum(get({vector}, {index}))' for index in range(dimensions))}) AS total")
 
 
-def _factorized(events: DataFrame, dimensions: int, iterations: int, neighbours_per_shard: int) -> DataFrame:
-    """The vectors of the songs that were ever heard next to another."""
-    one, other = "struct(artist, song)", "struct(next_artist AS artist, next_song AS song)"
-    both_ways = f"stack(2, {one}, {other}, {other}, {one}) AS (one, other)"
-    neighbours = moves(events, *SONG_KEY).selectExpr(both_ways, "transition_count").groupBy("one", "other")
-    pairs = materialize(neighbours.agg(F.expr("sum(transition_count) AS times")))
+def _code(attempt: int) -> Column:
+    return F.xxhash64(*SONG_KEY, *([F.lit(attempt)] if attempt else []))
+
+
+def _unique_code(songs: DataFrame) -> Column:
+    """A hash that is checked to tell all `songs` apart. It stands for their names, and a listen needs no join for it."""
+    return next(code for code in map(_code, count()) if songs.groupBy(code).count().where("count > 1").isEmpty())
+
+
+def _neighbours(events: DataFrame, code: Column) -> DataFrame:
+    """How many `times` two songs follow each other in either order, in one row for both."""
+    steps = moves(events.withColumn("code", code), "code")
+    pairs = steps.groupBy(F.expr("least(code, next_code) AS one"), F.expr("greatest(code, next_code) AS other"))
+    return pairs.agg(F.expr("sum(transition_count) AS times"))
+
+
+def _factorized(
+    events: DataFrame, heard: DataFrame, dimensions: int, iterations: int, neighbours_per_shard: int
+) -> DataFrame:
+    """The vectors of those `heard` songs that were ever next to another."""
+    code = _unique_code(heard)
+    pairs = materialize(_neighbours(events, code))
 
     sizes = [F.expr("count(*) AS neighbour_count"), F.expr(f"ceil(count(*) / {neighbours_per_shard}) AS shards")]
-    in_order = OrderedGroups.of(materialize(pairs.groupBy("one").agg(*sizes)), [], ["one"])
+    sized = pairs.selectExpr("explode(array(one, other)) AS code").groupBy("code").agg(*sizes)
+    in_order = OrderedGroups.of(materialize(heard.withColumn("code", code).join(sized, "code")), [], SONG_KEY)
     songs = materialize(in_order.with_running_sum("last_row", F.col("shards")).rows)
     row_count, pair_count = songs.selectExpr("sum(shards)", "sum(neighbour_count)").first()
     if not pair_count:
-        return songs.selectExpr("one.*", "neighbour_count", "cast(array() AS array<double>) AS vector")
-
-    placed = songs.selectExpr("one", "struct(last_row, shards)")
-    coded = lookup_join(pairs, placed.toDF("one", "a"), ["one"])
-    cells = lookup_join(coded, placed.toDF("other", "b"), ["other"], sampled=pairs).selectExpr(
-        "a.last_row - pmod(xxhash64(other), a.shards) AS user",
-        "b.last_row - pmod(xxhash64(one), b.shards) AS item",
-        "log2(1 + times) AS rating",
-    )
+        return songs.selectExpr(*SONG_KEY, "neighbour_count", "cast(array() AS array<double>) AS vector")
+
+    def with_row(rows: DataFrame, own: str, neighbour: str, name: str) -> DataFrame:
+        placed = lookup_join(rows, songs.selectExpr(f"code AS {own}", "last_row", "shards"), [own], sampled=pairs)
+        return placed.selectExpr("* EXCEPT (last_row, shards)", f"last_row - pmod({neighbour}, shards) AS {name}")
+
+    placed = with_row(with_row(pairs, "one", "other", "a"), "other", "one", "b")
+    half = materialize(placed.select("a", "b", "times"))
+    cells = half.selectExpr("stack(2, a, b, b, a) AS (user, item)", "log2(1 + times) AS rating")
     confidence = OBSERVED_WEIGHT * row_count**2 / pair_count
     factorization = ALS(rank=dimensions, maxIter=iterations, implicitPrefs=True, alpha=confidence, seed=1)
     model = factorization.setRegParam(SHRINKAGE * (1 + confidence)).setNumBlocks(_block_count(pair_count)).fit(cells)
 
-    factors = model.userFactors.unionByName(model.itemFactors).select("id", _unit("features").alias("part"))
-    owners = songs.selectExpr("one", "neighbour_count", "explode(sequence(last_row - shards + 1, last_row)) AS id")
-    summed = owners.join(factors, "id").groupBy("one", "neighbour_count").agg(_total("part", dimensions))
-    return materialize(summed.select("one.*", "neighbour_count", _unit("total").alias("vector")))
+    dealt = songs.where("shards > 1").selectExpr("last_row", "explode(sequence(last_row - shards + 1, last_row)) AS id")
+    factors = lookup_join(model.userFactors.unionByName(model.itemFactors), dealt, ["id"], "left")
+    owned = songs.join(factors.selectExpr("nvl(last_row, id) AS last_row", "features"), "last_row")
+    per_song = owned.withColumn("part", _unit("features")).groupBy("last_row", *SONG_KEY, "neighbour_count")
+    summed = per_song.agg(_total("part", dimensions))
+    return materialize(summed.select(*SONG_KEY, "neighbour_count", _unit("total").alias("vector")))
 
 
 def song_vectors(
@@ -79,13 +100,15 @@ def song_vectors(
     A song with a `neighbour_count` of 0 gets the mean direction of its artist's other songs, or else that of all songs,
     or else, if no song has a neighbour, the first axis.
     """
-    learned = _factorized(events, dimensions, iterations, neighbours_per_shard)
-    by_artist = learned.groupBy("artist").agg(_total("vector", dimensions))
+    heard = materialize(listens(events).select(*SONG_KEY).distinct())
+    learned = _factorized(events, heard, dimensions, iterations, neighbours_per_shard)
     overall = learned.agg(_total("vector", dimensions)).first()[0]
     last_resort = F.lit(overall if any(overall) else [1.0] + [0.0] * (dimensions - 1))
 
-    songs = materialize(listens(events).select(*SONG_KEY).distinct().join(learned, SONG_KEY, "left"))
-    lonely = lookup_join(songs.where("vector IS NULL"), by_artist, ["artist"], "left", measured=learned)
-    guessed = lonely.withColumn("total", F.coalesce("total", last_resort))
+    lonely = materialize(heard.join(learned, SONG_KEY, "anti"))
+    related = thinned(learned, lonely.select("artist"))
+    by_artist = related.groupBy("artist").agg(_total("vector", dimensions))
+    guessed = lookup_join(lonely, by_artist, ["artist"], "left", measured=related)
+    guessed = guessed.withColumn("total", F.coalesce("total", last_resort))
     guessed = guessed.select(*SONG_KEY, F.expr("0L AS neighbour_count"), _unit("total").alias("vector"))
-    return songs.where("vector IS NOT NULL").unionByName(guessed)
+    return learned.unionByName(guessed)

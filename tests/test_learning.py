@@ -4,9 +4,11 @@ import random
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 from itertools import pairwise
+from unittest import mock
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from playmart.analytics.sessions import moves
 from playmart.functions.clock import HOUR_MILLIS, midnight_millis
@@ -263,3 +265,20 @@ def test_awkward_data_gives_complete_and_finite_rows(spark, awkward_dir, query):
     values = [value for row in query(spark, awkward_dir).collect() for value in row]
     assert values and None not in values
     assert all(np.isfinite(value).all() for value in values if isinstance(value, (float, list)))
+
+
+def test_songs_are_paired_by_codes_that_never_clash(spark):
+    sessions, code = genre_sessions(30), vectors._code
+    with (
+        mock.patch.object(vectors, "_code", lambda attempt: code(attempt) if attempt else F.pmod(code(0), F.lit(7))),
+        mock.patch.object(vectors, "moves", wraps=moves) as paired,
+    ):
+        rows = vectors.song_vectors(planted_sessions(spark, sessions), iterations=1).where("neighbour_count > 0")
+    assert paired.call_args.args[1:] == ("code",)
+    pairs = {frozenset(pair) for session in sessions for pair in pairwise(session) if pair[0] != pair[1]}
+    assert_same_rows(rows.select("artist", "neighbour_count"), Counter(a for pair in pairs for a in pair).items())
+
+
+def test_a_vector_is_sent_to_more_blocks_only_if_they_are_full():
+    assert vectors._block_count(2_000_000) == vectors._block_count(20_000_000)
+    assert vectors._block_count(10**9) * vectors.PAIRS_PER_BLOCK >= 10**9
