@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
@@ -31,6 +31,8 @@ _ROW_OVERHEAD_BYTES = 32
 _HOT_KEY_HITS = 3
 # Files of this many times the limit do not fit, even if only a few of their columns are read.
 _CLEARLY_TOO_LARGE = 64
+# Broadcasting a part of a table costs another pass over the rows, which pays if it keeps this share out of the shuffle.
+_WORTHWHILE_SHARE = 0.2
 
 
 def _smallest_heap(spark: SparkSession) -> int:
@@ -56,10 +58,14 @@ def _bytes_sql(value: str, kind: DataType) -> str:
     return "8"
 
 
+def _total_bytes(rows: DataFrame) -> Column:
+    row_bytes = " + ".join(_bytes_sql(f"`{column.name}`", column.dataType) for column in rows.schema)
+    return F.expr(f"sum({_ROW_OVERHEAD_BYTES}L + {row_bytes})")
+
+
 def size_in_bytes(rows: DataFrame) -> int:
     """Measure the memory that rows take in a join's hash table. File sizes cannot tell, as Parquet compresses."""
-    row_bytes = " + ".join(_bytes_sql(f"`{column.name}`", column.dataType) for column in rows.schema)
-    return rows.selectExpr(f"sum({_ROW_OVERHEAD_BYTES}L + {row_bytes})").first()[0] or 0
+    return rows.select(_total_bytes(rows)).first()[0] or 0
 
 
 def _is_whole_table(rows: DataFrame) -> bool:
@@ -145,6 +151,46 @@ def salted_join(
     return split_rows.join(matching(table).hint(strategy), key, how).drop("_salt")
 
 
+def _popular_hashes(rows: DataFrame, table: DataFrame, key_hash: Column) -> DataFrame | None:
+    """The hashes that serve the most `rows` for their bytes in `table`, as many as fit a broadcast, if that pays."""
+    room = _broadcast_limit(rows.sparkSession)
+    if room <= 0 or input_bytes(rows) <= input_bytes(table):
+        return None
+    sizes = table.groupBy(key_hash).agg(_total_bytes(table).alias("bytes"))
+    keys = rows.groupBy(key_hash).count().join(sizes, "_hash", "left")
+    keys = keys.withColumn("bytes", F.expr(f"nvl(bytes, 0) + {_ROW_OVERHEAD_BYTES} + 8"))
+    keys = materialize(keys.withColumn("grade", F.expr("floor(4 * log2(count / bytes))")))
+    # Grades are logarithmic, so there are a few hundred at most.
+    grades = sorted(keys.groupBy("grade").sum("bytes", "count").collect(), reverse=True)
+    lowest, served = None, 0
+    for grade, size, count in grades:
+        if size > room:
+            break
+        lowest, served, room = grade, served + count, room - size
+    if served <= _WORTHWHILE_SHARE * sum(count for _, _, count in grades):
+        return None
+    return keys.where(F.col("grade") >= lowest).select("_hash")
+
+
+def long_tail_join(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner `lookup_join` for wide rows of which most ask for few keys. Keys must have one type on both sides.
+
+    Of a `table` that is too large, the most wanted keys are still broadcast, and only the rows of the rest are shuffled.
+    """
+    if fits_broadcast(table):
+        return broadcast_join(rows, table, on)
+    key_hash = F.xxhash64(*on).alias("_hash")
+    popular = _popular_hashes(rows, table, key_hash)
+    if popular is None:
+        return salted_join(rows, table, on)
+
+    def part(side: DataFrame, how: JoinType) -> DataFrame:
+        return broadcast_join(side.select("*", key_hash), popular, ["_hash"], how).drop("_hash")
+
+    tail = salted_join(part(rows, "anti"), part(table, "anti"), on)
+    return broadcast_join(rows, part(table, "semi"), on).unionByName(tail)
+
+
 @contextmanager
 def repeated_lookup(
     rows: DataFrame, on: Sequence[str], measured: DataFrame

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.clock import calendar_fields, event_time
-from playmart.operators.joins import lookup_join
+from playmart.operators.joins import long_tail_join, lookup_join
 from playmart.operators.ranking import latest_per_key
 from playmart.schema import ARTISTS, SONGPLAYS, SONGS, STAGING_EVENTS, STAGING_SONGS, TIME, USERS, TableSpec
 from playmart.star.plays import SONG_KEY, keyed_catalog, listens, weighted_plays
@@ -26,7 +26,7 @@ def songplays(events: DataFrame, catalog: DataFrame) -> DataFrame:
         event_time().alias("start_time"),
         *["user_id", "level", "session_id", "location", "user_agent"],
     )
-    return lookup_join(heard, keyed_catalog(catalog, "song_id", "artist_id"), SONG_KEY).select(*SONGPLAYS.columns)
+    return long_tail_join(heard, keyed_catalog(catalog, "song_id", "artist_id"), SONG_KEY).select(*SONGPLAYS.columns)
 
 
 def users(events: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from playmart.schema import LOG_REJECTS, STAGING_EVENTS
 from playmart.sources.dataset import Dataset
 from playmart.star import queries, reports, staging, tables
 from playmart.star.plays import counted_plays, keyed_catalog, weighted_plays
+from playmart.storage.scratch import materialize
 from tests.support import (
     NO_BROADCASTS,
     assert_same_rows,
@@ -121,3 +122,18 @@ def test_a_result_survives_the_loss_of_all_that_executors_hold(spark, query):
         before = result.collect()
         lose_executor_state(spark)
         assert_same_rows(result.collect(), before)
+
+
+def test_listens_of_popular_songs_are_not_shuffled_to_a_large_catalogue(spark):
+    songs = [number % 10 if number % 5 else number for number in range(10_000)]
+    events = materialize(events_of(spark, [{"artist": "a", "song": str(song)} for song in songs] + [{}]))
+    records = spark.range(4, 2_000, numPartitions=1).selectExpr(
+        "'a' AS artist_name", "string(id div 2) AS title", "string(id % 2) AS song_id", "string(NULL) AS artist_id"
+    )
+    with (
+        settings(spark, {joins.BROADCAST_SETTING: "5000"}),
+        mock.patch.object(joins, "salted_join", wraps=joins.salted_join) as shuffled,
+    ):
+        plays = tables.songplays(events, materialize(records)).select("songplay_id", "song_id")
+    assert shuffled.call_args.args[0].count() == 2_000
+    assert_same_rows(plays, [(n, copy) for n, song in enumerate(songs) if 2 <= song < 1_000 for copy in "01"])
