@@ -10,6 +10,9 @@ from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Stored tables are kept, copied and rewritten, so their size counts for more than it does for scratch data.
+STORED_COMPRESSION = "zstd"
+
 # The folders that `Folder.write` has created in this process. They are the only stored data that may be removed.
 _own_folders: set[str] = set()
 
@@ -19,10 +22,10 @@ def arrow_uri(location: str) -> str:
     return quote(re.sub("^s3[an]:", "s3:", location), safe=":/@")
 
 
-def write_parquet(rows: DataFrame, location: str, partition_by: Iterable[str] = ()) -> None:
+def write_parquet(rows: DataFrame, location: str, partition_by: Iterable[str] = (), **options: str) -> None:
     """Write rows into a new folder. Nobody learns of it before it is complete, so it needs no success marker."""
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    writer.partitionBy(*partition_by).parquet(location)
+    writer.options(**options).partitionBy(*partition_by).parquet(location)
 
 
 class Folder:
@@ -62,7 +65,7 @@ class Folder:
 
     def write(self, name: str, rows: DataFrame, partition_by: Iterable[str] = ()) -> None:
         """Write rows as Parquet into a folder that must not exist yet."""
-        write_parquet(rows, self.locate(name), partition_by)
+        write_parquet(rows, self.locate(name), partition_by, compression=STORED_COMPRESSION)
         _own_folders.add(self.locate(name))
 
     def is_own(self, name: str) -> bool:

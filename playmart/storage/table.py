@@ -34,6 +34,8 @@ Progress = Mapping[str, int]
 Partition = tuple[int | None, ...]
 
 FILE_BYTES, SMALL_FILE_BYTES = 128 * 2**20, 32 * 2**20
+# The least that a value takes in a task's sort, however well it compresses in a file.
+CELL_BYTES = 8
 
 # The operations that rewrite stored rows and add none.
 _REWRITES = ("compact", "remove")
@@ -218,9 +220,15 @@ class Table:
             self._rewrite(merged, self._merged_rows(merged, whole=len(merged) == sum(map(len, scattered))), "compact")
 
     def unite_small_files(self) -> None:
-        """In each partition, unite the writes that consist of small files, if that saves any."""
+        """In each partition, unite the writes that consist of small files, if that saves any.
+
+        A file weighs as much as its cells if that is more than its bytes. A table that compresses very well would
+        otherwise be sorted by a single task.
+        """
+        row_counts, row_bytes = self._row_counts(), CELL_BYTES * len(self.spec.fields)
         for folders in self._writes_by_partition():
-            usage = {name: (self._folder.count_files(name), self._folder.size(name)) for name in folders}
+            weights = {name: max(self._folder.size(name), row_counts.get(name, 0) * row_bytes) for name in folders}
+            usage = {name: (self._folder.count_files(name), weights[name]) for name in folders}
             is_small = {name: size < files * SMALL_FILE_BYTES for name, (files, size) in usage.items()}
             # Upserts cannot be moved past a later write.
             small = list((takewhile if self.spec.upsert_key else filter)(is_small.get, reversed(folders)))
@@ -299,6 +307,15 @@ class Table:
             writes[_partition_of(folder)].append(folder)
         return list(writes.values())
 
+    def _row_counts(self) -> dict[str, int]:
+        """The stored rows of each current folder that has any."""
+        if not (folders := self.head().folders):
+            return {}
+        reader = self.spark.read.schema(ddl(self.spec.fields[:1])).option("recursiveFileLookup", True)
+        files = reader.parquet(*map(self._folder.locate, folders)).select(F.input_file_name().alias("file"))
+        folder = F.regexp_extract("file", f".*/(data/{_WRITE.name}=.+)/", 1)
+        return dict(files.groupBy("file").count().groupBy(folder).sum("count").collect())
+
     def _rewrite(self, folders: list[str], rows: DataFrame, operation: str, shuffle: bool = True) -> None:
         head, draft = self.head(), self.prepare(rows, operation, shuffle=shuffle)
         kept = [folder for folder in draft.folders if folder not in folders]

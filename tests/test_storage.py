@@ -184,3 +184,26 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     cluster.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.scratch_folder(cluster)
+
+
+def test_written_and_united_files_are_tightly_compressed(spark, warehouse):
+    numbers = warehouse[TableSpec("numbers", typed(id="bigint"))]
+    numbers.append(spark.range(1_000, numPartitions=4))
+    written = local_files(numbers.read())
+    numbers.unite_small_files()
+    footers = map(pq.read_metadata, written + local_files(numbers.read()))
+    assert [footer.row_group(0).column(0).compression for footer in footers] == ["ZSTD"] * 5
+
+
+def test_files_with_few_bytes_but_many_rows_are_not_sorted_by_one_task(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("playmart.storage.table.SMALL_FILE_BYTES", 100_000)
+    monkeypatch.setattr("playmart.storage.table.FILE_BYTES", 400_000)
+    sevens = warehouse[TableSpec("sevens", typed(n="bigint"), sort_key=("n",))]
+    sevens.append(spark.range(100_000, numPartitions=4).selectExpr("7 AS n"))
+    full = set(local_files(sevens.read()))
+    sevens.append(spark.range(100_000, numPartitions=20).selectExpr("7 AS n"))
+    sevens.unite_small_files()
+    united = set(local_files(sevens.read()))
+    assert full < united and len(united) == 4 + 2 and sevens.read().count() == 200_000
+    sevens.unite_small_files()
+    assert set(local_files(sevens.read())) == united
