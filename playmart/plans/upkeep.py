@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from playmart.operators.frames import literal_rows, side_by_side, union_all
 from playmart.plans import dimensions, load, marts
-from playmart.quality.audits import column_profile
+from playmart.quality.audits import distinct_profile
 from playmart.schema import LINE_SHIFTS, LOG_REJECTS, SONG_REJECTS, STAR_TABLES, WAREHOUSE_TABLES, quarantine_of
 from playmart.star.reports import counts_side_by_side
 from playmart.storage.files import Folder
@@ -89,7 +89,7 @@ def describe_publication(published: dict[str, DataFrame]) -> DataFrame:
 
     def described(name: str, rows: DataFrame) -> DataFrame:
         types = F.create_map(*(F.lit(part) for column in rows.dtypes for part in column))
-        return column_profile(name, rows).withColumn("column_type", types[F.col("column_name")])
+        return distinct_profile(name, rows).withColumn("column_type", types[F.col("column_name")])
 
     columns = union_all(described(name, rows) for name, rows in published.items())
     return columns.select("table_name", "column_name", "column_type", "row_count", "null_count", "distinct_count")

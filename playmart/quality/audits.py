@@ -105,6 +105,49 @@ def column_profile(table_name: str, rows: DataFrame) -> DataFrame:
         F.expr(f"count_if(NOT ({is_null})) AS distinct_count"),
         F.expr(f"max(count) FILTER (WHERE NOT ({is_null})) AS top_value_count"),
     )
+    return _labelled(table_name, rows, profile)
+
+
+def _value_bitmaps(rows: DataFrame) -> DataFrame:
+    """Per column `position`, groups of values with their `count` of cells and one of the `bits` for each distinct one.
+
+    Up to 64 consecutive integers form a group, and so do the seconds of a minute. Any other value is alone.
+    """
+
+    def cell(position: int, column: str, type_name: str) -> str:
+        value = f"`{column}`"
+        slots = {"text": "string(NULL)", "whole": "bigint(NULL)", "fraction": "double(NULL)", "bit": "0"}
+        if type_name in ("int", "bigint"):
+            slots |= {"whole": f"shiftright(bigint({value}), 6)", "bit": f"int({value} & 63)"}
+        elif type_name == "timestamp_ntz":
+            slots |= {
+                "whole": f"unix_date(date({value})) * 1440L + hour({value}) * 60 + minute({value})",
+                "fraction": f"double(extract(SECOND FROM {value}) % 1)",
+                "bit": f"second({value})",
+            }
+        else:
+            slots |= {"fraction": value} if type_name == "double" else {"text": f"string({value})"}
+        return f"struct({position} AS position, {', '.join(f'{sql} AS {name}' for name, sql in slots.items())})"
+
+    cells = ", ".join(cell(position, *column) for position, column in enumerate(rows.dtypes))
+    groups = rows.selectExpr(f"inline(array({cells}))").groupBy("position", "text", "whole", "fraction")
+    return groups.agg(F.expr("count(*) AS count"), F.expr("bit_or(shiftleft(1L, bit)) AS bits"))
+
+
+def distinct_profile(table_name: str, rows: DataFrame) -> DataFrame:
+    """The rows, nulls and exact distinct values of `column_profile`, without shuffling a row for each key or time."""
+    is_null = "text IS NULL AND whole IS NULL AND fraction IS NULL"
+    per_column = _value_bitmaps(rows).groupBy("position")
+    profile = per_column.agg(
+        F.expr("sum(count) AS row_count"),
+        F.expr(f"sum(count) FILTER (WHERE {is_null}) AS null_count"),
+        F.expr(f"sum(bit_count(bits)) FILTER (WHERE NOT ({is_null})) AS distinct_count"),
+    )
+    return _labelled(table_name, rows, profile)
+
+
+def _labelled(table_name: str, rows: DataFrame, profile: DataFrame) -> DataFrame:
+    """The counts of each `position` under its column's name, zero where there are none."""
     labels = [(position, table_name, column) for position, column in enumerate(rows.columns)]
     columns = literal_rows(rows.sparkSession, labels, "position int, table_name string, column_name string")
     return columns.join(profile, "position", "left").drop("position").fillna(0)
