@@ -33,10 +33,13 @@ from tests.support import (
     assert_same_rows,
     assert_star_is_level_with_staging,
     bag,
+    catalog_of,
     data_dir,
+    events_of,
     files_of,
     lines_of,
     local_files,
+    physical_plan,
     run_sql,
     stop_after_each_commit,
 )
@@ -173,3 +176,16 @@ def test_upkeep_after_three_loads_keeps_the_rows_of_the_last_two(spark):
     counts = run_sql(sql_definition(queries.append_second_load), folder).select([0, 2, 2])
     report = queries.reclaim_storage(spark, folder).where("files_after < files_before")
     assert_same_rows(report.select("table_name", "row_count", "rows_on_disk"), counts)
+
+
+def test_a_delivery_counts_lost_rows_without_comparing_whole_dimensions(spark, warehouse):
+    song = {"song_id": "S", "artist_id": "A", "artist_name": "a", "title": "s"}
+    first = Load(warehouse)
+    events = events_of(spark, [{"artist": "a", "song": "s", "ts": ts} for ts in (0, 1_000, None)])
+    first.stage_typed(events, catalog_of(spark, [song | {"duration": float("nan"), "artist_latitude": -0.0}]))
+    first.build_star()
+    Load(warehouse, mode="append").build_star(only=[SONGS])
+    renamed = files_of(spark, [song | {"artist_name": "b", "title": "t"}])
+    report = corrections.apply_delivery(warehouse, lines_of(spark, []), renamed)
+    assert_same_rows(report.select("table_name", "rows_removed"), zip(names(WAREHOUSE_TABLES), [0, 1, 3, 0, 2, 1, 2]))
+    assert "weekday" not in physical_plan(report)
