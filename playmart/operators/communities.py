@@ -3,17 +3,19 @@
 Every item starts as a community of its own. Baskets and items then take turns to join the community in which they have
 the most members beyond what chance would give them, which raises the bipartite modularity (Barber, Physical Review E
 76, 2007). After each turn, communities that are fragments of a larger one are merged. Labels, volumes and links are all
-tables, so there can be any number of communities.
+tables, so there can be any number of communities. Items and communities go through the turns as small numbers.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import broadcast_join, fits_broadcast, lookup_join, repeated_lookup, salted_join
+from playmart.operators.ordered import OrderedGroups
 from playmart.storage.scratch import Passes, materialize, numbered, scratch_scope
 
 MIN_GAIN = 0.01
@@ -32,14 +34,15 @@ def _choices(votes: DataFrame, chooser: str, voters: DataFrame, total: int, join
     """Each chooser's `size`, its best `community`, and how many of its `votes` are for that one, `inside`."""
     volumes = voters.groupBy("community").agg(F.expr(f"sum(size) / {total} AS chance"))
     ballots = join(votes, volumes, ["community"])
-    best = F.expr("max(struct(votes - size * chance, xxhash64(community), community, votes)) AS best")
+    best = F.expr("max(struct(votes - size * chance, community, votes)) AS best")
     return ballots.groupBy(chooser, "size").agg(best).selectExpr(chooser, "size", "best.community", "best.votes inside")
 
 
-def _merges(ties: DataFrame, own: DataFrame, total: int, join: Join) -> DataFrame:
+def _merges(ties: DataFrame, own: DataFrame, total: int) -> DataFrame:
     """The larger community that each fragment goes `into`: the partner that adds most to the modularity."""
-    described = own.selectExpr("community", "struct(items, baskets, inside, items + baskets AS volume)")
-    both = join(join(ties, described.toDF("community", "a"), ["community"]), described.toDF("other", "b"), ["other"])
+    described = own.selectExpr("community", "struct(name, items, baskets, inside, items + baskets AS volume) AS a")
+    join = broadcast_join if fits_broadcast(described) else partial(salted_join, sampled=ties)
+    both = join(join(ties, described, ["community"]), described.toDF("other", "b"), ["other"])
     weighed = both.selectExpr(
         "*",
         f"(double(a.items) * b.baskets + double(b.items) * a.baskets) / {total} AS expected",
@@ -49,12 +52,15 @@ def _merges(ties: DataFrame, own: DataFrame, total: int, join: Join) -> DataFram
     # The volume counts each membership inside twice.
     is_fragment, is_kin = "2 * a.inside < a.volume / 2", f"ties / expected > {MIN_KINSHIP} * cohesion"
     willing = weighed.where(f"ties > expected AND ({is_fragment} OR {is_kin})")
-    partner = "max(struct(ties - expected, other, (b.volume, other) > (a.volume, community) AS is_larger)) AS best"
+    is_larger = "(b.volume, b.name) > (a.volume, a.name) AS is_larger"
+    partner = f"max(struct(ties - expected, b.name, other, {is_larger})) AS best"
     merges = willing.groupBy("community").agg(F.expr(partner)).where("best.is_larger")
     return merges.selectExpr("community", "best.other AS into")
 
 
-def _merged(items: DataFrame, votes: DataFrame, total: int, join: Join) -> tuple[DataFrame, float, int]:
+def _merged(
+    items: DataFrame, votes: DataFrame, names: DataFrame, total: int, join: Join
+) -> tuple[DataFrame, float, int]:
     """The items after merging, the modularity before it, and the memberships of the communities that were merged."""
     cast = join(votes.selectExpr("item", "community AS other", "votes"), items.select("item", "community"), ["item"])
     both_ends = "stack(2, community, other, votes, 0L, other, community, 0L, votes)"
@@ -62,8 +68,9 @@ def _merged(items: DataFrame, votes: DataFrame, total: int, join: Join) -> tuple
     sums = [F.expr("sum(items) AS items"), F.expr("sum(baskets) AS baskets")]
     links = materialize(ends.groupBy("community", "other").agg(*sums))
     own = links.groupBy("community").agg(*sums, F.expr("sum(if(community = other, items, 0)) AS inside"))
+    own = materialize(own.join(names.selectExpr("item AS community", "name"), "community"))
     ties = links.where("community != other").selectExpr("community", "other", "items + baskets AS ties")
-    own = materialize(own.join(_merges(ties, own, total, join), "community", "left"))
+    own = materialize(own.drop("name").join(_merges(ties, own, total), "community", "left"))
     modularity, merging = own.selectExpr(
         f"sum(inside - items / {total} * baskets) / {total}", "sum(nvl2(into, items, 0))"
     ).first()
@@ -86,18 +93,23 @@ def communities(members: DataFrame, min_gain: float = MIN_GAIN) -> DataFrame:
         `item`, its `community` as a value to group by, its number of `baskets` and how many of these are `inside` the
         community.
     """
-    names = materialize(members.groupBy("item").agg(F.expr("count(*) AS size")))
-    total = names.agg(F.sum("size")).first()[0]
+    names = materialize(members.groupBy(F.expr("item AS name")).agg(F.expr("count(*) AS item_size")))
+    total = names.agg(F.sum("item_size")).first()[0]
     if not total:
-        return names.selectExpr("item", "item AS community", "size AS baskets", "size AS inside")
-    join = broadcast_join if fits_broadcast(names.selectExpr("*", "item AS community")) else salted_join
-    sized = join(members, names.toDF("item", "item_size"), ["item"])
+        return names.selectExpr("name AS item", "0L AS community", "item_size AS baskets", "item_size AS inside")
+    # Numbers follow the hashes of the names, so a tie that goes to the greater number favours no kind of name.
+    by_hash = OrderedGroups.of(names.withColumn("hash", F.xxhash64("name")), [], ["hash", "name"])
+    names = materialize(by_hash.with_running_sum("item", F.lit(1)).rows.drop("hash"))
+    # Communities soon become far fewer than items, so their tables may fit even if those of the items do not.
+    join = broadcast_join if fits_broadcast(names.drop("name")) else lookup_join
     # At first all communities have one vote, so a basket draws lots. They are weighted against common items, which
     # would otherwise gather baskets of all kinds into a community that never splits again.
-    first_choice = F.expr("min(struct(abs(double(xxhash64(item))) * item_size, item)).item AS community")
+    sized = lookup_join(members.withColumnRenamed("item", "name"), names, ["name"])
+    sized = materialize(sized.selectExpr("basket", "item", "item_size", "abs(double(xxhash64(name))) * item_size lot"))
+    first_choice = F.expr("min_by(item, lot) AS community")
     baskets = numbered(sized.groupBy("basket").agg(F.expr("count(*) AS size"), first_choice), "number")
     basket_sizes = baskets.selectExpr("basket", "number", "size AS basket_size")
-    members = materialize(lookup_join(sized, basket_sizes, ["basket"], sampled=members).drop("basket"))
+    members = materialize(lookup_join(sized, basket_sizes, ["basket"]).drop("basket", "lot"))
 
     passes, items, modularity = Passes(members.sparkSession), None, -1.0
     with (
@@ -111,8 +123,9 @@ def communities(members: DataFrame, min_gain: float = MIN_GAIN) -> DataFrame:
                     baskets = materialize(_choices(votes, "number", items, total, join))
                 votes = materialize(_tally(with_baskets(baskets.select("number", "community")), "item", "item_size"))
                 chosen = materialize(_choices(votes, "item", baskets, total, join))
-                merged, reached, merging = _merged(chosen, votes, total, join)
+                merged, reached, merging = _merged(chosen, votes, names, total, join)
                 items = passes.advance(merged)
             if not merging and reached - modularity < min_gain:
-                return items.selectExpr("item", "community", "size AS baskets", "inside")
+                named = items.join(names.select("item", "name"), "item")
+                return named.selectExpr("name AS item", "community", "size AS baskets", "inside")
             modularity = reached

@@ -4,13 +4,14 @@ import random
 import unicodedata
 from collections import Counter
 from itertools import accumulate, combinations
+from unittest import mock
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from playmart.functions.text import normalized
-from playmart.operators import graph, joins
+from playmart.operators import communities, graph, joins
 from playmart.operators.cooccurrence import frequent_pairs
 from playmart.operators.edit_distance import nearest_texts
 from playmart.operators.frames import literal_rows, side_by_side
@@ -161,3 +162,12 @@ def test_jobs_side_by_side_all_finish_before_a_failure_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         side_by_side(spark, lambda: 1 / 0, lambda: finished.append(spark.range(5).count()))
     assert finished == [5]
+
+
+def test_votes_for_communities_carry_numbers_and_no_names(spark):
+    rows = [(basket, f"{'ab'[basket % 2]} {item}") for basket in range(10) for item in range(3)]
+    with mock.patch.object(communities, "_choices", wraps=communities._choices) as counted:
+        found = communities.communities(literal_rows(spark, rows, "basket int, item string"))
+    assert {kind for call in counted.call_args_list for _, kind in call.args[0].dtypes} == {"bigint"}
+    groups = found.groupBy("community", "baskets", "inside").agg(F.sort_array(F.collect_list("item")))
+    assert_same_rows(groups.drop("community"), [(5, 5, [f"{kind} {item}" for item in range(3)]) for kind in "ab"])
