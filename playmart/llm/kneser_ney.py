@@ -74,6 +74,7 @@ class _Layout:
         total, tasks = loads.agg(F.sum("n")).first()[0] or 1, shuffle_partitions(loads.sparkSession)
         width = int(np.clip(math.ceil(total / min(tasks, ENOUGH_SHARDS)), *shard_words))
         self.shards = math.ceil(total / width)
+        self.words_per_shard = total / self.shards
         wide = loads.select("hash", F.ceil(F.col("n") * 2 / width).alias("span")).where("span > 1").toArrow()
         self._wide = pd.Index(wide["hash"].to_numpy())
         self._spans = np.append(np.minimum(wide["span"].to_numpy(), self.shards), 1)
@@ -307,7 +308,10 @@ def train_model(trusted: DataFrame, shard_words: tuple[int, int] = SHARD_WORDS)
 
 
 def _lanes(texts: DataFrame, layout: _Layout) -> np.ndarray:
-    """Among how many tasks to divide the questions to each shard. A sample finds the shards that are asked most."""
+    """Among how many tasks to divide the questions to each shard. A sample finds the shards that are asked most.
+
+    Every lane gets a copy of its shard, so it has to answer at least as many questions as the shard has words.
+    """
 
     def count_questions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _blocks(batches):
@@ -317,7 +321,8 @@ def _lanes(texts: DataFrame, layout: _Layout) -> np.ndarray:
     sampled = map_batches(texts.sample(_LOAD_SAMPLE, seed=0), count_questions, "shard bigint, n bigint")
     shards, asked = (column.to_numpy() for column in sampled.groupBy("shard").sum("n").toArrow().columns)
     lanes = np.ones(layout.shards, np.int64)
-    lanes[shards] = np.maximum(1, np.rint(asked / max(asked.sum(), 1) * shuffle_partitions(texts.sparkSession)))
+    wanted = np.rint(asked / max(asked.sum(), 1) * shuffle_partitions(texts.sparkSession))
+    lanes[shards] = np.maximum(1, np.minimum(wanted, asked / _LOAD_SAMPLE // layout.words_per_shard))
     return lanes
 
 

@@ -167,3 +167,13 @@ def test_labels_that_training_never_saw_are_predicted(spark):
     keeps = dict(quality.classify_quality(docs, trusted).select("doc_id", "keep").collect())
     unseen = Counter((row.quality, keeps[row.doc_id]) for row in labels.where("doc_id % 2 = 1").collect())
     assert unseen[1, False] < 0.01 * unseen[1, True] and unseen[0, True] < 0.05 * unseen[0, False]
+
+
+def test_a_shard_is_copied_only_as_often_as_its_questions_outweigh_it(spark):
+    def texts(count):
+        return spark.range(count, numPartitions=2).selectExpr("concat('the word ', id, ' is new') AS text")
+
+    layout = kneser_ney.train_model(texts(2_000)).layout
+    with settings(spark, {"spark.sql.shuffle.partitions": "200"}):
+        assert kneser_ney._lanes(texts(2_000), layout).tolist() == [1]
+        assert 30 < kneser_ney._lanes(texts(100_000), layout).sum() < 90
