@@ -96,7 +96,8 @@ def communities(members: DataFrame, min_gain: float = MIN_GAIN) -> DataFrame:
     names = materialize(members.groupBy(F.expr("item AS name")).agg(F.expr("count(*) AS item_size")))
     total = names.agg(F.sum("item_size")).first()[0]
     if not total:
-        return names.selectExpr("name AS item", "0L AS community", "item_size AS baskets", "item_size AS inside")
+        # There are no rows. A constant `community` would still turn a later join on it into a cross join.
+        return names.selectExpr("name AS item", "item_size AS community", "item_size AS baskets", "item_size AS inside")
     # Numbers follow the hashes of the names, so a tie that goes to the greater number favours no kind of name.
     by_hash = OrderedGroups.of(names.withColumn("hash", F.xxhash64("name")), [], ["hash", "name"])
     names = materialize(by_hash.with_running_sum("item", F.lit(1)).rows.drop("hash"))
