@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 # The number tokens of RFC 8259.
 INTEGER = r"-?(?:0|[1-9]\d*)"
 NUMBER = INTEGER + r"(?:\.\d+)?(?:[eE][+-]?\d+)?"
+# Up to 15 digits, and below 10^15. No two such numbers share a double, so one is whole exactly if its double is.
+_SHORT_SCIENTIFIC = r"-?[1-9]\.\d{1,14}[eE]\+?(?:1[0-4]|\d)"
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = uuid.uuid4().hex[:16]
@@ -72,18 +74,20 @@ def number_sql(text: str, type_name: str) -> str:
     It is null if the text is no JSON number, lies outside the type, or has a fraction where an integer is wanted.
     `39`, `39.0` and `3.9E1` are all the integer 39.
     """
-    is_number = _is_number(text)
-    magnitude = f"abs(try_cast({text} AS double))"
+    is_number, double = _is_number(text), f"try_cast({text} AS double)"
+    magnitude = f"abs({double})"
     if type_name == "double":
-        return f"if({is_number} AND {magnitude} < double('Infinity'), try_cast({text} AS double), NULL)"
+        return f"if({is_number} AND {magnitude} < double('Infinity'), {double}, NULL)"
     # A number is whole if the nearest integer has the same significant digits. The magnitude is checked first
     # because a decimal cast of an enormous exponent would run for minutes.
     digits = _significant_digits(text)
     same_digits = f"{digits} = {_significant_digits('string(nearest)')}"
     whole = f"nearest -> if({same_digits}, try_cast(nearest AS {type_name}), NULL)"
+    # Many clients write integers as doubles. The first two branches spare the usual forms the costly decimal.
     return rf"""
         CASE
-            WHEN {text} RLIKE r'^{INTEGER}\z' THEN try_cast({text} AS {type_name})
+            WHEN {text} RLIKE r'^{INTEGER}(?:\.0+)?\z' THEN try_cast(substring_index({text}, '.', 1) AS {type_name})
+            WHEN {text} RLIKE r'^{_SHORT_SCIENTIFIC}\z' AND {double} % 1 = 0 THEN try_cast({double} AS {type_name})
             WHEN {text} IS NULL OR NOT {is_number} THEN NULL
             WHEN {magnitude} < 1 OR {magnitude} > 1e19 THEN if({digits} = '', 0, NULL)
             ELSE transform(array(try_cast({text} AS decimal(38, 0))), {whole})[0]

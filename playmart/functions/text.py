@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 def ascii_lower(text: Column | str) -> Column:
     """Lower the letters A to Z and leave all other characters alone."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    # On pure ASCII, `lower` does the same at a fraction of the cost.
+    translated = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(translated)
 
 
 def normalized(text: str) -> Column:

@@ -11,7 +11,7 @@ from playmart.operators.frames import union_all
 from playmart.operators.joins import without_matches
 from playmart.plans.load import BLANK_LINES, Load, RejectedInput
 from playmart.schema import LOG_REJECTS, SONG_REJECTS, SONGPLAYS, STAGING_EVENTS, STAGING_SONGS
-from playmart.sources.json_folders import SourceFolder
+from playmart.sources.json_folders import SourceFolder, tasks_sized_for_parsing
 from playmart.sources.path_list import DEFAULT_PATHS, PathList
 from playmart.storage.warehouse import Warehouse
 
@@ -31,7 +31,8 @@ def load_folders(
     load: Load, logs: SourceFolder, songs: SourceFolder, paths: PathList = DEFAULT_PATHS, whole_files: bool = False
 ) -> None:
     """Stage both sources, make sure that no file was passed over, and build the star."""
-    load.stage_raw(logs.records(), songs.records(), paths, whole_files)
+    with tasks_sized_for_parsing(load.warehouse.spark):
+        load.stage_raw(logs.records(), songs.records(), paths, whole_files)
     if unread := _unread_logs(load.warehouse, logs):
         message = f"{len(unread)} log files gave no line, such as {min(unread)}"
         if load.strict:

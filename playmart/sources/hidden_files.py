@@ -70,7 +70,11 @@ def list_files(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
 
 
 def read_text(files: DataFrame, whole: bool) -> DataFrame:
-    """What Spark's text source would make of listed files: a `value` for each line or file, with its `_metadata`."""
+    """What Spark's text source would make of listed files: a `value` for each line or file, with its `_metadata`.
+
+    Unlike there, an empty file that is read `whole` has a row too, though no time of change.
+    """
+    schema = pa.schema({"uri": pa.string(), "millis": pa.int64(), "value": pa.binary()})
 
     def records(batch: pa.RecordBatch) -> Iterator[dict]:
         opened = None
@@ -83,6 +87,8 @@ def read_text(files: DataFrame, whole: bool) -> DataFrame:
                     yield from (file | {"value": line.removesuffix(b"\n")} for line in io.BufferedReader(stream))
                 elif body := stream.read():
                     yield file | {"value": body}
+                else:
+                    yield file | {"millis": None, "value": b""}
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
@@ -90,14 +96,16 @@ def read_text(files: DataFrame, whole: bool) -> DataFrame:
             rows.append(row)
             size += len(row["uri"]) + len(row["value"])
             if size >= _BYTES_AT_ONCE:
-                yield pa.RecordBatch.from_pylist(rows)
+                yield pa.RecordBatch.from_pylist(rows, schema)
                 rows, size = [], 0
         if rows:
-            yield pa.RecordBatch.from_pylist(rows)
+            yield pa.RecordBatch.from_pylist(rows, schema)
 
     spark, cores = files.sparkSession, files.sparkSession.sparkContext.defaultParallelism
     tasks = max(cores, files.count() // FILES_PER_TASK) if whole else shuffle_partitions(spark)
-    dealt = files.repartition(tasks, "uri").sortWithinPartitions("uri")
+    # With a range of names, a task opens few folders instead of all. Files of lines differ in size and are mixed.
+    deal = files.repartitionByRange if whole else files.repartition
+    dealt = deal(tasks, "uri").sortWithinPartitions("uri")
     return dealt.mapInArrow(read, "uri string, millis bigint, value binary").selectExpr(
         "string(value) AS value",
         "struct(uri file_path, 0L file_block_start, timestamp_millis(millis) file_modification_time) AS _metadata",

@@ -13,6 +13,7 @@ from __future__ import annotations
 import posixpath
 import re
 from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ from playmart.storage.scratch import materialize
 
 SONG_BYTES_PER_TASK = 4 * 2**20
 
+_PARSING_CEILINGS = {"spark.sql.files.openCostInBytes": 32 * 2**10, "spark.sql.files.maxPartitionBytes": 48 * 2**20}
 # The names that Spark's file sources may leave out, as a glob and as a pattern for a path below the source folder.
 _HIDDEN_NAME, _HIDDEN_PATH = "{[._]*,*._COPYING_}", r"/[._]|\._COPYING_(?![^/])"
 _SCHEME_AND_HOST = "^[^/]*:(//[^/]*)?"
@@ -33,6 +35,22 @@ _SCHEME_AND_HOST = "^[^/]*:(//[^/]*)?"
 _HADOOP_PACKED = r"\.(?!(gz|bz2|zst)\z)(?i:gz|gzip|bz2|zst|zstd|deflate|snappy|lz4|lzo)\z"
 
 
+@contextmanager
+def tasks_sized_for_parsing(spark: SparkSession) -> Iterator[None]:
+    """Have Spark fill the tasks of a block by the bytes that they parse. Lower settings of the session stay.
+
+    By default it counts every file as 4 MB more than it holds. Small log files then get a task for every few of them,
+    each of which sets up the parser anew and leaves tiny Parquet files for all later steps to open.
+    """
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    with ExitStack() as block:
+        for setting, ceiling in _PARSING_CEILINGS.items():
+            if as_bytes(before := spark.conf.get(setting)) > ceiling:
+                block.callback(spark.conf.set, setting, before)
+                spark.conf.set(setting, ceiling)
+        yield
+
+
 def _outermost(folder: Folder, subfolders: Sequence[str] | None) -> list[str]:
     chosen = {""} if subfolders is None else {name.strip("/") + "/" for name in subfolders}
     for name in chosen:
@@ -130,9 +148,9 @@ class SourceFolder:
         # Spark would start a task for every few dozen tiny files. Opening them is the main cost, so it is done once.
         cores = self.files.sparkSession.sparkContext.defaultParallelism
         bodies = union_all(_bodies(text, self._folder) for text in self._texts)
-        if self._by_spark:
-            bodies = bodies.coalesce(max(cores, input_bytes(bodies) // SONG_BYTES_PER_TASK))
-        bodies = materialize(bodies)
+        if not self._by_spark:
+            return materialize(bodies)
+        bodies = materialize(bodies.coalesce(max(cores, input_bytes(bodies) // SONG_BYTES_PER_TASK)))
         return union_all([bodies, self.files.join(bodies, "file_path", "anti").withColumn("body", F.lit(""))])
 
     def size(self, file_path: str) -> int:

@@ -16,7 +16,7 @@ from playmart.sources import hidden_files, json_folders
 from playmart.sources.line_numbers import settled
 from playmart.storage import scratch
 from playmart.storage.files import Folder
-from tests.support import NO_BROADCASTS, assert_same_rows, settings, write_files
+from tests.support import NO_BROADCASTS, assert_same_rows, physical_plan, settings, write_files
 
 
 def test_lines_keep_their_file_and_number(spark, tmp_path):
@@ -126,3 +126,34 @@ def test_what_pyarrow_cannot_open_is_left_to_spark(spark, tmp_path):
     (tmp_path / "songs" / "packed.deflate").write_bytes(zlib.compress(b"d"))
     assert_same_rows(json_folders.read_song_files(spark, root).select("body"), [("p",), ("d",)])
     assert not hidden_files.can_reach("viewfs://mounts/songs")
+
+
+def test_small_log_files_share_their_tasks_and_stored_files(spark, tmp_path, warehouse):
+    cores = spark.sparkContext.defaultParallelism
+    # The blank lines make the whole too large to be dealt out anew by a shuffle.
+    texts = {f"logs/{n}.json": " " * 2**18 + f'\n{{"ts": {n}}}' for n in range(16 * cores)}
+    root = write_files(tmp_path, texts | {"songs/a": '{"song_id": "S"}'})
+    logs = json_folders.SourceFolder(spark, f"{root}/logs")
+    songs = json_folders.SourceFolder(spark, f"{root}/songs", one_record_per_file=True)
+    own = {"spark.sql.files.maxPartitionBytes": "16m", "spark.sql.files.openCostInBytes": "4m"}
+    with settings(spark, own):
+        load_folders(Load(warehouse), logs, songs)
+        assert {setting: spark.conf.get(setting) for setting in own} == own
+
+    events = warehouse[STAGING_EVENTS].read(extras=True)
+    assert len(events.inputFiles()) <= 2 * cores
+    expected = [(f"logs/{n}.json", 2, n) for n in range(16 * cores)]
+    assert_same_rows(with_exact_lines(warehouse, events).select("file_path", "line_no", "ts"), expected)
+
+
+def test_tasks_read_song_files_from_folders_of_their_own(spark, tmp_path):
+    root = write_files(tmp_path, {f"{n % 20}/{n}.json": "{}" for n in range(400)})
+    files = hidden_files.read_text(hidden_files.list_files(spark, [Folder(spark, root).location]), whole=True)
+    readers = files.selectExpr("split_part(_metadata.file_path, '/', -2)", "spark_partition_id()").collect()
+    assert len(readers) == 400 and len(set(readers)) < 20 + len({task for _, task in readers})
+
+
+def test_empty_song_files_are_found_without_a_join_of_all_paths(spark, tmp_path):
+    files = json_folders.read_song_files(spark, write_files(tmp_path / "songs", {"a": "", "B/b": ""}))
+    assert_same_rows(files, [("songs/a", None, ""), ("songs/B/b", None, "")])
+    assert "Join" not in physical_plan(files)

@@ -33,6 +33,14 @@ NUMBERS = {
     "-2147483648": (-(2**31), -(2**31), -(2.0**31)),
     "2147483648": (BAD, 2**31, 2.0**31),
     "1.716276328404E12": (BAD, 1_716_276_328_404, 1.716276328404e12),
+    "2147483648.000": (BAD, 2**31, 2.0**31),
+    "2.147483647e+9": (2**31 - 1, 2**31 - 1, 2.0**31 - 1),
+    "2.147483648E9": (BAD, 2**31, 2.0**31),
+    "-2.147483649E9": (BAD, -(2**31) - 1, -(2.0**31) - 1),
+    "9.99999999999999E14": (BAD, 10**15 - 1, 1e15 - 1),
+    "9.99999999999999E13": (BAD, BAD, 9.99999999999999e13),
+    "1.23456789012345E18": (BAD, 1_234_567_890_123_450_000, 1.23456789012345e18),
+    "1.00000000000000001E3": (BAD, BAD, 1000.0),
     "9007199254740993.0": (BAD, 2**53 + 1, 2.0**53),
     "9223372036854775807": (BAD, 2**63 - 1, 2.0**63),
     "-9.223372036854775808e18": (BAD, -(2**63), -(2.0**63)),
