@@ -28,14 +28,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
-from playmart.llm.ngrams import SHAPES, Ngrams, added_up, as_symbols, counted, shapes, united, with_shared_symbols
+from playmart.llm.ngrams import (
+    SHAPES,
+    Ngrams,
+    SymbolIndex,
+    added_up,
+    as_symbols,
+    counted,
+    shapes,
+    symbols_in,
+    united,
+    with_shared_symbols,
+)
 from playmart.llm.parcels import PARCELS, Parcel, as_batch, deliver, from_batches, sum_runs, summed
 from playmart.llm.rows import ROW, readable_text, restored, text_key
 from playmart.llm.tasks import block_slices, map_batches
-from playmart.llm.words import Words, places_in_runs
 from playmart.operators.frames import shuffle_partitions, union_all
 from playmart.operators.joins import lookup_join
-from playmart.storage.scratch import freeing_shuffles, materialize
+from playmart.storage.scratch import freeing_shuffles, materialize, scratch_scope
 
 # A shard covers between so many words of training text. The upper end bounds the memory of a task.
 SHARD_WORDS = (250_000, 2_000_000)
@@ -60,10 +70,16 @@ _EDGE, _STUTTER = range(2)
 _RESERVED = pa.array(["", "\t"])
 _NGRAMS_PER_ROW = 2**16
 _ANSWERED_AT_ONCE = 2**17
+_PLACED_AT_ONCE = 2**14
 _LOAD_SAMPLE = 0.01
 _BLOCKS_PER_TASK = 1_000_003
 
 
+def _one_of(choices: np.ndarray | int, hashes: np.ndarray) -> np.ndarray:
+    """Scale hashes to the numbers below `choices`, which is cheaper than taking remainders."""
+    return (hashes & 0xFFFFFFFF) * choices >> 32
+
+
 class _Layout:
     """A middle word belongs to the shard that its hash names.
 
@@ -81,13 +97,17 @@ class _Layout:
 
     def spans(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The first shard of each symbol, and how many it has."""
-        return hashes % self.shards, self._spans[self._wide.get_indexer(hashes)]
+        return _one_of(self.shards, hashes), self._spans[self._wide.get_indexer(hashes)]
 
     def shard_of(self, trigrams: Ngrams) -> np.ndarray:
         hashes, (first, middle, _) = trigrams.hashes(), trigrams.codes.T
-        starts, spans = self.spans(hashes)
-        shards, wide = starts[middle], np.flatnonzero((spans > 1)[middle])
-        shards[wide] = (shards[wide] + hashes[first[wide]] % spans[middle[wide]]) % self.shards
+        shards = np.empty(len(middle), np.int64)
+        for start in range(0, len(middle), _PLACED_AT_ONCE):
+            some = slice(start, start + _PLACED_AT_ONCE)
+            found, spans = self.spans(hashes.take(middle[some]))
+            found += _one_of(spans, hashes.take(first[some]))
+            found[found >= self.shards] -= self.shards
+            shards[some] = found
         return shards
 
 
@@ -100,6 +120,7 @@ class _Order:
 
     def __init__(self, ngrams: Ngrams, discounts: np.ndarray) -> None:
         codes, counts = ngrams.codes, ngrams.numbers[:, 0]
+        self._can_stand = [np.bincount(column, minlength=len(ngrams.symbols) + 1) > 0 for column in codes.T]
         places, contexts = pd.factorize(_pairs(codes[:, 0], codes[:, -2]))
         taken, totals = discounts[np.minimum(counts, 3)], np.bincount(places, counts)
         self._ngrams, self._contexts = pd.Index(_pairs(places, codes[:, -1])), pd.Index(contexts)
@@ -108,8 +129,13 @@ class _Order:
         self._passed = np.append(np.bincount(places, taken) / totals, 1.0)
 
     def interpolate(self, codes: np.ndarray, shorter: np.ndarray) -> np.ndarray:
-        places = self._contexts.get_indexer(_pairs(codes[:, 0], codes[:, -2]))
-        return self._kept[self._ngrams.get_indexer(_pairs(places, codes[:, -1]))] + self._passed[places] * shorter
+        """`codes` has an array for each place. Nothing is looked up with a symbol that never stood in its place."""
+        places, possible = np.full(len(shorter), -1), np.flatnonzero(self._can_stand[0][codes[0]])
+        places[possible] = self._contexts.get_indexer(_pairs(codes[0], codes[-2])[possible])
+        likely = self._passed[places] * shorter
+        possible = np.flatnonzero((places >= 0) & self._can_stand[-1][codes[-1]])
+        likely[possible] += self._kept[self._ngrams.get_indexer(_pairs(places, codes[-1])[possible])]
+        return likely
 
 
 @dataclass(frozen=True)
@@ -143,8 +169,9 @@ class _Shard:
     def __init__(self, counts: dict[int, Ngrams], smoothing: Smoothing) -> None:
         tables = with_shared_symbols(list(counts.values())) if counts else []
         counts = dict(zip(counts, tables, strict=True))
-        self._symbols = tables[0].symbols if tables else as_symbols(_RESERVED)
-        endings = np.zeros(len(self._symbols) + 1, np.int64)
+        symbols = tables[0].symbols if tables else as_symbols(_RESERVED)
+        self._index = SymbolIndex(symbols)
+        endings = np.zeros(len(symbols) + 1, np.int64)
         for kind in counts.keys() - {_TRIGRAMS}:
             endings[counts[kind].codes[:, -1]] = counts[kind].numbers[:, -1]
         self._unigrams = smoothing.unigram_probabilities(endings)
@@ -153,12 +180,12 @@ class _Shard:
         self._orders = {_LENGTHS[kind]: _Order(counts[kind], smoothing.discounts[kind]) for kind in longer}
 
     def answers(self, questions: Iterator[Parcel]) -> Iterator[pa.RecordBatch]:
-        # Each lookup hashes the shard's symbols anew, so many parcels share one.
+        # Parcels can be small, so many share one lookup.
         waiting, size = [], 0
         for question in questions:
             waiting.append((question.sender, trigrams := Ngrams.opened(question, 3)))
             size += len(trigrams.codes)
-            if size > max(_ANSWERED_AT_ONCE, len(self._symbols)):
+            if size > _ANSWERED_AT_ONCE:
                 yield as_batch(self._answer(waiting))
                 waiting, size = [], 0
         if waiting:
@@ -174,14 +201,14 @@ class _Shard:
 
     def _steps(self, symbols: pa.Array) -> np.ndarray:
         """The charge for each three symbols in a row."""
-        codes = pc.index_in(symbols, value_set=self._symbols).fill_null(len(self._symbols)).to_numpy().reshape(-1, 3)
+        codes = self._index.codes(symbols).reshape(-1, 3).T.copy()
         is_word = pc.binary_length(symbols).to_numpy().reshape(-1, 3) > 1
         # A last word that this shard does not know ends none of its n-grams, so its own probability cancels out.
-        likely = alone = self._unigrams[codes[:, 2]]
+        likely = alone = self._unigrams[codes[2]]
         for length, order in self._orders.items():
-            likely = order.interpolate(codes[:, -length:], likely)
-        charged = np.where(is_word[:, 2], likely / alone, 1) * np.where(is_word[:, 1], self._unigrams[codes[:, 1]], 1)
-        unseen = np.flatnonzero(is_word[:, 1] & self._is_unseen[codes[:, 1]])
+            likely = order.interpolate(codes[-length:], likely)
+        charged = np.where(is_word[:, 2], likely / alone, 1) * np.where(is_word[:, 1], self._unigrams[codes[1]], 1)
+        unseen = np.flatnonzero(is_word[:, 1] & self._is_unseen[codes[1]])
         charged[unseen] *= self._shape_shares[shapes(symbols.take(3 * unseen + 1))]
         return np.rint(-np.log(charged) * STEPS_PER_NAT).astype(np.int64)
 
@@ -197,26 +224,39 @@ def _discounts(times_seen: Iterable[int]) -> np.ndarray:
     return np.array(FALLBACK_DISCOUNTS)
 
 
+def _stutters(words: pa.Array, per_text: np.ndarray) -> np.ndarray:
+    """The places of the words that are stutters. The lowest byte of their lengths rules out most words."""
+    lengths, ends = pc.binary_length(words).to_numpy().astype(np.uint8), np.cumsum(per_text)
+    backs = range(1, STUTTER_AFTER + 1)
+    places = np.flatnonzero(np.all([lengths == np.roll(lengths, back) for back in backs], axis=0))
+    places = places[places - (ends - per_text)[np.searchsorted(ends, places, "right")] >= STUTTER_AFTER]
+    for back in backs:
+        places = places[pc.equal(words.take(places), words.take(places - back)).to_numpy(zero_copy_only=False)]
+    return places
+
+
 def _trigrams(texts: pa.Array, training: bool = False) -> Ngrams:
     """For every word, the trigram that ends with it and the number of its text.
 
     Training skips stutters. Scoring adds a trigram past the end of each text, so that every word is once in the middle.
+    Only training has distinct symbols: scoring reads a text in every pass, and merely copies its words into parcels.
     """
-    words = Words.of(texts)
-    owners, codes = words.owners, words.codes + len(_RESERVED)
-    stutters = places_in_runs(words.per_text) >= STUTTER_AFTER
-    for back in range(1, STUTTER_AFTER + 1):
-        stutters &= words.codes == np.roll(words.codes, back)
+    words, per_text = symbols_in(texts)
+    symbols = pa.concat_arrays([as_symbols(_RESERVED), words])
+    codes = np.arange(len(_RESERVED), len(symbols), dtype=np.int32)
+    stutters, ends = _stutters(words, per_text), np.cumsum(per_text)
     if training:
-        owners, codes = owners[~stutters], codes[~stutters]
+        codes, per_text = np.delete(codes, stutters), per_text - np.diff(np.searchsorted(stutters, ends), prepend=0)
     else:
         codes[stutters] = _STUTTER
-        ends = np.cumsum(words.per_text)[words.per_text > 0]
-        owners, codes = np.insert(owners, ends, owners[ends - 1]), np.insert(codes, ends, _EDGE)
-    places = places_in_runs(np.bincount(owners))
-    columns = [np.where(places < back, _EDGE, np.roll(codes, back)) for back in (2, 1)]
-    symbols = as_symbols(pa.concat_arrays([_RESERVED, words.distinct]))
-    return Ngrams(symbols, np.column_stack([*columns, codes]), owners[:, None])
+        codes, per_text = np.insert(codes, ends[per_text > 0], _EDGE), per_text + (per_text > 0)
+    starts, columns = (np.cumsum(per_text) - per_text)[per_text > 0], [codes]
+    for _ in range(2):
+        columns.insert(0, np.roll(columns[0], 1))
+        columns[0][starts] = _EDGE
+    owners = np.repeat(np.arange(len(per_text)), per_text)
+    trigrams = Ngrams(symbols, np.column_stack(columns), owners[:, None])
+    return united([trigrams]) if training else trigrams
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -301,17 +341,15 @@ def train_model(trusted: DataFrame, shard_words: tuple[int, int] = SHARD_WORDS)
     texts = trusted.select(readable_text("text").alias("text"))
     with freeing_shuffles(trusted.sparkSession):
         loads = map_batches(texts, _count_middle_words, "hash bigint, n bigint")
-        layout = _Layout(materialize(loads.groupBy("hash").agg(F.sum("n").alias("n"))), shard_words)
+        with scratch_scope():
+            layout = _Layout(materialize(loads.groupBy("hash").agg(F.sum("n").alias("n"))), shard_words)
         trigrams = _count_trigrams(texts, layout)
         counts = trigrams.unionByName(_count_continuations(trigrams, layout))
     return TrigramModel(counts, layout, _smoothing(counts))
 
 
-def _lanes(texts: DataFrame, layout: _Layout) -> np.ndarray:
-    """Among how many tasks to divide the questions to each shard. A sample finds the shards that are asked most.
-
-    Every lane gets a copy of its shard, so it has to answer at least as many questions as the shard has words.
-    """
+def _expected_questions(texts: DataFrame, layout: _Layout) -> np.ndarray:
+    """About how many trigrams each shard will be asked for, going by a sample."""
 
     def count_questions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _blocks(batches):
@@ -319,11 +357,29 @@ def _lanes(texts: DataFrame, layout: _Layout) -> np.ndarray:
             yield pa.record_batch(list(np.unique(layout.shard_of(trigrams), return_counts=True)), ["shard", "n"])
 
     sampled = map_batches(texts.sample(_LOAD_SAMPLE, seed=0), count_questions, "shard bigint, n bigint")
-    shards, asked = (column.to_numpy() for column in sampled.groupBy("shard").sum("n").toArrow().columns)
-    lanes = np.ones(layout.shards, np.int64)
+    shards, found = (column.to_numpy() for column in sampled.groupBy("shard").sum("n").toArrow().columns)
+    asked = np.zeros(layout.shards)
+    asked[shards] = found / _LOAD_SAMPLE
+    return asked
+
+
+def _lanes(texts: DataFrame, layout: _Layout, asked: np.ndarray | None = None) -> np.ndarray:
+    """Among how many tasks to divide the questions to each shard, whose numbers are sampled unless `asked` has them.
+
+    Every lane gets a copy of its shard, so it has to answer at least as many questions as the shard has words.
+    """
+    asked = _expected_questions(texts, layout) if asked is None else asked
     wanted = np.rint(asked / max(asked.sum(), 1) * shuffle_partitions(texts.sparkSession))
-    lanes[shards] = np.maximum(1, np.minimum(wanted, asked / _LOAD_SAMPLE // layout.words_per_shard))
-    return lanes
+    return np.maximum(1, np.minimum(wanted, asked // layout.words_per_shard)).astype(np.int64)
+
+
+def _turns(loads: np.ndarray, passes: int) -> np.ndarray:
+    """The pass of each shard. The fullest pass decides how much disk is needed, so they get about equal loads."""
+    turns, filled = np.zeros(len(loads), np.int64), np.zeros(passes)
+    for shard in np.argsort(-loads, kind="stable"):
+        turns[shard] = filled.argmin()
+        filled[turns[shard]] += loads[shard]
+    return turns
 
 
 def _questions(rows: DataFrame, layout: _Layout, lanes: np.ndarray) -> DataFrame:
@@ -338,7 +394,7 @@ def _questions(rows: DataFrame, layout: _Layout, lanes: np.ndarray) -> DataFrame
             roster = block.select([ROW]).append_column("n_words", pa.array(n_words))
             content = [roster.schema.serialize().to_pybytes() + roster.serialize().to_pybytes()]
             shards = layout.shard_of(trigrams)
-            due = np.flatnonzero(lanes[shards])
+            due = np.flatnonzero((lanes > 0)[shards])
             asked = trigrams.rows(due).addressed(addresses[shards[due]], _QUESTIONS, sender)
             yield as_batch([*asked, Parcel(sender % int(lanes.sum()), _ROSTER, sender, [], content)])
 
@@ -371,20 +427,22 @@ def _charged(model: TrigramModel, rows: DataFrame, lanes: np.ndarray) -> DataFra
             pa.default_memory_pool().release_unused()
 
     copies = pa.table({"address": np.repeat(np.arange(len(lanes)), lanes), "lane": np.arange(lanes.sum())})
-    counts = lookup_join(model.counts, rows.sparkSession.createDataFrame(copies), ["address"])
+    # The join alone would read the files of all other shards too.
+    counts = model.counts.where(f"address IN ({', '.join(map(str, np.flatnonzero(lanes)))})")
+    counts = lookup_join(counts, rows.sparkSession.createDataFrame(copies), ["address"])
     counts = counts.withColumn("address", F.col("lane")).drop("lane")
 
-    answers = deliver(_questions(rows, model.layout, lanes).unionByName(counts), answer)
+    answers = deliver(_questions(rows, model.layout, lanes).unionByName(counts), answer, max_tasks=len(copies))
     schema = StructType([rows.schema[ROW]]).add("n_words", LongType()).add("steps", LongType())
-    return deliver(answers, _add_answers, schema)
+    return deliver(answers, _add_answers, schema, max_tasks=len(copies))
 
 
-def _charged_in_passes(model: TrigramModel, rows: DataFrame, lanes: np.ndarray, passes: int) -> DataFrame:
+def _charged_in_passes(model: TrigramModel, rows: DataFrame, lanes: np.ndarray, turns: np.ndarray) -> DataFrame:
     """`_charged` for some shards at a time. Charges meet by text, as another pass may find the rows in other blocks."""
     keyed = rows.select(F.struct(ROW, text_key("text").alias("key")).alias(ROW), "text")
-    turns, parts = np.arange(len(lanes)) % passes, []
+    parts = []
     with freeing_shuffles(rows.sparkSession):
-        for turn in range(passes):
+        for turn in range(turns.max() + 1):
             part = _charged(model, keyed, lanes * (turns == turn))
             parts.append(materialize(part.select(f"{ROW}.*", "n_words", "steps", F.lit(turn).alias("turn"))))
         each_once = union_all(parts).select("key", "turn", "steps").distinct()
@@ -395,8 +453,10 @@ def _charged_in_passes(model: TrigramModel, rows: DataFrame, lanes: np.ndarray,
 def perplexities(model: TrigramModel, docs: DataFrame, carried: Iterable[str] = ("doc_id",)) -> DataFrame:
     """Per row, the `carried` columns, `n_words` and the `perplexity` of its whole `text`: null if it has no words."""
     rows = docs.select(F.struct(*carried).alias(ROW), readable_text("text").alias("text"))
-    lanes = _lanes(rows.select("text"), model.layout)
+    asked = _expected_questions(rows.select("text"), model.layout)
+    lanes = _lanes(rows, model.layout, asked)
     passes = min(math.ceil(len(lanes) / SHARDS_PER_PASS), MAX_PASSES)
-    scored = _charged(model, rows, lanes) if passes == 1 else _charged_in_passes(model, rows, lanes, passes)
+    turns = _turns(asked + lanes * model.layout.words_per_shard, passes)
+    scored = _charged(model, rows, lanes) if passes == 1 else _charged_in_passes(model, rows, lanes, turns)
     surprisal = F.col("steps") / STEPS_PER_NAT
     return restored(scored, n_words=F.col("n_words"), perplexity=F.exp(F.try_divide(surprisal, "n_words")))

@@ -8,17 +8,26 @@ from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 import zstandard
 
 from playmart.llm.parcels import Parcel, from_planes, to_planes
+from playmart.llm.words import places_in_runs
 
 # A shape has a bit for each of these classes that a word draws on, and one for all other letters.
 _CLASSES = (".,", string.punctuation, string.digits, string.ascii_uppercase)
 SHAPES = 2 ** (len(_CLASSES) + 1)
 
+# A symbol of up to so many bytes is short: its word fits into one 64-bit integer.
+_SHORT = 9
+_LOW_BYTES = np.array([256**size - 1 for size in range(9)], np.uint64)
+_TWO_SPACES = np.uint64(0x2020)
+_ODD_FACTORS = np.array([0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
+# The arrays for so many symbols stay in the processor's cache.
+_HASHED_AT_ONCE = 2**15
+
 
 def _class_bit(character: str) -> int:
     place = next((place for place, members in enumerate(_CLASSES) if character in members), len(_CLASSES))
@@ -28,13 +37,25 @@ def _class_bit(character: str) -> int:
 _CLASS_BITS = np.array([_class_bit(chr(byte)) for byte in range(256)], np.uint8)
 
 
-def shapes(symbols: pa.Array) -> np.ndarray:
-    """The number of each symbol's shape."""
+def _spelled(symbols: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all symbols, and the bounds between which each lies."""
     if not len(symbols):
-        return np.zeros(0, np.uint8)
+        return np.zeros(0, np.uint8), np.zeros(1, np.int64)
     _, offsets, text = symbols.buffers()
     bounds = np.frombuffer(offsets, np.int64, len(symbols) + 1, 8 * symbols.offset)
-    return np.bitwise_or.reduceat(_CLASS_BITS[np.frombuffer(text, np.uint8, bounds[-1])], bounds[:-1])
+    return np.frombuffer(text, np.uint8, bounds[-1])[bounds[0] :], bounds - bounds[0] if bounds[0] else bounds
+
+
+def _told_apart(text: np.ndarray) -> pa.Array:
+    """The symbols that are strung together in these bytes."""
+    bounds = np.flatnonzero(np.append(True, text == ord(" ")))
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(text)])
+
+
+def shapes(symbols: pa.Array) -> np.ndarray:
+    """The number of each symbol's shape."""
+    text, bounds = _spelled(symbols)
+    return np.bitwise_or.reduceat(_CLASS_BITS[text], bounds[:-1])
 
 
 def as_symbols(words: pa.Array) -> pa.Array:
@@ -42,6 +63,88 @@ def as_symbols(words: pa.Array) -> pa.Array:
     return pc.binary_join_element_wise(words, "", " ").cast(pa.large_binary())
 
 
+def symbols_in(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """A symbol for each word between ASCII white space, in reading order, and how many of them each text has."""
+    text, bounds = _spelled(as_symbols(texts.cast(pa.string())))
+    blank = (text == ord(" ")) | (text >= ord("\t")) & (text <= ord("\r"))
+    surplus = blank & np.roll(blank, 1)
+    symbols = _told_apart(np.maximum(text, blank * np.uint8(ord(" ")))[~surplus])
+    bounds = bounds - np.searchsorted(np.flatnonzero(surplus), bounds)
+    return symbols, np.diff(np.searchsorted(_spelled(symbols)[1], bounds))
+
+
+def _heads(text: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The first eight bytes between each two bounds, as one integer."""
+    windows = np.ndarray(len(text), "<u8", np.append(text, np.zeros(8, np.uint8)), strides=(1,))
+    return windows[bounds[:-1]] & _LOW_BYTES.take(np.diff(bounds), mode="clip")
+
+
+def _scramble(numbers: np.ndarray) -> np.ndarray:
+    """Mix the bits of each number in place. Different numbers stay different."""
+    for factor in _ODD_FACTORS:
+        numbers *= factor
+        numbers ^= numbers >> np.uint64(32)
+    return numbers
+
+
+def _long(symbols: pa.Array) -> np.ndarray:
+    return np.flatnonzero(pc.binary_length(symbols).to_numpy() > _SHORT)
+
+
+def _digests(symbols: pa.Array) -> np.ndarray:
+    """A hash of all the bytes of each symbol, taken eight at a time."""
+    text, bounds = _spelled(symbols)
+    counts = (np.diff(bounds) + 7) // 8
+    places = places_in_runs(counts)
+    pieces = _heads(text, np.append(np.repeat(bounds[:-1], counts) + 8 * places, bounds[-1]))
+    return np.add.reduceat(_scramble(pieces + places.astype(np.uint64) * _ODD_FACTORS[0]), np.cumsum(counts) - counts)
+
+
+def _hashes(symbols: pa.Array) -> np.ndarray:
+    """A short symbol shares its hash with no other, as a long one's is made from what no symbol starts with."""
+    hashes = np.empty(len(symbols), np.uint64)
+    for start in range(0, len(symbols), _HASHED_AT_ONCE):
+        some = symbols.slice(start, _HASHED_AT_ONCE)
+        numbers, long = _heads(*_spelled(some)), _long(some)
+        numbers[long] = _digests(some.take(long)) << np.uint64(16) | _TWO_SPACES
+        hashes[start : start + len(some)] = _scramble(numbers)
+    return hashes.view(np.int64)
+
+
+def _confirmed(symbols: pa.Array, distinct: pa.Array, codes: np.ndarray) -> bool:
+    """Whether symbols equal the `distinct[codes]` that have their hashes. A negative code claims nothing."""
+    long = _long(symbols)
+    claimed = long[codes[long] >= 0]
+    return symbols.take(claimed).equals(distinct.take(codes[claimed]))
+
+
+def _coded(symbols: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The distinct symbols, and the place of each given one among them."""
+    codes, hashes = pd.factorize(_hashes(symbols), size_hint=len(symbols) // 4)
+    examples = np.empty(len(hashes), np.int64)
+    examples[codes] = np.arange(len(codes))
+    distinct = symbols.take(examples)
+    if _confirmed(symbols, distinct, codes):
+        return distinct, codes.astype(np.int32)
+    coded = symbols.dictionary_encode()
+    return coded.dictionary, coded.indices.to_numpy()
+
+
+class SymbolIndex:
+    """Finds symbols among `distinct` ones by their hashes, and by their bytes whenever hashes collide."""
+
+    def __init__(self, distinct: pa.Array) -> None:
+        self._distinct, self._hashes = distinct, pd.Index(_hashes(distinct))
+
+    def codes(self, symbols: pa.Array) -> np.ndarray:
+        """The place of each symbol. One that is missing gets the place after the last."""
+        if self._hashes.is_unique:
+            codes = self._hashes.get_indexer(_hashes(symbols))
+            if _confirmed(symbols, self._distinct, codes):
+                return np.where(codes < 0, len(self._distinct), codes)
+        return pc.index_in(symbols, value_set=self._distinct).fill_null(len(self._distinct)).to_numpy()
+
+
 class Ngrams(NamedTuple):
     """The n-grams `symbols[codes]`, one to a row, and a row of `numbers` that are not negative for each."""
 
@@ -51,20 +154,18 @@ class Ngrams(NamedTuple):
 
     @classmethod
     def opened(cls, parcel: Parcel, length: int) -> Ngrams:
-        text = zstandard.decompress(parcel.keys[0])
-        ends = np.flatnonzero(np.frombuffer(text, np.uint8) == ord(" ")) + 1
-        buffers = [None, pa.py_buffer(np.append(0, ends)), pa.py_buffer(text)]
-        codes = np.arange(len(ends), dtype=np.int32).reshape(-1, length)
-        numbers = from_planes(parcel.values).reshape(-1, len(codes)).T
-        return cls(pa.Array.from_buffers(pa.large_binary(), len(ends), buffers), codes, numbers)
+        symbols = _told_apart(np.frombuffer(zstandard.decompress(parcel.keys[0]), np.uint8))
+        codes = np.arange(len(symbols), dtype=np.int32).reshape(-1, length)
+        return cls(symbols, codes, from_planes(parcel.values).reshape(-1, len(codes)).T)
 
     def rows(self, chosen: np.ndarray | slice) -> Ngrams:
-        return Ngrams(self.symbols, self.codes[chosen], self.numbers[chosen])
+        if isinstance(chosen, slice) or chosen.dtype == bool:
+            return Ngrams(self.symbols, self.codes[chosen], self.numbers[chosen])
+        return Ngrams(self.symbols, self.codes.take(chosen, axis=0), self.numbers.take(chosen, axis=0))
 
     def hashes(self) -> np.ndarray:
         """A number for each symbol that is the same in every task. It says where a symbol goes, not which it is."""
-        found = map(xxhash.xxh3_64_intdigest, self.symbols.to_numpy(zero_copy_only=False))
-        return (np.fromiter(found, np.uint64, len(self.symbols)) >> np.uint64(1)).astype(np.int64)
+        return _hashes(self.symbols)
 
     def parcel(self, address: int, kind: int, sender: int = 0) -> Parcel:
         symbols = self.symbols.take(self.codes.ravel())
@@ -75,25 +176,28 @@ class Ngrams(NamedTuple):
         """One parcel for each address, with the n-grams that go there."""
         order = np.argsort(addresses.astype(np.min_scalar_type(addresses.max(initial=0))), kind="stable")
         bounds = pairwise([*np.flatnonzero(np.diff(addresses[order], prepend=-1)), len(order)])
-        return [self.rows(order[at:end]).parcel(int(addresses[order[at]]), kind, sender) for at, end in bounds]
+        ordered = self.rows(order)
+        return [ordered.rows(slice(at, end)).parcel(int(addresses[order[at]]), kind, sender) for at, end in bounds]
 
 
 def counted(symbols: pa.Array, codes: np.ndarray, counts: np.ndarray | None = None) -> Ngrams:
     """The distinct n-grams of distinct `symbols`, with how often each occurs. Those that end alike lie together."""
-    places = codes[:, -1].astype(np.int64)
+    keys = codes[:, -1].astype(np.int64)
     for column in codes.T[-2::-1]:
-        places = np.unique(places * len(symbols) + column, return_inverse=True)[1]
-    totals = np.bincount(places, counts).astype(np.int64)
-    examples = np.empty(len(totals), np.int64)
-    examples[places] = np.arange(len(places))
-    return Ngrams(symbols, codes[examples], totals[:, None])
+        if (int(keys.max(initial=0)) + 1) * len(symbols) >= 2**63:
+            keys = np.unique(keys, return_inverse=True)[1]
+        keys = keys * len(symbols) + column
+    order = np.argsort(keys)
+    starts = np.flatnonzero(np.diff(keys[order], prepend=-1))
+    totals = np.diff(starts, append=len(keys)) if counts is None else np.add.reduceat(counts[order], starts)
+    return Ngrams(symbols, codes.take(order[starts], axis=0), totals[:, None])
 
 
 def with_shared_symbols(parts: Sequence[Ngrams]) -> list[Ngrams]:
     """The same n-grams, all coded by one array of distinct symbols."""
-    coded = pa.concat_arrays([part.symbols for part in parts]).dictionary_encode()
-    codes = np.split(coded.indices.to_numpy(), np.cumsum([len(part.symbols) for part in parts])[:-1])
-    return [Ngrams(coded.dictionary, new[part.codes], part.numbers) for part, new in zip(parts, codes, strict=True)]
+    distinct, places = _coded(pa.concat_arrays([part.symbols for part in parts]))
+    codes = np.split(places, np.cumsum([len(part.symbols) for part in parts])[:-1])
+    return [Ngrams(distinct, new[part.codes], part.numbers) for part, new in zip(parts, codes, strict=True)]
 
 
 def united(parts: Sequence[Ngrams]) -> Ngrams:

@@ -78,14 +78,19 @@ def deliver(
     parcels: DataFrame,
     receive: Callable[[int, Iterator[Parcel]], Iterator[pa.RecordBatch]],
     schema: StructType = PARCELS,
+    max_tasks: int | None = None,
 ) -> DataFrame:
-    """Shuffle parcels and stream those of each address through `receive`. Consecutive addresses get different tasks."""
+    """Shuffle parcels and stream those of each address through `receive`. Consecutive addresses get different tasks.
+
+    Even a task without parcels costs a call of a Python worker, which `max_tasks` can spare.
+    """
 
     def by_address(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for address, arrived in groupby(from_batches(batches), attrgetter("address")):
             yield from receive(address, arrived)
 
     tasks = shuffle_partitions(parcels.sparkSession)
+    tasks = min(tasks, max_tasks or tasks)
     dealt = parcels.repartitionById(tasks, F.pmod("address", F.lit(tasks)).cast("int"))
     return map_batches(dealt.sortWithinPartitions("address", "kind"), by_address, schema)
 

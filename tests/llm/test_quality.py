@@ -13,6 +13,7 @@ from itertools import product
 import pytest
 
 from playmart.llm import kneser_ney, quality, queries
+from playmart.llm.tasks import prepare_executors
 from playmart.operators.frames import literal_rows
 from tests.llm.support import assert_clashes_survive, docs_of, prose, with_clashes
 from tests.support import NO_BROADCASTS, assert_same_rows, data_dir, settings
@@ -177,3 +178,19 @@ def test_a_shard_is_copied_only_as_often_as_its_questions_outweigh_it(spark):
     with settings(spark, {"spark.sql.shuffle.partitions": "200"}):
         assert kneser_ney._lanes(texts(2_000), layout).tolist() == [1]
         assert 30 < kneser_ney._lanes(texts(100_000), layout).sum() < 90
+
+
+def test_scoring_starts_no_task_without_a_lane(spark):
+    docs = docs_of(spark, enumerate(["ka lo su", "lo su te"]))
+    model = kneser_ney.train_model(docs)
+    with settings(spark, {"spark.sql.shuffle.partitions": "40"}):
+        assert kneser_ney.perplexities(model, docs).rdd.getNumPartitions() == 1
+
+
+def test_training_leaves_only_its_counts_on_disk(spark, tmp_path, monkeypatch):
+    docs = docs_of(spark, enumerate(["ka lo su", "lo su te"]))
+    prepare_executors(spark)
+    monkeypatch.setattr("playmart.storage.scratch._shared_folder", lambda _spark: str(tmp_path))
+    model = kneser_ney.train_model(docs)
+    needed = {location.rpartition("/")[2] for location in model.counts.inputFiles()}
+    assert {path.name for path in tmp_path.rglob("*.parquet")} == needed
