@@ -23,6 +23,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,9 +42,9 @@ from playmart.llm.ngrams import (
     with_shared_symbols,
 )
 from playmart.llm.parcels import PARCELS, Parcel, as_batch, deliver, from_batches, sum_runs, summed
-from playmart.llm.rows import ROW, readable_text, restored, text_key
+from playmart.llm.rows import ROW, readable_text, restored
 from playmart.llm.tasks import block_slices, map_batches
-from playmart.operators.frames import shuffle_partitions, union_all
+from playmart.operators.frames import pinned, shuffle_partitions, union_all
 from playmart.operators.joins import lookup_join
 from playmart.storage.scratch import freeing_shuffles, materialize, scratch_scope
 
@@ -63,7 +64,7 @@ SHARDS_PER_PASS = 12
 # Beyond so many passes, each takes more shards.
 MAX_PASSES = 5
 
-_BIGRAMS, _TRIGRAMS, _UNIGRAMS, _QUESTIONS, _ROSTER, _ANSWERS = range(6)
+_BIGRAMS, _TRIGRAMS, _UNIGRAMS, _QUESTIONS, _ROSTER, _SEAL, _ANSWERS = range(7)
 _LENGTHS = {_UNIGRAMS: 1, _BIGRAMS: 2, _TRIGRAMS: 3}
 # What lies before and after a text, and a stutter. No word is empty or holds white space, so none has their shape.
 _EDGE, _STUTTER = range(2)
@@ -382,36 +383,45 @@ def _turns(loads: np.ndarray, passes: int) -> np.ndarray:
     return turns
 
 
-def _questions(rows: DataFrame, layout: _Layout, lanes: np.ndarray) -> DataFrame:
-    """Per block, its trigrams for the shards that have lanes, and a roster of its rows that is passed on unopened."""
+def _seal(texts: pa.Array) -> bytes:
+    """A digest of the texts of a block in their order."""
+    digest = xxhash.xxh3_128(pc.binary_length(texts).to_numpy().tobytes())
+    for text in texts.cast(pa.large_binary()).to_pylist():
+        digest.update(text)
+    return digest.digest()
+
+
+def _questions(rows: DataFrame, layout: _Layout, lanes: np.ndarray, with_rosters: bool) -> DataFrame:
+    """Per block, its trigrams for the shards that have lanes. Its seal and a roster of its rows are only passed on."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId()
         addresses = np.cumsum(lanes) - lanes + task % np.maximum(lanes, 1)
         for sender, block in enumerate(_blocks(batches), start=task * _BLOCKS_PER_TASK):
-            trigrams = _trigrams(block["text"])
-            n_words = np.maximum(np.bincount(trigrams.numbers[:, 0], minlength=len(block)) - 1, 0)
-            roster = block.select([ROW]).append_column("n_words", pa.array(n_words))
-            content = [roster.schema.serialize().to_pybytes() + roster.serialize().to_pybytes()]
+            trigrams, relay = _trigrams(block["text"]), sender % int(lanes.sum())
             shards = layout.shard_of(trigrams)
             due = np.flatnonzero((lanes > 0)[shards])
-            asked = trigrams.rows(due).addressed(addresses[shards[due]], _QUESTIONS, sender)
-            yield as_batch([*asked, Parcel(sender % int(lanes.sum()), _ROSTER, sender, [], content)])
-
-    # Sorted, a task that has to run again forms the same blocks as before.
+            sent = trigrams.rows(due).addressed(addresses[shards[due]], _QUESTIONS, sender)
+            sent.append(Parcel(relay, _SEAL, sender, [], [_seal(block["text"])]))
+            if with_rosters:
+                n_words = np.maximum(np.bincount(trigrams.numbers[:, 0], minlength=len(block)) - 1, 0)
+                roster = block.select([ROW]).append_column("n_words", pa.array(n_words))
+                content = [roster.schema.serialize().to_pybytes() + roster.serialize().to_pybytes()]
+                sent.append(Parcel(relay, _ROSTER, sender, [], content))
+            yield as_batch(sent)
+
+    # Sorted, a partition that is read again, by a retried task or a later pass, forms the same blocks as before.
     return map_batches(rows.sortWithinPartitions(F.xxhash64("text", ROW)), ask, PARCELS)
 
 
-def _add_answers(_block: int, parcels: Iterator[Parcel]) -> Iterator[pa.RecordBatch]:
-    roster = pa.ipc.open_stream(next(parcels).values[0]).read_next_batch()
-    keys, sums = summed(parcels)
-    steps = np.zeros(2 * len(roster), np.int64)
-    steps[keys] = sums
-    yield roster.append_column("steps", pa.array(steps[::2] - steps[1::2]))
+def _add_answers(block: int, arrived: Iterator[Parcel]) -> Iterator[pa.RecordBatch]:
+    """The parcels of a block, with the answers of all shards added up to one."""
+    for kind, parcels in groupby(arrived, attrgetter("kind")):
+        yield as_batch([Parcel.of(block, kind, *summed(parcels))] if kind == _ANSWERS else parcels)
 
 
-def _charged(model: TrigramModel, rows: DataFrame, lanes: np.ndarray) -> DataFrame:
-    """Per row, `n_words` and the `steps` of surprisal that the shards with lanes charge it."""
+def _answers(model: TrigramModel, rows: DataFrame, lanes: np.ndarray, with_rosters: bool = True) -> DataFrame:
+    """Parcels for each block of rows, with the steps of surprisal that the shards with lanes charge them."""
     smoothing = model.smoothing
 
     def answer(_address: int, arrived: Iterator[Parcel]) -> Iterator[pa.RecordBatch]:
@@ -419,8 +429,8 @@ def _charged(model: TrigramModel, rows: DataFrame, lanes: np.ndarray) -> DataFra
         for kind, parcels in groupby(arrived, attrgetter("kind")):
             if kind in _LENGTHS:
                 counts[kind] = united([Ngrams.opened(parcel, _LENGTHS[kind]) for parcel in parcels])
-            elif kind == _ROSTER:
-                yield from (as_batch([roster._replace(address=roster.sender)]) for roster in parcels)
+            elif kind in (_ROSTER, _SEAL):
+                yield from (as_batch([parcel._replace(address=parcel.sender)]) for parcel in parcels)
             else:
                 yield from _Shard(counts, smoothing).answers(parcels)
             # The allocator would otherwise keep the room of all opened parcels.
@@ -432,31 +442,54 @@ def _charged(model: TrigramModel, rows: DataFrame, lanes: np.ndarray) -> DataFra
     counts = lookup_join(counts, rows.sparkSession.createDataFrame(copies), ["address"])
     counts = counts.withColumn("address", F.col("lane")).drop("lane")
 
-    answers = deliver(_questions(rows, model.layout, lanes).unionByName(counts), answer, max_tasks=len(copies))
-    schema = StructType([rows.schema[ROW]]).add("n_words", LongType()).add("steps", LongType())
-    return deliver(answers, _add_answers, schema, max_tasks=len(copies))
+    questions = _questions(rows, model.layout, lanes, with_rosters)
+    return deliver(questions.unionByName(counts), answer, max_tasks=len(copies))
 
 
-def _charged_in_passes(model: TrigramModel, rows: DataFrame, lanes: np.ndarray, turns: np.ndarray) -> DataFrame:
-    """`_charged` for some shards at a time. Charges meet by text, as another pass may find the rows in other blocks."""
-    keyed = rows.select(F.struct(ROW, text_key("text").alias("key")).alias(ROW), "text")
-    parts = []
+def _answers_in_passes(model: TrigramModel, rows: DataFrame, lanes: np.ndarray, turns: np.ndarray) -> DataFrame:
+    """`_answers` for some shards at a time. A pass leaves a parcel of sums per block, the last a roster too."""
+    rows, parts = pinned(rows), []
     with freeing_shuffles(rows.sparkSession):
         for turn in range(turns.max() + 1):
-            part = _charged(model, keyed, lanes * (turns == turn))
-            parts.append(materialize(part.select(f"{ROW}.*", "n_words", "steps", F.lit(turn).alias("turn"))))
-        each_once = union_all(parts).select("key", "turn", "steps").distinct()
-        totals = materialize(each_once.groupBy("key").agg(F.sum("steps").alias("steps")))
-    return lookup_join(parts[0].select(ROW, "key", "n_words"), totals, ["key"])
+            due = lanes * (turns == turn)
+            answers = _answers(model, rows, due, with_rosters=turn == turns.max())
+            parts.append(materialize(deliver(answers, _add_answers, max_tasks=int(due.sum()))))
+    return union_all(parts)
+
+
+def _charged(rows: DataFrame, answers: DataFrame, passes: int, max_tasks: int) -> DataFrame:
+    """Per row, `n_words` and its `steps` of surprisal in the answers of all passes."""
+
+    def unpack(_block: int, arrived: Iterator[Parcel]) -> Iterator[pa.RecordBatch]:
+        relayed, (keys, sums) = {}, summed([])
+        for kind, parcels in groupby(arrived, attrgetter("kind")):
+            if kind == _ANSWERS:
+                keys, sums = summed(parcels)
+            else:
+                relayed[kind] = [parcel.values[0] for parcel in parcels]
+        # Answers name a row by its place in the block, so all passes must have found the same texts there.
+        if relayed[_SEAL] != relayed[_SEAL][:1] * passes:
+            raise RuntimeError("The documents changed between two passes. Store them before they are scored.")
+        roster = pa.ipc.open_stream(relayed[_ROSTER][0]).read_next_batch()
+        steps = np.zeros(2 * len(roster), np.int64)
+        steps[keys] = sums
+        yield roster.append_column("steps", pa.array(steps[::2] - steps[1::2]))
+
+    schema = StructType([rows.schema[ROW]]).add("n_words", LongType()).add("steps", LongType())
+    return deliver(answers, unpack, schema, max_tasks)
 
 
 def perplexities(model: TrigramModel, docs: DataFrame, carried: Iterable[str] = ("doc_id",)) -> DataFrame:
-    """Per row, the `carried` columns, `n_words` and the `perplexity` of its whole `text`: null if it has no words."""
+    """Per row, the `carried` columns, `n_words` and the `perplexity` of its whole `text`: null if it has no words.
+
+    A large model reads `docs` several times. If their texts differ from one reading to the next, scoring fails.
+    """
     rows = docs.select(F.struct(*carried).alias(ROW), readable_text("text").alias("text"))
     asked = _expected_questions(rows.select("text"), model.layout)
     lanes = _lanes(rows, model.layout, asked)
     passes = min(math.ceil(len(lanes) / SHARDS_PER_PASS), MAX_PASSES)
     turns = _turns(asked + lanes * model.layout.words_per_shard, passes)
-    scored = _charged(model, rows, lanes) if passes == 1 else _charged_in_passes(model, rows, lanes, turns)
+    answers = _answers(model, rows, lanes) if passes == 1 else _answers_in_passes(model, rows, lanes, turns)
+    scored = _charged(rows, answers, passes, int(lanes.sum()))
     surprisal = F.col("steps") / STEPS_PER_NAT
     return restored(scored, n_words=F.col("n_words"), perplexity=F.exp(F.try_divide(surprisal, "n_words")))

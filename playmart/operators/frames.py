@@ -49,6 +49,15 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if input_bytes(rows) < cores * _SMALLEST_SPLIT_BYTES else rows
 
 
+def pinned(rows: DataFrame) -> DataFrame:
+    """The same rows, in partitions that all later jobs share. No copy is stored, and no row passes through Python.
+
+    Each job would otherwise choose its own file splits, range bounds and coalesced partitions.
+    """
+    spark = rows.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(rows._jdf.rdd(), rows._jdf.schema()), spark)
+
+
 def side_by_side(spark: SparkSession, *jobs: Callable[[], object]) -> list:
     """Submit independent Spark jobs at once, so that small ones use the cores that large ones leave idle.
 

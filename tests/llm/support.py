@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import random
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from itertools import combinations
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmart.llm import parcels, tasks
 from playmart.operators.frames import literal_rows
 from playmart.sql_definitions import sql_definition
 from tests.support import assert_same_rows, data_dir
@@ -63,6 +67,23 @@ def smallest_id(rows: Sequence[tuple], group: Iterable[int]) -> int | None:
     return min((rows[member][0] for member in group if rows[member][0] is not None), default=None)
 
 
+@contextmanager
+def counting_unpacked_rows(spark: SparkSession) -> Iterator[Accumulator]:
+    """Count the ordinary rows that tasks make from delivered parcels."""
+    made = spark.sparkContext.accumulator(0)
+
+    def map_batches(rows, task, schema):
+        def counting(batches):
+            for batch in task(batches):
+                made.add(len(batch))
+                yield batch
+
+        return tasks.map_batches(rows, task if schema == parcels.PARCELS else counting, schema)
+
+    with mock.patch.object(parcels, "map_batches", map_batches):
+        yield made
+
+
 def assert_equals_its_sql(spark: SparkSession, query: Callable, folder: str, tables: Iterable[str]) -> None:
     with duckdb.connect() as connection:
         for name in tables:

@@ -11,11 +11,20 @@ from collections import Counter, defaultdict
 from itertools import product
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from playmart.llm import kneser_ney, quality, queries
 from playmart.llm.tasks import prepare_executors
 from playmart.operators.frames import literal_rows
-from tests.llm.support import assert_clashes_survive, docs_of, prose, with_clashes
+from tests.llm.support import (
+    assert_clashes_survive,
+    counting_unpacked_rows,
+    docs_of,
+    prose,
+    with_clashes,
+    with_oddities,
+)
 from tests.support import NO_BROADCASTS, assert_same_rows, data_dir, settings
 
 SCHEMA = "doc_id bigint, lang string, text string"
@@ -187,6 +196,45 @@ def test_scoring_starts_no_task_without_a_lane(spark):
         assert kneser_ney.perplexities(model, docs).rdd.getNumPartitions() == 1
 
 
+@pytest.fixture(scope="module")
+def models(spark):
+    """The same counts twice: in one shard, and in so many that scoring takes all its passes."""
+    chance = random.Random(8)
+    trusted = docs_of(spark, enumerate(prose(chance, 60) for _ in range(100)))
+    whole, sharded = kneser_ney.train_model(trusted), kneser_ney.train_model(trusted, (100, 100))
+    assert (whole.layout.shards, sharded.layout.shards) == (1, kneser_ney.MAX_PASSES * kneser_ney.SHARDS_PER_PASS)
+    return whole, sharded
+
+
+def test_a_row_is_made_once_however_many_passes_score_it(spark, models):
+    chance, (whole, sharded) = random.Random(9), models
+    rows = with_oddities([prose(chance, 40) for _ in range(30)] + ["ka lo mi"] * 30)
+    with counting_unpacked_rows(spark) as made:
+        found = kneser_ney.perplexities(sharded, docs_of(spark, rows)).collect()
+    assert_same_rows(kneser_ney.perplexities(whole, docs_of(spark, rows)), found)
+    assert made.value == len(rows)
+
+
+def test_passes_add_up_where_each_job_would_partition_the_rows_anew(spark, models):
+    chance = random.Random(10)
+    # The bounds of ranges come from a sample, which Spark draws afresh for every job.
+    docs = docs_of(spark, enumerate(prose(chance, 5) for _ in range(5_000))).repartitionByRange(3, "doc_id")
+    assert_same_rows(*(kneser_ney.perplexities(model, docs).collect() for model in models))
+
+
+@pytest.mark.parametrize("rows", [[], [(1, None), (2, " "), (3, "ka")]], ids=["no_rows", "hardly_a_word"])
+def test_a_pass_may_have_nothing_to_charge(spark, models, rows):
+    whole, sharded = (kneser_ney.perplexities(model, docs_of(spark, rows)).collect() for model in models)
+    assert sorted(sharded) == sorted(whole) and len(sharded) == len(rows)
+
+
+def test_texts_that_change_between_passes_are_refused(spark, models):
+    changing = F.udf(lambda _: f"ka lo {TaskContext.get().stageId()}").asNondeterministic()
+    docs = spark.range(3, numPartitions=1).select(F.col("id").alias("doc_id"), changing("id").alias("text"))
+    with pytest.raises(Exception, match="changed between two passes"):
+        kneser_ney.perplexities(models[1], docs).collect()
+
+
 def test_training_leaves_only_its_counts_on_disk(spark, tmp_path, monkeypatch):
     docs = docs_of(spark, enumerate(["ka lo su", "lo su te"]))
     prepare_executors(spark)
