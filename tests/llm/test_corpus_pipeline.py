@@ -4,17 +4,20 @@ The junk and the credential are made up for the tests.
 """
 
 from collections import Counter
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
+from playmart.llm import kneser_ney, quality
 from playmart.llm.queries import benchmark_leaks, read_table
 from playmart.operators.frames import literal_rows
 from playmart.storage.scratch import materialize
-from tests.llm.support import assert_clashes_survive, table_rows, with_clashes
-from tests.support import data_dir
+from tests.llm.support import assert_clashes_survive, counting_unpacked_rows, table_rows, with_clashes
+from tests.support import assert_same_rows, data_dir
 
 SECRET = "0123456789abcdef" * 2
 
@@ -76,5 +79,24 @@ def test_each_stage_takes_odd_rows(spark, name, stage):
     assert result.dtypes == given.dtypes or name == "best_fit_packing"
 
 
+def test_a_larger_model_makes_no_more_rows_in_the_quality_stage(spark, monkeypatch):
+    def train_in_many_shards(trusted):
+        model = kneser_ney.train_model(trusted, shard_words=(2_000, 2_000))
+        assert model.layout.shards > 2 * kneser_ney.SHARDS_PER_PASS
+        return model
+
+    folder = data_dir("sf0.01")
+    docs = read_table(spark, folder, "documents")
+    # A large group of copies of one junk text, made up for the test.
+    junk = docs.withColumns({"doc_id": F.lit(-1), "text": F.lit("BUY!! NOW$$$ " * 50), "lang": F.lit("en")})
+    with counting_unpacked_rows(spark) as in_one_pass:
+        expected = corpus_pipeline.filter_quality(spark, docs.union(junk), folder).collect()
+    monkeypatch.setattr(quality, "drop_low_quality", partial(quality.drop_low_quality, train=train_in_many_shards))
+    with counting_unpacked_rows(spark) as in_many_passes:
+        assert_same_rows(corpus_pipeline.filter_quality(spark, docs.union(junk), folder).collect(), expected)
+    assert expected and all(row.doc_id != -1 for row in expected)
+    assert in_many_passes.value == in_one_pass.value >= 2 * docs.count()
+
+
 def test_empty_tables_give_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(tmp_path, documents=[], labels=[], benchmark=[])).isEmpty()
